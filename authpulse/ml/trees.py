@@ -1,0 +1,188 @@
+"""Tree models on the ten features.
+
+The features follow from payer, procedure, urgency and the hour of the week, so the lookups bound how many
+different feature rows there can be. Examples are therefore counted first, and MLlib is given weighted rows.
+One pass over the requests stands in for the hundreds that fitting makes, and no row is sampled away.
+"""
+
+import math
+from dataclasses import dataclass
+
+from pyspark.ml import Transformer
+from pyspark.ml.classification import (
+    GBTClassificationModel,
+    GBTClassifier,
+    RandomForestClassificationModel,
+    RandomForestClassifier,
+)
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from authpulse.functions.records import record
+from authpulse.ml.features import FEATURES
+from authpulse.ml.splits import SEED, with_class_weight
+from authpulse.scaling.copies import COPIES, collapse_copies
+from authpulse.scaling.joins import join_lookup
+from authpulse.scaling.scratch import checkpoint, materialize
+from authpulse.scaling.threads import map_concurrently
+from authpulse.sources.tables import small_table
+from authpulse.sources.warehouse import Release, Snapshot
+
+# Enough split points to tell every payer from its neighbours.
+_MAX_BINS = 64
+
+# The weighted rows that make a task worth starting. A forest does far more work per row than one boosting step.
+_FOREST_TASK_ROWS = 2_000
+_BOOSTING_TASK_ROWS = 100_000
+
+_CONCURRENT_BOOSTERS = 16
+
+
+@dataclass(frozen=True)
+class ForestSettings:
+    """The shape of a random forest. With ``balanced``, both labels carry the same total weight."""
+
+    trees: int = 200
+    max_depth: int = 8
+    min_leaf_rows: int = 20
+    features_per_split: int = 3
+    balanced: bool = True
+    seed: int = SEED
+
+
+@dataclass(frozen=True)
+class BoostingSettings:
+    """The shape of each gradient-boosted ensemble."""
+
+    iterations: int = 100
+    max_depth: int = 4
+    learning_rate: float = 0.1
+    seed: int = SEED
+
+
+def feature_array() -> Column:
+    """The ``features`` struct as an array of doubles, in vector order."""
+    return F.array(*[F.col("features")[name].cast("double") for name in FEATURES])
+
+
+def _vector() -> Column:
+    return array_to_vector(feature_array()).alias("vector", metadata={"ml_attr": {"num_attrs": len(FEATURES)}})
+
+
+def _count_examples(examples: DataFrame, label: str) -> tuple[DataFrame, int]:
+    """The distinct pairs of features and label with their ``copies``, and how many pairs there are."""
+    counted = materialize(collapse_copies(examples.select("features.*", F.col(label).alias("label"))))
+    size = counted.count()
+    if not size:
+        raise ValueError(f"cannot learn {label!r}: no example has all ten features")
+    return counted.select(F.struct(*FEATURES).alias("features"), "label", COPIES), size
+
+
+def _instances(weighted: DataFrame, tasks: int) -> DataFrame:
+    """Labelled vectors in a fixed order, so that a seed gives the same trees in every run and after any retry."""
+    tasks = min(tasks, weighted.sparkSession.sparkContext.defaultParallelism)
+    ordered = weighted.repartition(tasks, "features").sortWithinPartitions("features", "label")
+    label = F.col("label").cast("double").alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": 2}})
+    return checkpoint(ordered.select(_vector(), label, F.col("weight").cast("double")))
+
+
+def with_probability(rows: DataFrame, model: Transformer, name: str) -> DataFrame:
+    """Add a two-class model's probability of label 1 to rows that have ``features``. This takes no shuffle."""
+    scored = model.transform(rows.select("*", _vector()))
+    return scored.select(*rows.columns, vector_to_array(F.col("probability"))[1].alias(name))
+
+
+def fit_forest(examples: DataFrame, label: str, settings: ForestSettings) -> RandomForestClassificationModel:
+    """Fit a random forest that predicts a 0/1 ``label`` from ``features``."""
+    counted, size = _count_examples(examples, label)
+    classes = with_class_weight(counted.groupBy("label").agg(F.sum(COPIES).alias("rows")), "rows")
+    class_weight = F.col("class_weight") if settings.balanced else 1.0
+    # MLlib measures a leaf by instances, not weight. Up to a leaf's worth of equal examples stay separate
+    # instances, so that a leaf has enough instances exactly when it has enough examples.
+    pieces = F.least(COPIES, F.lit(settings.min_leaf_rows)).cast("int")
+    weights = F.array_repeat(F.col(COPIES) / pieces * class_weight, pieces)
+    weighted = join_lookup(counted, classes, ["label"]).select("features", "label", F.explode(weights).alias("weight"))
+    forest = RandomForestClassifier(
+        featuresCol="vector",
+        weightCol="weight",
+        numTrees=settings.trees,
+        maxDepth=settings.max_depth,
+        minInstancesPerNode=settings.min_leaf_rows,
+        featureSubsetStrategy=str(settings.features_per_split),
+        maxBins=_MAX_BINS,
+        cacheNodeIds=True,
+        seed=settings.seed,
+    )
+    return forest.fit(_instances(weighted, math.ceil(size / _FOREST_TASK_ROWS)))
+
+
+def feature_importances(spark: SparkSession, forest: RandomForestClassificationModel) -> DataFrame:
+    """Each feature's share of the forest's decrease in Gini impurity, most important first."""
+    shares = zip(FEATURES, range(1, len(FEATURES) + 1), forest.featureImportances.toArray().tolist(), strict=True)
+    ranked = sorted(shares, key=lambda share: -share[2])
+    return small_table(
+        spark,
+        [(*share, rank) for rank, share in enumerate(ranked, start=1)],
+        "feature_name string, feature_position int, importance double, importance_rank int",
+    )
+
+
+@dataclass(frozen=True)
+class ReasonBoosters:
+    """The denial-reason model: one boosted ensemble per reason, as MLlib's boosting knows only two classes."""
+
+    by_reason: dict[str, GBTClassificationModel]
+
+    @classmethod
+    def fit(cls, denials: DataFrame, settings: BoostingSettings) -> "ReasonBoosters":
+        """Fit each ``reason_code`` against all others. The ensembles are independent and train side by side."""
+        counted, size = _count_examples(denials, "reason_code")
+        reasons = sorted(row.label for row in counted.select("label").distinct().collect())
+
+        def fit_reason(reason: str) -> GBTClassificationModel:
+            sides = counted.groupBy("features", (F.col("label") == reason).alias("label"))
+            weighted = sides.agg(F.sum(COPIES).alias("weight"))
+            booster = GBTClassifier(
+                featuresCol="vector",
+                weightCol="weight",
+                maxIter=settings.iterations,
+                maxDepth=settings.max_depth,
+                stepSize=settings.learning_rate,
+                maxBins=_MAX_BINS,
+                seed=settings.seed,
+            )
+            return booster.fit(_instances(weighted, math.ceil(size / _BOOSTING_TASK_ROWS)))
+
+        boosters = map_concurrently(denials.sparkSession, fit_reason, reasons, _CONCURRENT_BOOSTERS)
+        return cls(dict(zip(reasons, boosters, strict=True)))
+
+    @classmethod
+    def load(cls, snapshot: Snapshot, name: str) -> "ReasonBoosters":
+        """Read the ensembles that ``save`` wrote."""
+        (folder,), reasons = snapshot.folders(name), snapshot.notes[name]
+        paths = [f"{folder}/{place}" for place in range(len(reasons))]
+        boosters = map_concurrently(snapshot.spark, GBTClassificationModel.load, paths)
+        return cls(dict(zip(reasons, boosters, strict=True)))
+
+    def save(self, release: Release, name: str) -> None:
+        """Write the ensembles. Their folders are numbered, because a reason code may be any text."""
+        folder, boosters = release.artifact_folder(name), list(self.by_reason.values())
+        map_concurrently(release.spark, lambda place: boosters[place].save(f"{folder}/{place}"), range(len(boosters)))
+        release.notes[name] = list(self.by_reason)
+
+    def with_risks(self, rows: DataFrame) -> DataFrame:
+        """Add ``risks``: every reason with its probability given a denial, likeliest first. This takes no shuffle.
+
+        The probabilities sum to 1, and equal ones go to the greater code.
+        """
+        scores = {reason: f"_score_{place}" for place, reason in enumerate(self.by_reason)}
+        scored = rows
+        for reason, booster in self.by_reason.items():
+            scored = with_probability(scored, booster, scores[reason])
+        risks = [
+            record(reason_probability=F.col(score) / F.col("_all_scores"), reason_code=reason)
+            for reason, score in scores.items()
+        ]
+        summed = scored.withColumn("_all_scores", sum(map(F.col, scores.values())))
+        return summed.select(*rows.columns, F.sort_array(F.array(*risks), asc=False).alias("risks"))
