@@ -6,7 +6,8 @@ from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import DataFrame
 
 from authpulse.ml.features import FeatureSpace
-from authpulse.ml.trees import ReasonBoosters, with_probability
+from authpulse.ml.instances import with_probability
+from authpulse.ml.reasons import ReasonModel
 from authpulse.sources.warehouse import Release, Snapshot
 
 # Everything that belongs to a bundle, its reports included, is published under this prefix.
@@ -22,7 +23,7 @@ class Bundle:
 
     space: FeatureSpace
     approval: RandomForestClassificationModel | None = None
-    reasons: ReasonBoosters | None = None
+    reasons: ReasonModel | None = None
     breach: RandomForestClassificationModel | None = None
 
     @classmethod
@@ -32,7 +33,7 @@ class Bundle:
         def forest(name: str) -> RandomForestClassificationModel | None:
             return RandomForestClassificationModel.load(snapshot.folders(name)[0]) if name in snapshot else None
 
-        reasons = ReasonBoosters.load(snapshot, REASON_MODEL) if REASON_MODEL in snapshot else None
+        reasons = ReasonModel.load(snapshot, REASON_MODEL) if REASON_MODEL in snapshot else None
         return cls(FeatureSpace.load(snapshot), forest(APPROVAL_MODEL), reasons, forest(BREACH_MODEL))
 
     def save(self, release: Release) -> None:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from authpulse.functions.records import record
 from authpulse.ml.bundle import APPROVAL_MODEL
 from authpulse.ml.features import FEATURES, FeatureSpace
-from authpulse.ml.trees import feature_array
+from authpulse.ml.instances import feature_array
 from authpulse.sources.warehouse import Snapshot
 
 
@@ -60,7 +60,7 @@ def explain_forms(forms: DataFrame, models: Snapshot, as_of: datetime | None = N
                 nodes = children
         return pd.Series(list(moves / len(forest.value)))
 
-    featured = FeatureSpace.load(models).with_features(forms, as_of).select("form_id", feature_array().alias("values"))
+    featured = FeatureSpace.load(models).with_features(forms, as_of).withColumn("values", feature_array(FEATURES))
     moves = [F.col("moves")[place] for place in range(len(FEATURES))]
     lines = [
         record(order=-F.abs(move), feature_name=name, feature_value=F.col("values")[place], contribution=move)

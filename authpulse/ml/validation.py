@@ -13,8 +13,9 @@ from authpulse.functions.records import one_row_each, record
 from authpulse.functions.times import moment, month_start
 from authpulse.ml.evaluation import roc_auc
 from authpulse.ml.features import FeatureSpace
+from authpulse.ml.forest import ForestSettings, fit_forest
+from authpulse.ml.instances import with_probability
 from authpulse.ml.splits import deal_folds
-from authpulse.ml.trees import ForestSettings, fit_forest, with_probability
 from authpulse.operators.denials import with_expected_denial_rate
 from authpulse.scaling.scratch import materialize
 from authpulse.scaling.threads import map_concurrently

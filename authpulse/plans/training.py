@@ -9,11 +9,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from authpulse.functions.numbers import indicator
-from authpulse.ml import evaluation, features, splits, trees
+from authpulse.ml import evaluation, features, splits
 from authpulse.ml.bundle import Bundle
 from authpulse.ml.features import FeatureSpace
+from authpulse.ml.forest import ForestSettings, feature_importances, fit_forest
+from authpulse.ml.reasons import BoostingSettings, ReasonModel
 from authpulse.ml.splits import is_held_out
-from authpulse.ml.trees import BoostingSettings, ForestSettings, ReasonBoosters
 from authpulse.ml.validation import split_in_time
 from authpulse.scaling.scratch import materialize
 from authpulse.scaling.threads import map_concurrently
@@ -71,11 +72,11 @@ class TrainingJob:
 
     def fit_approval(self) -> RandomForestClassificationModel:
         """Fit the approval forest on the training side."""
-        return trees.fit_forest(self._side(self.approval_split, ~is_held_out()), "target", self.forest)
+        return fit_forest(self._side(self.approval_split, ~is_held_out()), "target", self.forest)
 
-    def fit_reasons(self) -> ReasonBoosters:
+    def fit_reasons(self) -> ReasonModel:
         """Fit the denial-reason model on the training side."""
-        return ReasonBoosters.fit(self._side(self.reason_split, ~is_held_out()), self.boosting)
+        return ReasonModel.fit(self._side(self.reason_split, ~is_held_out()), self.boosting)
 
     def fit_bundle(self, approval: bool = True, reasons: bool = True) -> Bundle:
         """Fit the feature space and then the chosen models, side by side."""
@@ -105,7 +106,7 @@ def _predict_reasons(rows: DataFrame, bundle: Bundle) -> DataFrame:
 def _report_approvals(release: Release, tested: DataFrame, bundle: Bundle) -> None:
     release.replace(APPROVAL_REPORT, evaluation.classification_report(tested, F.col("predicted") == 1))
     release.replace(APPROVAL_AUC, evaluation.roc_auc(tested, "approval_probability"))
-    release.replace(FEATURE_IMPORTANCES, trees.feature_importances(release.spark, bundle.approval).coalesce(1))
+    release.replace(FEATURE_IMPORTANCES, feature_importances(release.spark, bundle.approval).coalesce(1))
 
 
 def _report_reasons(release: Release, tested: DataFrame) -> None:
@@ -149,7 +150,7 @@ def train_breach_model(
     examples = features.training_examples(job.requests, job.payers, job.procedures, "sla_breach_flag")
     flagged = examples.dropna(subset=["sla_breach_flag"]).withColumn("breached", indicator("sla_breach_flag"))
     earlier, later = split_in_time(job.space.with_features(flagged), cutoff)
-    bundle = Bundle(job.space, breach=trees.fit_forest(earlier, "breached", settings))
+    bundle = Bundle(job.space, breach=fit_forest(earlier, "breached", settings))
     publish_bundle(bundle, models)
     scored = bundle.with_breach_probability(later)
     return scored.select("request_id", "payer_id", "submitted_at", "breached", "breach_probability")

@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from authpulse.ml import splits, trees, validation
+from authpulse.ml import forest, splits, validation
 from authpulse.ml.bundle import Bundle
 from authpulse.ml.features import FeatureSpace
 from authpulse.plans import training
@@ -70,7 +70,7 @@ def train_model_bundle(spark: SparkSession, folder: str) -> DataFrame:
 
 def approval_feature_importance(spark: SparkSession, folder: str) -> DataFrame:
     """How much the approval forest relies on each of the ten features."""
-    return trees.feature_importances(spark, Inputs(spark, folder).training_job().fit_approval())
+    return forest.feature_importances(spark, Inputs(spark, folder).training_job().fit_approval())
 
 
 def tune_approval_model(spark: SparkSession, folder: str) -> DataFrame:
