@@ -12,6 +12,9 @@ from authpulse.sources.warehouse import Release, Warehouse
 RAW_REQUESTS = "pa_requests"
 REJECTED_LINES = "rejected_lines"
 
+# Some senders deliver a table under another name.
+_ALSO_DELIVERED_AS = {"procedure_codes": "procedures"}
+
 
 def load_raw_tables(source: str, warehouse: Warehouse) -> None:
     """Replace the raw tables with a delivery: one ``<table>.csv`` file, or folder of files, per table.
@@ -21,6 +24,9 @@ def load_raw_tables(source: str, warehouse: Warehouse) -> None:
     """
     spark = warehouse.spark
     paths = {name: f"{source}/{name}.csv" for name in CORE_TABLE_NAMES}
+    for name, other in _ALSO_DELIVERED_AS.items():
+        if not files.exists(spark, paths[name]) and files.exists(spark, f"{source}/{other}.csv"):
+            paths[name] = f"{source}/{other}.csv"
     missing = [path for path in paths.values() if not files.exists(spark, path)]
     if missing:
         raise FileNotFoundError(f"the delivery is incomplete; missing: {', '.join(missing)}")

@@ -18,14 +18,20 @@ AS_OF = datetime(2025, 4, 1)
 
 @dataclass(frozen=True)
 class Inputs:
-    """A folder with one ``<table>.parquet`` per input."""
+    """A folder with one ``<table>.parquet`` per input, or a warehouse that the inputs were loaded into."""
 
     spark: SparkSession
     folder: str
 
     def table(self, name: str) -> DataFrame:
-        """One table, raw."""
-        return read_table(self.spark, self.folder, name)
+        """One table, raw; raise ``FileNotFoundError`` if the folder lacks it."""
+        try:
+            return read_table(self.spark, self.folder, name)
+        except FileNotFoundError:
+            loaded = Warehouse(self.spark, self.folder).snapshot()
+            if name not in loaded:
+                raise
+            return loaded.read(name)
 
     def raw(self) -> CoreTables:
         """The requests and their lookups, raw and read afresh."""
