@@ -4,18 +4,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from authpulse.functions.deadlines import urgency_type
-from authpulse.functions.measures import sums
-from authpulse.functions.numbers import is_true
 from authpulse.functions.status import is_approved, is_decided, is_denied
 from authpulse.functions.times import is_weekend
-from authpulse.ml.ridge import by_term, solve_ridge, with_prediction
-from authpulse.scaling.scratch import materialize
+from authpulse.ml.logistic import log_odds
+from authpulse.ml.ridge import adjusted_means
 
-_NEWTON_TOLERANCE = 1e-6
-_MOST_NEWTON_STEPS = 100
 
-
-def _term(factor: str, level: str) -> Column:
+def _term(factor: str, level: Column | str) -> Column:
     return F.concat(F.lit(f"{factor}="), level)
 
 
@@ -25,74 +20,39 @@ def case_mix_adjusted_turnaround(requests: DataFrame, penalty: float = 10.0) ->
     Hours are modelled as the overall mean plus one effect per factor. The ``penalty`` pulls effects towards
     zero as that many average requests would, which keeps a small provider from looking extreme.
     """
-    keys = ["payer_id", "procedure_code", "provider_npi"]
-    terms = [_term("payer", "payer_id"), _term("procedure", "procedure_code"), _term("urgency", "urgency")]
-    cells = materialize(
-        requests.where(is_decided() & (F.col("elapsed_hours") >= 0))
-        .dropna(subset=keys)
-        .groupBy(*keys, urgency_type().alias("urgency"))
-        .agg(F.count("*").alias("weight"), F.sum("elapsed_hours").alias("hours"))
-    ).select(F.array(*terms).alias("terms"), _term("provider", "provider_npi").alias("group"), "weight", "hours")
-    mean = cells.agg(F.sum("hours") / F.sum("weight")).first()[0] or 0.0
-    effects = solve_ridge(cells.withColumn("response", F.col("hours") - mean * F.col("weight")), penalty)
-
-    levels = by_term(cells.withColumn("terms", F.array_append("terms", F.col("group")))).agg(*sums("weight", "hours"))
+    keys = {"payer": "payer_id", "procedure": "procedure_code", "provider": "provider_npi"}
+    terms = [_term(factor, level).alias(factor) for factor, level in {**keys, "urgency": urgency_type()}.items()]
+    timed = requests.where(is_decided() & (F.col("elapsed_hours") >= 0)).dropna(subset=list(keys.values()))
+    means = adjusted_means(
+        timed.select("elapsed_hours", *terms), "elapsed_hours", ["payer", "procedure", "urgency"], "provider", penalty
+    )
     factor_and_level = F.split("term", "=", 2)
-    return levels.join(effects, "term").select(
+    return means.select(
         factor_and_level[0].alias("factor_name"),
         factor_and_level[1].alias("level_value"),
-        F.col("weight").alias("timed_decisions"),
-        (F.col("hours") / F.col("weight")).alias("raw_mean_hours"),
-        (mean + F.col("effect")).alias("adjusted_hours"),
+        F.col("rows").alias("timed_decisions"),
+        F.col("raw_mean").alias("raw_mean_hours"),
+        F.col("adjusted_mean").alias("adjusted_hours"),
     )
 
 
 def denial_odds_ratios(requests: DataFrame, penalty: float = 1.0) -> DataFrame:
     """How each payer, procedure, urgency and weekend submission multiplies the odds of denial, all else equal.
 
-    This is a logistic regression with half of ``penalty`` times the squared weights added to its loss, fitted
-    by Newton's method on counts per combination of terms.
+    The ``penalty`` pulls ratios towards 1, which keeps them finite for a procedure that is never denied.
     """
-    terms = [
-        F.lit("intercept"),
-        _term("payer", "payer_id"),
-        _term("procedure", "procedure_code"),
-        F.when(F.col("urgent"), "urgent"),
-        F.when(F.col("weekend"), "weekend"),
-    ]
-    cells = materialize(
-        requests.where(is_approved() | is_denied())
-        .dropna(subset=["payer_id", "procedure_code", "submitted_at"])
-        .groupBy(
-            "payer_id",
-            "procedure_code",
-            is_true("is_urgent").alias("urgent"),
-            is_weekend("submitted_at").alias("weekend"),
-        )
-        .agg(F.count("*").alias("decided_rows"), F.count_if(is_denied()).alias("denied_rows"))
-        .select(F.array_compact(F.array(*terms)).alias("terms"), "decided_rows", "denied_rows")
+    terms = {
+        "intercept": F.lit("intercept"),
+        "payer": _term("payer", "payer_id"),
+        "procedure": _term("procedure", "procedure_code"),
+        "urgent": F.when(F.col("is_urgent"), "urgent"),
+        "weekend": F.when(is_weekend("submitted_at"), "weekend"),
+    }
+    answered = requests.where(is_approved() | is_denied()).dropna(subset=["payer_id", "procedure_code", "submitted_at"])
+    weights = log_odds(answered.withColumns({**terms, "denied": is_denied()}), "denied", list(terms), penalty)
+    return weights.select(
+        "term",
+        F.col("rows").alias("decided_rows"),
+        F.col("hits").alias("denied_rows"),
+        F.exp("effect").alias("odds_ratio"),
     )
-    tallies = by_term(cells).agg(*sums("decided_rows", "denied_rows"))
-    weights = _fit_log_odds(cells, len(terms), penalty)
-    return tallies.join(weights, "term").select(*tallies.columns, F.exp("effect").alias("odds_ratio"))
-
-
-def _fit_log_odds(cells: DataFrame, width: int, penalty: float) -> DataFrame:
-    """Each Newton step is a ridge regression, weighted by how uncertain the last step left each cell."""
-    log_odds = F.col("prediction")
-    chance = 1 / (1 + F.exp(-log_odds))
-    weight = F.col("decided_rows") * chance * (1 - chance)
-    response = weight * log_odds + F.col("denied_rows") - F.col("decided_rows") * chance
-
-    predicted, previous = cells.withColumn("prediction", F.lit(0.0)), None
-    for _ in range(_MOST_NEWTON_STEPS):
-        weights = solve_ridge(predicted.select("terms", weight.alias("weight"), response.alias("response")), penalty)
-        if previous is not None and _largest_change(previous, weights) < _NEWTON_TOLERANCE:
-            return weights
-        predicted, previous = with_prediction(cells, weights, width), weights
-    raise ArithmeticError(f"the odds did not converge in {_MOST_NEWTON_STEPS} steps")
-
-
-def _largest_change(before: DataFrame, after: DataFrame) -> float:
-    both = before.withColumnRenamed("effect", "earlier").join(after, "term")
-    return both.agg(F.max(F.abs(F.col("effect") - F.col("earlier")))).first()[0] or 0.0

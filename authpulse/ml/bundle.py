@@ -1,6 +1,7 @@
 """Trained models together with what they need to score: saved and loaded as one, without the training data."""
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import DataFrame
@@ -8,6 +9,7 @@ from pyspark.sql import DataFrame
 from authpulse.ml.features import FeatureSpace
 from authpulse.ml.instances import with_probability
 from authpulse.ml.reasons import ReasonModel
+from authpulse.scaling.threads import run_concurrently
 from authpulse.sources.warehouse import Release, Snapshot
 
 # Everything that belongs to a bundle, its reports included, is published under this prefix.
@@ -40,12 +42,13 @@ class Bundle:
         """Write the bundle in place of the whole earlier one, whose models would not fit the new encodings."""
         for name in [name for name in release.entries if name.startswith(PREFIX)]:
             release.withdraw(name)
-        self.space.save(release)
+        writes = [partial(self.space.save, release)]
         for name, forest in ((APPROVAL_MODEL, self.approval), (BREACH_MODEL, self.breach)):
             if forest is not None:
-                forest.save(release.artifact_folder(name))
+                writes.append(partial(forest.save, release.artifact_folder(name)))
         if self.reasons is not None:
-            self.reasons.save(release, REASON_MODEL)
+            writes.append(partial(self.reasons.save, release, REASON_MODEL))
+        run_concurrently(release.spark, *writes)
 
     def with_approval_probability(self, rows: DataFrame) -> DataFrame:
         """Add ``approval_probability``."""

@@ -1,10 +1,11 @@
 """Judging a score against outcomes. Inputs have a 0/1 ``target`` and a score column, from any source."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from authpulse.functions.measures import sums
 from authpulse.functions.numbers import indicator, sum_or_zero
 from authpulse.functions.records import one_row_each, record
 from authpulse.functions.status import is_approved, is_decided
@@ -71,14 +72,23 @@ def classification_report(scored: DataFrame, predicts_approval: Column) -> DataF
     return summary.select(one_row_each(lines))
 
 
+def score_tallies(scored: DataFrame, score: str, by: Sequence[str] = ()) -> DataFrame:
+    """The ``positives`` and ``negatives`` at each score of each group."""
+    return scored.groupBy(*by, score).agg(*_class_counts())
+
+
 def roc_auc(scored: DataFrame, score: str, by: Sequence[str] = ()) -> DataFrame:
-    """The exact area under the ROC curve per group, ties counting half; null for a group with one class.
+    """The exact area under the ROC curve per group, ties counting half; null for a group with one class."""
+    return roc_auc_of_tallies(score_tallies(scored, score, by), score, by)
+
+
+def roc_auc_of_tallies(tallies: DataFrame, score: str, by: Sequence[str] = ()) -> DataFrame:
+    """``roc_auc`` from ``score_tallies``.
 
     Each positive beats the negatives below its score, so a running count does the work of all pairs.
     """
     by_score = OrderedGroups(by, [score])
-    counts = materialize(scored.groupBy(*by, score).agg(*_class_counts()))
-    ranked = by_score.before(by_score.prepare(counts), lower_negatives=total("negatives"))
+    ranked = by_score.before(by_score.prepare(materialize(tallies)), lower_negatives=total("negatives"))
     wins = F.sum(F.col("positives") * (F.col("lower_negatives") + F.col("negatives") / 2))
     return ranked.groupBy(*by).agg(
         sum_or_zero("positives").alias("positives"),
@@ -89,13 +99,20 @@ def roc_auc(scored: DataFrame, score: str, by: Sequence[str] = ()) -> DataFrame:
 
 def roc_auc_by_payer(scored: DataFrame, score: str) -> DataFrame:
     """``roc_auc`` over all rows (``group_level`` 'all') and per payer ('payer'), from one scan."""
+    group = ["group_level", "payer_id"]
     levels = [
         record(group_level="all", payer_id=F.lit(None).cast("string")),
         record(group_level="payer", payer_id=F.col("payer_id")),
     ]
     even_if_empty = small_table(scored.sparkSession, [("all",)], "group_level string")
-    rows = scored.select(one_row_each(levels), score, "target").unionByName(even_if_empty, allowMissingColumns=True)
-    return roc_auc(rows, score, ["group_level", "payer_id"])
+    tallies = (
+        score_tallies(scored, score, ["payer_id"])
+        .select(one_row_each(levels), score, "positives", "negatives")
+        .unionByName(even_if_empty, allowMissingColumns=True)
+        .groupBy(*group, score)
+        .agg(*sums("positives", "negatives"))
+    )
+    return roc_auc_of_tallies(tallies, score, group)
 
 
 def threshold_sweep(scored: DataFrame, score: str) -> DataFrame:
@@ -151,24 +168,10 @@ def feature_drift(requests: DataFrame, forms: DataFrame) -> DataFrame:
     ``stability_index`` is the population stability index, with half a row added to every value on both sides
     so that a value seen on one side only stays finite. Above about 0.25 it is usual to train again.
     """
-    inputs = {
-        "payer_id": F.col("payer_id"),
-        "procedure_code": F.col("procedure_code"),
-        "is_urgent": F.col("is_urgent"),
-        "hour_of_day": F.hour("submitted_at"),
-        "day_of_week": F.weekday("submitted_at"),
-    }
-    columns = [value.alias(name) for name, value in inputs.items()]
-    past = requests.where(is_decided()).select(*columns, F.lit(False).alias("is_form"))
-    values = (
-        past.unionByName(forms.select(*columns, F.lit(True).alias("is_form")))
-        .groupingSets([[name] for name in inputs], *inputs)
-        .agg(
-            F.coalesce(*[F.when(F.grouping(name) == 0, name) for name in inputs]).alias("feature_name"),
-            F.count_if(~F.col("is_form")).alias("past_rows"),
-            F.count_if("is_form").alias("new_rows"),
-        )
-    )
+    keys = {"payer_id": F.col("payer_id"), "procedure_code": F.col("procedure_code"), "is_urgent": F.col("is_urgent")}
+    times = {"hour_of_day": F.hour("submitted_at"), "day_of_week": F.weekday("submitted_at")}
+    past = requests.where(is_decided())
+    values = _value_counts(past, forms, keys).union(_value_counts(past, forms, times))
     old, new = F.col("past_rows") + 0.5, F.col("new_rows") + 0.5
     # The two sides' sizes cancel out of the logarithm, so no pass is needed to turn counts into shares.
     log_ratio = F.log(new / old)
@@ -178,5 +181,22 @@ def feature_drift(requests: DataFrame, forms: DataFrame) -> DataFrame:
         F.sum(F.when(F.col("past_rows") == 0, F.col("new_rows"))).alias("unseen_forms"),
         F.greatest(index, F.lit(0.0)).alias("stability_index"),
     )
-    names = small_table(requests.sparkSession, [(name,) for name in inputs], "feature_name string")
+    names = small_table(requests.sparkSession, [(name,) for name in keys | times], "feature_name string")
     return names.join(drift, "feature_name", "left").fillna(0)
+
+
+def _value_counts(past: DataFrame, forms: DataFrame, inputs: Mapping[str, Column]) -> DataFrame:
+    """The rows on each side per value of each input. The inputs have few combinations, which are counted first."""
+    columns = [value.alias(name) for name, value in inputs.items()]
+    past_rows = past.groupBy(*columns).agg(F.count("*").alias("past_rows"))
+    new_rows = forms.groupBy(*columns).agg(F.count("*").alias("new_rows"))
+    return (
+        past_rows.unionByName(new_rows, allowMissingColumns=True)
+        .groupingSets([[name] for name in inputs], *inputs)
+        .agg(
+            F.coalesce(*[F.when(F.grouping(name) == 0, name) for name in inputs]).alias("feature_name"),
+            sum_or_zero("past_rows").alias("past_rows"),
+            sum_or_zero("new_rows").alias("new_rows"),
+        )
+        .drop(*inputs)
+    )

@@ -3,10 +3,12 @@
 The features follow from payer, procedure, urgency and the hour of the week, so the lookups bound how many
 different feature rows there can be. Examples are therefore counted first, and MLlib is given weighted rows.
 One pass over the requests stands in for the hundreds that fitting makes, and no row is sampled away.
+Scoring profits in the same way: walking hundreds of trees costs far more than a join, so it is done once per
+distinct feature row.
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.ml.classification import ProbabilisticClassificationModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -14,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from authpulse.scaling.copies import COPIES, collapse_copies
+from authpulse.scaling.joins import join_summary
 from authpulse.scaling.scratch import checkpoint, materialize
 
 LEARNER_COLUMNS = {"featuresCol": "vector", "labelCol": "label", "weightCol": "weight"}
@@ -39,10 +42,10 @@ def _vector(rows: DataFrame, categories: Mapping[str, int]) -> Column:
     return array_to_vector(feature_array(names)).alias("vector", metadata={"ml_attr": attributes})
 
 
-def count_examples(examples: DataFrame, label: str) -> DataFrame:
-    """The distinct pairs of ``features`` and ``label``, with their ``copies``."""
-    counted = materialize(collapse_copies(examples.select("features.*", F.col(label).alias("label"))))
-    return counted.select(F.struct(*feature_names(examples)).alias("features"), "label", COPIES)
+def count_examples(examples: DataFrame, label: str, *by: str) -> DataFrame:
+    """The distinct pairs of ``features`` and ``label`` with their ``copies``, within any groups given."""
+    counted = materialize(collapse_copies(examples.select(*by, "features.*", F.col(label).alias("label"))))
+    return counted.select(*by, F.struct(*feature_names(examples)).alias("features"), "label", COPIES)
 
 
 def as_instances(weighted: DataFrame, tasks: float, categories: Mapping[str, int] | None = None) -> DataFrame:
@@ -56,7 +59,20 @@ def as_instances(weighted: DataFrame, tasks: float, categories: Mapping[str, int
     return checkpoint(ordered.select(_vector(weighted, categories or {}), label, F.col("weight").cast("double")))
 
 
-def with_probability(rows: DataFrame, model: ProbabilisticClassificationModel, name: str) -> DataFrame:
-    """Add a two-class model's probability of label 1 to rows that have ``features``. This takes no shuffle."""
+def predict(rows: DataFrame, model: ProbabilisticClassificationModel, name: str) -> DataFrame:
+    """Add a two-class model's probability of label 1, working it out for every row."""
     scored = model.transform(rows.select("*", _vector(rows, {})))
     return scored.select(*rows.columns, vector_to_array(F.col("probability"))[1].alias(name))
+
+
+def score_once(rows: DataFrame, score: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Add the columns that ``score`` adds to the rows' distinct ``features``."""
+    # The partition count is fixed because adaptive execution goes by bytes, and these few bytes are much work.
+    distinct = rows.select("features.*").distinct().select(F.struct("*").alias("features"))
+    scores = score(distinct.repartition(rows.sparkSession.sparkContext.defaultParallelism, "features"))
+    return join_summary(rows, scores, ["features"]).select(*rows.columns, *scores.drop("features").columns)
+
+
+def with_probability(rows: DataFrame, model: ProbabilisticClassificationModel, name: str) -> DataFrame:
+    """Add a two-class model's probability of label 1 to any number of rows that have ``features``."""
+    return score_once(rows, lambda distinct: predict(distinct, model, name))

@@ -8,14 +8,13 @@ common ones, and the number of Spark jobs does not grow with the number of reaso
 from dataclasses import dataclass
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from authpulse.functions.records import one_row_each, record
-from authpulse.ml.instances import BINS, LEARNER_COLUMNS, as_instances, count_examples, with_probability
+from authpulse.ml.instances import BINS, LEARNER_COLUMNS, as_instances, count_examples, predict, score_once
 from authpulse.ml.splits import SEED
 from authpulse.scaling.copies import COPIES
-from authpulse.scaling.joins import join_summary
 from authpulse.sources.warehouse import Release, Snapshot
 
 # Features whose numbers only name something. One split may then part any set of their values from the rest.
@@ -91,21 +90,21 @@ class ReasonModel:
     def with_risks(self, rows: DataFrame) -> DataFrame:
         """Add ``risks``: every reason with its probability given a denial, likeliest first.
 
-        The probabilities sum to 1, and equal ones go to the greater code. Walking every tree for every reason
-        costs far more than a join, so each distinct feature row is scored once.
+        The probabilities sum to 1, and equal ones go to the greater code.
         """
-        tasks = rows.sparkSession.sparkContext.defaultParallelism
-        distinct = rows.select(F.col("features").alias("request")).distinct().repartition(tasks, "request")
-        candidates = _with_candidates(distinct.withColumn("features", F.col("request")), self.reasons)
+        return score_once(rows, self._rank_reasons)
+
+    def _rank_reasons(self, distinct: DataFrame) -> DataFrame:
+        candidates = _with_candidates(distinct.withColumn("request", F.col("features")), self.reasons)
         ranked = (
-            with_probability(candidates, self.booster, "score")
+            predict(candidates, self.booster, "score")
             .groupBy("request")
             .agg(F.sort_array(F.collect_list(F.struct("score", "reason_code")), asc=False).alias("ranked"))
             .withColumn("all_scores", F.aggregate("ranked.score", F.lit(0.0), lambda so_far, score: so_far + score))
         )
-        risks = F.transform(
-            "ranked",
-            lambda each: record(reason_code=each["reason_code"], reason_probability=each["score"] / ranked.all_scores),
-        )
-        lookup = ranked.select(F.col("request").alias("features"), risks.alias("risks"))
-        return join_summary(rows, lookup, ["features"]).select(*rows.columns, "risks")
+
+        def risk(candidate: Column) -> Column:
+            share = candidate["score"] / F.col("all_scores")
+            return record(reason_code=candidate["reason_code"], reason_probability=share)
+
+        return ranked.select(F.col("request").alias("features"), F.transform("ranked", risk).alias("risks"))

@@ -1,18 +1,11 @@
-"""Ridge regression in which a row's prediction is the sum of the effects of its terms.
+"""Ridge regression in which a row's prediction is the overall mean plus the effects of its terms.
 
-The input is a table of cells, one per combination of terms:
-
-* ``terms``: an array of distinct texts, such as the payer and the procedure;
-* ``weight``: the total weight of the cell's rows;
-* ``response``: their weighted sum of the value to explain;
-* optionally ``group``: one more term, from a factor with too many levels to gather, such as the provider.
-
-No cell has two groups, so the groups can be eliminated exactly, on the executors. That leaves one equation
-per shared term, and a short system of them is solved directly. A long one is solved by conjugate gradients,
-with every vector kept as a table.
+One factor, such as the provider, may have any number of levels. No row has two of them, so they are eliminated
+exactly, on the executors, and what remains is one equation per term of the small factors. If those turn out not
+to be small, ``solve_on_tables`` takes over, which keeps every vector as a table.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -20,116 +13,138 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from authpulse.functions.measures import sums
+from authpulse.ml.design import MOST_TERMS, Design
 from authpulse.scaling.joins import join_lookup
 from authpulse.scaling.scratch import materialize
 from authpulse.sources.tables import small_table
 
-# The equations of this many terms take 8 MB.
-MOST_DIRECT_TERMS = 1024
+_EFFECTS = "term string, rows bigint, total double, effect double"
 
 _RELATIVE_RESIDUAL = 1e-12
 _MOST_ITERATIONS = 1000
 
 
-def solve_ridge(cells: DataFrame, penalty: float, most_direct_terms: int = MOST_DIRECT_TERMS) -> DataFrame:
-    """Each ``term``'s ``effect``, groups included, minimising squared error plus ``penalty`` times squared effects."""
-    terms = cells.select(F.explode("terms").alias("term")).distinct().limit(most_direct_terms + 1)
-    shared = sorted(row.term for row in terms.collect())
-    if len(shared) <= most_direct_terms:
-        return _solve_directly(cells, shared, penalty)
-    if "group" in cells.columns:
-        cells = cells.select(F.array_append("terms", F.col("group")).alias("terms"), "weight", "response")
-    return _solve_iteratively(cells, penalty)
-
-
-def with_prediction(cells: DataFrame, effects: DataFrame, width: int) -> DataFrame:
-    """Add ``prediction``, the sum of the effects of a cell's ``terms``, of which there are at most ``width``."""
-    predicted = cells.withColumn("prediction", F.lit(0.0))
-    for place in range(width):
-        joined = join_lookup(predicted.withColumn("term", F.get("terms", place)), effects, ["term"])
-        predicted = joined.select(*cells.columns, (F.col("prediction") + F.zeroifnull("effect")).alias("prediction"))
-    return predicted
-
-
-def by_term(cells: DataFrame, *keys: str) -> GroupedData:
-    """The cells grouped by any ``keys`` and by each ``term`` that they have."""
-    return cells.withColumn("term", F.explode("terms")).groupBy(*keys, "term")
-
-
-def _solve_directly(cells: DataFrame, shared: list[str], penalty: float) -> DataFrame:
-    """Assemble the normal equations, with the right-hand side as their last column, and solve them."""
-    place = {term: number for number, term in enumerate([*shared, None])}
-    system = penalty * np.eye(len(shared), len(shared) + 1)
-    columns = cells.withColumn("column", F.explode(F.array_append("terms", F.lit(None).cast("string"))))
-    amount = F.when(F.col("column").isNull(), F.col("response")).otherwise(F.col("weight"))
-    entries = by_term(columns, "column").agg(F.sum(amount).alias("amount")).toArrow().to_pydict()
-    system[[place[term] for term in entries["term"]], [place[term] for term in entries["column"]]] += entries["amount"]
-
-    groups = materialize(_group_profiles(cells, shared, penalty)) if "group" in cells.columns else None
-    if groups is not None:
-        system -= _explained_by_groups(groups, len(shared))
-    solution = np.linalg.solve(system[:, :-1], system[:, -1])
-    effects = small_table(cells.sparkSession, zip(shared, solution, strict=True), "term string, effect double")
-    return effects if groups is None else effects.unionByName(_group_effects(groups, F.lit(solution)))
+def adjusted_means(
+    rows: DataFrame, value: str, factors: Sequence[str], large_factor: str, penalty: float, most_terms: int = MOST_TERMS
+) -> DataFrame:
+    """Per ``term``: its ``rows``, their ``raw_mean``, and the overall mean plus its effect as ``adjusted_mean``.
+
+    The effects minimise the squared error plus ``penalty`` times their own squares. Each factor is a column of
+    terms without nulls, and no term occurs in two of them.
+    """
+    measures = [F.count("*").alias("rows"), F.sum(value).alias("total")]
+    design = Design.gather(rows.groupBy(*factors).agg(*measures), factors, most_terms)
+    if design is not None:
+        mean = design.cells["total"].sum() / max(design.cells["rows"].sum(), 1)
+        effects = _solve_by_elimination(design, _profiles(rows, design, factors, large_factor, measures), mean, penalty)
+    else:
+        factors = [*factors, large_factor]
+        cells = materialize(rows.groupBy(*factors).agg(*measures))
+        mean = cells.agg(F.sum("total") / F.sum("rows")).first()[0]
+        centred = cells.withColumns({"weight": F.col("rows"), "response": F.col("total") - mean * F.col("rows")})
+        totals = by_term(cells, factors).agg(*sums("rows", "total"))
+        effects = totals.join(solve_on_tables(centred, factors, penalty), "term")
+    raw_mean, adjusted_mean = F.col("total") / F.col("rows"), F.col("effect") + float(mean)
+    return effects.select("term", "rows", raw_mean.alias("raw_mean"), adjusted_mean.alias("adjusted_mean"))
+
+
+def _profiles(
+    rows: DataFrame, design: Design, factors: Sequence[str], large_factor: str, measures: Sequence[Column]
+) -> DataFrame:
+    """One row per term of the large factor, with its ``links``: its rows in each cell, so at most one per cell."""
+    schema = rows.select(F.lit(0).alias("cell"), *factors).schema
+    numbers = small_table(rows.sparkSession, design.cells[list(factors)].itertuples(), schema)
+    return materialize(
+        join_lookup(rows, materialize(numbers), factors, "inner")
+        .groupBy(F.col(large_factor).alias("term"), "cell")
+        .agg(*measures)
+        .repartition("term")
+        .groupBy("term")
+        .agg(*sums("rows", "total"), F.collect_list(F.struct("cell", "rows")).alias("links"))
+    )
 
 
-def _group_profiles(cells: DataFrame, shared: list[str], penalty: float) -> DataFrame:
-    """One row per group, with its weight in each shared term. The shared terms bound the length of that list."""
-    places = small_table(cells.sparkSession, enumerate(shared), "place int, term string")
-    links = (
-        join_lookup(by_term(cells, "group").agg(F.sum("weight").cast("double").alias("weight")), places, ["term"])
-        .groupBy("group")
-        .agg(F.collect_list(F.struct("place", "weight")).alias("links"))
+def _solve_by_elimination(design: Design, profiles: DataFrame, mean: float, penalty: float) -> DataFrame:
+    """Solve the normal equations of the small factors, less what the large one explains (a Schur complement)."""
+    rows, totals = design.per_term(design.cells["rows"]), design.per_term(design.cells["total"])
+    system = np.column_stack([design.normal_matrix(design.cells["rows"], penalty), totals - mean * rows])
+    profiles = profiles.withColumns(
+        {"response": F.col("total") - float(mean) * F.col("rows"), "stiffness": F.col("rows") + float(penalty)}
     )
-    totals = cells.groupBy("group").agg((F.sum("weight") + penalty).alias("stiffness"), *sums("response"))
-    return links.join(totals, "group")
-
+    system -= _explained_by(profiles, design.places, len(design.terms))
+    solution = np.linalg.solve(system[:, :-1], system[:, -1])
+    small = small_table(profiles.sparkSession, zip(design.terms, rows, totals, solution, strict=True), _EFFECTS)
+    return small.union(_own_effects(profiles, design.per_cell(solution)))
 
-def _explained_by_groups(groups: DataFrame, size: int) -> np.ndarray:
-    """The part of the normal equations that the groups' own effects account for (a Schur complement)."""
 
+def _explained_by(profiles: DataFrame, places: np.ndarray, size: int) -> np.ndarray:
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         explained = np.zeros((size, size + 1))
         for batch in batches:
-            links = batch["links"].flatten()
-            owners = np.repeat(np.arange(len(batch)), batch["links"].value_lengths())
-            profiles = np.zeros((len(batch), size + 1))
-            profiles[owners, links.field("place")] = links.field("weight")
-            profiles[:, size] = batch["response"]
-            explained += (profiles[:, :size].T / batch["stiffness"].to_numpy()) @ profiles
+            links, owners = batch["links"].flatten(), batch["links"].value_parent_indices().to_numpy()
+            shares = np.zeros((len(batch), size + 1))
+            for factor_places in places[links.field("cell").to_numpy()].T:
+                np.add.at(shares, (owners, factor_places), links.field("rows").to_numpy())
+            shares[:, size] = batch["response"]
+            explained += (shares[:, :size].T / batch["stiffness"].to_numpy()) @ shares
         filled = np.flatnonzero(explained)
         yield pa.record_batch({"entry": filled, "amount": explained.flat[filled]})
 
-    parts = groups.mapInArrow(partial_sums, "entry bigint, amount double")
+    parts = profiles.mapInArrow(partial_sums, "entry bigint, amount double")
     summed = parts.groupBy("entry").agg(*sums("amount")).toArrow()
     explained = np.zeros((size, size + 1))
     explained.flat[summed["entry"].to_numpy()] = summed["amount"].to_numpy()
     return explained
 
 
-def _group_effects(groups: DataFrame, solution: Column) -> DataFrame:
-    """Each group's effect: what the shared terms leave unexplained of its response, shrunk by the penalty."""
-    fitted = F.aggregate("links", F.lit(0.0), lambda so_far, link: so_far + link["weight"] * solution[link["place"]])
-    effect = (F.col("response") - fitted) / F.col("stiffness")
-    return groups.select(F.col("group").alias("term"), effect.alias("effect"))
+def _own_effects(profiles: DataFrame, cell_effects: np.ndarray) -> DataFrame:
+    """The large factor's effects: what the small factors leave unexplained of each term, shrunk by the penalty."""
+
+    def effects(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            links, owners = batch["links"].flatten(), batch["links"].value_parent_indices().to_numpy()
+            parts = links.field("rows").to_numpy() * cell_effects[links.field("cell").to_numpy()]
+            unexplained = batch["response"].to_numpy() - np.bincount(owners, parts, len(batch))
+            effect = pa.array(unexplained / batch["stiffness"].to_numpy())
+            yield batch.select(["term", "rows", "total"]).append_column("effect", effect)
+
+    return profiles.mapInArrow(effects, _EFFECTS)
+
+
+def by_term(cells: DataFrame, factors: Sequence[str]) -> GroupedData:
+    """The cells grouped by each ``term`` that they have."""
+    return cells.withColumn("term", F.explode(F.array(*factors))).dropna(subset=["term"]).groupBy("term")
 
 
-def _solve_iteratively(cells: DataFrame, penalty: float) -> DataFrame:
-    """Conjugate gradients on the normal equations, scaled by their diagonal."""
-    width = cells.agg(F.max(F.size("terms"))).first()[0]
+def with_prediction(cells: DataFrame, factors: Sequence[str], effects: DataFrame) -> DataFrame:
+    """Add ``prediction``, the sum of the effects of a cell's terms."""
+    predicted = cells.withColumn("prediction", F.lit(0.0))
+    for factor in factors:
+        joined = join_lookup(predicted, effects.withColumnRenamed("term", factor), [factor])
+        predicted = joined.select(*cells.columns, (F.col("prediction") + F.zeroifnull("effect")).alias("prediction"))
+    return predicted
+
+
+def solve_on_tables(cells: DataFrame, factors: Sequence[str], penalty: float) -> DataFrame:
+    """Each ``term``'s ``effect`` by conjugate gradients, scaled by the diagonal, for any number of terms.
+
+    A cell has the total ``weight`` of its rows, and as ``response`` their weighted sum of the value to explain.
+    """
     residual, direction, diagonal = F.col("residual"), F.col("direction"), F.col("diagonal")
 
     def summed(vectors: DataFrame, value: Column) -> float:
         return vectors.agg(F.sum(value)).first()[0]
 
-    start = by_term(cells).agg((F.sum("weight") + penalty).alias("diagonal"), F.sum("response").alias("residual"))
+    start = by_term(cells, factors).agg(
+        (F.sum("weight") + penalty).alias("diagonal"), F.sum("response").alias("residual")
+    )
     vectors = materialize(start.withColumns({"effect": F.lit(0.0), "direction": residual / diagonal}))
     first_error = error = summed(vectors, residual * residual / diagonal)
     for _ in range(_MOST_ITERATIONS):
         if error <= first_error * _RELATIVE_RESIDUAL**2:
             return vectors.select("term", "effect")
-        moved = with_prediction(cells, vectors.select("term", direction.alias("effect")), width)
-        pulls = by_term(moved).agg(F.sum(F.col("weight") * F.col("prediction")).alias("pull"))
+        moved = with_prediction(cells, factors, vectors.select("term", direction.alias("effect")))
+        pulls = by_term(moved, factors).agg(F.sum(F.col("weight") * F.col("prediction")).alias("pull"))
         vectors = materialize(vectors.join(pulls, "term").withColumn("pull", F.col("pull") + penalty * direction))
         step = error / summed(vectors, direction * F.col("pull"))
         vectors = vectors.withColumns(

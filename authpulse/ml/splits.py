@@ -44,10 +44,12 @@ def hold_out(
     rows: DataFrame,
     share: float = TEST_SHARE,
     seed: int = SEED,
-    stratify_by: Sequence[str] = (),
+    stratify_by: str | None = None,
     round_up: bool = False,
 ) -> DataFrame:
-    """Add ``split_name``: 'test' for exactly ``share`` of each stratum's rows and 'train' for the rest.
+    """Add ``split_name``: 'test' for exactly ``share`` of the rows and 'train' for the rest.
+
+    With ``stratify_by``, a column of class numbers, that holds for each class by itself.
 
     A seeded hash of all its columns deals each row into a lot. Whole lots are held out until the share is met,
     which takes no shuffle of the rows. Only the lot on the boundary, and lots swollen by copies of one row,
@@ -55,9 +57,9 @@ def hold_out(
     """
     if not 0 <= share <= 1:
         raise ValueError(f"the share to hold out must lie between 0 and 1, not {share}")
-    lot = F.pmod(F.xxhash64(F.lit(seed), *rows.columns), F.lit(_LOTS)).alias("number")
-    dealt = rows.withColumn("_lot", F.struct(*stratify_by, lot))
-    quotas = materialize(_lot_quotas(dealt, stratify_by, share, round_up))
+    stratum = F.col(stratify_by).cast("long") if stratify_by else 0
+    dealt = rows.withColumn("_lot", stratum * _LOTS + F.pmod(F.xxhash64(F.lit(seed), *rows.columns), F.lit(_LOTS)))
+    quotas = materialize(_lot_quotas(dealt, share, round_up))
 
     divided = quotas.where(F.col("_quota") < F.col("_size"))
     whole_lots = (
@@ -68,20 +70,21 @@ def hold_out(
     return whole_lots.unionByName(_divide_lots(join_lookup(dealt, divided, ["_lot"], "inner"), rows.columns, seed))
 
 
-def _lot_quotas(dealt: DataFrame, strata: Sequence[str], share: float, round_up: bool) -> DataFrame:
+def _lot_quotas(dealt: DataFrame, share: float, round_up: bool) -> DataFrame:
     """The size of each lot that gives rows to the test side, and how many it gives."""
     size = F.col("_size")
-    stratum = Window.partitionBy(*[F.col("_lot")[name] for name in strata])
+    stratum = Window.partitionBy("stratum")
     swollen = size > 2 * F.sum(size).over(stratum) / _LOTS + _SWOLLEN_MARGIN
     fair_part = held_out_size(size, share, round_up=True)
     lots = (
         dealt.groupBy("_lot")
         .agg(F.count("*").alias("_size"))
+        .withColumn("stratum", F.floor(F.col("_lot") / _LOTS))
         .withColumn("least", F.when(swollen, F.greatest(fair_part - 1, F.lit(0))).otherwise(0))
         .withColumn("room", F.when(swollen, fair_part).otherwise(size) - F.col("least"))
     )
     unassigned = held_out_size(F.sum(size).over(stratum), share, round_up) - F.sum("least").over(stratum)
-    room_before = F.sum("room").over(stratum.orderBy("_lot.number")) - F.col("room")
+    room_before = F.sum("room").over(stratum.orderBy("_lot")) - F.col("room")
     extra = F.greatest(F.least(unassigned - room_before, F.col("room")), F.lit(0))
     return lots.select("_lot", "_size", (F.col("least") + extra).alias("_quota")).where(F.col("_quota") > 0)
 
@@ -107,18 +110,13 @@ def deal_folds(rows: DataFrame, folds: int, seed: int = SEED) -> DataFrame:
     return others.unionByName(split.where(is_held_out()).select(*rows.columns, F.lit(folds - 1).alias("fold")))
 
 
-def with_class_weight(classes: DataFrame, rows: str) -> DataFrame:
-    """Add the ``class_weight`` that gives each class the same total, to a frame with one row per class."""
-    return classes.withColumn("class_weight", F.try_divide(F.avg(rows).over(Window.partitionBy()), rows))
-
-
 def label_balance(examples: DataFrame, share: float = TEST_SHARE) -> DataFrame:
     """Each target's rows and share, what is left for training after the split, and the weight that evens it out."""
-    usable = F.col("usable_rows")
+    usable, both_targets = F.col("usable_rows"), Window.partitionBy()
     return (
         examples.groupBy("target")
         .agg(F.count("*").alias("usable_rows"))
-        .withColumn("share_pct", percent(usable, F.sum(usable).over(Window.partitionBy()), 1))
+        .withColumn("share_pct", percent(usable, F.sum(usable).over(both_targets), 1))
         .withColumn("train_rows", usable - held_out_size(usable, share))
-        .transform(with_class_weight, "train_rows")
+        .withColumn("class_weight", F.try_divide(F.avg("train_rows").over(both_targets), "train_rows"))
     )

@@ -11,17 +11,18 @@ from pyspark.sql import functions as F
 
 from authpulse.functions.records import one_row_each, record
 from authpulse.functions.times import moment, month_start
-from authpulse.ml.evaluation import roc_auc
+from authpulse.ml.evaluation import roc_auc, roc_auc_of_tallies
 from authpulse.ml.features import FeatureSpace
-from authpulse.ml.forest import ForestSettings, fit_forest
-from authpulse.ml.instances import with_probability
+from authpulse.ml.forest import ForestSettings, fit_forest, fit_forest_on_counts
+from authpulse.ml.instances import count_examples, predict, with_probability
 from authpulse.ml.splits import deal_folds
 from authpulse.operators.denials import with_expected_denial_rate
+from authpulse.scaling.copies import COPIES
 from authpulse.scaling.scratch import materialize
 from authpulse.scaling.threads import map_concurrently
 
 # Each forest in training caches its own bootstrap counts, so only a few run at once.
-_CONCURRENT_FORESTS = 2
+_CONCURRENT_FORESTS = 3
 
 
 def cross_validate(
@@ -36,20 +37,23 @@ def cross_validate(
 
     ``is_best`` marks the greatest mean; on a tie, the simpler forest.
     """
-    dealt = space.with_features(deal_folds(examples, folds, settings.seed))
-    dealt = materialize(dealt.select("fold", "features", "target"))
+    dealt = count_examples(space.with_features(deal_folds(examples, folds, settings.seed)), "target", "fold")
+    approvals = F.sum(F.col("label") * F.col(COPIES))
 
     def trial(choice: tuple[int, int, int]) -> DataFrame:
         depth, leaf_rows, fold = choice
         trial_settings = replace(settings, max_depth=depth, min_leaf_rows=leaf_rows)
-        forest = fit_forest(dealt.where(F.col("fold") != fold), "target", trial_settings)
-        area = roc_auc(with_probability(dealt.where(F.col("fold") == fold), forest, "score"), "score")
-        return area.withColumns({"max_depth": F.lit(depth), "min_leaf_rows": F.lit(leaf_rows)})
+        forest = fit_forest_on_counts(dealt.where(F.col("fold") != fold), trial_settings)
+        return materialize(
+            predict(dealt.where(F.col("fold") == fold), forest, "score")
+            .groupBy(F.lit(depth).alias("max_depth"), F.lit(leaf_rows).alias("min_leaf_rows"), "fold", "score")
+            .agg(approvals.alias("positives"), (F.sum(COPIES) - approvals).alias("negatives"))
+        )
 
     trials = map_concurrently(dealt.sparkSession, trial, product(depths, leaf_sizes, range(folds)), _CONCURRENT_FORESTS)
     best_first = Window.orderBy(F.desc_nulls_last("mean_auc"), "max_depth", F.desc("min_leaf_rows"))
     return (
-        reduce(DataFrame.unionByName, trials)
+        roc_auc_of_tallies(reduce(DataFrame.unionByName, trials), "score", ["max_depth", "min_leaf_rows", "fold"])
         .groupBy("max_depth", "min_leaf_rows")
         .agg(
             F.sum(F.col("positives") + F.col("negatives")).alias("scored_rows"),

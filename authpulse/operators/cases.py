@@ -2,11 +2,12 @@
 
 Joining a case to itself would pair every request with every other. These operators instead lay the case
 out as events in time and read their answers off running minima and sums, so the work stays that of a sort.
+Most requests have nothing to do with any other, and a first cheap pass keeps those off the timeline.
 """
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from authpulse.functions.numbers import sum_or_zero
@@ -14,7 +15,9 @@ from authpulse.functions.records import one_row_each, record
 from authpulse.functions.status import is_approved, is_decided, is_denied, is_pending
 from authpulse.functions.times import SECONDS_PER_DAY, moment, seconds_between
 from authpulse.scaling.copies import COPIES, expand_copies
+from authpulse.scaling.crowding import screen
 from authpulse.scaling.running import OrderedGroups, lowest, total
+from authpulse.scaling.scratch import materialize
 
 CASE = ("patient_id", "payer_id", "procedure_code")
 
@@ -30,8 +33,8 @@ _NEVER = datetime(9999, 12, 31, 23, 59, 59)
 
 def _timeline(requests: DataFrame, times: dict[int, Column]) -> DataFrame:
     """One row per request and event that has a time, ready for running aggregates."""
-    events = requests.select("*", one_row_each(record(event=event, time=time) for event, time in times.items()))
-    return _BY_CASE.prepare(events.dropna(subset=["time"]))
+    events = one_row_each(record(event=event, time=time) for event, time in times.items())
+    return _BY_CASE.prepare(materialize(requests).select("*", events).dropna(subset=["time"]))
 
 
 def _lowest_of_other_requests(events: DataFrame, **values: Column) -> DataFrame:
@@ -72,7 +75,9 @@ def resubmission_outcomes(requests: DataFrame, within_days: int = 30) -> DataFra
         is_approved().alias("approved"),
         F.when(is_denied(), F.col("decided_at")).alias("denied_at"),
     )
-    events = _timeline(cases, {_SUBMITTED: F.col("submitted_at"), _DENIED: F.col("denied_at")})
+    screened = screen(cases, CASE, lambda case: F.col("submitted_at") > F.min("denied_at").over(case))
+    times = {_SUBMITTED: F.when(F.col("may_matter"), F.col("submitted_at")), _DENIED: F.col("denied_at")}
+    events = _timeline(screened.where(F.col("may_matter") | F.isnotnull("denied_at")), times)
     sent = F.when(F.col("event") == _SUBMITTED, F.col("time"))
     followed = _lowest_of_other_requests(events, next_sent=sent, next_approved=F.when(F.col("approved"), sent))
 
@@ -105,8 +110,15 @@ def overlapping_requests(requests: DataFrame) -> DataFrame:
     cases = requests.dropna(subset=["request_id", *CASE, "submitted_at"]).select(
         *shown, F.when(is_pending(), moment(_NEVER)).otherwise(answered).alias("open_until")
     )
+
+    def touches_another(case: WindowSpec) -> Column:
+        by_time = case.orderBy(submitted)
+        reach = F.max("open_until").over(by_time.rowsBetween(Window.unboundedPreceding, -1))
+        return (reach > submitted) | (F.lead(submitted).over(by_time) < F.col("open_until"))
+
+    touching = screen(cases, CASE, touches_another).where("may_matter").drop("may_matter")
     opens = F.when(F.col("open_until").isNotNull(), submitted)
-    events = _timeline(cases, {_CLOSES: F.col("open_until"), _ARRIVES: submitted, _OPENS: opens})
+    events = _timeline(touching, {_CLOSES: F.col("open_until"), _ARRIVES: submitted, _OPENS: opens})
 
     # Among the rows that have yet to close, the one sent first is open as soon as any of them is.
     events = _lowest_of_other_requests(events, earliest_open_at=F.when(event == _CLOSES, submitted))

@@ -50,8 +50,10 @@ def plan_merge(stored: DataFrame, messages: DataFrame, as_of: datetime, policy:
 
     The message replaces all of its request's rows, unless one of them is newer or came from this very message.
     The new row gets deadline columns as of ``as_of`` and inherits the best score of the rows that it replaces.
+    A message without a request id is skipped, since no later merge could tell that it had been applied.
     """
-    latest = materialize(latest_messages(messages.select(*REQUEST_STATE_COLUMNS, *MESSAGE_ORDER)))
+    addressed = messages.dropna(subset=["request_id"]).select(*REQUEST_STATE_COLUMNS, *MESSAGE_ORDER)
+    latest = materialize(latest_messages(addressed))
     version = F.struct("created_at", "update_id")
     known = (
         stored.select("request_id", "created_at", "update_id", "auto_approve_score", MONTH)

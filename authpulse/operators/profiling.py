@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from authpulse.functions.numbers import percent, sum_or_zero
-from authpulse.functions.records import one_row_each, record
 from authpulse.functions.text import is_padded
 from authpulse.sources.tables import small_table
 
@@ -53,45 +52,36 @@ def status_breakdown(raw_requests: DataFrame) -> DataFrame:
 def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Rows, nulls, exact distinct values and space-padded texts for every column of every table.
 
-    Each table is scanned once and turned into one row per cell, with a slot for each data type so that
-    values keep their own equality. Counting the cells then gives all four figures from one shuffle.
+    Each column is read once. Counting its values gives all four figures from one shuffle.
     """
-    columns = [
-        (name, column, position)
+    parts = [
+        _column_figures(table, kind).withColumn("table_name", F.lit(name))
         for name, table in tables.items()
-        for position, column in enumerate(table.columns, start=1)
+        for kind in sorted({kind for _, kind in table.dtypes})
     ]
-    number = {(name, column): place for place, (name, column, _) in enumerate(columns)}
-    types = sorted({"string"} | {data_type for table in tables.values() for _, data_type in table.dtypes})
-    slots = {data_type: f"slot_{place}" for place, data_type in enumerate(types)}
+    figures = reduce(DataFrame.unionByName, parts)
+    catalogue = small_table(
+        figures.sparkSession,
+        [(name, column, place) for name, table in tables.items() for place, column in enumerate(table.columns, 1)],
+        "table_name string, column_name string, column_position int",
+    )
+    return catalogue.join(figures, ["table_name", "column_name"], "left").fillna(0)
 
-    def cells(name: str, table: DataFrame) -> DataFrame:
-        return table.select(
-            one_row_each(
-                record(
-                    column_no=number[name, column],
-                    **{slot: F.col(column) if kind == own else F.lit(None).cast(kind) for kind, slot in slots.items()},
-                )
-                for column, own in table.dtypes
-            )
-        )
 
-    values = reduce(DataFrame.unionByName, [cells(name, table) for name, table in tables.items()])
-    is_null = reduce(lambda left, right: left & right, map(F.isnull, slots.values()))
-    figures = (
-        values.groupBy(*values.columns)
+def _column_figures(table: DataFrame, kind: str) -> DataFrame:
+    """The figures of a table's columns of one type, which can be counted together without converting values."""
+    names = [name for name, own in table.dtypes if own == kind]
+    value, count = F.col("value"), F.col("count")
+    padded = is_padded(value) if kind == "string" else F.lit(False)
+    return (
+        table.select(F.posexplode(F.array(*names)).alias("place", "value"))
+        .groupBy("place", "value")
         .count()
-        .groupBy("column_no")
+        .groupBy(F.lit(names)[F.col("place")].alias("column_name"))
         .agg(
-            F.sum("count").alias("row_count"),
-            F.sum(F.when(is_null, F.col("count"))).alias("null_values"),
-            F.count_if(~is_null).alias("distinct_values"),
-            F.sum(F.when(is_padded(F.col(slots["string"])), F.col("count"))).alias("padded_values"),
+            F.sum(count).alias("row_count"),
+            F.sum(F.when(value.isNull(), count)).alias("null_values"),
+            F.count(value).alias("distinct_values"),
+            F.sum(F.when(padded, count)).alias("padded_values"),
         )
     )
-    catalogue = small_table(
-        values.sparkSession,
-        [(place, *column) for place, column in enumerate(columns)],
-        "column_no int, table_name string, column_name string, column_position int",
-    )
-    return catalogue.join(figures, "column_no", "left").fillna(0).drop("column_no")

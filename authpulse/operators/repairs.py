@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from authpulse.functions.records import record
 from authpulse.operators import quality
 from authpulse.scaling.copies import COPIES, collapse_copies, expand_copies
-from authpulse.scaling.joins import join_lookup
+from authpulse.scaling.joins import join_lookup, join_summary
 from authpulse.scaling.scratch import materialize
 from authpulse.sources.schemas import REQUEST_COLUMNS
 from authpulse.sources.tables import CoreTables
@@ -54,25 +54,21 @@ def resolve_repeats(requests: DataFrame) -> DataFrame:
         }
     )
 
-    versions = materialize(_versions(requests, ids))
+    versions = materialize(_versions(requests, ids).withColumn("version_id", F.monotonically_increasing_id()))
     created, status = F.col("created_at"), F.col("status")
     preference = record(
         undated=created.isNull(),
         age=F.lit("1970-01-01").cast("timestamp_ntz") - created,
         no_status=status.isNull(),
         status=status,
-        request=F.struct(*REQUEST_COLUMNS),
+        tie_break=F.xxhash64(*REQUEST_COLUMNS),
     )
-    winners = (
-        versions.groupBy("request_id")
-        .agg(F.min(preference).alias("best"), (F.sum(COPIES) - 1).alias("dropped_rows"))
-        .select("best.request.*", F.lit(KEPT).alias("resolution"), "dropped_rows")
-    )
-    leftovers = (
-        versions.unionByName(winners.select(*REQUEST_COLUMNS, F.lit(-1).alias(COPIES)))
-        .groupBy(*REQUEST_COLUMNS)
-        .agg(F.sum(COPIES).alias(COPIES))
+    choices = versions.groupBy("request_id").agg(
+        F.min_by("version_id", preference).alias("version_id"), (F.sum(COPIES) - 1).alias("dropped_rows")
     )
+    judged, chosen = join_summary(versions, choices.drop("request_id"), ["version_id"]), F.isnotnull("dropped_rows")
+    winners = judged.where(chosen).select(*REQUEST_COLUMNS, F.lit(KEPT).alias("resolution"), "dropped_rows")
+    leftovers = judged.select(*REQUEST_COLUMNS, (F.col(COPIES) - chosen.cast("int")).alias(COPIES))
     losers = expand_copies(leftovers).withColumn("resolution", F.lit(SUPERSEDED))
     return unrivalled.unionByName(winners).unionByName(losers, allowMissingColumns=True)
 

@@ -15,11 +15,12 @@ from authpulse.operators.messages import status_history
 from authpulse.plans.build import write_summaries
 from authpulse.scaling.scratch import materialize
 from authpulse.sources.tables import CoreTables
+from authpulse.sources.upserts import UpsertTable
 from authpulse.sources.warehouse import Release, Warehouse
 
 MERGED_REQUESTS = "merged_requests"
 STATUS_HISTORY = "request_status_history"
-WEEKLY_TOTALS = "weekly_totals"
+WEEKLY_TOTALS = UpsertTable("weekly_totals", ["submission_week"], ["loads_touching"])
 
 _APPLIED_LOADS = "weekly_loads"
 _UNDATED_LOAD = "0000-undated"
@@ -99,7 +100,7 @@ def apply_weekly_load(load_id: str, requests: DataFrame, warehouse: Warehouse) -
     """Add one load of staged requests to the weekly totals. Returns False if that load was already applied."""
     if load_id in warehouse.snapshot().notes.get(_APPLIED_LOADS, []):
         return False
-    _add_weekly_totals(load_id, materialize(marts.weekly_totals(requests)), warehouse)
+    _add_weekly_totals(load_id, marts.weekly_totals(requests), warehouse)
     return True
 
 
@@ -121,19 +122,18 @@ def catch_up_weekly_loads(requests: DataFrame, warehouse: Warehouse) -> list[str
 
 
 def _add_weekly_totals(load_id: str, totals: DataFrame, warehouse: Warehouse) -> None:
-    """Rewrite the weeks that a load touches. The load is recorded in the same release, so it counts exactly once."""
-    week = "submission_week"
-    weeks = [row[week] for row in totals.select(week).collect()]
-    parts = totals.select(week, *marts.WEEKLY_TOTALS, F.lit(1).cast("long").alias("loads_touching"))
+    """Upsert the weeks that a load touches. The load is recorded in the same release, so it counts exactly once."""
+    measures = (*marts.WEEKLY_TOTALS, "loads_touching")
+    parts = totals.withColumns({"loads_touching": F.lit(1).cast("long"), "touched": F.lit(True)})
     with warehouse.release() as release:
-        if WEEKLY_TOTALS in release:
-            parts = parts.unionByName(release.read(WEEKLY_TOTALS).where(is_one_of_days(week, weeks)))
-        updated = parts.groupBy(week).agg(*sums(*marts.WEEKLY_TOTALS, "loads_touching"))
-        release.replace_partitions(WEEKLY_TOTALS, updated, week, weeks)
+        if WEEKLY_TOTALS.name in release:
+            parts = parts.unionByName(WEEKLY_TOTALS.read(release), allowMissingColumns=True)
+        weeks = parts.groupBy("submission_week").agg(*sums(*measures), F.bool_or("touched").alias("touched"))
+        WEEKLY_TOTALS.upsert(release, weeks.where("touched").drop("touched"))
         release.notes.setdefault(_APPLIED_LOADS, []).append(load_id)
 
 
 def read_weekly_compliance(warehouse: Warehouse) -> DataFrame:
     """The weekly mart as the loads so far have left it, with the number of loads that touched each week."""
-    mart = marts.weekly_rates(warehouse.read(WEEKLY_TOTALS), "loads_touching")
+    mart = marts.weekly_rates(WEEKLY_TOTALS.read(warehouse.snapshot()), "loads_touching")
     return marts.in_serving_order(marts.WEEKLY_COMPLIANCE, mart)

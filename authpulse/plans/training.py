@@ -17,7 +17,7 @@ from authpulse.ml.reasons import BoostingSettings, ReasonModel
 from authpulse.ml.splits import is_held_out
 from authpulse.ml.validation import split_in_time
 from authpulse.scaling.scratch import materialize
-from authpulse.scaling.threads import map_concurrently
+from authpulse.scaling.threads import run_concurrently
 from authpulse.sources.warehouse import Release, Warehouse
 
 APPROVAL_REPORT = "model_approval_report"
@@ -60,15 +60,23 @@ class TrainingJob:
         """The encodings and lookups that all models of the run share."""
         return FeatureSpace.fit(self.examples, self.payers, self.procedures)
 
+    def split_examples(self) -> DataFrame:
+        """All examples, split so that both sides have the same share of approvals."""
+        return splits.hold_out(self.examples, self.test_share, self.seed, stratify_by="target")
+
+    def split_denials(self) -> DataFrame:
+        """The denials, split without regard to their reason."""
+        return splits.hold_out(features.denied_examples(self.examples), self.test_share, self.seed, round_up=True)
+
     @cached_property
     def approval_split(self) -> DataFrame:
-        """All examples, split so that both sides have the same share of approvals."""
-        return splits.hold_out(self.examples, self.test_share, self.seed, stratify_by=["target"])
+        """``split_examples``, written down once for fitting, testing and reporting."""
+        return materialize(self.split_examples())
 
     @cached_property
     def reason_split(self) -> DataFrame:
-        """The denials, split without regard to their reason."""
-        return splits.hold_out(features.denied_examples(self.examples), self.test_share, self.seed, round_up=True)
+        """``split_denials``, written down likewise."""
+        return materialize(self.split_denials())
 
     def fit_approval(self) -> RandomForestClassificationModel:
         """Fit the approval forest on the training side."""
@@ -80,8 +88,13 @@ class TrainingJob:
 
     def fit_bundle(self, approval: bool = True, reasons: bool = True) -> Bundle:
         """Fit the feature space and then the chosen models, side by side."""
-        space, fits = self.space, [self.fit_approval if approval else None, self.fit_reasons if reasons else None]
-        return Bundle(space, *map_concurrently(self.requests.sparkSession, lambda fit: fit() if fit else None, fits))
+        space = self.space
+        models = run_concurrently(
+            self.requests.sparkSession,
+            lambda: self.fit_approval() if approval else None,
+            lambda: self.fit_reasons() if reasons else None,
+        )
+        return Bundle(space, *models)
 
     def held_out(self, split: DataFrame) -> DataFrame:
         """The test side of a split, with features."""
@@ -135,12 +148,11 @@ def train_approval_model(job: TrainingJob, models: Warehouse) -> DataFrame:
 def train_reason_model(job: TrainingJob, models: Warehouse) -> DataFrame:
     """Fit, evaluate and publish the denial-reason model. Returns its prediction for every denial."""
     bundle = job.fit_bundle(approval=False)
+    scored = _predict_reasons(job.space.with_features(job.reason_split), bundle)
     with models.release() as release:
         bundle.save(release)
-        _report_reasons(release, _predict_reasons(job.held_out(job.reason_split), bundle))
-    return _predict_reasons(job.space.with_features(job.reason_split), bundle).select(
-        "request_id", "payer_id", "reason_code", "split_name", "predicted_reason", "reason_probability"
-    )
+        _report_reasons(release, scored.where(is_held_out()))
+    return scored.select("request_id", "payer_id", "reason_code", "split_name", "predicted_reason", "reason_probability")
 
 
 def train_breach_model(
@@ -162,20 +174,26 @@ def train_bundle(job: TrainingJob, models: Warehouse) -> DataFrame:
     All reports come from the bundle as read back from its files, so they describe what scoring will load.
     ``reload_mismatches`` counts the held-out rows on which it disagrees with the models as they were fitted.
     """
-    fitted = job.fit_bundle()
+    fitted, spark = job.fit_bundle(), models.spark
     with models.release() as release:
         fitted.save(release)
-        reloaded = Bundle.load(release)
-        approvals, reasons = _retest_approvals(job, fitted, reloaded), _retest_reasons(job, fitted, reloaded)
-        _report_approvals(release, approvals, reloaded)
-        _report_reasons(release, reasons)
         release.replace(DROPPED_EXAMPLES, job.dropped)
-
-        lost = release.read(DROPPED_EXAMPLES).first()
-        area, accuracy = release.read(APPROVAL_AUC).first().roc_auc, release.read(REASON_ACCURACY).first().accuracy
-        first = _summary("approval", job.approval_split, "target", lost.dropped_rows, ("roc_auc", area), approvals)
-        second = _summary("reason", job.reason_split, "reason_code", lost.dropped_denials, ("accuracy", accuracy), reasons)
-        release.replace(TRAINING_SUMMARY, first.unionByName(second))
+        reloaded, lost = Bundle.load(release), release.read(DROPPED_EXAMPLES).first()
+
+        def assess_approvals() -> DataFrame:
+            tested = _retest_approvals(job, fitted, reloaded)
+            _report_approvals(release, tested, reloaded)
+            metric = "roc_auc", release.read(APPROVAL_AUC).first().roc_auc
+            return _summary("approval", job.approval_split, "target", lost.dropped_rows, metric, tested)
+
+        def assess_reasons() -> DataFrame:
+            tested = _retest_reasons(job, fitted, reloaded)
+            _report_reasons(release, tested)
+            metric = "accuracy", release.read(REASON_ACCURACY).first().accuracy
+            return _summary("reason", job.reason_split, "reason_code", lost.dropped_denials, metric, tested)
+
+        approvals, reasons = run_concurrently(spark, assess_approvals, assess_reasons)
+        release.replace(TRAINING_SUMMARY, approvals.unionByName(reasons))
     return models.read(TRAINING_SUMMARY)
 
 

@@ -42,13 +42,13 @@ def stratified_split(
 ) -> DataFrame:
     """A repeatable random split of the training rows that keeps the share of approvals on both sides."""
     job = Inputs(spark, folder).training_job(test_share=test_share, seed=seed)
-    return job.approval_split.select("request_id", "submitted_at", "target", "split_name")
+    return job.split_examples().select("request_id", "submitted_at", "target", "split_name")
 
 
 def reason_training_set(spark: SparkSession, folder: str) -> DataFrame:
     """The labelled and split denials that the denial-reason model learns from."""
     job = Inputs(spark, folder).training_job()
-    return job.space.with_encoded_reason(job.reason_split).select(
+    return job.space.with_encoded_reason(job.split_denials()).select(
         "request_id", "payer_id", "procedure_code", "reason_code", "reason_encoded", "split_name"
     )
 

@@ -6,11 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from authpulse.scaling import limits
+from authpulse.scaling.crowding import TASKS, Crowding
 from authpulse.scaling.scratch import materialize
 
-# A key outside the heaviest thousand holds under 0.1% of the rows; it joins unsalted, with the same result.
-_MOST_SALTED_KEYS = 1000
-
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join by broadcast if the lookup is small enough, and otherwise by a shuffle that salts heavy keys.
@@ -28,17 +26,10 @@ def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how:
 
 
 def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
-    heavy_hashes = _heavy_key_hashes(rows, keys)
-    if not heavy_hashes:
+    crowding = Crowding.measure(rows, keys)
+    if not crowding:
         return rows.join(lookup, keys, how)
-    salts = F.when(F.xxhash64(*keys).isin(heavy_hashes), limits.shuffle_partitions(rows.sparkSession)).otherwise(1)
     # The input partition parts even identical rows and, unlike a random number, is the same when a task is retried.
-    salted = rows.withColumn("_salt", F.pmod(F.spark_partition_id(), salts))
-    replicated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(replicated, [*keys, "_salt"], how).drop("_salt")
-
-
-def _heavy_key_hashes(rows: DataFrame, keys: list[str]) -> list[int]:
-    sizes = rows.groupBy(F.xxhash64(*keys).alias("key_hash")).count()
-    heavy = sizes.where(F.col("count") > limits.group_rows(rows.sparkSession))
-    return [row.key_hash for row in heavy.orderBy(F.desc("count")).take(_MOST_SALTED_KEYS)]
+    salted = crowding.mark(rows).withColumn("_salt", F.pmod(F.spark_partition_id(), TASKS))
+    replicated = crowding.mark(lookup).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col(TASKS) - 1)))
+    return salted.drop(TASKS).join(replicated.drop(TASKS), [*keys, "_salt"], how).drop("_salt")

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 BROADCAST_BYTES = "spark.authpulse.broadcastBytes"
 GROUP_ROWS = "spark.authpulse.groupRows"
 
-_DEFAULTS = {BROADCAST_BYTES: 16 * 1024 * 1024, GROUP_ROWS: 250_000}
+_DEFAULTS = {BROADCAST_BYTES: 16 * 1024 * 1024, GROUP_ROWS: 100_000}
 
 
 def _setting(spark: SparkSession, name: str) -> int:
@@ -13,7 +13,7 @@ def _setting(spark: SparkSession, name: str) -> int:
 
 
 def group_rows(spark: SparkSession) -> int:
-    """The most rows of one key that are left to a single task."""
+    """The number of rows up to which a key is always left to a single task."""
     return _setting(spark, GROUP_ROWS)
 
 

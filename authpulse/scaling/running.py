@@ -5,16 +5,15 @@ that into consecutive slices. Each slice runs its own window and then takes in a
 the slices before it. When no group is large, what runs is a plain window.
 """
 
-import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from authpulse.scaling import limits
 from authpulse.scaling.copies import COPIES, collapse_copies
+from authpulse.scaling.crowding import TASKS, Crowding
 from authpulse.scaling.joins import join_summary
 from authpulse.scaling.scratch import materialize
 
@@ -59,18 +58,12 @@ class OrderedGroups:
 
         Adds ``copies``: identical rows of a large group are merged and counted, as no cut could part them.
         """
-        spark = rows.sparkSession
-        limit = limits.group_rows(spark)
-        hashed = rows.withColumn("_group", F.xxhash64(F.lit(0), *self.keys))
-        large = hashed.groupBy("_group").agg(F.count("*").alias("_size")).where(F.col("_size") > limit)
-        rows_to_slice = large.agg(F.sum("_size")).first()[0]
-        if not rows_to_slice:
-            return rows.withColumn(COPIES, F.lit(1).cast("long"))
-
-        sized = join_summary(hashed, large, ["_group"])
-        whole = sized.where(F.col("_size").isNull()).select(*rows.columns, F.lit(1).cast("long").alias(COPIES))
-        tasks = min(math.ceil(rows_to_slice / limit), limits.shuffle_partitions(spark))
-        sliced = self._cut(sized.where(F.col("_size").isNotNull()).select(rows.columns), tasks * _SLICES_PER_TASK)
+        crowding, once = Crowding.measure(rows, self.keys), F.lit(1).cast("long").alias(COPIES)
+        if not crowding:
+            return rows.select("*", once)
+        marked = crowding.mark(rows)
+        whole = marked.where(F.col(TASKS) == 1).select(*rows.columns, once)
+        sliced = self._cut(marked.where(F.col(TASKS) > 1).drop(TASKS), sum(crowding.tasks.values()) * _SLICES_PER_TASK)
         return whole.unionByName(sliced, allowMissingColumns=True)
 
     def before(self, rows: DataFrame, **folds: Fold) -> DataFrame:
@@ -103,6 +96,7 @@ class OrderedGroups:
             .groupBy(*piece)
             .agg(*[fold.aggregate(fold.value).alias(name) for name, fold in folds.items()])
             .withColumns({name: fold.aggregate(name).over(passed_slices) for name, fold in folds.items()})
+            .dropna(how="all", subset=list(folds))
             .select(F.struct(*piece).alias("_piece"), F.struct(*folds).alias("_carried"))
         )
         joined = join_summary(local.withColumn("_piece", F.struct(*piece)), carried, ["_piece"])
@@ -110,5 +104,5 @@ class OrderedGroups:
         return joined.withColumns(merged).select(local.columns)
 
 
-def _preceding(keys: Sequence[str], order: Sequence[Column]):
+def _preceding(keys: Sequence[str], order: Sequence[Column]) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)

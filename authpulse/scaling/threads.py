@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -13,5 +14,10 @@ def map_concurrently[Item, Result](
     """``work`` applied to each item, in order. The jobs keep the caller's job group, and errors propagate."""
     with ThreadPoolExecutor(threads) as pool:
         # Each call is wrapped anew: threads that shared one copy of the job properties would mix up their queries.
-        futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(work), item) for item in items]
         return [future.result() for future in futures]
+
+
+def run_concurrently[Result](spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
+    """The results of functions without arguments, run side by side."""
+    return map_concurrently(spark, lambda job: job(), jobs)

@@ -31,18 +31,18 @@ _PLAIN_DECIMAL = r"\A-?(?:0|[1-9]\d*)\.\d+\z"
 _VALUE_KINDS = ("empty", "boolean", "integer", "decimal", "timestamp", "text")
 
 
-def _raw_fields() -> Column:
-    """The fields of a data line, still in their quotes; null for a header or an empty line."""
+def _fields() -> Column:
+    """The unquoted fields of a data line; null for a header or an empty line. Most lines need only a plain split."""
     line = F.col("line_text")
     text = F.when(line.endswith("\r"), F.substring(line, 1, F.length(line) - 1)).otherwise(line)
-    quote_aware = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(_FIELD), 1)
+    quote_aware = F.transform(F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(_FIELD), 1), _unquote)
     is_data = ~F.col("line_no").eqNullSafe(1) & ~line.isin("", "\r")
     return F.when(is_data, F.when(line.contains('"'), quote_aware).otherwise(F.split(text, ",")))
 
 
 def _unquote(field: Column) -> Column:
     bare = F.replace(F.regexp_replace(field, rf"\A{_QUOTED_TEXT}", "$1"), F.lit('""'), F.lit('"'))
-    return empty_as_null(F.when(field.startswith('"'), bare).otherwise(field))
+    return F.when(field.startswith('"'), bare).otherwise(field)
 
 
 def _convert(text: Column, data_type: DataType) -> Column:
@@ -65,10 +65,10 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     ``problem`` 'field_count', or 'bad_value' with the leftmost field at fault as ``bad_column``.
     """
     texts = {name: F.col(f"{name}_field") for name in REQUEST_COLUMNS}
-    split = lines.withColumn("fields", _raw_fields()).select(
+    split = lines.withColumn("fields", _fields()).select(
         *lines.columns,
         F.array_size("fields").alias("field_count"),
-        *[_unquote(F.get("fields", place)).alias(f"{name}_field") for place, name in enumerate(REQUEST_COLUMNS)],
+        *[empty_as_null(F.get("fields", place)).alias(f"{name}_field") for place, name in enumerate(REQUEST_COLUMNS)],
     )
     typed = split.withColumns({field.name: _convert(texts[field.name], field.dataType) for field in schemas.REQUESTS})
 
@@ -108,12 +108,12 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
 
     Every line with 18 fields counts, not a sample, so one stray word is enough to make a column text.
     """
-    split = lines.select(_raw_fields().alias("fields"))
+    split = lines.select(_fields().alias("fields"))
     complete = F.when(F.array_size("fields") == len(REQUEST_COLUMNS), F.col("fields"))
-    values = split.select(F.posexplode_outer(complete)).select("pos", _unquote(F.col("col")).alias("text"))
+    values = split.select(F.posexplode_outer(complete).alias("pos", "text"))
     text = F.col("text")
     kind = (
-        F.when(text.isNull(), "empty")
+        F.when(text == "", "empty")
         .when(_convert(text, schemas.FLAG).isNotNull(), "boolean")
         .when(text.rlike(_PLAIN_INTEGER), "integer")
         .when(text.rlike(_PLAIN_DECIMAL), "decimal")

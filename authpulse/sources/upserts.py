@@ -7,14 +7,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from authpulse.scaling.joins import join_lookup
-from authpulse.scaling.limits import size_in_bytes
 from authpulse.sources.warehouse import Release, Snapshot
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFrame:
     """Each key's row with the greatest ``version``. As an aggregate, it thins a busy key before the shuffle."""
     others = [name for name in rows.columns if name not in keys]
-    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*others), F.struct(*version)).alias("latest"))
+    # Spark sorts for this aggregate, and a leading hash sorts much faster than ids that all begin alike.
+    by_key = rows.groupBy(F.xxhash64(*keys), *keys)
+    latest = by_key.agg(F.max_by(F.struct(*others), F.struct(*version)).alias("latest"))
     return latest.select(*keys, "latest.*").select(rows.columns)
 
 
@@ -22,51 +23,24 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], version: Sequence[str])
 class UpsertTable:
     """A table with one row per key, in which the greatest ``version`` wins whenever it arrived.
 
-    Changes are appended beside the settled rows and resolved on reading. Once ``most_appends`` have piled up
-    they are merged with each other, or into the settled rows if they have grown to a quarter of their size.
-    The cost of an upsert therefore follows the size of the change, not of the table.
+    Changes are appended, so an upsert costs what the change does. Superseded rows are skipped on reading, and
+    dropped for good whenever the warehouse merges the table's folders.
     """
 
     name: str
     keys: Sequence[str]
     version: Sequence[str]
-    most_appends: int = 16
 
-    @property
-    def _settled(self) -> str:
-        return f"{self.name}_settled"
-
-    @property
-    def _recent(self) -> str:
-        return f"{self.name}_recent"
-
-    def exists(self, snapshot: Snapshot) -> bool:
-        """Whether anything has been upserted yet."""
-        return self._settled in snapshot
-
-    def upsert(self, release: Release, changes: DataFrame) -> None:
-        """Insert or update rows by key."""
-        if not self.exists(release):
-            release.replace(self._settled, changes)
-            return
-        release.append(self._recent, changes)
-        if len(release.folders(self._recent)) < self.most_appends:
-            return
-        recent = release.read(self._recent)
-        if 4 * size_in_bytes(recent) < size_in_bytes(release.read(self._settled)):
-            release.replace(self._recent, latest_per_key(recent, self.keys, self.version))
-        else:
-            release.replace(self._settled, self.read(release))
-            release.withdraw(self._recent)
-
-    def stored_versions(self, snapshot: Snapshot) -> DataFrame:
-        """The rows as stored, superseded ones included. Filters on them reach the Parquet files."""
-        settled = snapshot.read(self._settled)
-        return settled.unionByName(snapshot.read(self._recent)) if self._recent in snapshot else settled
+    def upsert(self, release: Release, changes: DataFrame) -> DataFrame:
+        """Insert or update rows by key, and return the changes as stored."""
+        return release.append(self.name, changes, tidy=self._latest)
 
     def read(self, snapshot: Snapshot, only: DataFrame | None = None) -> DataFrame:
         """The current row of every key, or ``only`` of the keys in another frame."""
-        versions = self.stored_versions(snapshot)
+        versions = snapshot.read(self.name)
         if only is not None:
             versions = join_lookup(versions, only.select(*self.keys), self.keys, "semi")
+        return self._latest(versions)
+
+    def _latest(self, versions: DataFrame) -> DataFrame:
         return latest_per_key(versions, self.keys, self.version)

@@ -10,7 +10,7 @@ import json
 import uuid
 from bisect import bisect_left
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from datetime import date
@@ -24,6 +24,11 @@ from authpulse.sources.tables import small_table
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# So many appended folders are merged into one, and so many merged ones again, which keeps a stream's folders few.
+MERGED_AT_ONCE = 16
+
+type Tidy = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class Entry:
@@ -32,6 +37,7 @@ class Entry:
     folders: list[str]
     schema: dict | None = None
     partition_by: str | None = None
+    appends: int = 0
 
 
 @dataclass
@@ -55,7 +61,7 @@ class Snapshot:
 
     def folders(self, name: str) -> list[str]:
         """The full paths of the folders that make up a table or artifact."""
-        return [f"{self.root}/{folder}" for folder in self.entry(name).folders]
+        return self._paths(self.entry(name).folders)
 
     def read(self, name: str) -> DataFrame:
         """Read a table. Filters on its partition column prune folders as usual."""
@@ -68,6 +74,9 @@ class Snapshot:
             return reader.option("basePath", f"{self.root}/{name}").parquet(*self.folders(name)).select(schema.names)
         return reader.parquet(*self.folders(name))
 
+    def _paths(self, folders: Iterable[str]) -> list[str]:
+        return [f"{self.root}/{folder}" for folder in folders]
+
 
 class Release(Snapshot):
     """The next snapshot, in the making. It reads its own writes, which nobody else sees yet."""
@@ -76,11 +85,14 @@ class Release(Snapshot):
         """Put ``rows`` in place of the whole table."""
         self._register(name, rows, self._write(name, rows, partition_by), partition_by)
 
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add ``rows`` to the table, starting it if need be, and return them as stored."""
-        earlier = self.entries[name].folders if name in self else []
-        self._register(name, rows, earlier + self._write(name, rows, None), None)
-        return self.spark.read.schema(rows.schema).parquet(self.folders(name)[-1])
+    def append(self, name: str, rows: DataFrame, tidy: Tidy | None = None) -> DataFrame:
+        """Add ``rows`` to the table, starting it if need be, and return them as stored.
+
+        When small folders are merged, ``tidy`` may drop the rows among them that no longer count.
+        """
+        added = self._write(name, rows, None)
+        self._extend(name, rows, added, tidy)
+        return self.spark.read.schema(rows.schema).parquet(*self._paths(added))
 
     def replace_partitions(self, name: str, rows: DataFrame, column: str, days: Iterable[date | None]) -> None:
         """Put ``rows`` in place of the partitions for ``days``, clearing those that get no rows."""
@@ -101,9 +113,11 @@ class Release(Snapshot):
         values = [F.when(F.col("table").isin(names), F.col(column)).alias(column) for column, names in keepers.items()]
         written = self._write(next(iter(columns)), rows.withColumn("table", table).select("table", *values), "table")
         for name, kept in columns.items():
-            earlier = self.entries[name].folders if append and name in self else []
             added = [folder for folder in written if folder.endswith(f"/table={name}")]
-            self._register(name, rows.select(*kept), earlier + added, None)
+            if append:
+                self._extend(name, rows.select(*kept), added, None)
+            else:
+                self._register(name, rows.select(*kept), added, None)
 
     def narrow(self, name: str, columns: Sequence[str]) -> None:
         """Publish only some of a table's columns, without writing it again."""
@@ -131,6 +145,16 @@ class Release(Snapshot):
     def _register(self, name: str, rows: DataFrame, folders: list[str], partition_by: str | None) -> None:
         self.entries[name] = Entry(folders, rows.schema.jsonValue(), partition_by)
 
+    def _extend(self, name: str, rows: DataFrame, added: list[str], tidy: Tidy | None) -> None:
+        earlier = self.entries.get(name, Entry([]))
+        folders, appends = earlier.folders + added, earlier.appends + len(added)
+        span = MERGED_AT_ONCE
+        while added and appends % span == 0:
+            merged = self.spark.read.schema(rows.schema).parquet(*self._paths(folders[-MERGED_AT_ONCE:]))
+            folders[-MERGED_AT_ONCE:] = self._write(name, tidy(merged) if tidy else merged, None)
+            span *= MERGED_AT_ONCE
+        self.entries[name] = Entry(folders, rows.schema.jsonValue(), None, appends)
+
 
 class Warehouse:
     """A folder of published tables, on any file system that the cluster shares."""

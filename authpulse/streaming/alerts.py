@@ -63,9 +63,9 @@ def _advance(release: Release, batch: DataFrame) -> None:
     release.notes[_CLOCK] = time.isoformat()
 
     facts = batch.dropna(subset=["request_id"]).select(*_FACTS, F.lit(False).alias("was_known"))
-    if _DEADLINES.exists(release):
+    if _DEADLINES.name in release:
         passed = [(F.col(due) > moment(last_time)) & (F.col(due) <= moment(time)) for due in ("warn_at", "deadline")]
-        falling_due = _DEADLINES.stored_versions(release).where(passed[0] | passed[1])
+        falling_due = release.read(_DEADLINES.name).where(passed[0] | passed[1])
         concerned = materialize(facts.select("request_id").union(falling_due.select("request_id")).distinct())
         facts = facts.union(_DEADLINES.read(release, only=concerned).select(*_FACTS, F.lit(True)))
 

@@ -44,7 +44,7 @@ def start_payer_compliance(
 def _recount(release: Release, batch: DataFrame) -> None:
     """Take back what the batch's requests counted for so far, and add what they count for now."""
     news = materialize(latest_messages(batch))
-    if _COUNTED_AS.exists(release):
+    if _COUNTED_AS.name in release:
         before = materialize(_COUNTED_AS.read(release, only=news))
         taken_back = _figures(before).withColumns({name: -F.col(name) for name in _MEASURES})
         added = _figures(latest_messages(before.unionByName(news)))

@@ -26,9 +26,9 @@ def start_ingest(lines: DataFrame, warehouse: Warehouse, every: str | None = Non
     }
 
     def append(release: Release, batch: DataFrame) -> None:
-        release.route(csv_lines.parse_lines(batch), translate_code(F.col("outcome"), TABLES), columns, append=True)
+        release.route(batch, translate_code(F.col("outcome"), TABLES), columns, append=True)
 
-    return publish_batches(lines, warehouse, "ingest", append, every)
+    return publish_batches(csv_lines.parse_lines(lines), warehouse, "ingest", append, every)
 
 
 def file_report(warehouse: Warehouse) -> DataFrame:

@@ -28,7 +28,6 @@ def publish_batches(
     name: str,
     apply_batch: Callable[[Release, DataFrame], None],
     every: str | None = None,
-    output_mode: str = "append",
 ) -> StreamingQuery:
     """Start a query that turns each batch into one release: ``every`` so often, or else until it has caught up.
 
@@ -39,8 +38,6 @@ def publish_batches(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if batch_id <= warehouse.snapshot().notes.get(progress, -1):
-            # A replayed batch must still be computed, since that is what moves Spark's own state forward.
-            batch.write.format("noop").mode("append").save()
             return
         with scratch_scope(), warehouse.release() as release:
             apply_batch(release, batch)
@@ -49,7 +46,6 @@ def publish_batches(
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         stream.writeStream.foreachBatch(handle)
-        .outputMode(output_mode)
         .option("checkpointLocation", f"{warehouse.root}/_streams/{name}")
         .trigger(**trigger)
         .start()

@@ -1,7 +1,9 @@
 """Comparing a DataFrame with the result of SQL in DuckDB."""
 
+import io
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 
 import duckdb
 from pyspark.sql import DataFrame
@@ -45,3 +47,23 @@ def assert_matches_sql(frame: DataFrame, folder: str, sql: str) -> None:
     columns, rows = run_sql(folder, sql)
     assert frame.dtypes == columns, f"got {frame.dtypes}, expected {columns}"
     assert_same_rows(frame.collect(), rows)
+
+
+def values(frame: DataFrame, *columns: str) -> list:
+    """A column's values, or tuples of several columns' values, in the frame's order."""
+    return [row[columns[0]] if len(columns) == 1 else tuple(map(row.__getitem__, columns)) for row in frame.collect()]
+
+
+def by_key(frame: DataFrame, key: str) -> dict:
+    """The rows under the values of a column that must be unique."""
+    rows = frame.collect()
+    keyed = {row[key]: row for row in rows}
+    assert len(keyed) == len(rows), f"{key} repeats"
+    return keyed
+
+
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan as ``explain`` prints it."""
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain()
+    return printed.getvalue()
