@@ -16,6 +16,7 @@ from authpulse.plans.export import export_tables, verify_exports
 from authpulse.plans.load import load_raw_tables, load_report
 from authpulse.queries.catalog import all_queries
 from authpulse.queries.inputs import Inputs
+from authpulse.session import session_time
 from authpulse.sources import schemas
 from authpulse.sources.warehouse import Warehouse
 from authpulse.streaming import alerts, compliance, current_state, denial_windows, form_outcomes, form_scoring, ingest
@@ -29,6 +30,13 @@ def _show(report: DataFrame) -> None:
     report.show(_ROWS_SHOWN, truncate=60)
 
 
+def _deliver(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
+    else:
+        _show(result)
+
+
 def run(spark: SparkSession, source: str, warehouse: str, *, afresh: bool = False) -> None:
     """Load a CSV delivery, check it, build the marts and export them. An unfinished run is taken up again."""
     steps = full_run.run_reports(spark, source, warehouse, resume=not afresh)
@@ -54,6 +62,11 @@ def quarantine(spark: SparkSession, tables: str, warehouse: str) -> None:
     checks.quarantine_invalid_requests(Inputs(spark, tables).staged(), Warehouse(spark, warehouse))
 
 
+def deduplicate(spark: SparkSession, tables: str, warehouse: str) -> None:
+    """Publish the newest row of each request, and apart from them the older rows and those without an id."""
+    checks.resolve_repeated_requests(Inputs(spark, tables).requests, Warehouse(spark, warehouse))
+
+
 def build(spark: SparkSession, tables: str, warehouse: str, *, gated: bool = False) -> int:
     """Check the tables and replace the five marts. If gated, a failed check keeps the old marts and exits with 1."""
     target = Warehouse(spark, warehouse)
@@ -84,7 +97,7 @@ def merge(spark: SparkSession, tables: str, messages: str, warehouse: str, *, as
     if incremental.MERGED_REQUESTS not in published:
         incremental.store_requests(raw.requests, target)
     news, lookups = spark.read.schema(schemas.MESSAGES).parquet(messages), raw if marts.FACT in published else None
-    months = incremental.merge_messages(news, target, as_of or datetime.now(), lookups)
+    months = incremental.merge_messages(news, target, as_of or session_time(spark), lookups)
     print(f"months rewritten: {len(months)}")
 
 
@@ -150,11 +163,13 @@ def query(spark: SparkSession, name: str, tables: str, *, output: str | None = N
     known = all_queries()
     if name not in known:
         raise ValueError(f"there is no query {name!r}; choose from: {', '.join(known)}")
-    result = known[name](spark, tables)
-    if output:
-        result.write.parquet(output)
-    else:
-        _show(result)
+    _deliver(known[name](spark, tables), output)
+
+
+def sql(spark: SparkSession, warehouse: str, statement: str, *, output: str | None = None) -> None:
+    """Run Spark SQL over the published tables, and show or write the result as for a ready-made query."""
+    Warehouse(spark, warehouse).snapshot().create_views()
+    _deliver(spark.sql(statement), output)
 
 
 def show(spark: SparkSession, warehouse: str, *, table: str | None = None, superseded: bool = False) -> None:
@@ -170,4 +185,21 @@ def show(spark: SparkSession, warehouse: str, *, table: str | None = None, super
             print(name, *snapshot.folders(name), sep="\n    ")
 
 
-COMMANDS = (run, load, check, quarantine, build, dashboard, export, merge, monitor, train, score, stream, query, show)
+COMMANDS = (
+    run,
+    load,
+    check,
+    quarantine,
+    deduplicate,
+    build,
+    dashboard,
+    export,
+    merge,
+    monitor,
+    train,
+    score,
+    stream,
+    query,
+    sql,
+    show,
+)

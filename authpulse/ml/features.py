@@ -13,6 +13,7 @@ from authpulse.functions.times import is_weekend, moment
 from authpulse.operators.enrichment import join_payers, join_procedures
 from authpulse.scaling.joins import join_lookup
 from authpulse.scaling.scratch import materialize
+from authpulse.session import session_time
 from authpulse.sources.warehouse import Release, Snapshot
 
 # The model features, in vector order. The stored auto_approve_score leaks the outcome and is never one.
@@ -148,7 +149,7 @@ class FeatureSpace:
             .transform(self._encode, "procedure", F.col("procedure_code"))
             .transform(self._encode, "specialty", F.coalesce("procedure_specialty", F.lit(DEFAULT_SPECIALTY)))
         )
-        time = F.coalesce("submitted_at", moment(as_of or datetime.now()))
+        time = F.coalesce("submitted_at", moment(as_of or session_time(rows.sparkSession)))
         features = record(
             payer_encoded=F.col("payer_encoded"),
             procedure_encoded=F.col("procedure_encoded"),

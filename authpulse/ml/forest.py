@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from authpulse.ml.features import FEATURES
-from authpulse.ml.instances import BINS, LEARNER_COLUMNS, as_instances, count_examples
+from authpulse.ml.instances import BINS, LEARNER_COLUMNS, as_instances, count_examples, task_count
 from authpulse.ml.splits import SEED
 from authpulse.scaling.copies import COPIES
 from authpulse.sources.tables import small_table
@@ -35,16 +35,16 @@ def fit_forest(examples: DataFrame, label: str, settings: ForestSettings) -> Ran
 
 def fit_forest_on_counts(counted: DataFrame, settings: ForestSettings) -> RandomForestClassificationModel:
     """``fit_forest`` for examples that ``count_examples`` has been through, so that several fits can share them."""
-    classes = counted.groupBy("label").agg(F.sum(COPIES).alias("examples"), F.count("*").alias("rows")).collect()
+    # MLlib measures a leaf by instances, not weight. Up to a leaf's worth of equal examples stay separate
+    # instances, so that a leaf has enough instances exactly when it has enough examples.
+    pieces = F.least(COPIES, F.lit(settings.min_leaf_rows)).cast("int")
+    classes = counted.groupBy("label").agg(F.sum(COPIES).alias("examples"), F.sum(pieces).alias("instances")).collect()
     if not classes:
         raise ValueError("cannot fit a forest: no example has all ten features")
     even_share = sum(each.examples for each in classes) / len(classes)
     class_weights = {each.label: even_share / each.examples if settings.balanced else 1.0 for each in classes}
     class_weight = F.when(F.col("label") == 1, class_weights.get(1)).otherwise(class_weights.get(0))
 
-    # MLlib measures a leaf by instances, not weight. Up to a leaf's worth of equal examples stay separate
-    # instances, so that a leaf has enough instances exactly when it has enough examples.
-    pieces = F.least(COPIES, F.lit(settings.min_leaf_rows)).cast("int")
     weights = F.array_repeat(F.col(COPIES) / pieces * class_weight, pieces)
     weighted = counted.select("features", "label", F.explode(weights).alias("weight"))
     forest = RandomForestClassifier(
@@ -57,7 +57,8 @@ def fit_forest_on_counts(counted: DataFrame, settings: ForestSettings) -> Random
         cacheNodeIds=True,
         seed=settings.seed,
     )
-    return forest.fit(as_instances(weighted, sum(each.rows for each in classes) / _TASK_ROWS))
+    tasks = task_count(counted.sparkSession, sum(each.instances for each in classes), _TASK_ROWS)
+    return forest.fit(as_instances(weighted, tasks))
 
 
 def feature_importances(spark: SparkSession, forest: RandomForestClassificationModel) -> DataFrame:

@@ -12,7 +12,7 @@ from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.ml.classification import ProbabilisticClassificationModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from authpulse.scaling.copies import COPIES, collapse_copies
@@ -24,6 +24,9 @@ LEARNER_COLUMNS = {"featuresCol": "vector", "labelCol": "label", "weightCol": "w
 # Enough split points to tell every payer from its neighbours.
 BINS = 64
 
+# A forest caches about 2 KB per instance, so this keeps a task's share to a gigabyte.
+_MOST_PER_TASK = 500_000
+
 
 def feature_names(rows: DataFrame) -> list[str]:
     """The fields of the ``features`` struct, in vector order."""
@@ -48,12 +51,17 @@ def count_examples(examples: DataFrame, label: str, *by: str) -> DataFrame:
     return counted.select(*by, F.struct(*feature_names(examples)).alias("features"), "label", COPIES)
 
 
-def as_instances(weighted: DataFrame, tasks: float, categories: Mapping[str, int] | None = None) -> DataFrame:
-    """Labelled vectors in a fixed order, so that a seed gives the same trees in every run and after any retry.
+def task_count(spark: SparkSession, instances: int, fewest_per_task: int) -> int:
+    """Use the whole cluster unless tasks would get too few instances to be worth it, and more tasks if too many."""
+    worthwhile = min(math.ceil(instances / fewest_per_task), spark.sparkContext.defaultParallelism)
+    return max(worthwhile, math.ceil(instances / _MOST_PER_TASK))
+
+
+def as_instances(weighted: DataFrame, tasks: int, categories: Mapping[str, int] | None = None) -> DataFrame:
+    """Labelled vectors in a fixed order, so that a task that is retried draws the same random numbers for them.
 
     ``categories`` names the features whose numbers have no order, with how many values each one has.
     """
-    tasks = min(math.ceil(tasks), weighted.sparkSession.sparkContext.defaultParallelism)
     ordered = weighted.repartition(tasks, "features").sortWithinPartitions("features", "label")
     label = F.col("label").cast("double").alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": 2}})
     return checkpoint(ordered.select(_vector(weighted, categories or {}), label, F.col("weight").cast("double")))

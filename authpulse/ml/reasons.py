@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from authpulse.functions.records import one_row_each, record
-from authpulse.ml.instances import BINS, LEARNER_COLUMNS, as_instances, count_examples, predict, score_once
+from authpulse.ml.instances import BINS, LEARNER_COLUMNS, as_instances, count_examples, predict, score_once, task_count
 from authpulse.ml.splits import SEED
 from authpulse.scaling.copies import COPIES
 from authpulse.sources.warehouse import Release, Snapshot
@@ -75,7 +75,8 @@ class ReasonModel:
             maxBins=max(BINS, *categories.values()),
             seed=settings.seed,
         )
-        return cls(reasons, booster.fit(as_instances(weighted, found.rows * len(reasons) / _TASK_ROWS, categories)))
+        tasks = task_count(denials.sparkSession, found.rows * len(reasons), _TASK_ROWS)
+        return cls(reasons, booster.fit(as_instances(weighted, tasks, categories)))
 
     @classmethod
     def load(cls, snapshot: Snapshot, name: str) -> "ReasonModel":

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from authpulse.functions.numbers import percent
 from authpulse.functions.records import one_row_each, record
-from authpulse.scaling.copies import COPIES, collapse_copies, expand_copies
+from authpulse.scaling.copies import COPIES, expand_copies
 from authpulse.scaling.joins import join_lookup
+from authpulse.scaling.running import OrderedGroups, total
 from authpulse.scaling.scratch import materialize
 
 TRAIN = "train"
@@ -18,7 +19,7 @@ TEST_SHARE = 0.2
 SEED = 42
 
 # The lots per stratum. This bounds the table of quotas, and the window over it, at any input size.
-_LOTS = 65_536
+_LOTS = 4096
 
 # Chance does not make a lot this much larger than twice the mean; copies of one row do.
 _SWOLLEN_MARGIN = 8
@@ -91,11 +92,11 @@ def _lot_quotas(dealt: DataFrame, share: float, round_up: bool) -> DataFrame:
 
 def _divide_lots(members: DataFrame, columns: Sequence[str], seed: int) -> DataFrame:
     """Hand out each lot's quota at even steps along its rows, taken in hash order."""
-    shuffled = Window.partitionBy("_lot").orderBy(F.xxhash64(F.lit(seed), *columns), *columns)
-    copies, reached = F.col(COPIES), F.sum(COPIES).over(shuffled)
-    quota, size = F.col("_quota"), F.col("_size")
-    counted = collapse_copies(members).withColumn(
-        "_held", _floor_ratio(reached, quota, size) - _floor_ratio(reached - copies, quota, size)
+    shuffled = OrderedGroups(["_lot"], ["_draw", *columns])
+    drawn = materialize(members.withColumn("_draw", F.xxhash64(F.lit(seed), *columns)))
+    copies, ahead, quota, size = F.col(COPIES), F.col("_ahead"), F.col("_quota"), F.col("_size")
+    counted = shuffled.before(shuffled.prepare(drawn), _ahead=total(COPIES)).withColumn(
+        "_held", _floor_ratio(ahead + copies, quota, size) - _floor_ratio(ahead, quota, size)
     )
     sides = [record(split_name=TEST, copies=F.col("_held")), record(split_name=TRAIN, copies=copies - F.col("_held"))]
     return expand_copies(counted.select(*columns, one_row_each(sides)))

@@ -175,12 +175,18 @@ def in_serving_order(name: str, mart: DataFrame) -> DataFrame:
     order = {
         PAYER_SUMMARY: lambda: [F.desc_nulls_last("avg_approval_hrs"), F.asc_nulls_last("payer_id")],
         PROCEDURE_SUMMARY: lambda: [F.desc_nulls_last("denial_rate_pct"), F.asc_nulls_last("procedure_code")],
-        SLA_WATCH: lambda: [F.asc_nulls_last("hours_until_breach"), F.desc_nulls_last("days_pending"), "request_id"],
+        SLA_WATCH: _most_overdue_first,
         WEEKLY_COMPLIANCE: lambda: [F.asc_nulls_last("submission_week")],
     }
     return mart.orderBy(order[name]()) if name in order else mart
 
 
+def _most_overdue_first() -> list[Column]:
+    # The last key lets the sort spread a mass of identical rows over several tasks.
+    ties = [F.col("request_id"), F.spark_partition_id()]
+    return [F.asc_nulls_last("hours_until_breach"), F.desc_nulls_last("days_pending"), *ties]
+
+
 def reconcile(marts: Mapping[str, DataFrame]) -> DataFrame:
     """One row per mart with its size and its totals of requests, denials and breaches.
 

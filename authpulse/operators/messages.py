@@ -1,6 +1,7 @@
 """Status messages. Each carries a request's whole state, and they come late, twice and out of order.
 
-The operators here take raw messages and clean the status themselves.
+The operators here take raw messages and clean the status themselves. A message without a request id belongs to
+no request, and they skip it.
 """
 
 from datetime import datetime
@@ -22,9 +23,13 @@ MESSAGE_ORDER = ("changed_at", "update_id")
 _STATE = ("status", "is_urgent", "denial_reason_code")
 
 
+def _addressed(messages: DataFrame) -> DataFrame:
+    return messages.where(F.isnotnull("request_id"))
+
+
 def latest_messages(messages: DataFrame) -> DataFrame:
     """Each request's latest message, as given. Select the columns you need first: all of them are shuffled."""
-    return latest_per_key(messages, ["request_id"], MESSAGE_ORDER)
+    return latest_per_key(_addressed(messages), ["request_id"], MESSAGE_ORDER)
 
 
 def current_deadlines(messages: DataFrame, as_of: datetime, policy: SlaPolicy = DEFAULT_POLICY) -> DataFrame:
@@ -40,7 +45,8 @@ def status_history(messages: DataFrame) -> DataFrame:
     A version starts wherever status, urgency or denial reason differ from the message before.
     """
     by_request = OrderedGroups(["request_id"], MESSAGE_ORDER)
-    states = with_clean_status(messages).select("request_id", *MESSAGE_ORDER, F.struct(*_STATE).alias("state"))
+    cleaned = with_clean_status(_addressed(messages))
+    states = cleaned.select("request_id", *MESSAGE_ORDER, F.struct(*_STATE).alias("state"))
     previous = F.col("previous")
     # A message that came twice sorts next to its copy, so the same pass drops repeats.
     marked = (
@@ -76,7 +82,7 @@ def watch_list_changes(
 
     was_listed, is_listed = (F.col(name).isin(AT_RISK, BREACHED) for name in ("status_before", "status_after"))
     return (
-        with_clean_status(messages.where(F.col("received_at") <= moment(max(before, after))))
+        with_clean_status(_addressed(messages).where(F.col("received_at") <= moment(max(before, after))))
         .groupBy("request_id")
         .agg(label_at(before).alias("status_before"), label_at(after).alias("status_after"))
         .where((F.col("status_before") != F.col("status_after")) & (was_listed | is_listed))

@@ -159,7 +159,8 @@ def ranked_views(watch: DataFrame, views: Mapping[str, WatchFilter]) -> DataFram
     hours_left, waited = F.col("hours_until_breach"), F.col("days_pending")
     position = record(no_hours=hours_left.isNull(), hours=hours_left, no_age=waited.isNull(), age=-waited)
     shown = list(DISPLAY_LABELS[marts.SLA_WATCH])
-    rows = watch.select(F.explode(names).alias("view_name"), position.alias("position"), *shown)
+    listed = materialize(watch.select(*shown))
+    rows = listed.select(F.explode(names).alias("view_name"), position.alias("position"), *shown)
 
     by_position = OrderedGroups(["view_name"], ["position"])
     positions = by_position.prepare(materialize(rows.groupBy("view_name", "position").count()))

@@ -1,7 +1,7 @@
 WITH marked AS (
     SELECT *, lag((status, is_urgent, denial_reason_code)) OVER by_time
               IS DISTINCT FROM (status, is_urgent, denial_reason_code) AS starts
-    FROM {distinct_messages}
+    FROM {addressed_messages}
     WINDOW by_time AS (PARTITION BY request_id ORDER BY changed_at, update_id)
 ),
 numbered AS (

@@ -1,5 +1,5 @@
 WITH seen AS (
-    SELECT *, unnest([TIMESTAMP '2025-03-20 08:00:00', TIMESTAMP '2025-03-21 08:00:00']) AS as_of FROM {distinct_messages}
+    SELECT *, unnest([TIMESTAMP '2025-03-20 08:00:00', TIMESTAMP '2025-03-21 08:00:00']) AS as_of FROM {addressed_messages}
 ),
 labels AS (
     SELECT request_id, as_of, if(is_urgent, 24, 72) - epoch(as_of - submitted_at) / 3600 AS hours_left,

@@ -1,15 +1,16 @@
 """A Spark session with the settings that the jobs are tuned for."""
 
 from collections.abc import Mapping
+from datetime import datetime
 
 from pyspark.sql import SparkSession
 
 # Results never depend on these settings, so any other session works too.
 TUNING = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Sketches are kept per payer and month; the default of 128 groups would force a sort of the input.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # Recording the Python call site of every column expression takes longer than planning the query.
@@ -21,3 +22,8 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Start or reuse a session. Leave ``master`` unset under ``spark-submit``."""
     builder = SparkSession.builder.appName("authpulse").config(map={**TUNING, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def session_time(spark: SparkSession) -> datetime:
+    """The present second in ``spark.sql.session.timeZone``, the zone that the data's times are taken to be in."""
+    return spark.sql("SELECT localtimestamp() FROM VALUES (1)").first()[0].replace(microsecond=0)

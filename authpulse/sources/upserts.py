@@ -39,7 +39,10 @@ class UpsertTable:
         """The current row of every key, or ``only`` of the keys in another frame."""
         versions = snapshot.read(self.name)
         if only is not None:
-            versions = join_lookup(versions, only.select(*self.keys), self.keys, "semi")
+            # Ids are issued in order and changes mostly concern recent ones, so their range lets Parquet skip files.
+            first, last = only.agg(F.min(self.keys[0]), F.max(self.keys[0])).first()
+            in_range = versions.where(F.col(self.keys[0]).between(first, last))
+            versions = join_lookup(in_range, only.select(*self.keys), self.keys, "semi")
         return self._latest(versions)
 
     def _latest(self, versions: DataFrame) -> DataFrame:

@@ -74,6 +74,12 @@ class Snapshot:
             return reader.option("basePath", f"{self.root}/{name}").parquet(*self.folders(name)).select(schema.names)
         return reader.parquet(*self.folders(name))
 
+    def create_views(self) -> None:
+        """Make every table available to ``spark.sql`` under its name."""
+        for name, entry in self.entries.items():
+            if entry.schema:
+                self.read(name).createOrReplaceTempView(name)
+
     def _paths(self, folders: Iterable[str]) -> list[str]:
         return [f"{self.root}/{folder}" for folder in folders]
 
