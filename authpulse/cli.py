@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 import sys
 from collections.abc import Sequence
 from datetime import datetime
@@ -32,6 +33,8 @@ def _add_argument(parser: argparse.ArgumentParser, parameter: inspect.Parameter)
         parser.add_argument(parameter.name, choices=alternatives or None)
     elif parameter.annotation is bool:
         parser.add_argument(option, action="store_true")
+    elif parameter.annotation == Sequence[str]:
+        parser.add_argument(option, nargs="+", default=parameter.default)
     else:
         convert = datetime.fromisoformat if datetime in alternatives else str
         parser.add_argument(option, type=convert, default=parameter.default)
@@ -41,6 +44,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit code."""
     arguments = vars(build_parser().parse_args(argv))
     command = arguments.pop("command")
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("authpulse").setLevel(logging.INFO)
     try:
         return command(build_session(), **arguments) or 0
     except (FileNotFoundError, ValueError) as error:

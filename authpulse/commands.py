@@ -3,6 +3,7 @@
 ``tables`` is a folder of input tables: a warehouse that ``load`` has filled, or one ``<table>.parquet`` per table.
 """
 
+from collections.abc import Sequence
 from datetime import datetime
 from typing import Literal
 
@@ -10,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from authpulse.ml.bundle import Bundle
 from authpulse.operators import marts
+from authpulse.operators import monitor as views
 from authpulse.plans import build as building
 from authpulse.plans import checks, full_run, incremental, scoring, training
 from authpulse.plans.export import export_tables, verify_exports
@@ -50,10 +52,13 @@ def load(spark: SparkSession, source: str, warehouse: str) -> None:
     _show(load_report(target))
 
 
-def check(spark: SparkSession, tables: str) -> int:
-    """Run the data checks alone. Exits with 1 if a declared check fails."""
-    outcome = checks.run_checks(Inputs(spark, tables).staged())
+def check(spark: SparkSession, tables: str, *, failing_rows: str | None = None) -> int:
+    """Run the data checks alone, and on request publish the failing rows. Exits with 1 if a declared check fails."""
+    staged = Inputs(spark, tables).staged()
+    outcome = checks.run_checks(staged)
     _show(outcome.report)
+    if failing_rows:
+        checks.publish_failing_rows(outcome.failed, staged, Warehouse(spark, failing_rows))
     return 1 if outcome.failed_declared else 0
 
 
@@ -75,10 +80,13 @@ def build(spark: SparkSession, tables: str, warehouse: str, *, gated: bool = Fal
     return 0 if outcome.built else 1
 
 
-def dashboard(spark: SparkSession, tables: str, warehouse: str) -> None:
-    """Publish the points of every dashboard chart under every payer filter."""
-    inputs = Inputs(spark, tables)
-    building.publish_dashboard(inputs.requests, inputs.payers, inputs.procedures, Warehouse(spark, warehouse))
+def dashboard(spark: SparkSession, tables: str, warehouse: str, *, payer_ids: Sequence[str] = ()) -> None:
+    """Publish the points of every chart under every one-payer filter, or the chart tables of several payers."""
+    staged, target = Inputs(spark, tables).staged(), Warehouse(spark, warehouse)
+    if payer_ids:
+        building.publish_charts(staged, payer_ids, target)
+    else:
+        building.publish_dashboard(staged.requests, staged.payers, staged.procedures, target)
 
 
 def export(spark: SparkSession, warehouse: str, exports: str, *, verify: bool = False) -> None:
@@ -113,6 +121,21 @@ def monitor(
         refresh_monitor(release, inputs.raw(), as_of)
 
 
+def watch(
+    spark: SparkSession,
+    warehouse: str,
+    *,
+    payers: Sequence[str] = (),
+    urgencies: Sequence[str] = (),
+    standings: Sequence[str] = (),
+) -> None:
+    """Show the alert counts and the top of the watch list, for some payer names, urgency types or standings."""
+    listed = Warehouse(spark, warehouse).read(marts.SLA_WATCH)
+    chosen = views.filter_watch(listed, views.WatchFilter(payers, urgencies, standings))
+    _show(views.alert_counts(chosen))
+    _show(views.display_view(marts.SLA_WATCH, marts.in_serving_order(marts.SLA_WATCH, chosen)))
+
+
 def train(spark: SparkSession, tables: str, models: str) -> None:
     """Train and evaluate the approval and denial-reason models, and publish them as one bundle."""
     target = Warehouse(spark, models)
@@ -158,12 +181,13 @@ def stream(
     starts[job]().awaitTermination()
 
 
-def query(spark: SparkSession, name: str, tables: str, *, output: str | None = None) -> None:
+def query(spark: SparkSession, name: str, tables: str, *, output: str | None = None, labels: bool = False) -> None:
     """Run a ready-made query, and show its first rows or write all of them to a new Parquet folder."""
     known = all_queries()
     if name not in known:
         raise ValueError(f"there is no query {name!r}; choose from: {', '.join(known)}")
-    _deliver(known[name](spark, tables), output)
+    result = known[name](spark, tables)
+    _deliver(views.with_display_labels(result) if labels else result, output)
 
 
 def sql(spark: SparkSession, warehouse: str, statement: str, *, output: str | None = None) -> None:
@@ -172,11 +196,14 @@ def sql(spark: SparkSession, warehouse: str, statement: str, *, output: str | No
     _deliver(spark.sql(statement), output)
 
 
-def show(spark: SparkSession, warehouse: str, *, table: str | None = None, superseded: bool = False) -> None:
-    """List where the published tables lie, show the first rows of one, or list the folders no longer in use."""
+def show(
+    spark: SparkSession, warehouse: str, *, table: str | None = None, labels: bool = False, superseded: bool = False
+) -> None:
+    """List where the published tables lie, show one (a mart under its labels), or list the folders no longer in use."""
     source = Warehouse(spark, warehouse)
     if table:
-        _show(building.serve_mart(source, table))
+        rows = building.serve_mart(source, table)
+        _show(views.display_view(table, rows) if labels and table in views.DISPLAY_LABELS else rows)
     elif superseded:
         print(*source.superseded_folders(), sep="\n")
     else:
@@ -196,6 +223,7 @@ COMMANDS = (
     export,
     merge,
     monitor,
+    watch,
     train,
     score,
     stream,

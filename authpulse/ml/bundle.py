@@ -40,8 +40,7 @@ class Bundle:
 
     def save(self, release: Release) -> None:
         """Write the bundle in place of the whole earlier one, whose models would not fit the new encodings."""
-        for name in [name for name in release.entries if name.startswith(PREFIX)]:
-            release.withdraw(name)
+        release.withdraw(PREFIX)
         writes = [partial(self.space.save, release)]
         for name, forest in ((APPROVAL_MODEL, self.approval), (BREACH_MODEL, self.breach)):
             if forest is not None:

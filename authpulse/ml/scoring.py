@@ -63,7 +63,7 @@ def score_forms(
     """The full assessment of each draft request: summary, verdict, likeliest denial reasons and actions."""
     scored = bundle.with_risks(score_approval(forms, bundle, as_of))
     top_reason = F.col("risks")[0]["reason_code"]
-    return scored.select(
+    return scored.withColumn("codes", advice.action_codes(top_reason, policy)).select(
         "form_id",
         F.coalesce(empty_as_null("patient_name"), empty_as_null("patient_id"), F.lit("—")).alias("patient_label"),
         "payer_name",
@@ -74,7 +74,8 @@ def score_forms(
         "approval_probability",
         *VERDICT_COLUMNS,
         top_reason.alias("top_reason"),
-        F.array_join(advice.action_codes(top_reason, policy), ",").alias("actions"),
+        F.array_join("codes", ",").alias("actions"),
+        F.transform("codes", lambda code: translate_code(code, advice.ACTION_TEXTS)).alias("action_texts"),
         F.slice("risks", 1, TOP_RISKS).alias("risks"),
     )
 

@@ -10,7 +10,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from authpulse.functions.numbers import sum_or_zero
+from authpulse.functions.numbers import is_true, sum_or_zero
 from authpulse.functions.records import one_row_each, record
 from authpulse.functions.status import is_approved, is_decided, is_denied, is_pending
 from authpulse.functions.times import SECONDS_PER_DAY, moment, seconds_between
@@ -34,7 +34,7 @@ _NEVER = datetime(9999, 12, 31, 23, 59, 59)
 def _timeline(requests: DataFrame, times: dict[int, Column]) -> DataFrame:
     """One row per request and event that has a time, ready for running aggregates."""
     events = one_row_each(record(event=event, time=time) for event, time in times.items())
-    return _BY_CASE.prepare(materialize(requests).select("*", events).dropna(subset=["time"]))
+    return _BY_CASE.prepare(requests.select("*", events).dropna(subset=["time"]))
 
 
 def _lowest_of_other_requests(events: DataFrame, **values: Column) -> DataFrame:
@@ -75,9 +75,15 @@ def resubmission_outcomes(requests: DataFrame, within_days: int = 30) -> DataFra
         is_approved().alias("approved"),
         F.when(is_denied(), F.col("decided_at")).alias("denied_at"),
     )
-    screened = screen(cases, CASE, lambda case: F.col("submitted_at") > F.min("denied_at").over(case))
-    times = {_SUBMITTED: F.when(F.col("may_matter"), F.col("submitted_at")), _DENIED: F.col("denied_at")}
-    events = _timeline(screened.where(F.col("may_matter") | F.isnotnull("denied_at")), times)
+
+    def precedes_or_follows(case: WindowSpec) -> Column:
+        first_denied, last_sent = F.min("denied_at").over(case), F.max("submitted_at").over(case)
+        return is_true((F.col("denied_at") < last_sent) | (F.col("submitted_at") > first_denied))
+
+    related = F.col("may_matter")
+    screened = materialize(screen(cases, CASE, precedes_or_follows).where(related | F.isnotnull("denied_at")))
+    never_followed = screened.where(~related).withColumn(COPIES, F.lit(1))
+    events = _timeline(screened.where(related), {_SUBMITTED: F.col("submitted_at"), _DENIED: F.col("denied_at")})
     sent = F.when(F.col("event") == _SUBMITTED, F.col("time"))
     followed = _lowest_of_other_requests(events, next_sent=sent, next_approved=F.when(F.col("approved"), sent))
 
@@ -88,6 +94,7 @@ def resubmission_outcomes(requests: DataFrame, within_days: int = 30) -> DataFra
     days_waited = F.sum(resubmitted * (seconds_between("time", "next_sent") / SECONDS_PER_DAY))
     return (
         followed.where(F.col("event") == _DENIED)
+        .unionByName(never_followed, allowMissingColumns=True)
         .groupBy("payer_id", "denial_reason_code")
         .agg(
             F.sum(COPIES).alias("denials"),
@@ -116,7 +123,7 @@ def overlapping_requests(requests: DataFrame) -> DataFrame:
         reach = F.max("open_until").over(by_time.rowsBetween(Window.unboundedPreceding, -1))
         return (reach > submitted) | (F.lead(submitted).over(by_time) < F.col("open_until"))
 
-    touching = screen(cases, CASE, touches_another).where("may_matter").drop("may_matter")
+    touching = materialize(screen(cases, CASE, touches_another).where("may_matter").drop("may_matter"))
     opens = F.when(F.col("open_until").isNotNull(), submitted)
     events = _timeline(touching, {_CLOSES: F.col("open_until"), _ARRIVES: submitted, _OPENS: opens})
 

@@ -1,5 +1,6 @@
 """The figures, filters and views of the deadline monitor, drawn from the marts."""
 
+from collections import ChainMap
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -59,6 +60,17 @@ DISPLAY_LABELS = {
     },
 }
 
+# The display labels of the columns that the monitor's rankings add.
+_RANKING_LABELS = {
+    "view_name": "View",
+    "watch_rank": "Rank",
+    "denial_rank": "Rank",
+    "high_denial_flag": "Often Denied",
+    "payer_id": "Payer ID",
+    "over_limit": "Over Limit",
+    "bar_share": "Bar Length",
+}
+
 
 @dataclass(frozen=True)
 class WatchFilter:
@@ -89,10 +101,15 @@ def filter_watch(watch: DataFrame, selection: WatchFilter) -> DataFrame:
     return watch.where(selection.condition())
 
 
+def with_display_labels(report: DataFrame) -> DataFrame:
+    """Any report with its columns under their display labels, where they have one."""
+    labels = ChainMap(_RANKING_LABELS, *DISPLAY_LABELS.values())
+    return report.toDF(*[labels.get(column, column) for column in report.columns])
+
+
 def display_view(name: str, mart: DataFrame) -> DataFrame:
     """The monitor's columns of a mart under their display labels, skipping any that the frame lacks."""
-    labels = DISPLAY_LABELS[name]
-    return mart.select([F.col(column).alias(label) for column, label in labels.items() if column in mart.columns])
+    return with_display_labels(mart.select([column for column in DISPLAY_LABELS[name] if column in mart.columns]))
 
 
 def headline_measures() -> list[Column]:

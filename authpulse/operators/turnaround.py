@@ -77,7 +77,11 @@ def affected_patients(requests: DataFrame) -> DataFrame:
 
     Patients are sketched once per payer and month (HyperLogLog); the coarser levels merge those sketches.
     """
-    populations = {"patients": F.lit(True), "denied_patients": is_denied(), "delayed_patients": F.col("sla_breach_flag")}
+    populations = {
+        "patients": F.lit(True),
+        "denied_patients": is_denied(),
+        "delayed_patients": F.col("sla_breach_flag"),
+    }
     # The sketch would skip an empty id, but not its hash.
     patient = F.xxhash64("patient_id")
     sketches = (

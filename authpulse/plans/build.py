@@ -1,5 +1,6 @@
 """Building the five marts from the raw tables, and reading them back."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -77,6 +78,13 @@ def publish_dashboard(requests: DataFrame, payers: DataFrame, procedures: DataFr
     warehouse.publish(DASHBOARD_POINTS, dashboard.chart_points(requests, payers, procedures))
 
 
+def publish_charts(staged: CoreTables, payer_ids: Sequence[str], warehouse: Warehouse) -> None:
+    """Replace the table behind each chart, as ``chart_<name>``, with that of any selection of payers."""
+    charts = dashboard.chart_tables(staged.requests, staged.payers, staged.procedures, payer_ids)
+    with warehouse.release() as release:
+        map_concurrently(release.spark, lambda name: release.replace(f"chart_{name}", charts[name]), charts)
+
+
 def read_marts(warehouse: Warehouse) -> dict[str, DataFrame]:
     """The five marts by name, all from the same release."""
     snapshot = warehouse.snapshot()

@@ -1,5 +1,7 @@
 """Running the data checks, and setting aside the requests that fail them."""
 
+import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -10,11 +12,15 @@ from authpulse.sources.schemas import REQUEST_COLUMNS
 from authpulse.sources.tables import CoreTables, small_table
 from authpulse.sources.warehouse import Warehouse
 
+_log = logging.getLogger(__name__)
+
 VALID_REQUESTS = "valid_requests"
 QUARANTINED_REQUESTS = "quarantined_requests"
 UNIQUE_REQUESTS = "unique_requests"
 SET_ASIDE_REQUESTS = "set_aside_requests"
 
+_FAILING = "failing_"
+
 
 @dataclass(frozen=True)
 class CheckOutcome:
@@ -33,11 +39,21 @@ def run_checks(staged: CoreTables) -> CheckOutcome:
     """Run every check once, without publishing anything."""
     report = quality.quality_report(staged)
     lines = report.collect()
-    failures = {(line.table_name, line.column_name, line.check_name) for line in lines if not line.passed}
+    failures = {(line.table_name, line.column_name, line.check_name): line.failures for line in lines if line.failures}
+    for check, count in failures.items():
+        _log.info("%s.%s fails the %s check %d times", *check, count)
     failed = [check for check in quality.CHECKS if (check.table, check.column, check.name) in failures]
     return CheckOutcome(small_table(report.sparkSession, lines, report.schema), failed)
 
 
+def publish_failing_rows(failed: Sequence[quality.Check], staged: CoreTables, warehouse: Warehouse) -> None:
+    """Publish each failed check's rows as ``failing_<table>_<column>_<check>``, in place of all earlier ones."""
+    with warehouse.release() as release:
+        release.withdraw(_FAILING)
+        for check in failed:
+            release.replace(f"{_FAILING}{check.table}_{check.column}_{check.name}", check.failing_rows(staged))
+
+
 def quarantine_invalid_requests(staged: CoreTables, warehouse: Warehouse) -> None:
     """Publish the requests that pass every check, and apart from them the others with what they failed."""
     with warehouse.release() as release:

@@ -136,23 +136,23 @@ def publish_bundle(bundle: Bundle, models: Warehouse) -> None:
 def train_approval_model(job: TrainingJob, models: Warehouse) -> DataFrame:
     """Fit, evaluate and publish the approval model. Returns its prediction for every example."""
     bundle = job.fit_bundle(reasons=False)
-    tested = _predict_approvals(job.held_out(job.approval_split), bundle)
+    shown = ["request_id", "payer_id", "procedure_code", "target", "split_name", "approval_probability", "predicted"]
+    predictions = materialize(_predict_approvals(job.space.with_features(job.approval_split), bundle).select(shown))
     with models.release() as release:
         bundle.save(release)
-        _report_approvals(release, materialize(tested.select("target", "approval_probability", "predicted")), bundle)
-    return _predict_approvals(job.space.with_features(job.approval_split), bundle).select(
-        "request_id", "payer_id", "procedure_code", "target", "split_name", "approval_probability", "predicted"
-    )
+        _report_approvals(release, predictions.where(is_held_out()), bundle)
+    return predictions
 
 
 def train_reason_model(job: TrainingJob, models: Warehouse) -> DataFrame:
     """Fit, evaluate and publish the denial-reason model. Returns its prediction for every denial."""
     bundle = job.fit_bundle(approval=False)
-    scored = _predict_reasons(job.space.with_features(job.reason_split), bundle)
+    shown = ["request_id", "payer_id", "reason_code", "split_name", "predicted_reason", "reason_probability"]
+    predictions = materialize(_predict_reasons(job.space.with_features(job.reason_split), bundle).select(shown))
     with models.release() as release:
         bundle.save(release)
-        _report_reasons(release, scored.where(is_held_out()))
-    return scored.select("request_id", "payer_id", "reason_code", "split_name", "predicted_reason", "reason_probability")
+        _report_reasons(release, predictions.where(is_held_out()))
+    return predictions
 
 
 def train_breach_model(

@@ -1,4 +1,4 @@
-"""What the deadline monitor shows."""
+"""What the deadline monitor shows. ``monitor.with_display_labels`` puts any result under its on-screen headings."""
 
 from collections.abc import Mapping
 from datetime import datetime
@@ -35,7 +35,7 @@ def filtered_watch_views(spark: SparkSession, folder: str, views: Mapping[str, W
 
 
 def watch_alert_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """The breached and at-risk counts under every payer name and urgency filter."""
+    """The breached and at-risk counts under every urgency filter and each of the ``watch_payer_choices``."""
     inputs = Inputs(spark, folder)
     return monitor.alert_counts_by_filter(monitor.watched_requests(inputs.requests, inputs.payers))
 

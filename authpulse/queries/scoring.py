@@ -36,7 +36,7 @@ def score_request_forms(
     inputs, warehouse = Inputs(spark, folder), scratch_warehouse(spark)
     saved = _saved_models(inputs, models, approval=True, reasons=True)
     publish_scored_forms(inputs.table("request_forms"), saved, warehouse, as_of)
-    return warehouse.read(SCORED_FORMS).drop("verdict_message", "recommendation", "risks")
+    return warehouse.read(SCORED_FORMS).drop("verdict_message", "recommendation", "action_texts", "risks")
 
 
 def scoring_features(spark: SparkSession, folder: str, models: str | None = None, as_of: datetime = AS_OF) -> DataFrame:

@@ -1,5 +1,6 @@
 WITH both_sides AS (
-    SELECT payer_id, procedure_code, is_urgent, submitted_at, false AS is_form FROM {stage_requests} WHERE status <> 'pending'
+    SELECT payer_id, procedure_code, is_urgent, submitted_at, false AS is_form
+    FROM {stage_requests} WHERE status <> 'pending'
     UNION ALL SELECT payer_id, procedure_code, is_urgent, submitted_at, true FROM request_forms
 ),
 features AS (
@@ -8,7 +9,8 @@ features AS (
 ),
 cells AS (
     SELECT is_form, unnest(range(5)) AS place,
-           unnest([payer_id, procedure_code, is_urgent::VARCHAR, hour(submitted_at)::VARCHAR, dayname(submitted_at)]) AS v
+           unnest([payer_id, procedure_code, is_urgent::VARCHAR,
+                   hour(submitted_at)::VARCHAR, dayname(submitted_at)]) AS v
     FROM both_sides
 ),
 tallies AS (

@@ -8,5 +8,6 @@ WITH cards AS (
     GROUP BY 1, 2, 3
 )
 SELECT *, if(total_requests > 0,
-             rank() OVER (PARTITION BY provider_specialty ORDER BY denial_rate_pct DESC NULLS LAST), NULL) AS specialty_rank
+             rank() OVER (PARTITION BY provider_specialty ORDER BY denial_rate_pct DESC NULLS LAST), NULL)
+           AS specialty_rank
 FROM cards

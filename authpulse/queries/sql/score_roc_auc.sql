@@ -11,6 +11,7 @@ ranked AS (
     FROM grouped
 )
 SELECT group_level, payer_id, count(*) FILTER (approved) AS positives, count(*) FILTER (NOT approved) AS negatives,
-       (sum(mean_rank) FILTER (approved) - positives * (positives + 1) / 2) / nullif(positives * negatives, 0) AS roc_auc
+       (sum(mean_rank) FILTER (approved) - positives * (positives + 1) / 2)
+           / nullif(positives * negatives, 0) AS roc_auc
 FROM ranked
 GROUP BY group_level, payer_id

@@ -4,7 +4,8 @@ WITH bare AS (
 ),
 split AS (
     SELECT *, line_no <> 1 AND body <> '' AS is_data,
-           [nullif(if(field LIKE '"%', replace(regexp_replace(field, '^"((?:[^"]|"")*)"?', '\1'), '""', '"'), field), '')
+           [nullif(if(field LIKE '"%',
+                      replace(regexp_replace(field, '^"((?:[^"]|"")*)"?', '\1'), '""', '"'), field), '')
             FOR field IN regexp_extract_all(',' || body, ',("(?:[^"]|"")*"?[^,]*|[^,]*)', 1)] AS f
     FROM bare
 ),

@@ -10,7 +10,8 @@ triggered AS (
            concat_ws(',', if(high_denial, 'prior_records', NULL),
                      CASE top_reason WHEN 'MEDICAL_NECESSITY' THEN 'physician_letter'
                           WHEN 'STEP_THERAPY' THEN 'treatment_history' WHEN 'MISSING_DOCS' THEN 'labs_and_imaging' END,
-                     if(avg_response_hrs > 72, 'monitor_deadline', NULL), if(is_urgent, 'state_urgency', NULL)) AS joined,
+                     if(avg_response_hrs > 72, 'monitor_deadline', NULL),
+                     if(is_urgent, 'state_urgency', NULL)) AS joined,
            string_split(if(joined = '', 'proceed', joined), ',') AS actions
     FROM request_forms
     LEFT JOIN history USING (payer_id, procedure_code)

@@ -1,5 +1,6 @@
 WITH seen AS (
-    SELECT *, unnest([TIMESTAMP '2025-03-20 08:00:00', TIMESTAMP '2025-03-21 08:00:00']) AS as_of FROM {addressed_messages}
+    SELECT *, unnest([TIMESTAMP '2025-03-20 08:00:00', TIMESTAMP '2025-03-21 08:00:00']) AS as_of
+    FROM {addressed_messages}
 ),
 labels AS (
     SELECT request_id, as_of, if(is_urgent, 24, 72) - epoch(as_of - submitted_at) / 3600 AS hours_left,
@@ -15,6 +16,7 @@ compared AS (
            status_before IN ('At Risk', 'Breached') AS was_listed, status_after IN ('At Risk', 'Breached') AS is_listed
     FROM labels GROUP BY request_id
 )
-SELECT request_id, status_before, status_after, if(NOT was_listed, 'entered', if(is_listed, 'moved', 'left')) AS change_type
+SELECT request_id, status_before, status_after,
+       if(NOT was_listed, 'entered', if(is_listed, 'moved', 'left')) AS change_type
 FROM compared
 WHERE status_before <> status_after AND (was_listed OR is_listed)

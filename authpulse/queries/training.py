@@ -15,7 +15,7 @@ CUTOFF = datetime(2025, 1, 1)
 
 
 def training_features(spark: SparkSession, folder: str) -> DataFrame:
-    """The ten features and the approval label of every decided request that has them all."""
+    """The ten features and the approval label of decided requests; ``dropped_training_rows`` counts those left out."""
     job = Inputs(spark, folder).training_job()
     return job.space.with_features(job.examples).select("request_id", "features.*", "target")
 

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 BROADCAST_BYTES = "spark.authpulse.broadcastBytes"
+BROADCAST_ROWS = "spark.authpulse.broadcastRows"
 GROUP_ROWS = "spark.authpulse.groupRows"
 
-_DEFAULTS = {BROADCAST_BYTES: 16 * 1024 * 1024, GROUP_ROWS: 100_000}
+_DEFAULTS = {BROADCAST_BYTES: 16 * 1024 * 1024, BROADCAST_ROWS: 1_000_000, GROUP_ROWS: 100_000}
 
 
 def _setting(spark: SparkSession, name: str) -> int:
@@ -28,5 +29,10 @@ def size_in_bytes(frame: DataFrame) -> int:
 
 
 def fits_broadcast(frame: DataFrame) -> bool:
-    """Whether the frame is small enough to copy to every executor."""
-    return size_in_bytes(frame) <= _setting(frame.sparkSession, BROADCAST_BYTES)
+    """Whether a frame of distinct keys is small enough, in bytes and in rows, to copy to every executor.
+
+    Keys compress well, so a modest file can hold a great many. They are counted unless the bytes alone rule that out.
+    """
+    spark, size = frame.sparkSession, size_in_bytes(frame)
+    most_rows = _setting(spark, BROADCAST_ROWS)
+    return size <= _setting(spark, BROADCAST_BYTES) and (size <= most_rows or frame.count() <= most_rows)

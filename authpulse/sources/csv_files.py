@@ -57,7 +57,9 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def with_line_numbers(lines: DataFrame, places: DataFrame) -> DataFrame:
     """Set ``line_no``, from 1 within each file, given the stored ``places`` of all lines of the same read."""
-    splits = places.groupBy("file_name", "split_start").agg(F.count("*").alias("size"), F.min("position").alias("first"))
+    splits = places.groupBy("file_name", "split_start").agg(
+        F.count("*").alias("size"), F.min("position").alias("first")
+    )
     lines_before = F.sum("size").over(Window.partitionBy("file_name").orderBy("split_start")) - F.col("size")
     offsets = splits.select("file_name", "split_start", (lines_before - F.col("first") + 1).alias("offset"))
     numbered = join_summary(lines, offsets, ["file_name", "split_start"])

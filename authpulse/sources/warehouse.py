@@ -7,6 +7,7 @@ query that is under way keeps its input. One job at a time may write to a wareho
 """
 
 import json
+import logging
 import uuid
 from bisect import bisect_left
 from collections import defaultdict
@@ -22,6 +23,8 @@ from pyspark.sql.types import StructType
 from authpulse.sources import files
 from authpulse.sources.tables import small_table
 
+_log = logging.getLogger(__name__)
+
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 # So many appended folders are merged into one, and so many merged ones again, which keeps a stream's folders few.
@@ -130,9 +133,9 @@ class Release(Snapshot):
         entry = self.entry(name)
         self._register(name, self.read(name).select(*columns), entry.folders, entry.partition_by)
 
-    def withdraw(self, name: str) -> None:
-        """Stop publishing a table. Its files stay where they are."""
-        del self.entries[name]
+    def withdraw(self, prefix: str) -> None:
+        """Stop publishing everything whose name starts with ``prefix``. The files stay where they are."""
+        self.entries = {name: entry for name, entry in self.entries.items() if not name.startswith(prefix)}
 
     def artifact_folder(self, name: str) -> str:
         """A new path for output that is not a Parquet table; it takes the place of the earlier one."""
@@ -186,11 +189,13 @@ class Warehouse:
     def release(self) -> Iterator[Release]:
         """Collect writes and notes, and publish them together if the block ends without an error."""
         last = self.snapshot()
-        release = Release(self.spark, self.root, last.number + 1, last.entries, last.notes)
+        release = Release(self.spark, self.root, last.number + 1, dict(last.entries), last.notes)
         yield release
         entries = {name: asdict(entry) for name, entry in release.entries.items()}
         manifest = json.dumps({"entries": entries, "notes": release.notes})
         files.create_text(self.spark, self._manifest_path(release.number), manifest)
+        changed = sorted(name for name, entry in release.entries.items() if entry != last.entries.get(name))
+        _log.info("published release %d of %s: %s", release.number, self.root, ", ".join(changed) or "no tables")
 
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a single table, and return it as stored."""

@@ -15,7 +15,12 @@ from tests import samples
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
     """A session in a zone with clock changes, so that any result that depends on the zone shows up."""
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g", "spark.ui.showConsoleProgress": "false"}
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.leafNodeDefaultParallelism": "2",
+        "spark.driver.memory": "6g",
+        "spark.ui.showConsoleProgress": "false",
+    }
     application = build_session("local[*]", settings)
     application.sparkContext.setLogLevel("ERROR")
     session = application.newSession()

@@ -23,6 +23,8 @@ DAY = timedelta(days=1)
 NO_BREAK_SPACE = "\u00a0"
 LETTER = ' Dear "Zoë",\r\nsee C:\\notes\\, then\tcall.\n '
 
+_STATUSES = (None, "", "approved", "Approved ", "denied", f"{NO_BREAK_SPACE}DENIED", "pending", "\tpending")
+
 
 def _named(table_name: str, *rows: tuple) -> list[dict]:
     return [dict(zip(schemas.BY_TABLE[table_name].names, row, strict=True)) for row in rows]
@@ -163,7 +165,7 @@ def dirty_request(chance: random.Random, start: datetime) -> dict:
         "procedure_code": pick([None, "01", "01", "02", "02", "04", "J3", "1"]),
         "submitted_at": pick([None, *[submitted] * 9]),
         "decided_at": pick([None, *[submitted + hours * HOUR] * 5]),
-        "status": pick([None, "", "approved", "Approved ", "denied", f"{NO_BREAK_SPACE}DENIED", "pending", "\tpending"]),
+        "status": pick(_STATUSES),
         "is_urgent": pick([None, True, False, False]),
         "denial_reason_code": pick([None, "MISSING_DOCS", "missing_docs", "STEP_THERAPY", "MEDICAL_NECESSITY"]),
         "denial_reason_text": pick([None, "", "No.", LETTER]),
@@ -183,7 +185,8 @@ def dirty_rows() -> dict[str, list[dict]]:
     busy_case = {"patient_id": "P1", "payer_id": "A", "procedure_code": "01", "provider_npi": "N1"}
     crowds = [{}, busy_case, {"request_id": "R0"}, {}]
     requests = [dirty_request(chance, autumn) | crowd for crowd in crowds * 150]
-    requests += [request(request_id="R7", status="denied", submitted_at=autumn + DAY, decided_at=autumn + 3 * DAY)] * 150
+    copied = request(request_id="R7", status="denied", submitted_at=autumn + DAY, decided_at=autumn + 3 * DAY)
+    requests += [copied] * 150
 
     messages = []
     for update_id, crowd in enumerate(crowds * 120):

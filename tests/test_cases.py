@@ -56,12 +56,14 @@ def test_resubmission_outcomes(request, session, seed):
     rows, by_reason = tangled_requests(seed), defaultdict(list)
     for row in [row for row in rows if row["patient_id"] and row["status"] == "denied" and row["decided_at"]]:
         waits = [((other["submitted_at"] - row["decided_at"]) / DAY, other) for other in others_of_case(row, rows)]
-        by_reason[row["denial_reason_code"]].append([(days, other["status"]) for days, other in waits if 0 < days <= 30])
+        follow_ups = [(days, other["status"]) for days, other in waits if 0 < days <= 30]
+        by_reason[row["denial_reason_code"]].append(follow_ups)
 
     expected = []
     for reason, denials in by_reason.items():
         first_waits = [min(days for days, _ in follow_ups) for follow_ups in denials if follow_ups]
         approved = sum(any(status == "approved" for _, status in follow_ups) for follow_ups in denials)
-        expected.append(("A", reason, len(denials), len(first_waits), approved, fmean(first_waits) if first_waits else None))
+        mean_wait = fmean(first_waits) if first_waits else None
+        expected.append(("A", reason, len(denials), len(first_waits), approved, mean_wait))
     outcomes = cases.resubmission_outcomes(staged(request.getfixturevalue(session), *rows).requests)
     assert_same_rows(outcomes.collect(), expected)

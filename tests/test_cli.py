@@ -8,7 +8,18 @@ from authpulse.plans import export, full_run
 from authpulse.sources.warehouse import Warehouse
 from authpulse.streaming import alerts
 from tests.comparing import values
-from tests.samples import DAY, MONDAY, csv_line, message, pending, request, write_delivery, write_parquet
+from tests.samples import (
+    DAY,
+    LOOKUPS,
+    MONDAY,
+    csv_line,
+    message,
+    pending,
+    request,
+    write_delivery,
+    write_parquet,
+    write_tables,
+)
 
 
 def test_a_stopped_run_is_taken_up_and_its_warehouse_serves_the_other_commands(spark, tmp_path, warehouse, capsys):
@@ -24,8 +35,10 @@ def test_a_stopped_run_is_taken_up_and_its_warehouse_serves_the_other_commands(s
     assert sorted(values(spark.read.parquet(str(tmp_path / "statuses")), "status")) == ["approved", "pending"]
 
     assert main(["monitor", warehouse.root, str(tmp_path / "monitor"), "--as-of", "2025-02-01"]) == 0
-    assert main(["show", str(tmp_path / "monitor"), "--table", marts.SLA_WATCH]) == 0
-    assert "Breached" in capsys.readouterr().out
+    assert main(["watch", str(tmp_path / "monitor"), "--payers", "Quorathia Mutual", "--standings", "Breached"]) == 0
+    assert "R2" in capsys.readouterr().out
+    assert main(["show", warehouse.root, "--table", marts.WEEKLY_COMPLIANCE, "--labels"]) == 0
+    assert "SLA Compliance %" in capsys.readouterr().out
 
     answer = message(1, request_id="R2", changed_at=MONDAY + 9 * DAY)
     write_parquet(tmp_path / "news" / "1.parquet", "request_updates", [answer])
@@ -34,8 +47,12 @@ def test_a_stopped_run_is_taken_up_and_its_warehouse_serves_the_other_commands(s
     assert "2 approved" in capsys.readouterr().out
 
 
-def test_check_tells_by_its_exit_code_whether_a_declared_check_failed(spark, dirty_tables, empty_tables):
-    assert (main(["check", empty_tables]), main(["check", dirty_tables])) == (0, 1)
+def test_check_fails_with_its_exit_code_and_publishes_only_what_fails_now(warehouse, empty_tables, tmp_path):
+    repeated = write_tables(tmp_path / "tables", LOOKUPS | {"pa_requests": [request(), request()]})
+    assert main(["check", repeated, "--failing-rows", warehouse.root]) == 1
+    assert warehouse.read("failing_pa_requests_request_id_unique").count() == 2
+    assert main(["check", empty_tables, "--failing-rows", warehouse.root]) == 0
+    assert not warehouse.snapshot().entries
 
 
 def test_a_stream_catches_up_with_its_inbox_and_the_clock(spark, tmp_path):

@@ -18,6 +18,7 @@ GOOD = csv_line(request())
 
 
 def test_each_line_gets_its_own_verdict(spark):
+    two_faults = csv_line(request(submitted_at="2025-02-30 00:00:00", is_urgent="yes"))
     verdicts = {
         GOOD: ("loaded", None, None),
         GOOD + "\r": ("loaded", None, None),
@@ -29,7 +30,7 @@ def test_each_line_gets_its_own_verdict(spark):
         GOOD + ",": ("rejected", "field_count", None),
         '"' + GOOD: ("rejected", "field_count", None),
         GOOD + "\r\r": ("rejected", "bad_value", "created_at"),
-        csv_line(request(submitted_at="2025-02-30 00:00:00", is_urgent="yes")): ("rejected", "bad_value", "submitted_at"),
+        two_faults: ("rejected", "bad_value", "submitted_at"),
         csv_line(request(decided_at="06/01/2025 09:00:00")): ("rejected", "bad_value", "decided_at"),
         csv_line(request(is_urgent=" true")): ("rejected", "bad_value", "is_urgent"),
         csv_line(request(elapsed_hours="1,5")): ("rejected", "bad_value", "elapsed_hours"),

@@ -57,7 +57,8 @@ def test_a_load_counts_once_and_upserts_only_its_own_weeks(spark, warehouse):
     assert [incremental.apply_weekly_load(*load, warehouse) for load in loads] == [True, True, False]
 
     weeks = by_key(incremental.read_weekly_compliance(warehouse), "submission_week")
-    assert {week: row.loads_touching for week, row in weeks.items()} == {date(2024, 12, 2): 1, MONDAY.date(): 1, None: 2}
+    loads_touching = {week: row.loads_touching for week, row in weeks.items()}
+    assert loads_touching == {date(2024, 12, 2): 1, MONDAY.date(): 1, None: 2}
     assert (weeks[None].total_decided, weeks[None].avg_elapsed_hrs, weeks[None].denial_rate_pct) == (2, 20.0, 50.0)
     last_written = spark.read.parquet(warehouse.snapshot().folders(incremental.WEEKLY_TOTALS.name)[-1])
     assert values(last_written, "submission_week") == [None]

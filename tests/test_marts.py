@@ -6,8 +6,9 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from authpulse.operators import dashboard, marts, monitor, staging
+from authpulse.operators import marts, monitor, staging
 from authpulse.operators.monitor import WatchFilter
+from authpulse.plans.build import publish_charts
 from authpulse.queries.inputs import Inputs
 from authpulse.sources.schemas import REQUEST_COLUMNS
 from tests.comparing import by_key, values
@@ -15,7 +16,7 @@ from tests.samples import NO_BREAK_SPACE, pending, request, staged, table
 
 
 def test_status_loses_outer_spaces_but_not_tabs(spark):
-    statuses = [f"{NO_BREAK_SPACE}Denied　 ", "\tpending", "  ", "On Hold", None]
+    statuses = [f"{NO_BREAK_SPACE}Denied\N{IDEOGRAPHIC SPACE} ", "\tpending", "  ", "On Hold", None]
     requests = staged(spark, *[request(status=status) for status in statuses]).requests
     assert values(requests, "status") == ["denied", "\tpending", "", "on hold", None]
 
@@ -53,7 +54,8 @@ def test_denial_rate_is_over_all_requests_per_payer_but_over_decided_ones_per_we
         pending(payer_id="B"),
     )
     payers = by_key(marts.payer_summary(tables.requests, tables.payers), "payer_id")
-    assert (payers["A"].denial_rate_pct, payers["A"].sla_breach_rate_pct, payers["A"].avg_approval_hrs) == (33.33, 50, 45)
+    assert payers["A"].denial_rate_pct == 33.33
+    assert (payers["A"].avg_approval_hrs, payers["A"].sla_breach_rate_pct) == (45, 50)
     assert (payers["B"].avg_approval_hrs, payers["B"].sla_breach_rate_pct) == (None, None)
     weekly = marts.weekly_compliance(tables.requests)
     assert values(weekly, "total_decided", "within_sla", "breached_sla", "denial_rate_pct") == [(2, 0, 1, 50.0)]
@@ -96,9 +98,10 @@ def test_display_view_relabels_and_skips_absent_columns(spark):
     assert monitor.display_view(marts.SLA_WATCH, watch).columns == ["Request ID", "Hours Pending"]
 
 
-def test_one_payer_selection_filters_every_chart(spark, dirty_tables):
+def test_one_payer_selection_filters_every_chart(spark, dirty_tables, warehouse):
     inputs = Inputs(spark, dirty_tables)
-    charts = dashboard.chart_tables(inputs.requests, inputs.payers, inputs.procedures, ["A", "B"])
+    publish_charts(inputs.staged(), ["A", "B"], warehouse)
+    charts = {name.removeprefix("chart_"): warehouse.read(name) for name in warehouse.snapshot().entries}
     statuses = values(inputs.requests.where("payer_id IN ('A', 'B')"), "status")
     decided = len(statuses) - statuses.count("pending") - statuses.count(None)
     expected = {

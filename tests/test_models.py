@@ -88,8 +88,9 @@ def test_the_bundle_has_the_stated_shape_and_survives_reloading(job, models, sum
 def test_the_forest_ranks_held_out_rows_about_as_well_as_the_benchmark_rule(job, models, summary):
     held_out = job.held_out(job.approval_split)
     tested = Bundle.load(models.snapshot()).with_approval_probability(held_out).drop("features").toPandas()
-    assert summary["approval"].metric_value == pytest.approx(area_under_curve(tested.approval_probability, tested.target))
-    assert summary["approval"].metric_value >= benchmark_area(held_out) - 0.02
+    reported = summary["approval"].metric_value
+    assert reported == pytest.approx(area_under_curve(tested.approval_probability, tested.target))
+    assert reported >= benchmark_area(held_out) - 0.02
     # Equal total weights centre the scores between the two labels, although most requests are approved.
     assert tested.groupby("target").approval_probability.mean().mean() == pytest.approx(0.5, abs=0.03)
 
@@ -114,7 +115,8 @@ def test_every_form_is_scored_and_stricter_payers_score_lower(scored_forms, form
     assert (scored_forms.approval_pct == (chance * 100).astype(int)).all()
     verdicts = np.select([chance >= 0.70, chance >= 0.47], ["likely_approval", "borderline"], "high_denial_risk")
     assert (scored_forms.verdict == verdicts).all()
-    assert (scored_forms.actions.str.contains("physician_letter") == (scored_forms.top_reason == "MEDICAL_NECESSITY")).all()
+    needs_letter = scored_forms.actions.str.contains("physician_letter")
+    assert (needs_letter == (scored_forms.top_reason == "MEDICAL_NECESSITY")).all()
 
 
 def test_blank_and_unknown_forms_are_scored_without_the_training_data(spark, models, tmp_path):
@@ -204,7 +206,8 @@ def test_a_forest_from_earlier_months_holds_up_in_later_ones(job):
 def test_breach_chances_rank_well_and_can_be_read_as_probabilities(job, warehouse, medium_tables):
     scored = training.train_breach_model(job, warehouse, NEW_YEAR).toPandas()
     scored = scored.merge(pd.read_parquet(f"{medium_tables}/payers.parquet"), on="payer_id")
-    model, rule = (area_under_curve(scored[score], scored.breached) for score in ("breach_probability", "avg_response_hrs"))
+    model = area_under_curve(scored.breach_probability, scored.breached)
+    rule = area_under_curve(scored.avg_response_hrs, scored.breached)
     assert scored.submitted_at.min() >= NEW_YEAR and model >= rule - 0.01
     assert scored.breach_probability.mean() == pytest.approx(scored.breached.mean(), abs=0.05)
     assert Bundle.load(warehouse.snapshot()).breach is not None

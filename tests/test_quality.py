@@ -31,7 +31,9 @@ def test_quarantine_and_repair_each_account_for_every_row(spark, dirty_tables, w
     checks.quarantine_invalid_requests(tables, warehouse)
     checks.resolve_repeated_requests(tables.requests, warehouse)
     everything = values(tables.requests, *REQUEST_COLUMNS)
-    for sides in (checks.VALID_REQUESTS, checks.QUARANTINED_REQUESTS), (checks.UNIQUE_REQUESTS, checks.SET_ASIDE_REQUESTS):
+    quarantined = checks.VALID_REQUESTS, checks.QUARANTINED_REQUESTS
+    repaired = checks.UNIQUE_REQUESTS, checks.SET_ASIDE_REQUESTS
+    for sides in quarantined, repaired:
         assert_same_rows([row for side in sides for row in values(warehouse.read(side), *REQUEST_COLUMNS)], everything)
 
 

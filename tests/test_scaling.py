@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from authpulse.operators import marts
 from authpulse.queries.inputs import Inputs
+from authpulse.scaling import limits
 from authpulse.scaling.copies import COPIES, collapse_copies, expand_copies
 from authpulse.scaling.crowding import TASKS, Crowding
 from authpulse.scaling.joins import join_lookup
 from authpulse.scaling.running import OrderedGroups, highest, lowest, total
+from authpulse.scaling.scratch import materialize
 from authpulse.sources.tables import small_table
 from tests.comparing import assert_same_rows, plan_of, values
 
@@ -31,17 +33,26 @@ def test_only_heavy_keys_count_as_crowded(spark, cramped):
     assert crowded[0] == crowded[None] == 1000 and crowded.total() < 2010
 
 
+def test_a_small_file_with_too_many_rows_is_not_broadcast(spark):
+    session = spark.newSession()
+    session.conf.set(limits.BROADCAST_ROWS, 1000)
+    keys = materialize(session.range(1001))
+    assert not limits.fits_broadcast(keys)
+    assert limits.fits_broadcast(keys.where("id > 0"))
+
+
 @pytest.mark.parametrize("how", ["left", "inner", "semi", "anti"])
 def test_a_lookup_too_large_to_broadcast_is_joined_with_salt(cramped, how):
-    rows, lookup = skewed(cramped, 300), cramped.range(100).select(F.col("id").alias("key"), (-F.col("id")).alias("value"))
+    rows = skewed(cramped, 300)
+    lookup = cramped.range(100).select(F.col("id").alias("key"), (-F.col("id")).alias("value"))
     joined = join_lookup(rows, lookup, ["key"], how)
     assert "_salt" in plan_of(joined)
     assert_same_rows(joined.collect(), rows.join(lookup, "key", how).collect())
 
 
 def test_running_aggregates_over_sliced_groups_equal_brute_force(cramped):
-    chance = random.Random(1)
-    rows = [(chance.choice(["hot", "hot", None, str(at % 20)]), at, chance.choice([None, *range(9)])) for at in range(300)]
+    pick = random.Random(1).choice
+    rows = [(pick(["hot", "hot", None, str(at % 20)]), at, pick([None, *range(9)])) for at in range(300)]
     groups = OrderedGroups(["key"], ["at"])
     prepared = groups.prepare(small_table(cramped, rows, "key string, at int, value int"))
     assert max(values(prepared.groupBy("key", "_slice").count(), "count")) < 30

@@ -59,9 +59,11 @@ def ticks(spark, tmp_path):
 
 @pytest.mark.parametrize("published", [False, True])
 def test_a_batch_counts_once_whichever_side_of_publishing_the_job_dies(messages, warehouse, monkeypatch, published):
+    def copy(release, batch):
+        release.append("seen", batch)
+
     def run():
-        query = publish_batches(messages.stream, warehouse, "copy", lambda release, batch: release.append("seen", batch))
-        query.awaitTermination()
+        publish_batches(messages.stream, warehouse, "copy", copy).awaitTermination()
 
     def die(*arguments, create_text=files.create_text):
         if published:
@@ -134,7 +136,8 @@ def test_a_decision_counts_once_in_each_of_four_windows_and_late_ones_apart(mess
 
 
 def test_forms_and_answers_pair_once_whichever_comes_first(forms, messages, warehouse):
-    answers = [message(number, changed_at=MONDAY + wait) for number, wait in enumerate([0 * DAY, 14 * DAY, 15 * DAY, -HOUR])]
+    waits = [0 * DAY, 14 * DAY, 15 * DAY, -HOUR]
+    answers = [message(number, changed_at=MONDAY + wait) for number, wait in enumerate(waits)]
     for drafts, news in ([form(1)], answers[1:]), ([form(2), form(3, patient_id="")], answers):
         forms.land(*drafts)
         messages.land(*news)

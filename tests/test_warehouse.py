@@ -8,7 +8,6 @@ from authpulse.scaling.scratch import scratch_folder, scratch_scope
 from authpulse.sources import warehouse as warehouses
 from authpulse.sources.tables import small_table
 from authpulse.sources.upserts import UpsertTable
-from tests.comparing import values
 
 
 def test_a_release_that_stops_halfway_is_invisible_and_can_be_repeated(spark, warehouse):
