@@ -58,7 +58,8 @@ def fit_forest_on_counts(counted: DataFrame, settings: ForestSettings) -> Random
         seed=settings.seed,
     )
     tasks = task_count(counted.sparkSession, sum(each.instances for each in classes), _TASK_ROWS)
-    return forest.fit(as_instances(weighted, tasks))
+    # The copy leaves out the training summary. That holds the session, which cannot always be sent to executors.
+    return forest.fit(as_instances(weighted, tasks)).copy()
 
 
 def feature_importances(spark: SparkSession, forest: RandomForestClassificationModel) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from authpulse.functions.numbers import percent
 from authpulse.functions.records import one_row_each, record
-from authpulse.scaling.copies import COPIES, expand_copies
+from authpulse.scaling.copies import COPIES, collapse_copies, expand_copies
 from authpulse.scaling.joins import join_lookup
 from authpulse.scaling.running import OrderedGroups, total
 from authpulse.scaling.scratch import materialize
@@ -93,7 +93,7 @@ def _lot_quotas(dealt: DataFrame, share: float, round_up: bool) -> DataFrame:
 def _divide_lots(members: DataFrame, columns: Sequence[str], seed: int) -> DataFrame:
     """Hand out each lot's quota at even steps along its rows, taken in hash order."""
     shuffled = OrderedGroups(["_lot"], ["_draw", *columns])
-    drawn = materialize(members.withColumn("_draw", F.xxhash64(F.lit(seed), *columns)))
+    drawn = materialize(collapse_copies(members).withColumn("_draw", F.xxhash64(F.lit(seed), *columns)))
     copies, ahead, quota, size = F.col(COPIES), F.col("_ahead"), F.col("_quota"), F.col("_size")
     counted = shuffled.before(shuffled.prepare(drawn), _ahead=total(COPIES)).withColumn(
         "_held", _floor_ratio(ahead + copies, quota, size) - _floor_ratio(ahead, quota, size)

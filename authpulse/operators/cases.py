@@ -10,11 +10,11 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from authpulse.functions.numbers import is_true, sum_or_zero
+from authpulse.functions.numbers import is_true
 from authpulse.functions.records import one_row_each, record
 from authpulse.functions.status import is_approved, is_decided, is_denied, is_pending
 from authpulse.functions.times import SECONDS_PER_DAY, moment, seconds_between
-from authpulse.scaling.copies import COPIES, expand_copies
+from authpulse.scaling.copies import COPIES, collapse_copies, expand_copies
 from authpulse.scaling.crowding import screen
 from authpulse.scaling.running import OrderedGroups, lowest, total
 from authpulse.scaling.scratch import materialize
@@ -32,9 +32,9 @@ _NEVER = datetime(9999, 12, 31, 23, 59, 59)
 
 
 def _timeline(requests: DataFrame, times: dict[int, Column]) -> DataFrame:
-    """One row per request and event that has a time, ready for running aggregates."""
+    """One row per request and event that has a time."""
     events = one_row_each(record(event=event, time=time) for event, time in times.items())
-    return _BY_CASE.prepare(requests.select("*", events).dropna(subset=["time"]))
+    return requests.select("*", events).dropna(subset=["time"])
 
 
 def _lowest_of_other_requests(events: DataFrame, **values: Column) -> DataFrame:
@@ -82,25 +82,24 @@ def resubmission_outcomes(requests: DataFrame, within_days: int = 30) -> DataFra
 
     related = F.col("may_matter")
     screened = materialize(screen(cases, CASE, precedes_or_follows).where(related | F.isnotnull("denied_at")))
-    never_followed = screened.where(~related).withColumn(COPIES, F.lit(1))
-    events = _timeline(screened.where(related), {_SUBMITTED: F.col("submitted_at"), _DENIED: F.col("denied_at")})
+    times = {_SUBMITTED: F.col("submitted_at"), _DENIED: F.col("denied_at")}
+    events = _BY_CASE.prepare(_timeline(screened.where(related), times))
     sent = F.when(F.col("event") == _SUBMITTED, F.col("time"))
     followed = _lowest_of_other_requests(events, next_sent=sent, next_approved=F.when(F.col("approved"), sent))
 
-    def denials_followed_by(follow_up: str) -> Column:
-        return F.when(seconds_between("time", follow_up) <= within_days * SECONDS_PER_DAY, F.col(COPIES))
+    def days_until(follow_up: str) -> Column:
+        days = seconds_between("denied_at", follow_up) / SECONDS_PER_DAY
+        return F.when(days <= within_days, days)
 
-    resubmitted = denials_followed_by("next_sent")
-    days_waited = F.sum(resubmitted * (seconds_between("time", "next_sent") / SECONDS_PER_DAY))
     return (
         followed.where(F.col("event") == _DENIED)
-        .unionByName(never_followed, allowMissingColumns=True)
+        .unionByName(screened.where(~related), allowMissingColumns=True)
         .groupBy("payer_id", "denial_reason_code")
         .agg(
-            F.sum(COPIES).alias("denials"),
-            sum_or_zero(resubmitted).alias("resubmitted"),
-            sum_or_zero(denials_followed_by("next_approved")).alias("later_approved"),
-            (days_waited / F.sum(resubmitted)).alias("mean_days_to_resubmit"),
+            F.count("*").alias("denials"),
+            F.count(days_until("next_sent")).alias("resubmitted"),
+            F.count(days_until("next_approved")).alias("later_approved"),
+            F.avg(days_until("next_sent")).alias("mean_days_to_resubmit"),
         )
     )
 
@@ -123,19 +122,19 @@ def overlapping_requests(requests: DataFrame) -> DataFrame:
         reach = F.max("open_until").over(by_time.rowsBetween(Window.unboundedPreceding, -1))
         return (reach > submitted) | (F.lead(submitted).over(by_time) < F.col("open_until"))
 
-    touching = materialize(screen(cases, CASE, touches_another).where("may_matter").drop("may_matter"))
+    touching = materialize(collapse_copies(screen(cases, CASE, touches_another).where("may_matter")))
     opens = F.when(F.col("open_until").isNotNull(), submitted)
     events = _timeline(touching, {_CLOSES: F.col("open_until"), _ARRIVES: submitted, _OPENS: opens})
 
-    # Among the rows that have yet to close, the one sent first is open as soon as any of them is.
-    events = _lowest_of_other_requests(events, earliest_open_at=F.when(event == _CLOSES, submitted))
-
     # A request id may have several rows; the id is open while any of them is.
-    step = F.when(event == _OPENS, 1).when(event == _CLOSES, -1).otherwise(0) * F.col(COPIES)
-    events = _BY_REQUEST.before(events, own_open_rows=total(step))
+    step = F.when(event == _OPENS, 1).when(event == _CLOSES, -1).otherwise(0)
+    events = _BY_REQUEST.before(_BY_REQUEST.prepare(events), own_open_rows=total(step))
     was_open = (F.col("own_open_rows") > 0).cast("int")
     is_open = (F.col("own_open_rows") + step > 0).cast("int")
-    events = _BY_CASE.before(events, open_ids=total(is_open - was_open))
+
+    # Whatever is open closes later on, and among the rows yet to close, the one sent first is open if any is.
+    events = _BY_CASE.after(_BY_CASE.prepare(events), open_ids=total(was_open - is_open))
+    events = _lowest_of_other_requests(events, earliest_open_at=F.when(event == _CLOSES, submitted))
 
     arrivals = events.where(event == _ARRIVES).withColumn("open_before", F.col("open_ids") - was_open)
     return expand_copies(arrivals.where("open_before > 0").select(*shown, "open_before", "earliest_open_at", COPIES))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from authpulse.functions.records import record
 from authpulse.operators import quality
-from authpulse.scaling.copies import COPIES, collapse_copies, expand_copies
+from authpulse.scaling.copies import COPIES, collapse_copies
 from authpulse.scaling.joins import join_lookup, join_summary
 from authpulse.scaling.scratch import materialize
 from authpulse.sources.schemas import REQUEST_COLUMNS
@@ -17,18 +17,14 @@ NO_ID = "no_id"
 
 
 def _repeated_ids(requests: DataFrame) -> DataFrame:
-    # Found from the id column alone, so that whole rows are only ever grouped for the few ids that repeat.
+    # Found from the id column alone, so that whole rows are compared only for the few ids that repeat.
     return materialize(quality.repeated_values(requests, "request_id").select("request_id"))
 
 
-def _versions(requests: DataFrame, ids: DataFrame) -> DataFrame:
-    return collapse_copies(join_lookup(requests.select(*REQUEST_COLUMNS), ids, ["request_id"], "semi"))
-
-
 def duplicate_request_ids(requests: DataFrame) -> DataFrame:
     """One row per repeated request id, telling harmless copies from ``conflicting`` versions."""
     return (
-        _versions(requests, _repeated_ids(requests))
+        collapse_copies(join_lookup(requests.select(*REQUEST_COLUMNS), _repeated_ids(requests), ["request_id"], "semi"))
         .groupBy("request_id")
         .agg(
             F.sum(COPIES).alias("row_count"),
@@ -46,15 +42,12 @@ def resolve_repeats(requests: DataFrame) -> DataFrame:
     Each id keeps its newest row, a missing ``created_at`` counting as oldest; among equals, the one with the
     smallest status. A kept row carries ``dropped_rows``, the number of rows that it supersedes.
     """
-    ids = _repeated_ids(requests)
-    unrivalled = join_lookup(requests.select(*REQUEST_COLUMNS), ids, ["request_id"], "anti").withColumns(
-        {
-            "resolution": F.when(F.col("request_id").isNull(), NO_ID).otherwise(KEPT),
-            "dropped_rows": F.lit(0).cast("long"),
-        }
+    rows, ids = requests.select(*REQUEST_COLUMNS), _repeated_ids(requests)
+    unrivalled = join_lookup(rows, ids, ["request_id"], "anti").withColumn("dropped_rows", F.lit(0))
+    # Row numbers differ from one run of a plan to the next, so they are written down before they are used.
+    rivals = materialize(
+        join_lookup(rows, ids, ["request_id"], "semi").withColumn("row_no", F.monotonically_increasing_id())
     )
-
-    versions = materialize(_versions(requests, ids).withColumn("version_id", F.monotonically_increasing_id()))
     created, status = F.col("created_at"), F.col("status")
     preference = record(
         undated=created.isNull(),
@@ -63,14 +56,12 @@ def resolve_repeats(requests: DataFrame) -> DataFrame:
         status=status,
         tie_break=F.xxhash64(*REQUEST_COLUMNS),
     )
-    choices = versions.groupBy("request_id").agg(
-        F.min_by("version_id", preference).alias("version_id"), (F.sum(COPIES) - 1).alias("dropped_rows")
+    winners = rivals.groupBy("request_id").agg(
+        F.min_by("row_no", preference).alias("row_no"), (F.count("*") - 1).alias("dropped_rows")
     )
-    judged, chosen = join_summary(versions, choices.drop("request_id"), ["version_id"]), F.isnotnull("dropped_rows")
-    winners = judged.where(chosen).select(*REQUEST_COLUMNS, F.lit(KEPT).alias("resolution"), "dropped_rows")
-    leftovers = judged.select(*REQUEST_COLUMNS, (F.col(COPIES) - chosen.cast("int")).alias(COPIES))
-    losers = expand_copies(leftovers).withColumn("resolution", F.lit(SUPERSEDED))
-    return unrivalled.unionByName(winners).unionByName(losers, allowMissingColumns=True)
+    judged = join_summary(rivals, winners.drop("request_id"), ["row_no"]).drop("row_no")
+    resolution = F.when(F.isnull("request_id"), NO_ID).when(F.isnull("dropped_rows"), SUPERSEDED).otherwise(KEPT)
+    return unrivalled.unionByName(judged).withColumn("resolution", resolution)
 
 
 def with_failed_checks(tables: CoreTables) -> DataFrame:

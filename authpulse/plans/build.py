@@ -2,13 +2,14 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from authpulse.operators import dashboard, marts, staging
 from authpulse.plans.checks import CheckOutcome, run_checks
-from authpulse.scaling.threads import map_concurrently
+from authpulse.scaling.threads import map_concurrently, run_concurrently
 from authpulse.sources.tables import CoreTables
 from authpulse.sources.warehouse import Release, Warehouse
 
@@ -34,14 +35,20 @@ def build_warehouse(raw: CoreTables, warehouse: Warehouse, gated: bool = False)
     staged = staging.stage(raw)
     for name, table in staged._asdict().items():
         table.createOrReplaceTempView(f"staged_{name}")
-    checks = run_checks(staged)
-    outcome = BuildOutcome(checks, built=not (gated and checks.failed_declared))
     with warehouse.release() as release:
+        check, write = partial(run_checks, staged), partial(write_marts, release, staged)
+        if gated:
+            checks = check()
+            built = not checks.failed_declared
+            if built:
+                write()
+        else:
+            checks, _ = run_concurrently(release.spark, check, write)
+            built = True
         release.append(CHECK_RESULTS, checks.report.withColumn("release_no", F.lit(release.number)).coalesce(1))
-        if outcome.built:
-            write_marts(release, staged)
-            release.read(marts.FACT).createOrReplaceTempView("enriched_requests")
-    return outcome
+    if built:
+        release.read(marts.FACT).createOrReplaceTempView("enriched_requests")
+    return BuildOutcome(checks, built)
 
 
 def write_mart(release: Release, name: str, rows: DataFrame) -> None:

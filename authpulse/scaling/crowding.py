@@ -50,6 +50,11 @@ class Crowding:
         marked = rows.withColumn("_bucket", self.bucket).join(F.broadcast(needed), "_bucket", "left")
         return marked.select(*rows.columns, F.coalesce(TASKS, F.lit(1)).alias(TASKS))
 
+    def divide(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows of ordinary buckets, and those of crowded ones."""
+        marked = self.mark(rows)
+        return marked.where(F.col(TASKS) == 1).drop(TASKS), marked.where(F.col(TASKS) > 1).drop(TASKS)
+
 
 def screen(rows: DataFrame, keys: Sequence[str], may_matter: Callable[[WindowSpec], Column]) -> DataFrame:
     """Add ``may_matter``, a cheap test over a row's group that spares costlier work on the rows that fail it.
@@ -57,6 +62,6 @@ def screen(rows: DataFrame, keys: Sequence[str], may_matter: Callable[[WindowSpe
     Rows of crowded groups pass untested. Groups are told apart by a hash, so more rows in a group must never
     make the test fail.
     """
-    marked = Crowding.measure(rows, keys).mark(rows)
-    tested = marked.where(F.col(TASKS) == 1).withColumn("may_matter", may_matter(Window.partitionBy(F.xxhash64(*keys))))
-    return tested.union(marked.where(F.col(TASKS) > 1).withColumn("may_matter", F.lit(True))).drop(TASKS)
+    ordinary, crowded = Crowding.measure(rows, keys).divide(rows)
+    tested = ordinary.withColumn("may_matter", may_matter(Window.partitionBy(F.xxhash64(*keys))))
+    return tested.union(crowded.withColumn("may_matter", F.lit(True)))

@@ -12,8 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from authpulse.scaling.copies import COPIES, collapse_copies
-from authpulse.scaling.crowding import TASKS, Crowding
+from authpulse.scaling.crowding import Crowding
 from authpulse.scaling.joins import join_summary
 from authpulse.scaling.scratch import materialize
 
@@ -48,22 +47,19 @@ def highest(value: Column | str) -> Fold:
 
 @dataclass(frozen=True)
 class OrderedGroups:
-    """Rows grouped by ``keys`` and ranked by the ``order`` columns, ascending with nulls first."""
+    """Rows grouped by ``keys`` and ranked by the ``order`` columns, ascending with nulls first, ties in any order."""
 
     keys: Sequence[str]
     order: Sequence[str]
 
     def prepare(self, rows: DataFrame) -> DataFrame:
-        """Slice the large groups. Call this once, ahead of any number of ``before`` and ``after`` steps.
-
-        Adds ``copies``: identical rows of a large group are merged and counted, as no cut could part them.
-        """
-        crowding, once = Crowding.measure(rows, self.keys), F.lit(1).cast("long").alias(COPIES)
+        """Slice the large groups. Call this once, ahead of any number of ``before`` and ``after`` steps."""
+        rows = rows.drop(_SLICE)
+        crowding = Crowding.measure(rows, self.keys)
         if not crowding:
-            return rows.select("*", once)
-        marked = crowding.mark(rows)
-        whole = marked.where(F.col(TASKS) == 1).select(*rows.columns, once)
-        sliced = self._cut(marked.where(F.col(TASKS) > 1).drop(TASKS), sum(crowding.tasks.values()) * _SLICES_PER_TASK)
+            return rows
+        whole, crowded = crowding.divide(rows)
+        sliced = self._cut(crowded, sum(crowding.tasks.values()) * _SLICES_PER_TASK)
         return whole.unionByName(sliced, allowMissingColumns=True)
 
     def before(self, rows: DataFrame, **folds: Fold) -> DataFrame:
@@ -75,8 +71,8 @@ class OrderedGroups:
         return self._accumulate(rows, folds, F.desc)
 
     def _cut(self, rows: DataFrame, slices: int) -> DataFrame:
-        position = dict.fromkeys([*self.keys, *self.order, *rows.columns])
-        ranged = collapse_copies(rows).repartitionByRange(slices, *position)
+        # The input partition comes last, so that a cut can fall even within a mass of tied rows.
+        ranged = rows.repartitionByRange(slices, *self.keys, *self.order, F.spark_partition_id())
         # Spark picks the range bounds anew each time it runs a plan, so the slice numbers are written down.
         return materialize(ranged.withColumn(_SLICE, F.spark_partition_id()))
 

@@ -6,12 +6,14 @@ from datetime import datetime
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from authpulse.ml import validation
 from authpulse.ml.bundle import APPROVAL_MODEL, Bundle
 from authpulse.ml.features import FEATURES
-from authpulse.ml.forest import ForestSettings
+from authpulse.ml.forest import ForestSettings, fit_forest
+from authpulse.ml.instances import with_probability
 from authpulse.ml.reasons import BoostingSettings
 from authpulse.operators.denials import with_expected_denial_rate
 from authpulse.plans import training
@@ -173,6 +175,14 @@ def test_predictions_cover_every_example_of_dirty_tables(cramped, dirty_tables,
     assert reasons.reason_probability.between(1 / reasons.reason_code.nunique(), 1).all()
 
 
+def test_a_fresh_forest_can_score_in_a_session_that_has_observed_a_query(spark):
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+    examples = spark.range(100).select(F.struct("id").alias("features"), (F.col("id") < 50).cast("int").alias("low"))
+    scored = with_probability(examples, fit_forest(examples, "low", ForestSettings(trees=2)), "chance")
+    chances = values(scored.orderBy("features"), "chance")
+    assert chances[0] > 0.5 > chances[-1]
+
+
 def test_a_single_label_and_a_single_reason_can_be_learnt(spark, warehouse):
     tables = staged(spark, *[request(request_id=str(number), status="denied") for number in range(5)])
     job = training.TrainingJob(*tables[:3], forest=ForestSettings(trees=2), boosting=SHORT_BOOSTING)
