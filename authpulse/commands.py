@@ -10,12 +10,12 @@ from typing import Literal
 from pyspark.sql import DataFrame, SparkSession
 
 from authpulse.ml.bundle import Bundle
-from authpulse.operators import marts
+from authpulse.operators import marts, profiling
 from authpulse.operators import monitor as views
 from authpulse.plans import build as building
 from authpulse.plans import checks, full_run, incremental, scoring, training
 from authpulse.plans.export import export_tables, verify_exports
-from authpulse.plans.load import load_raw_tables, load_report
+from authpulse.plans.load import RAW_REQUESTS, load_raw_tables, load_report
 from authpulse.queries.catalog import all_queries
 from authpulse.queries.inputs import Inputs
 from authpulse.session import session_time
@@ -49,7 +49,9 @@ def load(spark: SparkSession, source: str, warehouse: str) -> None:
     """Replace the raw tables with a CSV delivery, setting unreadable request lines aside."""
     target = Warehouse(spark, warehouse)
     load_raw_tables(source, target)
-    _show(load_report(target))
+    requests = target.read(RAW_REQUESTS)
+    for report in load_report(target), profiling.validation_figures(requests), profiling.status_breakdown(requests):
+        _show(report)
 
 
 def check(spark: SparkSession, tables: str, *, failing_rows: str | None = None) -> int:
@@ -94,18 +96,13 @@ def export(spark: SparkSession, warehouse: str, exports: str, *, verify: bool =
     published, target = building.read_marts(Warehouse(spark, warehouse)), Warehouse(spark, exports)
     for name, folder in export_tables(published, target).items():
         print(f"{name}: {folder}")
-    if verify:
-        _show(verify_exports(published, target))
+    _show(verify_exports(published, target) if verify else profiling.table_sizes(published))
 
 
 def merge(spark: SparkSession, tables: str, messages: str, warehouse: str, *, as_of: datetime | None = None) -> None:
     """Upsert Parquet files of status messages, and rewrite the months that they change in a published fact table."""
-    raw, target = Inputs(spark, tables).raw(), Warehouse(spark, warehouse)
-    published = target.snapshot()
-    if incremental.MERGED_REQUESTS not in published:
-        incremental.store_requests(raw.requests, target)
-    news, lookups = spark.read.schema(schemas.MESSAGES).parquet(messages), raw if marts.FACT in published else None
-    months = incremental.merge_messages(news, target, as_of or session_time(spark), lookups)
+    raw, news = Inputs(spark, tables).raw(), spark.read.schema(schemas.MESSAGES).parquet(messages)
+    months = incremental.follow_messages(raw, news, Warehouse(spark, warehouse), as_of or session_time(spark))
     print(f"months rewritten: {len(months)}")
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from authpulse.functions.records import record
 from authpulse.ml.bundle import APPROVAL_MODEL
 from authpulse.ml.features import FEATURES, FeatureSpace
-from authpulse.ml.instances import feature_array
+from authpulse.ml.instances import feature_array, score_once
 from authpulse.sources.warehouse import Snapshot
 
 
@@ -60,13 +60,15 @@ def explain_forms(forms: DataFrame, models: Snapshot, as_of: datetime | None = N
                 nodes = children
         return pd.Series(list(moves / len(forest.value)))
 
-    featured = FeatureSpace.load(models).with_features(forms, as_of).withColumn("values", feature_array(FEATURES))
+    featured = FeatureSpace.load(models).with_features(forms, as_of)
+    traced = score_once(featured, lambda distinct: distinct.withColumn("moves", trace_paths(feature_array(FEATURES))))
     moves = [F.col("moves")[place] for place in range(len(FEATURES))]
+    inputs = [F.col("features")[name].cast("double") for name in FEATURES]
     lines = [
-        record(order=-F.abs(move), feature_name=name, feature_value=F.col("values")[place], contribution=move)
-        for place, (name, move) in enumerate(zip(FEATURES, moves, strict=True))
+        record(order=-F.abs(move), feature_name=name, feature_value=value, contribution=move)
+        for name, value, move in zip(FEATURES, inputs, moves, strict=True)
     ]
-    ranked = featured.withColumn("moves", trace_paths("values")).select(
+    ranked = traced.select(
         "form_id", (sum(moves) + baseline).alias("approval_probability"), F.posexplode(F.sort_array(F.array(*lines)))
     )
     return ranked.select(

@@ -16,6 +16,9 @@ from authpulse.sources.warehouse import Release, Warehouse
 CHECK_RESULTS = "check_results"
 DASHBOARD_POINTS = "dashboard_points"
 
+# The note that names the release in which the fact table was last written in full.
+FACT_BUILT_IN = "fact_built_in"
+
 
 @dataclass(frozen=True)
 class BuildOutcome:
@@ -54,6 +57,8 @@ def build_warehouse(raw: CoreTables, warehouse: Warehouse, gated: bool = False)
 def write_mart(release: Release, name: str, rows: DataFrame) -> None:
     """Replace one mart. The fact table is partitioned by month, so that a month can be read or replaced alone."""
     release.replace(name, rows, marts.FACT_PARTITION if name == marts.FACT else None)
+    if name == marts.FACT:
+        release.notes[FACT_BUILT_IN] = release.number
 
 
 def write_marts(release: Release, staged: CoreTables) -> None:

@@ -12,7 +12,7 @@ from authpulse.functions.status import is_denied, is_pending
 from authpulse.functions.times import is_one_of_days, month_start
 from authpulse.operators import marts, merging, staging
 from authpulse.operators.messages import status_history
-from authpulse.plans.build import write_summaries
+from authpulse.plans.build import FACT_BUILT_IN, write_summaries
 from authpulse.scaling.scratch import materialize
 from authpulse.sources.tables import CoreTables
 from authpulse.sources.upserts import UpsertTable
@@ -22,6 +22,7 @@ MERGED_REQUESTS = "merged_requests"
 STATUS_HISTORY = "request_status_history"
 WEEKLY_TOTALS = UpsertTable("weekly_totals", ["submission_week"], ["loads_touching"])
 
+_STORED_IN = "requests_stored_in"
 _APPLIED_LOADS = "weekly_loads"
 _UNDATED_LOAD = "0000-undated"
 
@@ -30,6 +31,7 @@ def store_requests(raw_requests: DataFrame, warehouse: Warehouse) -> None:
     """Start the request table that messages are merged into, from a full extract."""
     with warehouse.release() as release:
         release.replace(MERGED_REQUESTS, merging.as_mergeable(raw_requests), merging.MONTH)
+        release.notes[_STORED_IN] = release.number
 
 
 def merge_messages(
@@ -54,6 +56,17 @@ def merge_messages(
     return merge.months
 
 
+def follow_messages(raw: CoreTables, messages: DataFrame, warehouse: Warehouse, as_of: datetime) -> list[date | None]:
+    """``merge_messages`` on top of the extract in ``raw``, keeping a published fact table in step.
+
+    A full build goes back to the extract, so after one the stored request table starts again from it too.
+    """
+    published = warehouse.snapshot()
+    if published.notes.get(_STORED_IN, -1) < published.notes.get(FACT_BUILT_IN, 0):
+        store_requests(raw.requests, warehouse)
+    return merge_messages(messages, warehouse, as_of, raw if marts.FACT in published else None)
+
+
 def refresh_fact(
     raw: CoreTables, messages: DataFrame, warehouse: Warehouse, as_of: datetime, policy: SlaPolicy = DEFAULT_POLICY
 ) -> list[date | None]:

@@ -3,21 +3,9 @@
 import pytest
 
 from authpulse.queries import payers
-from authpulse.queries.statements import expand
+from authpulse.queries.statements import statement
 from tests.comparing import run_sql
 
-HOURS_PER_GROUP = expand("""
-    SELECT payer_id, if(is_urgent, 'Expedited', 'Standard'), list(elapsed_hours)
-    FROM {stage_requests} WHERE status <> 'pending' AND elapsed_hours IS NOT NULL GROUP BY ALL
-""")
-EXACT_PATIENTS = expand("""
-    SELECT ['payer_month', 'payer', NULL, 'all'][grouping(payer_id, month) + 1], payer_id, month, count(*),
-           count(DISTINCT patient_id), count(DISTINCT patient_id) FILTER (status = 'denied'),
-           count(DISTINCT patient_id) FILTER (sla_breach_flag)
-    FROM (SELECT *, date_trunc('month', submitted_at)::DATE AS month FROM {stage_requests} WHERE patient_id IS NOT NULL)
-    GROUP BY ROLLUP (payer_id, month)
-""")
-
 
 @pytest.fixture(params=["medium_tables", "dirty_tables", "empty_tables"])
 def folder(request):
@@ -25,7 +13,7 @@ def folder(request):
 
 
 def test_percentiles_are_values_of_nearly_the_right_rank(spark, folder):
-    groups = {(payer, urgency): hours for payer, urgency, hours in run_sql(folder, HOURS_PER_GROUP)[1]}
+    groups = {row[:2]: row[2] for row in run_sql(folder, statement("decision_hours_by_group"))[1]}
     found = {row[:2]: row for row in payers.turnaround_percentiles_approx(spark, folder).collect()}
     assert found.keys() == groups.keys()
     for group, hours in groups.items():
@@ -37,7 +25,7 @@ def test_percentiles_are_values_of_nearly_the_right_rank(spark, folder):
 
 
 def test_patient_counts_are_within_five_percent(spark, folder):
-    exact = {row[:3]: row[3:] for row in run_sql(folder, EXACT_PATIENTS)[1]}
+    exact = {row[:3]: row[3:] for row in run_sql(folder, statement("exact_affected_patients"))[1]}
     found = {row[:3]: row[3:] for row in payers.affected_patients_approx(spark, folder).collect()}
     assert found.keys() == exact.keys()
     for group, (requests, *patients) in exact.items():

@@ -50,6 +50,14 @@ def test_a_redated_request_empties_its_month_and_other_months_are_not_written(sp
     assert values(warehouse.read(marts.PAYER_SUMMARY), "total_requests", "total_denied") == [(2, 1)]
 
 
+def test_after_a_full_build_messages_are_merged_into_the_new_extract(spark, warehouse):
+    incremental.store_requests(table(spark, "pa_requests", [request(request_id="old")]), warehouse)
+    extract = raw(spark, request(request_id="new"))
+    build.publish_mart(warehouse, marts.FACT, marts.request_fact(staging.stage(extract)))
+    incremental.follow_messages(extract, table(spark, "request_updates", [message(1)]), warehouse, AS_OF)
+    assert sorted(values(warehouse.read(marts.FACT), "request_id")) == ["R1", "new"]
+
+
 def test_a_load_counts_once_and_upserts_only_its_own_weeks(spark, warehouse):
     first = staged(spark, request(), request(submitted_at=None), request(submitted_at=DECEMBER)).requests
     late = staged(spark, request(submitted_at=None, status="denied", elapsed_hours=30.0), pending()).requests

@@ -7,23 +7,10 @@ import pytest
 from authpulse.ml.logistic import log_odds
 from authpulse.ml.ridge import adjusted_means
 from authpulse.queries import denials, payers
-from authpulse.queries.statements import expand
+from authpulse.queries.statements import statement
 from authpulse.sources.tables import small_table
 from tests.comparing import by_key, run_sql
 
-TIMED_TERMS = expand("""
-    SELECT elapsed_hours, ['payer=' || payer_id, 'procedure=' || procedure_code, 'provider=' || provider_npi,
-                           'urgency=' || if(is_urgent, 'Expedited', 'Standard')]
-    FROM {stage_requests}
-    WHERE status <> 'pending' AND elapsed_hours >= 0 AND payer_id || procedure_code || provider_npi IS NOT NULL
-""")
-DENIAL_TERMS = expand("""
-    SELECT (status = 'denied')::INT, ['intercept', 'payer=' || payer_id, 'procedure=' || procedure_code,
-                                      if(is_urgent, 'urgent', NULL), if(isodow(submitted_at) > 5, 'weekend', NULL)]
-    FROM {stage_requests}
-    WHERE status IN ('approved', 'denied') AND payer_id || procedure_code IS NOT NULL AND submitted_at IS NOT NULL
-""")
-
 
 def design_matrix(folder, sql):
     """Each row's value, and a 0/1 column per term."""
@@ -37,7 +24,7 @@ def folder(request):
 
 
 def test_adjusted_hours_equal_a_dense_ridge_solution(spark, folder):
-    hours, design = design_matrix(folder, TIMED_TERMS)
+    hours, design = design_matrix(folder, statement("timed_decision_terms"))
     effects = np.linalg.solve(design.T @ design + 10 * np.eye(design.shape[1]), design.T @ (hours - hours.mean()))
     rows = payers.case_mix_adjusted_turnaround(spark, folder).collect()
     found = {f"{row.factor_name}={row.level_value}": row[2:] for row in rows}
@@ -47,7 +34,7 @@ def test_adjusted_hours_equal_a_dense_ridge_solution(spark, folder):
 
 
 def test_odds_ratios_leave_no_slope_in_the_penalised_likelihood(spark, folder):
-    denied, design = design_matrix(folder, DENIAL_TERMS)
+    denied, design = design_matrix(folder, statement("decision_outcome_terms"))
     found = by_key(denials.denial_odds_ratios(spark, folder), "term")
     assert found.keys() == set(design)
     assert [found[term][1:3] for term in design] == list(zip(design.sum(), design.T @ denied, strict=True))

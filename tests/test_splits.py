@@ -7,22 +7,15 @@ from pyspark.sql import functions as F
 
 from authpulse.ml import splits
 from authpulse.queries import training
-from authpulse.queries.statements import expand
+from authpulse.queries.statements import statement
 from tests.comparing import assert_same_rows, run_sql, values
 
-LABELLED_EXAMPLES = expand("SELECT request_id, submitted_at, target FROM {training_examples}")
-ENCODED_DENIALS = expand("""
-    SELECT request_id, payer_id, procedure_code, coalesce(denial_reason_code, 'UNKNOWN') AS reason,
-           dense_rank() OVER (ORDER BY reason) - 1
-    FROM {training_examples} WHERE status = 'denied'
-""")
-
 
 @pytest.mark.parametrize("tables", ["medium_tables", "dirty_tables"])
 def test_a_fifth_of_each_label_is_held_out_evenly_over_time(request, spark, tables):
     folder = request.getfixturevalue(tables)
     rows = training.stratified_split(spark, folder).collect()
-    assert_same_rows([row[:3] for row in rows], run_sql(folder, LABELLED_EXAMPLES)[1])
+    assert_same_rows([row[:3] for row in rows], run_sql(folder, statement("labelled_examples"))[1])
     held = [row for row in rows if row.split_name == "test"]
     assert Counter(row.target for row in held) == {
         target: round(size / 5) for target, size in Counter(row.target for row in rows).items()
@@ -33,7 +26,7 @@ def test_a_fifth_of_each_label_is_held_out_evenly_over_time(request, spark, tabl
 
 def test_a_fifth_of_the_denials_is_held_out_rounded_up(spark, dirty_tables):
     rows = training.reason_training_set(spark, dirty_tables).collect()
-    assert_same_rows([row[:5] for row in rows], run_sql(dirty_tables, ENCODED_DENIALS)[1])
+    assert_same_rows([row[:5] for row in rows], run_sql(dirty_tables, statement("encoded_denials"))[1])
     assert sum(row.split_name == "test" for row in rows) == (len(rows) + 4) // 5
 
 
