@@ -79,15 +79,17 @@ def test_a_batch_counts_once_whichever_side_of_publishing_the_job_dies(messages,
     assert sorted(values(warehouse.read("seen"), "update_id")) == [1, 2]
 
 
-def test_ingest_accounts_for_every_line_of_every_file(spark, tmp_path, warehouse):
+def test_ingest_accounts_for_every_line_also_after_its_folders_are_merged(spark, tmp_path, warehouse, monkeypatch):
+    monkeypatch.setattr("authpulse.sources.warehouse.MERGED_AT_ONCE", 2)
     inbox = Inbox(spark, tmp_path, "request_csv_lines")
     denied = csv_line(request(status=" Denied"))
     lines = landed([denied, denied, "", "cut,short"]) + landed([], "empty.csv", first_id=10)
-    for delivery in lines[3:], lines[:3]:
+    for delivery in lines[2:], lines[:2]:
         inbox.land(*delivery)
         ingest.start_ingest(inbox.stream, warehouse).awaitTermination()
     expected = [("a.csv", 2, 1, 2, 2, MONDAY), ("empty.csv", 0, 0, 1, 0, None)]
     assert_same_rows(ingest.file_report(warehouse).collect(), expected)
+    assert len(warehouse.snapshot().folders("pa_requests")) == 1
 
 
 def test_the_latest_message_wins_whole_whenever_it_arrives(messages, warehouse):
