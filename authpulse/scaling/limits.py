@@ -6,7 +6,7 @@ BROADCAST_BYTES = "spark.authpulse.broadcastBytes"
 BROADCAST_ROWS = "spark.authpulse.broadcastRows"
 GROUP_ROWS = "spark.authpulse.groupRows"
 
-_DEFAULTS = {BROADCAST_BYTES: 16 * 1024 * 1024, BROADCAST_ROWS: 1_000_000, GROUP_ROWS: 100_000}
+_DEFAULTS = {BROADCAST_ROWS: 4_000_000, GROUP_ROWS: 100_000}
 
 
 def _setting(spark: SparkSession, name: str) -> int:
@@ -23,6 +23,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def broadcast_bytes(spark: SparkSession) -> int:
+    """The size up to which a lookup is broadcast. Unless set, it is the session's own threshold for that."""
+    chosen = spark.conf.get(BROADCAST_BYTES, None)
+    return int(chosen or spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold())
+
+
 def size_in_bytes(frame: DataFrame) -> int:
     """The frame's size as Spark estimates it from the files behind it, without running anything."""
     return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
@@ -35,4 +41,4 @@ def fits_broadcast(frame: DataFrame) -> bool:
     """
     spark, size = frame.sparkSession, size_in_bytes(frame)
     most_rows = _setting(spark, BROADCAST_ROWS)
-    return size <= _setting(spark, BROADCAST_BYTES) and (size <= most_rows or frame.count() <= most_rows)
+    return size <= broadcast_bytes(spark) and (size <= most_rows or frame.count() <= most_rows)

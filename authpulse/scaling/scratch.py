@@ -12,7 +12,8 @@ from authpulse.sources.files import TemporaryFolder
 _open_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
-def _shared_folder(spark: SparkSession) -> str:
+def shared_folder(spark: SparkSession) -> str:
+    """The folder in ``spark.checkpoint.dir``. Only a session on a single machine may leave that unset."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
@@ -26,7 +27,7 @@ def _shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new empty folder under ``spark.checkpoint.dir``, kept until its scope or the application ends."""
-    folder = TemporaryFolder(spark, _shared_folder(spark))
+    folder = TemporaryFolder(spark, shared_folder(spark))
     if scope := _open_scope.get():
         scope.callback(folder.remove)
     return folder.path
@@ -53,5 +54,5 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Like ``materialize``, for when the partitions and the order of their rows must stay as they are."""
-    _shared_folder(frame.sparkSession)
+    shared_folder(frame.sparkSession)
     return frame.checkpoint()
