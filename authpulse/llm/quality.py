@@ -19,7 +19,8 @@ from authpulse.llm.words import Words, code_points, hash_each
 _BUCKET_BITS = 18
 _GRAM_SIZES = (2, 3, 4)
 
-# All pairs of twice the same word share one vector, so that stuttering is recognised in words never seen.
+# All pairs of twice the same word share one vector, which weighs as much as the word's own vectors together. So
+# stuttering is learned as such, and not as a fault of the words that happened to be repeated.
 _REPEAT_BUCKET = 0
 
 # A mean passes each of its thousands of vectors a small share of the gradient, so they need the larger steps.
@@ -41,7 +42,7 @@ class QualityModel:
         embeddings = random.uniform(-0.01, 0.01, (1 << _BUCKET_BITS, dimensions)).astype(np.float32)
         output = (random.standard_normal((dimensions, 2)) / dimensions**0.5).astype(np.float32)
         biases = np.zeros(2, np.float32)
-        bags = _bags(examples.texts)
+        bags = bags_of_features(examples.texts)
         steps = epochs * max(len(bags), 1000)
         order = random.choice(len(bags), steps, p=examples.weights / len(bags)) if bags else []
         for step, example in enumerate(order):
@@ -71,8 +72,8 @@ class _Scorer:
         features = _Features(texts)
         words = features.words
         own = sum(np.bincount(word, self.logits[buckets], len(features.sizes)) for word, buckets in features.subwords)
-        in_place = own[features.codes] + features.is_paired * self.logits[features.pairs]
-        counts = arrays.reduce_lists(np.add, features.sizes[features.codes] + features.is_paired, words.bounds)
+        in_place = own[features.codes] + features.pair_counts * self.logits[features.pairs]
+        counts = arrays.reduce_lists(np.add, features.sizes[features.codes] + features.pair_counts, words.bounds)
         means = arrays.reduce_lists(np.add, in_place, words.bounds) / np.maximum(counts, 1)
         return np.where(counts > 0, arrays.sigmoid(means + self.bias), 0.0)
 
@@ -113,11 +114,12 @@ class _Features:
         self.sizes = 1 + sum(np.maximum(np.diff(bounds) - size + 1, 0) for size in _GRAM_SIZES)
 
         in_order = np.append(np.uint64(0), hashes[self.codes])
-        self.pairs = np.where(np.diff(in_order) == 0, _REPEAT_BUCKET, _bucket(arrays.gram_hashes(in_order, 2)))
-        self.is_paired = np.diff(self.words.owners, prepend=-1) == 0
+        is_repeat, is_paired = np.diff(in_order) == 0, np.diff(self.words.owners, prepend=-1) == 0
+        self.pairs = np.where(is_repeat, _REPEAT_BUCKET, _bucket(arrays.gram_hashes(in_order, 2)))
+        self.pair_counts = is_paired * np.where(is_repeat, self.sizes[self.codes], 1)
 
 
-def _bags(texts: pa.Array, batch: int = 500) -> list[tuple[np.ndarray, np.ndarray]]:
+def bags_of_features(texts: pa.Array, batch: int = 500) -> list[tuple[np.ndarray, np.ndarray]]:
     """For each text, its distinct buckets and the share of its features that each holds."""
     bags = []
     for first in range(0, len(texts), batch):
@@ -127,7 +129,8 @@ def _bags(texts: pa.Array, batch: int = 500) -> list[tuple[np.ndarray, np.ndarra
         for start, end in pairwise(features.words.bounds):
             codes = features.codes[start:end]
             own = by_word[arrays.ranges(starts[codes], features.sizes[codes])]
-            distinct, counts = np.unique(np.append(own, features.pairs[start + 1 : end]), return_counts=True)
+            pairs = np.repeat(features.pairs[start:end], features.pair_counts[start:end])
+            distinct, counts = np.unique(np.append(own, pairs), return_counts=True)
             bags.append((distinct.astype(np.int32), (counts / counts.sum()).astype(np.float32)))
     return bags
 
