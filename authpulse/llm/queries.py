@@ -107,7 +107,7 @@ def repeated_passage_removal(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
-    """How many of each document's words lie in 10-word windows of the benchmark, of which items, and where."""
+    """How many of each document's words lie in 10-word windows of the benchmark, and of which items."""
     docs, benchmark = (read_corpus_table(spark, folder, name) for name in ("documents", "benchmark"))
     return mark_contamination(docs, benchmark, window=10).select(
         "doc_id",
@@ -116,7 +116,6 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
         F.size("item_ids").cast("bigint").alias("n_items"),
         _list_digest(F.col("item_ids")).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
-        _offsets("hit_spans"),
     )
 
 
