@@ -9,16 +9,21 @@ from pyspark.sql import functions as F
 from authpulse.ml.features import FEATURES
 from authpulse.ml.instances import BINS, LEARNER_COLUMNS, as_instances, count_examples, task_count
 from authpulse.ml.splits import SEED
-from authpulse.scaling.copies import COPIES
+from authpulse.scaling.copies import COPIES, expand_copies
 from authpulse.sources.tables import small_table
 
 # Every task sends statistics for every open node of every tree, which pays only with this many rows to read.
 _TASK_ROWS = 4_000
 
+_DRAWS = 2**20
+
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """The shape of a random forest. With ``balanced``, both labels carry the same total weight."""
+    """The shape of a random forest. With ``balanced``, both labels carry the same total weight.
+
+    ``most_rows`` bounds the labelled rows that the trees are fitted on: of more, about that many are drawn evenly.
+    """
 
     trees: int = 200
     max_depth: int = 8
@@ -26,6 +31,7 @@ class ForestSettings:
     features_per_split: int = 3
     balanced: bool = True
     seed: int = SEED
+    most_rows: int = 5_000_000
 
 
 def fit_forest(examples: DataFrame, label: str, settings: ForestSettings) -> RandomForestClassificationModel:
@@ -35,18 +41,17 @@ def fit_forest(examples: DataFrame, label: str, settings: ForestSettings) -> Ran
 
 def fit_forest_on_counts(counted: DataFrame, settings: ForestSettings) -> RandomForestClassificationModel:
     """``fit_forest`` for examples that ``count_examples`` has been through, so that several fits can share them."""
-    # MLlib measures a leaf by instances, not weight. Up to a leaf's worth of equal examples stay separate
-    # instances, so that a leaf has enough instances exactly when it has enough examples.
-    pieces = F.least(COPIES, F.lit(settings.min_leaf_rows)).cast("int")
-    classes = counted.groupBy("label").agg(F.sum(COPIES).alias("examples"), F.sum(pieces).alias("instances")).collect()
-    if not classes:
+    if not (examples := counted.agg(F.sum(COPIES)).first()[0]):
         raise ValueError("cannot fit a forest: no example has all ten features")
-    even_share = sum(each.examples for each in classes) / len(classes)
-    class_weights = {each.label: even_share / each.examples if settings.balanced else 1.0 for each in classes}
+    draw = F.pmod(F.xxhash64(F.lit(settings.seed), *counted.columns), F.lit(_DRAWS)) / _DRAWS
+    drawn = counted.withColumn(COPIES, F.floor(F.col(COPIES) * min(settings.most_rows / examples, 1.0) + draw))
+    sizes = dict(drawn.where(F.col(COPIES) > 0).groupBy("label").agg(F.sum(COPIES)).collect())
+    even_share = sum(sizes.values()) / len(sizes)
+    class_weights = {label: even_share / size if settings.balanced else 1.0 for label, size in sizes.items()}
     class_weight = F.when(F.col("label") == 1, class_weights.get(1)).otherwise(class_weights.get(0))
 
-    weights = F.array_repeat(F.col(COPIES) / pieces * class_weight, pieces)
-    weighted = counted.select("features", "label", F.explode(weights).alias("weight"))
+    # MLlib draws its bootstrap and measures its leaves by instances, not by weight, so every row is an instance.
+    weighted = expand_copies(drawn.select("features", "label", COPIES)).withColumn("weight", class_weight)
     forest = RandomForestClassifier(
         **LEARNER_COLUMNS,
         numTrees=settings.trees,
@@ -57,7 +62,7 @@ def fit_forest_on_counts(counted: DataFrame, settings: ForestSettings) -> Random
         cacheNodeIds=True,
         seed=settings.seed,
     )
-    tasks = task_count(counted.sparkSession, sum(each.instances for each in classes), _TASK_ROWS)
+    tasks = task_count(counted.sparkSession, sum(sizes.values()), _TASK_ROWS)
     # The copy leaves out the training summary. That holds the session, which cannot always be sent to executors.
     return forest.fit(as_instances(weighted, tasks)).copy()
 

@@ -1,8 +1,7 @@
 """Handing examples to MLlib's tree learners, and reading probabilities back.
 
 The features follow from payer, procedure, urgency and the hour of the week, so the lookups bound how many
-different feature rows there can be. Examples are therefore counted first, and MLlib is given weighted rows.
-One pass over the requests stands in for the hundreds that fitting makes, and no row is sampled away.
+different feature rows there can be. Examples are therefore counted first, and all fitting starts from those counts.
 Scoring profits in the same way: walking hundreds of trees costs far more than a join, so it is done once per
 distinct feature row.
 """
@@ -62,7 +61,8 @@ def as_instances(weighted: DataFrame, tasks: int, categories: Mapping[str, int]
 
     ``categories`` names the features whose numbers have no order, with how many values each one has.
     """
-    ordered = weighted.repartition(tasks, "features").sortWithinPartitions("features", "label")
+    # The input partition parts the copies of one very common feature row.
+    ordered = weighted.repartition(tasks, "features", F.spark_partition_id()).sortWithinPartitions("features", "label")
     label = F.col("label").cast("double").alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": 2}})
     return checkpoint(ordered.select(_vector(weighted, categories or {}), label, F.col("weight").cast("double")))
 

@@ -221,3 +221,12 @@ def test_breach_chances_rank_well_and_can_be_read_as_probabilities(job, warehous
     assert scored.submitted_at.min() >= NEW_YEAR and model >= rule - 0.01
     assert scored.breach_probability.mean() == pytest.approx(scored.breached.mean(), abs=0.05)
     assert Bundle.load(warehouse.snapshot()).breach is not None
+
+
+@pytest.mark.parametrize("most_rows", [ForestSettings.most_rows, 2000])
+def test_a_forest_is_sure_of_many_equal_rows_that_one_feature_separates(spark, most_rows):
+    rows = spark.range(20_000).select(F.struct((F.col("id") % 2).alias("flag")).alias("features"))
+    rows = rows.withColumn("target", F.col("features.flag"))
+    forest = fit_forest(rows, "target", ForestSettings(features_per_split=1, most_rows=most_rows))
+    chances = dict(values(with_probability(rows, forest, "chance").distinct(), "target", "chance"))
+    assert chances[0] < 0.05 and chances[1] > 0.95
