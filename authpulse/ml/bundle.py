@@ -39,7 +39,13 @@ class Bundle:
         return cls(FeatureSpace.load(snapshot), forest(APPROVAL_MODEL), reasons, forest(BREACH_MODEL))
 
     def save(self, release: Release) -> None:
-        """Write the bundle in place of the whole earlier one, whose models would not fit the new encodings."""
+        """Write the bundle in place of the whole earlier one, whose models would not fit the new encodings.
+
+        Raises ``ValueError`` if that would take away a published model that this bundle has no successor to.
+        """
+        own = {APPROVAL_MODEL: self.approval, REASON_MODEL: self.reasons, BREACH_MODEL: self.breach}
+        if lost := [name for name, model in own.items() if model is None and name in release]:
+            raise ValueError(f"saving to {release.root} would unpublish {', '.join(lost)}; use another folder")
         release.withdraw(PREFIX)
         writes = [partial(self.space.save, release)]
         for name, forest in ((APPROVAL_MODEL, self.approval), (BREACH_MODEL, self.breach)):

@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from authpulse.functions.numbers import indicator
@@ -12,6 +12,7 @@ from authpulse.functions.status import is_approved, is_decided, is_denied
 from authpulse.functions.times import is_weekend, moment
 from authpulse.operators.enrichment import join_payers, join_procedures
 from authpulse.scaling.joins import join_lookup
+from authpulse.scaling.running import OrderedGroups, total
 from authpulse.scaling.scratch import materialize
 from authpulse.session import session_time
 from authpulse.sources.warehouse import Release, Snapshot
@@ -99,14 +100,15 @@ def fit_encodings(examples: DataFrame, procedures: DataFrame) -> DataFrame:
     }
     combinations = join_procedures(examples.groupBy("payer_id", "procedure_code", "reason_code").count(), procedures)
     categories = one_row_each(record(encoder_name=name, category=F.col(column)) for name, column in columns.items())
-    place = F.row_number().over(Window.partitionBy("encoder_name").orderBy("category")) - 1
-    return (
+    counted = (
         combinations.select("count", categories)
         .dropna(subset=["category"])
         .groupBy("encoder_name", "category")
         .agg(F.sum("count").alias("row_count"))
-        .select("encoder_name", "category", place.alias("encoded"), "row_count")
     )
+    in_order = OrderedGroups(["encoder_name"], ["category"])
+    numbered = in_order.before(in_order.prepare(materialize(counted)), encoded=total(F.lit(1)))
+    return numbered.select("encoder_name", "category", F.col("encoded").cast("int"), "row_count")
 
 
 @dataclass(frozen=True)

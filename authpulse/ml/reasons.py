@@ -26,12 +26,13 @@ _TASK_ROWS = 20_000
 
 @dataclass(frozen=True)
 class BoostingSettings:
-    """The shape of a gradient-boosted ensemble."""
+    """The shape of a gradient-boosted ensemble. Reason codes are free text; over ``most_reasons`` are refused."""
 
     iterations: int = 100
     max_depth: int = 4
     learning_rate: float = 0.1
     seed: int = SEED
+    most_reasons: int = 200
 
 
 def _with_candidates(rows: DataFrame, reasons: list[str]) -> DataFrame:
@@ -51,14 +52,14 @@ class ReasonModel:
     def fit(cls, denials: DataFrame, settings: BoostingSettings) -> "ReasonModel":
         """Learn ``reason_code`` from ``features``."""
         counted = count_examples(denials, "reason_code")
-        values = [(F.max(f"features.{name}") + 1).alias(name) for name in _UNORDERED]
-        found = counted.agg(F.collect_set("label").alias("reasons"), F.count("*").alias("rows"), *values).first()
-        if not found.rows:
+        reasons = sorted(row.label for row in counted.select("label").distinct().take(settings.most_reasons + 1))
+        if not reasons:
             raise ValueError("cannot learn denial reasons: no denial has all ten features")
-        reasons = sorted(found.reasons)
-        # MLlib refuses a feature with more categories than there are rows; such a one is split by its numbers.
-        categories = {name: found[name] for name in _UNORDERED if found[name] <= found.rows}
-        categories["candidate"] = len(reasons)
+        if len(reasons) > settings.most_reasons:
+            raise ValueError(f"cannot learn more than {settings.most_reasons} denial reasons; map the rare codes first")
+        values = [(F.max(f"features.{name}") + 1).alias(name) for name in _UNORDERED]
+        found = counted.agg(F.count("*").alias("rows"), *values).first()
+        categories = {name: found[name] for name in _UNORDERED} | {"candidate": len(reasons)}
 
         tallies = counted.groupBy("features").agg(
             F.map_from_entries(F.collect_list(F.struct("label", COPIES))).alias("by_reason"),
@@ -67,6 +68,9 @@ class ReasonModel:
         right = F.zeroifnull(F.try_element_at("by_reason", "reason_code"))
         sides = one_row_each([record(label=1, weight=right), record(label=0, weight=F.col("denials") - right)])
         weighted = _with_candidates(tallies, reasons).select("features", sides).where(F.col("weight") > 0)
+        # MLlib wants as many instances as any feature has categories. Weightless ones see to that and teach nothing.
+        weightless = F.explode(F.array_repeat(F.lit(0), max(categories.values())))
+        weighted = weighted.union(weighted.agg(F.min("features")).select("*", F.lit(0), weightless))
         booster = GBTClassifier(
             **LEARNER_COLUMNS,
             maxIter=settings.iterations,

@@ -47,19 +47,22 @@ def hold_out(
     seed: int = SEED,
     stratify_by: str | None = None,
     round_up: bool = False,
+    ignoring: Sequence[str] = (),
 ) -> DataFrame:
     """Add ``split_name``: 'test' for exactly ``share`` of the rows and 'train' for the rest.
 
-    With ``stratify_by``, a column of class numbers, that holds for each class by itself.
+    With ``stratify_by``, a column of class numbers, that holds for each class by itself. The columns in
+    ``ignoring`` have no say in the draw.
 
-    A seeded hash of all its columns deals each row into a lot. Whole lots are held out until the share is met,
+    A seeded hash of its other columns deals each row into a lot. Whole lots are held out until the share is met,
     which takes no shuffle of the rows. Only the lot on the boundary, and lots swollen by copies of one row,
     are divided row by row; such copies thus fall on both sides in proportion.
     """
     if not 0 <= share <= 1:
         raise ValueError(f"the share to hold out must lie between 0 and 1, not {share}")
     stratum = F.col(stratify_by).cast("long") if stratify_by else 0
-    dealt = rows.withColumn("_lot", stratum * _LOTS + F.pmod(F.xxhash64(F.lit(seed), *rows.columns), F.lit(_LOTS)))
+    draw = F.xxhash64(F.lit(seed), *[name for name in rows.columns if name not in ignoring])
+    dealt = rows.withColumn("_lot", stratum * _LOTS + F.pmod(draw, F.lit(_LOTS)))
     quotas = materialize(_lot_quotas(dealt, share, round_up))
 
     divided = quotas.where(F.col("_quota") < F.col("_size"))
@@ -68,7 +71,7 @@ def hold_out(
         .where(F.col("_quota").eqNullSafe(F.col("_size")))
         .select(*rows.columns, F.when(F.col("_quota").isNull(), TRAIN).otherwise(TEST).alias("split_name"))
     )
-    return whole_lots.unionByName(_divide_lots(join_lookup(dealt, divided, ["_lot"], "inner"), rows.columns, seed))
+    return whole_lots.unionByName(_divide_lots(join_lookup(dealt, divided, ["_lot"], "inner"), rows.columns, draw))
 
 
 def _lot_quotas(dealt: DataFrame, share: float, round_up: bool) -> DataFrame:
@@ -90,10 +93,10 @@ def _lot_quotas(dealt: DataFrame, share: float, round_up: bool) -> DataFrame:
     return lots.select("_lot", "_size", (F.col("least") + extra).alias("_quota")).where(F.col("_quota") > 0)
 
 
-def _divide_lots(members: DataFrame, columns: Sequence[str], seed: int) -> DataFrame:
+def _divide_lots(members: DataFrame, columns: Sequence[str], draw: Column) -> DataFrame:
     """Hand out each lot's quota at even steps along its rows, taken in hash order."""
     shuffled = OrderedGroups(["_lot"], ["_draw", *columns])
-    drawn = materialize(collapse_copies(members).withColumn("_draw", F.xxhash64(F.lit(seed), *columns)))
+    drawn = materialize(collapse_copies(members).withColumn("_draw", draw))
     copies, ahead, quota, size = F.col(COPIES), F.col("_ahead"), F.col("_quota"), F.col("_size")
     counted = shuffled.before(shuffled.prepare(drawn), _ahead=total(COPIES)).withColumn(
         "_held", _floor_ratio(ahead + copies, quota, size) - _floor_ratio(ahead, quota, size)

@@ -27,7 +27,8 @@ def conform(raw: DataFrame, schema: StructType) -> DataFrame:
 def _strict_cast(field: StructField) -> Column:
     value = F.col(field.name)
     # Exports from spreadsheets and data frames write whole numbers as 72.0.
-    castable = F.round(value.try_cast("double")) if field.dataType == schemas.INT else value
+    number = value.try_cast("double")
+    castable = F.when(number == F.round(number), number) if field.dataType == schemas.INT else value
     complaint = F.concat(F.lit(f"{field.name} is not a {field.dataType.simpleString()}: "), value.cast("string"))
     checked = F.coalesce(castable.try_cast(field.dataType), F.raise_error(complaint))
     return F.when(value.isNotNull(), checked).alias(field.name)

@@ -47,8 +47,8 @@ class TrainingJob:
 
     @cached_property
     def examples(self) -> DataFrame:
-        """The decided requests that have every feature."""
-        return features.training_examples(self.requests, self.payers, self.procedures)
+        """The decided requests that have every feature. Their few columns are written down once for all steps."""
+        return materialize(features.training_examples(self.requests, self.payers, self.procedures))
 
     @cached_property
     def dropped(self) -> DataFrame:
@@ -66,7 +66,8 @@ class TrainingJob:
 
     def split_denials(self) -> DataFrame:
         """The denials, split without regard to their reason."""
-        return splits.hold_out(features.denied_examples(self.examples), self.test_share, self.seed, round_up=True)
+        denials = features.denied_examples(self.examples)
+        return splits.hold_out(denials, self.test_share, self.seed, round_up=True, ignoring=["reason_code"])
 
     @cached_property
     def approval_split(self) -> DataFrame:

@@ -28,6 +28,8 @@ def test_staging_types_text_and_refuses_what_does_not_fit(spark):
     assert restored.drop("loaded_at").collect() == typed.collect()
     with pytest.raises(SparkRuntimeException, match="elapsed_hours is not a double: soon"):
         staging.stage_requests(as_text.withColumn("elapsed_hours", F.lit("soon"))).collect()
+    with pytest.raises(SparkRuntimeException, match=r"sla_limit_hours is not a int: 72\.5"):
+        staging.stage_requests(as_text.withColumn("sla_limit_hours", F.lit("72.5"))).collect()
     with pytest.raises(ValueError, match="status"):
         staging.stage_requests(typed.drop("status"))
 

@@ -20,7 +20,7 @@ from authpulse.plans import training
 from authpulse.queries import scoring
 from authpulse.queries.inputs import Inputs
 from authpulse.sources.warehouse import Warehouse
-from tests.comparing import by_key, values
+from tests.comparing import assert_same_rows, by_key, values
 from tests.samples import LOOKUPS, form, request, staged, write_tables
 
 NEW_YEAR = datetime(2025, 1, 1)
@@ -230,3 +230,29 @@ def test_a_forest_is_sure_of_many_equal_rows_that_one_feature_separates(spark, m
     forest = fit_forest(rows, "target", ForestSettings(features_per_split=1, most_rows=most_rows))
     chances = dict(values(with_probability(rows, forest, "chance").distinct(), "target", "chance"))
     assert chances[0] < 0.05 and chances[1] > 0.95
+
+
+def test_renaming_the_reasons_leaves_their_split_as_it_is(job):
+    renamed = replace(job, requests=job.requests.withColumn("denial_reason_code", F.reverse("denial_reason_code")))
+    sides = [values(each.split_denials(), "request_id", "submitted_at", "split_name") for each in (job, renamed)]
+    assert_same_rows(*sides)
+
+
+def test_too_many_reasons_are_refused(job):
+    with pytest.raises(ValueError, match="more than 3 denial reasons"):
+        replace(job, boosting=BoostingSettings(most_reasons=3)).fit_reasons()
+
+
+def test_saving_one_model_does_not_unpublish_the_others(job, models):
+    published = Bundle.load(models.snapshot())
+    with pytest.raises(ValueError, match="would unpublish model_approval, model_reasons"):
+        training.publish_bundle(Bundle(job.space, breach=published.approval), models)
+    assert APPROVAL_MODEL in models.snapshot()
+
+
+def test_tuning_tries_the_whole_grid_and_its_best_forest_matches_the_benchmark(job):
+    trials = validation.cross_validate(job.examples, job.space, SMALL_FOREST).collect()
+    assert sorted(trial[:2] for trial in trials) == [(4, 20), (4, 100), (8, 20), (8, 100)]
+    (best,) = [trial for trial in trials if trial.is_best]
+    assert best.mean_auc == max(trial.mean_auc for trial in trials)
+    assert best.mean_auc >= benchmark_area(job.space.with_features(job.examples)) - 0.02
