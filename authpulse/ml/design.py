@@ -1,50 +1,78 @@
-"""The sums that a regression on a few small factors needs, gathered so that its equations can be solved directly.
+"""The sums that a regression on a few small factors needs, and a solver that never builds their matrix.
 
 A term is one level of a factor, such as one payer, and a cell is a combination of terms. Spark sums the rows per
-cell. The lookups keep the cells few however many rows there are, and ``Design.gather`` checks that they did.
+cell. The lookups keep the cells few however many rows there are, and ``Design.gather`` checks that they did. All
+later work is in proportion to the cells, so thousands of stray codes cost little.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
-# The equations of this many terms take 32 MB, and this many cells about as much.
-MOST_TERMS = 2048
-_MOST_CELLS = 250_000
+type Operator = Callable[[np.ndarray], np.ndarray]
+
+# This many cells take about 300 MB.
+_MOST_CELLS = 2_000_000
+
+_RELATIVE_RESIDUAL = 1e-13
+_MOST_ITERATIONS = 5000
+
+
+def conjugate_gradients(multiply: Operator, target: np.ndarray, roughly_solve: Operator) -> np.ndarray:
+    """The vector that a positive definite operator takes to ``target``. ``roughly_solve`` is the preconditioner."""
+    solution, residual = np.zeros(len(target)), target
+    direction = roughly_solve(residual)
+    first_error = error = residual @ direction
+    for _ in range(_MOST_ITERATIONS):
+        if error <= first_error * _RELATIVE_RESIDUAL**2:
+            return solution
+        pull = multiply(direction)
+        step = error / (direction @ pull)
+        solution, residual = solution + step * direction, residual - step * pull
+        rough = roughly_solve(residual)
+        last_error, error = error, residual @ rough
+        direction = rough + error / last_error * direction
+    raise ArithmeticError(f"the regression did not converge in {_MOST_ITERATIONS} iterations")
 
 
 @dataclass(frozen=True)
 class Design:
-    """The ``cells`` with their sums, the sorted ``terms``, and which of them each cell has (-1 for none)."""
+    """The ``cells`` with their sums, the sorted ``terms``, and for each factor the cells' terms (one past: none)."""
 
     cells: pd.DataFrame
     terms: np.ndarray
     places: np.ndarray
 
     @classmethod
-    def gather(cls, cells: DataFrame, factors: Sequence[str], most_terms: int = MOST_TERMS) -> "Design | None":
-        """Fetch cells whose ``factors`` columns each hold a term or null; None if they are too many to fetch."""
+    def gather(cls, cells: DataFrame, factors: Sequence[str]) -> "Design":
+        """Fetch cells whose ``factors`` columns each hold a term or null; raise ``ValueError`` if they are too many."""
         fetched = cells.limit(_MOST_CELLS + 1).toArrow().to_pandas()
-        places, terms = pd.factorize(fetched[list(factors)].to_numpy().ravel(), sort=True)
-        if len(fetched) > _MOST_CELLS or len(terms) > most_terms:
-            return None
-        return cls(fetched, terms, places.reshape(-1, len(factors)))
+        if len(fetched) > _MOST_CELLS:
+            raise ValueError(f"{', '.join(factors)} form over {_MOST_CELLS} combinations; quarantine the unknown keys")
+        places, terms = pd.factorize(fetched[list(factors)].to_numpy().T.ravel(), sort=True)
+        return cls(fetched, terms, places.reshape(len(factors), -1) % (len(terms) + 1))
 
     def per_term(self, values: np.ndarray | pd.Series) -> np.ndarray:
         """A value of each cell, summed over the cells of each term."""
         sums = np.zeros(len(self.terms) + 1, dtype=values.dtype)
-        np.add.at(sums, self.places, np.asarray(values)[:, None])
+        for places in self.places:
+            np.add.at(sums, places, np.asarray(values))
         return sums[:-1]
 
     def per_cell(self, effects: np.ndarray) -> np.ndarray:
         """The sum of the effects of each cell's terms."""
-        return np.append(effects, 0.0)[self.places].sum(axis=1)
+        return np.append(effects, 0.0)[self.places].sum(axis=0)
+
+    def multiply(self, weights: np.ndarray, penalty: float, effects: np.ndarray) -> np.ndarray:
+        """The left side of the normal equations, for cells of these weights."""
+        return self.per_term(weights * self.per_cell(effects)) + penalty * effects
 
-    def normal_matrix(self, weights: np.ndarray | pd.Series, penalty: float) -> np.ndarray:
-        """The weight that each two terms share, with ``penalty`` added on the diagonal."""
-        matrix = penalty * np.eye(len(self.terms) + 1)
-        np.add.at(matrix, (self.places[:, :, None], self.places[:, None, :]), np.asarray(weights)[:, None, None])
-        return matrix[:-1, :-1]
+    def solve(self, weights: np.ndarray, penalty: float, target: np.ndarray) -> np.ndarray:
+        """The effects that ``multiply`` takes to ``target``."""
+        diagonal = self.per_term(weights) + penalty
+        return conjugate_gradients(
+            lambda effects: self.multiply(weights, penalty, effects), target, lambda residual: residual / diagonal
+        )

@@ -10,10 +10,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from authpulse.functions.measures import sums
-from authpulse.ml.design import MOST_TERMS, Design
-from authpulse.ml.ridge import by_term, solve_on_tables, with_prediction
-from authpulse.scaling.scratch import materialize
+from authpulse.ml.design import Design
 from authpulse.sources.tables import small_table
 
 # Newton's method doubles its correct digits with each step, so the error after such a step is far smaller still.
@@ -21,55 +18,29 @@ _LAST_STEP = 1e-6
 _MOST_STEPS = 100
 
 
-def log_odds(
-    rows: DataFrame, outcome: str, factors: Sequence[str], penalty: float, most_terms: int = MOST_TERMS
-) -> DataFrame:
+def log_odds(rows: DataFrame, outcome: str, factors: Sequence[str], penalty: float) -> DataFrame:
     """Per ``term``: its ``rows``, the ``hits`` among them, and its weight as ``effect``.
 
     The weights minimise the negative log-likelihood plus half of ``penalty`` times their squares. Each factor is
     a column that holds a term or null.
     """
     cells = rows.groupBy(*factors).agg(F.count("*").alias("rows"), F.count_if(outcome).alias("hits"))
-    design = Design.gather(cells, factors, most_terms)
-    if design is None:
-        cells = materialize(cells)
-        return by_term(cells, factors).agg(*sums("rows", "hits")).join(_fit_on_tables(cells, factors, penalty), "term")
+    design = Design.gather(cells, factors)
     tallies = [design.per_term(design.cells[name]) for name in ("rows", "hits")]
-    weights = zip(design.terms, *tallies, _fit_gathered(design, penalty), strict=True)
+    weights = zip(design.terms, *tallies, _fit(design, penalty), strict=True)
     return small_table(rows.sparkSession, weights, "term string, rows bigint, hits bigint, effect double")
 
 
-def _fit_gathered(design: Design, penalty: float) -> np.ndarray:
+def _fit(design: Design, penalty: float) -> np.ndarray:
     rows, hits = design.cells["rows"].to_numpy(), design.cells["hits"].to_numpy()
     weights = np.zeros(len(design.terms))
     for _ in range(_MOST_STEPS):
         chance = 1 / (1 + np.exp(-design.per_cell(weights)))
         slope = design.per_term(hits - rows * chance) - penalty * weights
-        step = np.linalg.solve(design.normal_matrix(rows * chance * (1 - chance), penalty), slope)
+        step = design.solve(rows * chance * (1 - chance), penalty, slope)
         length = np.abs(step).max(initial=0.0)
         # Far from the optimum a full step can overshoot, so no weight moves by more than 1 at a time.
         weights += step / max(length, 1.0)
         if length < _LAST_STEP + np.finfo(float).eps * rows.sum() / penalty:
             return weights
     raise ArithmeticError(f"the odds did not converge in {_MOST_STEPS} steps")
-
-
-def _fit_on_tables(cells: DataFrame, factors: Sequence[str], penalty: float) -> DataFrame:
-    """Each step is a ridge regression, weighted by how uncertain the last step left each cell."""
-    odds = F.col("prediction")
-    chance = 1 / (1 + F.exp(-odds))
-    weight = F.col("rows") * chance * (1 - chance)
-    working = {"weight": weight, "response": weight * odds + F.col("hits") - F.col("rows") * chance}
-
-    predicted, previous = cells.withColumn("prediction", F.lit(0.0)), None
-    for _ in range(_MOST_STEPS):
-        weights = solve_on_tables(materialize(predicted.withColumns(working).drop("prediction")), factors, penalty)
-        if previous is not None and _largest_change(previous, weights) < _LAST_STEP:
-            return weights
-        predicted, previous = with_prediction(cells, factors, weights), weights
-    raise ArithmeticError(f"the odds did not converge in {_MOST_STEPS} steps")
-
-
-def _largest_change(before: DataFrame, after: DataFrame) -> float:
-    both = before.withColumnRenamed("effect", "earlier").join(after, "term")
-    return both.agg(F.max(F.abs(F.col("effect") - F.col("earlier")))).first()[0]

@@ -1,49 +1,38 @@
 """Ridge regression in which a row's prediction is the overall mean plus the effects of its terms.
 
 One factor, such as the provider, may have any number of levels. No row has two of them, so they are eliminated
-exactly, on the executors, and what remains is one equation per term of the small factors. If those turn out not
-to be small, ``solve_on_tables`` takes over, which keeps every vector as a table.
+exactly, on the executors, and what remains is one equation per term of the small factors. Those are solved by conjugate
+gradients, at one pass over the large factor's sums per step. The solution without that factor guides the steps, so
+about a dozen suffice.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from authpulse.functions.measures import sums
-from authpulse.ml.design import MOST_TERMS, Design
+from authpulse.ml.design import Design, conjugate_gradients
 from authpulse.scaling.joins import join_lookup
 from authpulse.scaling.scratch import materialize
 from authpulse.sources.tables import small_table
 
 _EFFECTS = "term string, rows bigint, total double, effect double"
 
-_RELATIVE_RESIDUAL = 1e-12
-_MOST_ITERATIONS = 1000
 
-
-def adjusted_means(
-    rows: DataFrame, value: str, factors: Sequence[str], large_factor: str, penalty: float, most_terms: int = MOST_TERMS
-) -> DataFrame:
+def adjusted_means(rows: DataFrame, value: str, factors: Sequence[str], large_factor: str, penalty: float) -> DataFrame:
     """Per ``term``: its ``rows``, their ``raw_mean``, and the overall mean plus its effect as ``adjusted_mean``.
 
     The effects minimise the squared error plus ``penalty`` times their own squares. Each factor is a column of
     terms without nulls, and no term occurs in two of them.
     """
     measures = [F.count("*").alias("rows"), F.sum(value).alias("total")]
-    design = Design.gather(rows.groupBy(*factors).agg(*measures), factors, most_terms)
-    if design is not None:
-        mean = design.cells["total"].sum() / max(design.cells["rows"].sum(), 1)
-        effects = _solve_by_elimination(design, _profiles(rows, design, factors, large_factor, measures), mean, penalty)
-    else:
-        factors = [*factors, large_factor]
-        cells = materialize(rows.groupBy(*factors).agg(*measures))
-        mean = cells.agg(F.sum("total") / F.sum("rows")).first()[0]
-        centred = cells.withColumns({"weight": F.col("rows"), "response": F.col("total") - mean * F.col("rows")})
-        totals = by_term(cells, factors).agg(*sums("rows", "total"))
-        effects = totals.join(solve_on_tables(centred, factors, penalty), "term")
+    design = Design.gather(rows.groupBy(*factors).agg(*measures), factors)
+    mean = design.cells["total"].sum() / max(design.cells["rows"].sum(), 1)
+    effects = _solve_by_elimination(design, _profiles(rows, design, factors, large_factor, measures), mean, penalty)
     raw_mean, adjusted_mean = F.col("total") / F.col("rows"), F.col("effect") + float(mean)
     return effects.select("term", "rows", raw_mean.alias("raw_mean"), adjusted_mean.alias("adjusted_mean"))
 
@@ -66,90 +55,53 @@ def _profiles(
 
 def _solve_by_elimination(design: Design, profiles: DataFrame, mean: float, penalty: float) -> DataFrame:
     """Solve the normal equations of the small factors, less what the large one explains (a Schur complement)."""
-    rows, totals = design.per_term(design.cells["rows"]), design.per_term(design.cells["total"])
-    system = np.column_stack([design.normal_matrix(design.cells["rows"], penalty), totals - mean * rows])
+    weights = design.cells["rows"].to_numpy()
+    rows, totals = design.per_term(weights), design.per_term(design.cells["total"])
     profiles = profiles.withColumns(
         {"response": F.col("total") - float(mean) * F.col("rows"), "stiffness": F.col("rows") + float(penalty)}
     )
-    system -= _explained_by(profiles, design.places, len(design.terms))
-    solution = np.linalg.solve(system[:, :-1], system[:, -1])
-    small = small_table(profiles.sparkSession, zip(design.terms, rows, totals, solution, strict=True), _EFFECTS)
-    return small.union(_own_effects(profiles, design.per_cell(solution)))
-
-
-def _explained_by(profiles: DataFrame, places: np.ndarray, size: int) -> np.ndarray:
-    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        explained = np.zeros((size, size + 1))
-        for batch in batches:
-            links, owners = batch["links"].flatten(), batch["links"].value_parent_indices().to_numpy()
-            shares = np.zeros((len(batch), size + 1))
-            for factor_places in places[links.field("cell").to_numpy()].T:
-                np.add.at(shares, (owners, factor_places), links.field("rows").to_numpy())
-            shares[:, size] = batch["response"]
-            explained += (shares[:, :size].T / batch["stiffness"].to_numpy()) @ shares
-        filled = np.flatnonzero(explained)
-        yield pa.record_batch({"entry": filled, "amount": explained.flat[filled]})
-
-    parts = profiles.mapInArrow(partial_sums, "entry bigint, amount double")
-    summed = parts.groupBy("entry").agg(*sums("amount")).toArrow()
-    explained = np.zeros((size, size + 1))
-    explained.flat[summed["entry"].to_numpy()] = summed["amount"].to_numpy()
-    return explained
+    places = profiles.sparkSession.sparkContext.broadcast(design.places)
 
+    def multiply(effects: np.ndarray) -> np.ndarray:
+        at_rest = profiles.withColumn("response", F.lit(0.0))
+        return design.multiply(weights, penalty, effects) + _pull_of_own_effects(at_rest, places, effects)
 
-def _own_effects(profiles: DataFrame, cell_effects: np.ndarray) -> DataFrame:
-    """The large factor's effects: what the small factors leave unexplained of each term, shrunk by the penalty."""
+    target = totals - mean * rows - _pull_of_own_effects(profiles, places, np.zeros(len(rows)))
+    solution = conjugate_gradients(multiply, target, lambda residual: design.solve(weights, penalty, residual))
+    small = small_table(profiles.sparkSession, zip(design.terms, rows, totals, solution, strict=True), _EFFECTS)
+    own_effects = _own_effects(places, solution)
 
-    def effects(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def large(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            links, owners = batch["links"].flatten(), batch["links"].value_parent_indices().to_numpy()
-            parts = links.field("rows").to_numpy() * cell_effects[links.field("cell").to_numpy()]
-            unexplained = batch["response"].to_numpy() - np.bincount(owners, parts, len(batch))
-            effect = pa.array(unexplained / batch["stiffness"].to_numpy())
-            yield batch.select(["term", "rows", "total"]).append_column("effect", effect)
-
-    return profiles.mapInArrow(effects, _EFFECTS)
+            yield batch.select(["term", "rows", "total"]).append_column("effect", pa.array(own_effects(batch)))
 
+    return small.union(profiles.mapInArrow(large, _EFFECTS))
 
-def by_term(cells: DataFrame, factors: Sequence[str]) -> GroupedData:
-    """The cells grouped by each ``term`` that they have."""
-    return cells.withColumn("term", F.explode(F.array(*factors))).dropna(subset=["term"]).groupBy("term")
 
+def _own_effects(places: Broadcast, effects: np.ndarray) -> Callable[[pa.RecordBatch], np.ndarray]:
+    """The large factor's effects: what the small ``effects`` leave unexplained of each term, shrunk by the penalty."""
 
-def with_prediction(cells: DataFrame, factors: Sequence[str], effects: DataFrame) -> DataFrame:
-    """Add ``prediction``, the sum of the effects of a cell's terms."""
-    predicted = cells.withColumn("prediction", F.lit(0.0))
-    for factor in factors:
-        joined = join_lookup(predicted, effects.withColumnRenamed("term", factor), [factor])
-        predicted = joined.select(*cells.columns, (F.col("prediction") + F.zeroifnull("effect")).alias("prediction"))
-    return predicted
+    def of_profiles(batch: pa.RecordBatch) -> np.ndarray:
+        links, owners = batch["links"].flatten(), batch["links"].value_parent_indices().to_numpy()
+        parts = links.field("rows").to_numpy() * effects[places.value[:, links.field("cell").to_numpy()]].sum(axis=0)
+        return (batch["response"].to_numpy() - np.bincount(owners, parts, len(batch))) / batch["stiffness"].to_numpy()
 
+    return of_profiles
 
-def solve_on_tables(cells: DataFrame, factors: Sequence[str], penalty: float) -> DataFrame:
-    """Each ``term``'s ``effect`` by conjugate gradients, scaled by the diagonal, for any number of terms.
-
-    A cell has the total ``weight`` of its rows, and as ``response`` their weighted sum of the value to explain.
-    """
-    residual, direction, diagonal = F.col("residual"), F.col("direction"), F.col("diagonal")
 
-    def summed(vectors: DataFrame, value: Column) -> float:
-        return vectors.agg(F.sum(value)).first()[0]
+def _pull_of_own_effects(profiles: DataFrame, places: Broadcast, effects: np.ndarray) -> np.ndarray:
+    """For each small term, the sum of the ``_own_effects`` over its rows."""
+    own_effects = _own_effects(places, effects)
 
-    start = by_term(cells, factors).agg(
-        (F.sum("weight") + penalty).alias("diagonal"), F.sum("response").alias("residual")
-    )
-    vectors = materialize(start.withColumns({"effect": F.lit(0.0), "direction": residual / diagonal}))
-    first_error = error = summed(vectors, residual * residual / diagonal)
-    for _ in range(_MOST_ITERATIONS):
-        if error <= first_error * _RELATIVE_RESIDUAL**2:
-            return vectors.select("term", "effect")
-        moved = with_prediction(cells, factors, vectors.select("term", direction.alias("effect")))
-        pulls = by_term(moved, factors).agg(F.sum(F.col("weight") * F.col("prediction")).alias("pull"))
-        vectors = materialize(vectors.join(pulls, "term").withColumn("pull", F.col("pull") + penalty * direction))
-        step = error / summed(vectors, direction * F.col("pull"))
-        vectors = vectors.withColumns(
-            {"effect": F.col("effect") + step * direction, "residual": residual - step * F.col("pull")}
-        ).drop("pull")
-        last_error, error = error, summed(vectors, residual * residual / diagonal)
-        vectors = vectors.withColumn("direction", residual / diagonal + error / last_error * direction)
-    raise ArithmeticError(f"the regression did not converge in {_MOST_ITERATIONS} iterations")
+    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pulls = np.zeros(len(effects))
+        for batch in batches:
+            links, owners = batch["links"].flatten(), batch["links"].value_parent_indices().to_numpy()
+            amounts = links.field("rows").to_numpy() * own_effects(batch)[owners]
+            for terms in places.value[:, links.field("cell").to_numpy()]:
+                np.add.at(pulls, terms, amounts)
+        yield pa.record_batch({"place": np.arange(len(pulls)), "pull": pulls})
+
+    parts = profiles.mapInArrow(partial_sums, "place bigint, pull double")
+    summed = parts.groupBy("place").agg(*sums("pull")).toArrow()
+    return np.bincount(summed["place"].to_numpy(), summed["pull"].to_numpy(), len(effects))

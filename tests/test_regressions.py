@@ -2,13 +2,13 @@
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from authpulse.ml.logistic import log_odds
 from authpulse.ml.ridge import adjusted_means
 from authpulse.queries import denials, payers
 from authpulse.queries.statements import statement
-from authpulse.sources.tables import small_table
 from tests.comparing import by_key, run_sql
 
 
@@ -48,15 +48,20 @@ def test_no_rows_give_no_terms(spark, empty_tables):
     assert denials.denial_odds_ratios(spark, empty_tables).isEmpty()
 
 
-def test_terms_too_many_to_gather_give_the_same_fit(spark):
-    observations = [("a", "x", 1.0, True), ("a", "y", 4.0, False), ("b", "x", 9.0, True), ("a", "x", 2.0, True)]
-    rows = small_table(spark, observations, "small string, large string, hours double, denied boolean").coalesce(1)
-    fits = [
-        lambda **bound: adjusted_means(rows, "hours", ["small"], "large", 1.0, **bound),
-        lambda **bound: log_odds(rows, "denied", ["small"], 1.0, **bound),
-    ]
-    for fit in fits:
-        gathered, on_tables = by_key(fit(), "term"), by_key(fit(most_terms=0), "term")
-        assert {term: row[1:] for term, row in on_tables.items()} == {
-            term: pytest.approx(row[1:], abs=1e-9) for term, row in gathered.items()
-        }
+def test_thousands_of_stray_codes_leave_no_slope_in_either_regression(spark):
+    random, size = np.random.default_rng(0), 60_000
+    levels = {"payer": 40, "procedure": 5000, "provider": 300}
+    factors = pd.DataFrame({name: random.integers(0, count, size).astype(str) + name for name, count in levels.items()})
+    observed = factors.assign(hours=random.exponential(50, size), denied=random.random(size) < 0.3)
+    rows = spark.createDataFrame(pa.Table.from_pandas(observed))
+
+    def slopes(effects: pd.Series, names: list[str], errors_of, penalty: float) -> pd.Series:
+        errors = errors_of(sum(factors[name].map(effects) for name in names))
+        return pd.concat([errors.groupby(factors[name]).sum() for name in names]) + penalty * effects
+
+    centred = observed.hours - observed.hours.mean()
+    means = adjusted_means(rows, "hours", ["payer", "procedure"], "provider", 10.0).toPandas().set_index("term")
+    ridge = slopes(means.adjusted_mean - observed.hours.mean(), list(levels), lambda sums: sums - centred, 10.0)
+    odds = log_odds(rows, "denied", ["payer", "procedure"], 1.0).toPandas().set_index("term")
+    logistic = slopes(odds.effect, ["payer", "procedure"], lambda sums: 1 / (1 + np.exp(-sums)) - observed.denied, 1.0)
+    assert len(ridge) == 5340 and (ridge.abs() < 1e-7).all() and (logistic.abs() < 1e-8).all()
