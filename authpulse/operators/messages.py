@@ -16,7 +16,6 @@ from authpulse.functions.times import hours_between, moment
 from authpulse.operators.sla import DEADLINE_COLUMNS, with_deadline_columns
 from authpulse.operators.staging import with_clean_status
 from authpulse.scaling.running import OrderedGroups, highest, lowest, total
-from authpulse.sources.upserts import latest_per_key
 
 MESSAGE_ORDER = ("changed_at", "update_id")
 
@@ -28,8 +27,13 @@ def _addressed(messages: DataFrame) -> DataFrame:
 
 
 def latest_messages(messages: DataFrame) -> DataFrame:
-    """Each request's latest message, as given. Select the columns you need first: all of them are shuffled."""
-    return latest_per_key(_addressed(messages), ["request_id"], MESSAGE_ORDER)
+    """Each request's latest message, as given. Select the columns you need first: all of them are shuffled.
+
+    As an aggregate, it thins a busy request's messages before the shuffle.
+    """
+    latest = F.max_by(F.struct(*messages.drop("request_id").columns), F.struct(*MESSAGE_ORDER)).alias("latest")
+    by_request = _addressed(messages).groupBy("request_id").agg(latest)
+    return by_request.select("request_id", "latest.*").select(messages.columns)
 
 
 def current_deadlines(messages: DataFrame, as_of: datetime, policy: SlaPolicy = DEFAULT_POLICY) -> DataFrame:

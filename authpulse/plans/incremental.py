@@ -13,17 +13,18 @@ from authpulse.functions.times import is_one_of_days, month_start
 from authpulse.operators import marts, merging, staging
 from authpulse.operators.messages import status_history
 from authpulse.plans.build import FACT_BUILT_IN, write_summaries
-from authpulse.scaling.scratch import materialize
+from authpulse.scaling.scratch import materialize, scratch_scope
+from authpulse.session import session_time
 from authpulse.sources.tables import CoreTables
-from authpulse.sources.upserts import UpsertTable
 from authpulse.sources.warehouse import Release, Warehouse
 
 MERGED_REQUESTS = "merged_requests"
 STATUS_HISTORY = "request_status_history"
-WEEKLY_TOTALS = UpsertTable("weekly_totals", ["submission_week"], ["loads_touching"])
+WEEKLY_BY_LOADS = "weekly_compliance_by_loads"
 
 _STORED_IN = "requests_stored_in"
-_APPLIED_LOADS = "weekly_loads"
+_LOAD_TOTALS = "weekly_load_totals"
+_CLOSED_LOADS = "weekly_loads"
 _UNDATED_LOAD = "0000-undated"
 
 
@@ -34,6 +35,7 @@ def store_requests(raw_requests: DataFrame, warehouse: Warehouse) -> None:
         release.notes[_STORED_IN] = release.number
 
 
+@scratch_scope()
 def merge_messages(
     messages: DataFrame,
     warehouse: Warehouse,
@@ -67,6 +69,7 @@ def follow_messages(raw: CoreTables, messages: DataFrame, warehouse: Warehouse,
     return merge_messages(messages, warehouse, as_of, raw if marts.FACT in published else None)
 
 
+@scratch_scope()
 def refresh_fact(
     raw: CoreTables, messages: DataFrame, warehouse: Warehouse, as_of: datetime, policy: SlaPolicy = DEFAULT_POLICY
 ) -> list[date | None]:
@@ -104,49 +107,67 @@ def month_changes(fact_before: DataFrame, fact_after: DataFrame, rewritten: list
     return totals.withColumn("rewritten", is_one_of_days(month, rewritten))
 
 
+@scratch_scope()
 def publish_status_history(messages: DataFrame, warehouse: Warehouse) -> None:
     """Replace the table of each request's successive states."""
     warehouse.publish(STATUS_HISTORY, status_history(messages))
 
 
+@scratch_scope()
 def apply_weekly_load(load_id: str, requests: DataFrame, warehouse: Warehouse) -> bool:
-    """Add one load of staged requests to the weekly totals. Returns False if that load was already applied."""
-    if load_id in warehouse.snapshot().notes.get(_APPLIED_LOADS, []):
+    """Add one complete load of staged requests to the weekly mart. Returns False if that load was already applied."""
+    if load_id in warehouse.snapshot().notes.get(_CLOSED_LOADS, []):
         return False
-    _add_weekly_totals(load_id, marts.weekly_totals(requests), warehouse)
+    with warehouse.release() as release:
+        _put_load(release, load_id, materialize(marts.weekly_totals(requests)).withColumn("load_id", F.lit(load_id)))
+        release.notes.setdefault(_CLOSED_LOADS, []).append(load_id)
     return True
 
 
-def catch_up_weekly_loads(requests: DataFrame, warehouse: Warehouse) -> list[str]:
-    """Apply, oldest first, the monthly loads that are not yet in the weekly totals, and return their ids.
+@scratch_scope()
+def catch_up_weekly_loads(requests: DataFrame, warehouse: Warehouse, as_of: datetime | None = None) -> list[str]:
+    """Apply, oldest first, the loads that are new or have changed, and return their ids. The table is scanned once.
 
-    A load is a complete calendar month of ``created_at``; rows without one come first. The table is scanned
-    once for all of them.
+    A load is a calendar month of ``created_at``; rows without one come first. A month is closed, and not counted again,
+    once it is over at ``as_of`` (by default, now) and a later month has rows. Until then it may still grow, like the
+    undated load, so its totals are worked out anew and take the place of the earlier ones.
     """
+    published = warehouse.snapshot()
+    closed = published.notes.get(_CLOSED_LOADS, [])
     load = F.coalesce(month_start("created_at").cast("string"), F.lit(_UNDATED_LOAD))
-    applied = warehouse.snapshot().notes.get(_APPLIED_LOADS, [])
-    outstanding = requests.withColumn("load_id", load).where(~F.col("load_id").isin(applied))
-    totals = materialize(marts.weekly_totals(outstanding, "load_id"))
-    found = {row.load_id for row in totals.select("load_id").distinct().collect()}
-    load_ids = sorted((found | {_UNDATED_LOAD}) - set(applied))
-    for load_id in load_ids:
-        _add_weekly_totals(load_id, totals.where(F.col("load_id") == load_id), warehouse)
-    return load_ids
-
-
-def _add_weekly_totals(load_id: str, totals: DataFrame, warehouse: Warehouse) -> None:
-    """Upsert the weeks that a load touches. The load is recorded in the same release, so it counts exactly once."""
-    measures = (*marts.WEEKLY_TOTALS, "loads_touching")
-    parts = totals.withColumns({"loads_touching": F.lit(1).cast("long"), "touched": F.lit(True)})
-    with warehouse.release() as release:
-        if WEEKLY_TOTALS.name in release:
-            parts = parts.unionByName(WEEKLY_TOTALS.read(release), allowMissingColumns=True)
-        weeks = parts.groupBy("submission_week").agg(*sums(*measures), F.bool_or("touched").alias("touched"))
-        WEEKLY_TOTALS.upsert(release, weeks.where("touched").drop("touched"))
-        release.notes.setdefault(_APPLIED_LOADS, []).append(load_id)
+    totals = materialize(marts.weekly_totals(requests.withColumn("load_id", load).where(~load.isin(closed)), "load_id"))
+    found = _load_ids(totals)
+    changed = found or [_UNDATED_LOAD]
+    if _LOAD_TOTALS in published:
+        # Sums of hours depend on the order of adding, so the counts alone say whether a load has changed.
+        counts = totals.drop("hours_sum")
+        changed = _load_ids(counts.subtract(published.read(_LOAD_TOTALS).select(counts.columns)))
+    for load_id in changed:
+        with warehouse.release() as release:
+            _put_load(release, load_id, totals.where(F.col("load_id") == load_id))
+
+    this_month = (as_of or session_time(warehouse.spark)).date().replace(day=1).isoformat()
+    if closing := [load_id for load_id in found[:-1] if _UNDATED_LOAD < load_id < this_month]:
+        with warehouse.release() as release:
+            release.notes[_CLOSED_LOADS] = closed + closing
+    return changed
+
+
+def _load_ids(totals: DataFrame) -> list[str]:
+    return sorted(row.load_id for row in totals.select("load_id").distinct().collect())
+
+
+def _put_load(release: Release, load_id: str, totals: DataFrame) -> None:
+    """Store a load's totals in place of its earlier ones, and replace just the weeks of the mart that it touches."""
+    week, is_own = "submission_week", F.col("load_id") == load_id
+    stored = release.read(_LOAD_TOTALS) if _LOAD_TOTALS in release else totals.limit(0)
+    weeks = [row[week] for row in stored.where(is_own).unionByName(totals).select(week).distinct().collect()]
+    release.replace(_LOAD_TOTALS, stored.where(~is_own).unionByName(totals).coalesce(1))
+    touched = release.read(_LOAD_TOTALS).where(is_one_of_days(week, weeks))
+    summed = touched.groupBy(week).agg(*sums(*marts.WEEKLY_TOTALS), F.count("*").alias("loads_touching"))
+    release.replace_partitions(WEEKLY_BY_LOADS, marts.weekly_rates(summed, "loads_touching"), week, weeks)
 
 
 def read_weekly_compliance(warehouse: Warehouse) -> DataFrame:
     """The weekly mart as the loads so far have left it, with the number of loads that touched each week."""
-    mart = marts.weekly_rates(WEEKLY_TOTALS.read(warehouse.snapshot()), "loads_touching")
-    return marts.in_serving_order(marts.WEEKLY_COMPLIANCE, mart)
+    return marts.in_serving_order(marts.WEEKLY_COMPLIANCE, warehouse.read(WEEKLY_BY_LOADS))

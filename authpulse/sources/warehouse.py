@@ -11,7 +11,7 @@ import logging
 import uuid
 from bisect import bisect_left
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from datetime import date
@@ -30,7 +30,7 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # So many appended folders are merged into one, and so many merged ones again, which keeps a stream's folders few.
 MERGED_AT_ONCE = 16
 
-type Tidy = Callable[[DataFrame], DataFrame]
+type PartitionValue = date | int | None
 
 
 @dataclass(frozen=True)
@@ -42,6 +42,11 @@ class Entry:
     partition_by: str | None = None
     appends: int = 0
 
+    def folders_of(self, partitions: Iterable[PartitionValue]) -> list[str]:
+        """The folders that hold these values of the partition column."""
+        wanted = {_NULL_PARTITION if value is None else str(value) for value in partitions}
+        return [folder for folder in self.folders if folder.rpartition("=")[2] in wanted]
+
 
 @dataclass
 class Snapshot:
@@ -66,16 +71,17 @@ class Snapshot:
         """The full paths of the folders that make up a table or artifact."""
         return self._paths(self.entry(name).folders)
 
-    def read(self, name: str) -> DataFrame:
-        """Read a table. Filters on its partition column prune folders as usual."""
+    def read(self, name: str, partitions: Iterable[PartitionValue] | None = None) -> DataFrame:
+        """Read a table, or only some of its ``partitions``. Filters on its partition column prune folders as usual."""
         entry = self.entry(name)
         schema = StructType.fromJson(entry.schema)
-        if not entry.folders:
+        paths = self._paths(entry.folders if partitions is None else entry.folders_of(partitions))
+        if not paths:
             return small_table(self.spark, [], schema)
         reader = self.spark.read.schema(schema)
-        if entry.partition_by:
-            return reader.option("basePath", f"{self.root}/{name}").parquet(*self.folders(name)).select(schema.names)
-        return reader.parquet(*self.folders(name))
+        if entry.partition_by in schema.names:
+            return reader.option("basePath", f"{self.root}/{name}").parquet(*paths).select(schema.names)
+        return reader.parquet(*paths)
 
     def create_views(self) -> None:
         """Make every table available to ``spark.sql`` under its name."""
@@ -94,20 +100,16 @@ class Release(Snapshot):
         """Put ``rows`` in place of the whole table."""
         self._register(name, rows, self._write(name, rows, partition_by), partition_by)
 
-    def append(self, name: str, rows: DataFrame, tidy: Tidy | None = None) -> DataFrame:
-        """Add ``rows`` to the table, starting it if need be, and return them as stored.
-
-        When small folders are merged, ``tidy`` may drop the rows among them that no longer count.
-        """
+    def append(self, name: str, rows: DataFrame) -> DataFrame:
+        """Add ``rows`` to the table, starting it if need be, and return them as stored."""
         added = self._write(name, rows, None)
-        self._extend(name, rows, added, tidy)
+        self._extend(name, rows, added)
         return self.spark.read.schema(rows.schema).parquet(*self._paths(added))
 
-    def replace_partitions(self, name: str, rows: DataFrame, column: str, days: Iterable[date | None]) -> None:
-        """Put ``rows`` in place of the partitions for ``days``, clearing those that get no rows."""
-        replaced = tuple(f"/{column}={day or _NULL_PARTITION}" for day in days)
-        earlier = self.entries[name].folders if name in self else []
-        untouched = [folder for folder in earlier if not folder.endswith(replaced)]
+    def replace_partitions(self, name: str, rows: DataFrame, column: str, values: Iterable[PartitionValue]) -> None:
+        """Put ``rows`` in place of the partitions for ``values``, clearing those that get no rows."""
+        earlier = self.entries.get(name, Entry([]))
+        untouched = sorted(set(earlier.folders).difference(earlier.folders_of(values)))
         self._register(name, rows, untouched + self._write(name, rows, column), column)
 
     def route(self, rows: DataFrame, table: Column, columns: Mapping[str, Sequence[str]], append: bool = False) -> None:
@@ -124,7 +126,7 @@ class Release(Snapshot):
         for name, kept in columns.items():
             added = [folder for folder in written if folder.endswith(f"/table={name}")]
             if append:
-                self._extend(name, rows.select(*kept), added, None)
+                self._extend(name, rows.select(*kept), added)
             else:
                 self._register(name, rows.select(*kept), added, None)
 
@@ -154,13 +156,13 @@ class Release(Snapshot):
     def _register(self, name: str, rows: DataFrame, folders: list[str], partition_by: str | None) -> None:
         self.entries[name] = Entry(folders, rows.schema.jsonValue(), partition_by)
 
-    def _extend(self, name: str, rows: DataFrame, added: list[str], tidy: Tidy | None) -> None:
+    def _extend(self, name: str, rows: DataFrame, added: list[str]) -> None:
         earlier = self.entries.get(name, Entry([]))
         folders, appends = earlier.folders + added, earlier.appends + len(added)
         span = MERGED_AT_ONCE
         while added and appends % span == 0:
             merged = self.spark.read.schema(rows.schema).parquet(*self._paths(folders[-MERGED_AT_ONCE:]))
-            folders[-MERGED_AT_ONCE:] = self._write(name, tidy(merged) if tidy else merged, None)
+            folders[-MERGED_AT_ONCE:] = self._write(name, merged, None)
             span *= MERGED_AT_ONCE
         self.entries[name] = Entry(folders, rows.schema.jsonValue(), None, appends)
 

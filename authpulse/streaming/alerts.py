@@ -8,20 +8,22 @@ from pyspark.sql.streaming import StreamingQuery
 
 from authpulse.functions.deadlines import AT_RISK, BREACHED, DEFAULT_POLICY, SlaPolicy
 from authpulse.functions.numbers import is_true
-from authpulse.functions.records import one_row_each, record
+from authpulse.functions.records import record
 from authpulse.functions.status import is_decided
 from authpulse.functions.times import hours, moment
 from authpulse.operators.messages import MESSAGE_ORDER
 from authpulse.operators.staging import with_clean_status
 from authpulse.scaling.scratch import materialize
-from authpulse.sources.upserts import UpsertTable
+from authpulse.sources.keyed import KeyedTable
 from authpulse.sources.warehouse import Release, Warehouse
 from authpulse.streaming.runner import publish_batches
 
-# A row is written only when an alert is raised, moved or withdrawn, so the table can feed notifications.
-ALERTS = UpsertTable("breach_alerts", ["request_id", "alert_type"], ["release_no"])
+ALERTS = KeyedTable("breach_alerts")
 
-_DEADLINES = UpsertTable("request_deadlines", ["request_id"], ["release_no"])
+# A row is added whenever an alert is raised, moved or withdrawn, so this table can feed notifications.
+ALERT_CHANGES = "breach_alert_changes"
+
+_DEADLINES = KeyedTable("request_deadlines")
 _FACTS = ("request_id", *MESSAGE_ORDER, "payer_id", "warn_at", "deadline", "answered_at")
 _CLOCK = "alert_clock"
 _BEFORE_ANY_TICK = datetime(1900, 1, 1)
@@ -53,7 +55,7 @@ def start_breach_alerts(
 
 def read_standing_alerts(warehouse: Warehouse) -> DataFrame:
     """The alerts that have been raised and not withdrawn."""
-    return ALERTS.read(warehouse.snapshot()).where("stands").select("request_id", "alert_type", "payer_id", "alert_at")
+    return warehouse.read(ALERTS.name)
 
 
 def _advance(release: Release, batch: DataFrame) -> None:
@@ -67,11 +69,12 @@ def _advance(release: Release, batch: DataFrame) -> None:
         passed = [(F.col(due) > moment(last_time)) & (F.col(due) <= moment(time)) for due in ("warn_at", "deadline")]
         falling_due = release.read(_DEADLINES.name).where(passed[0] | passed[1])
         concerned = materialize(facts.select("request_id").union(falling_due.select("request_id")).distinct())
-        facts = facts.union(_DEADLINES.read(release, only=concerned).select(*_FACTS, F.lit(True)))
+        facts = facts.union(_DEADLINES.rows_of(release, concerned).select(*_FACTS, F.lit(True)))
 
-    reviewed = materialize(_merge_facts(facts).withColumn("release_no", F.lit(release.number)))
-    _DEADLINES.upsert(release, reviewed.where("has_news").select("request_id", "now.*", "release_no"))
-    ALERTS.upsert(release, _alert_changes(reviewed, last_time, time))
+    reviewed = materialize(_merge_facts(facts))
+    informed = reviewed.where("has_news").select("request_id", "now.*")
+    _DEADLINES.put(release, informed, informed)
+    _publish_alerts(release, reviewed, last_time, time)
 
 
 def _merge_facts(facts: DataFrame) -> DataFrame:
@@ -84,14 +87,20 @@ def _merge_facts(facts: DataFrame) -> DataFrame:
     )
 
 
-def _alert_changes(reviewed: DataFrame, last_time: datetime, time: datetime) -> DataFrame:
+def _publish_alerts(release: Release, reviewed: DataFrame, last_time: datetime, time: datetime) -> None:
+    """Log what changed, and replace the standing alerts of the requests that it concerns."""
+
     def standing(known: Column, due: str, clock: datetime) -> Column:
         stands = (known[due] <= moment(clock)) & ~is_true(known["answered_at"] <= known[due])
         return F.when(stands, record(payer_id=known["payer_id"], alert_at=known[due]))
 
-    alerts = one_row_each(
+    both = [
         record(alert_type=label, old=standing(F.col("before"), due, last_time), new=standing(F.col("now"), due, time))
         for label, due in ((AT_RISK, "warn_at"), (BREACHED, "deadline"))
-    )
-    changed = reviewed.select("request_id", "release_no", alerts).where(~F.col("old").eqNullSafe(F.col("new")))
-    return changed.select("request_id", "alert_type", "new.*", F.col("new").isNotNull().alias("stands"), "release_no")
+    ]
+    concerned = reviewed.where(F.exists(F.array(*both), lambda alert: ~alert["old"].eqNullSafe(alert["new"])))
+    alerts, stands = concerned.select("request_id", F.inline(F.array(*both))), F.col("new").isNotNull()
+    shown = ["request_id", "alert_type", "new.*"]
+    ALERTS.put(release, concerned, alerts.where(stands).select(*shown))
+    changes = alerts.where(~F.col("old").eqNullSafe(F.col("new"))).select(*shown, stands.alias("stands"))
+    release.append(ALERT_CHANGES, changes.withColumn("release_no", F.lit(release.number)))

@@ -12,14 +12,14 @@ from authpulse.functions.times import week_start
 from authpulse.operators.messages import MESSAGE_ORDER, latest_messages
 from authpulse.operators.staging import with_clean_status
 from authpulse.scaling.scratch import materialize
-from authpulse.sources.upserts import UpsertTable
+from authpulse.sources.keyed import KeyedTable
 from authpulse.sources.warehouse import Release, Warehouse
 from authpulse.streaming.runner import publish_batches
 
 PAYER_COMPLIANCE = "payer_compliance"
 
 # How each request is counted at present, so that the count can be taken back.
-_COUNTED_AS = UpsertTable("counted_requests", ["request_id"], MESSAGE_ORDER)
+_COUNTED_AS = KeyedTable("counted_requests")
 
 _GROUP = ("payer_id", "submission_week")
 _MEASURES = ("total_requests", "total_pending", "total_decided", "total_denied", "within_sla", "breached_sla")
@@ -43,18 +43,18 @@ def start_payer_compliance(
 
 def _recount(release: Release, batch: DataFrame) -> None:
     """Take back what the batch's requests counted for so far, and add what they count for now."""
-    news = materialize(latest_messages(batch))
+    current = news = materialize(latest_messages(batch))
     if _COUNTED_AS.name in release:
-        before = materialize(_COUNTED_AS.read(release, only=news))
+        before = materialize(_COUNTED_AS.rows_of(release, news))
+        current = latest_messages(before.unionByName(news))
         taken_back = _figures(before).withColumns({name: -F.col(name) for name in _MEASURES})
-        added = _figures(latest_messages(before.unionByName(news)))
-        parts = release.read(PAYER_COMPLIANCE).select(*_GROUP, *_MEASURES).union(taken_back).union(added)
+        parts = release.read(PAYER_COMPLIANCE).select(*_GROUP, *_MEASURES).union(taken_back).union(_figures(current))
         figures = parts.groupBy(*_GROUP).agg(*sums(*_MEASURES)).where(F.col("total_requests") > 0)
     else:
         figures = _figures(news)
     compliance = percent("within_sla", "total_decided", 2)
     release.replace(PAYER_COMPLIANCE, figures.withColumn("sla_compliance_pct", compliance))
-    _COUNTED_AS.upsert(release, news)
+    _COUNTED_AS.put(release, news, current)
 
 
 def _figures(states: DataFrame) -> DataFrame:

@@ -3,21 +3,25 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from authpulse.operators.messages import MESSAGE_ORDER, latest_messages
+from authpulse.operators.messages import latest_messages
 from authpulse.operators.staging import with_clean_status
+from authpulse.scaling.scratch import materialize
+from authpulse.sources.keyed import KeyedTable
 from authpulse.sources.schemas import REQUEST_STATE_COLUMNS
-from authpulse.sources.upserts import UpsertTable
 from authpulse.sources.warehouse import Release, Warehouse
 from authpulse.streaming.runner import publish_batches
 
-CURRENT_REQUESTS = UpsertTable("current_requests", ["request_id"], MESSAGE_ORDER)
+CURRENT_REQUESTS = KeyedTable("current_requests")
 
 
 def start_current_requests(messages: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Upsert each request's latest message. The message's own time decides, so an old one never wins."""
 
     def upsert(release: Release, batch: DataFrame) -> None:
-        CURRENT_REQUESTS.upsert(release, latest_messages(batch))
+        current = news = materialize(latest_messages(batch))
+        if CURRENT_REQUESTS.name in release:
+            current = latest_messages(news.unionByName(CURRENT_REQUESTS.rows_of(release, news)))
+        CURRENT_REQUESTS.put(release, news, current)
 
     states = with_clean_status(messages).select(*REQUEST_STATE_COLUMNS, "update_id", "changed_at")
     return publish_batches(states, warehouse, "current_requests", upsert, every)
@@ -25,4 +29,4 @@ def start_current_requests(messages: DataFrame, warehouse: Warehouse, every: str
 
 def read_current_requests(warehouse: Warehouse) -> DataFrame:
     """One row per request: its latest message so far, with a clean status."""
-    return CURRENT_REQUESTS.read(warehouse.snapshot())
+    return warehouse.read(CURRENT_REQUESTS.name)

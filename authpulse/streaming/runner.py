@@ -1,5 +1,6 @@
 """Stream sources, and the sink that applies each micro-batch to a warehouse exactly once."""
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from authpulse.scaling.scratch import scratch_scope
+from authpulse.sources import files
 from authpulse.sources.warehouse import Release, Warehouse
 
 
@@ -32,21 +34,21 @@ def publish_batches(
     """Start a query that turns each batch into one release: ``every`` so often, or else until it has caught up.
 
     The batch number is published together with the batch's tables. If the job stops between that and Spark's own
-    checkpoint, the batch comes again and is recognised, so nothing is lost or counted twice.
+    checkpoint, the batch comes again and is recognised, so nothing is lost or counted twice. Batch numbers start again
+    in a new checkpoint, so the query fails if the tables were made under another one.
     """
-    progress = f"{name}_batch"
+    progress, owner, checkpoint = f"{name}_batch", f"{name}_stream", f"{warehouse.root}/_streams/{name}"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if batch_id <= warehouse.snapshot().notes.get(progress, -1):
+        notes = warehouse.snapshot().notes
+        stream_id = json.loads(files.read_text(warehouse.spark, f"{checkpoint}/metadata"))["id"]
+        if notes.get(owner, stream_id) != stream_id:
+            raise RuntimeError(f"{checkpoint} did not make these tables; restore the lost one or use a new warehouse")
+        if batch_id <= notes.get(progress, -1):
             return
         with scratch_scope(), warehouse.release() as release:
             apply_batch(release, batch)
-            release.notes[progress] = batch_id
+            release.notes |= {progress: batch_id, owner: stream_id}
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return (
-        stream.writeStream.foreachBatch(handle)
-        .option("checkpointLocation", f"{warehouse.root}/_streams/{name}")
-        .trigger(**trigger)
-        .start()
-    )
+    return stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint).trigger(**trigger).start()

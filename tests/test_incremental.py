@@ -68,8 +68,8 @@ def test_a_load_counts_once_and_upserts_only_its_own_weeks(spark, warehouse):
     loads_touching = {week: row.loads_touching for week, row in weeks.items()}
     assert loads_touching == {date(2024, 12, 2): 1, MONDAY.date(): 1, None: 2}
     assert (weeks[None].total_decided, weeks[None].avg_elapsed_hrs, weeks[None].denial_rate_pct) == (2, 20.0, 50.0)
-    last_written = spark.read.parquet(warehouse.snapshot().folders(incremental.WEEKLY_TOTALS.name)[-1])
-    assert values(last_written, "submission_week") == [None]
+    stored = warehouse.snapshot().entry(incremental.WEEKLY_BY_LOADS)
+    assert [folder for folder in stored.folders if "release=r000002" in folder] == stored.folders_of([None])
 
 
 def test_catching_up_resumes_with_the_loads_that_are_missing(spark, warehouse):
@@ -77,3 +77,14 @@ def test_catching_up_resumes_with_the_loads_that_are_missing(spark, warehouse):
     assert len(incremental.catch_up_weekly_loads(staged(spark, *rows[:2]).requests, warehouse)) == 2
     assert incremental.catch_up_weekly_loads(staged(spark, *rows).requests, warehouse) == ["2025-02-01"]
     assert values(incremental.read_weekly_compliance(warehouse), "total_decided", "loads_touching") == [(3, 3)]
+
+
+def test_a_catch_up_in_the_middle_of_a_month_loses_none_of_its_later_rows(spark, warehouse):
+    early = [request(), request(created_at=FEBRUARY), request(created_at=datetime(2099, 1, 1))]
+    later = [request(created_at=FEBRUARY + 20 * DAY, status="denied"), request(created_at=None, submitted_at=DECEMBER)]
+    incremental.catch_up_weekly_loads(staged(spark, *early).requests, warehouse, FEBRUARY + 10 * DAY)
+    whole = staged(spark, *early, *later).requests
+    assert incremental.catch_up_weekly_loads(whole, warehouse, AS_OF) == ["0000-undated", "2025-02-01"]
+    assert incremental.catch_up_weekly_loads(whole, warehouse, AS_OF) == []
+    stored = warehouse.read(incremental.WEEKLY_BY_LOADS).drop("loads_touching")
+    assert_same_rows(stored.collect(), marts.weekly_compliance(whole).collect())

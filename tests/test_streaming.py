@@ -1,5 +1,6 @@
 """The streaming jobs. Each is stopped and started again between deliveries, which come late, twice or out of order."""
 
+import shutil
 import time
 from datetime import datetime
 from itertools import count
@@ -14,6 +15,7 @@ from authpulse.operators import marts
 from authpulse.queries.inputs import Inputs
 from authpulse.session import session_time
 from authpulse.sources import files, schemas
+from authpulse.sources.warehouse import Warehouse
 from authpulse.streaming import (
     alerts,
     compliance,
@@ -182,3 +184,12 @@ def test_the_wall_clock_drives_the_monitor_by_default(spark, warehouse):
     query.stop()
     refresh = warehouse.read(monitor.MONITOR_HISTORY).first()
     assert refresh.pending_breached == 1 and abs(session_time(spark) - refresh.as_of) < HOUR / 2
+
+
+def test_a_stream_that_has_lost_its_checkpoint_fails_instead_of_skipping_batches(spark, messages, warehouse, tmp_path):
+    messages.land(message(1))
+    current_state.start_current_requests(messages.stream, warehouse).awaitTermination()
+    restored = shutil.copytree(warehouse.root, tmp_path / "restored", ignore=shutil.ignore_patterns("_streams"))
+    messages.land(message(2))
+    with pytest.raises(StreamingQueryException, match="did not make these tables"):
+        current_state.start_current_requests(messages.stream, Warehouse(spark, str(restored))).awaitTermination()

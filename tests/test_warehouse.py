@@ -6,8 +6,8 @@ import pytest
 
 from authpulse.scaling.scratch import scratch_folder, scratch_scope
 from authpulse.sources import warehouse as warehouses
+from authpulse.sources.keyed import KeyedTable
 from authpulse.sources.tables import small_table
-from authpulse.sources.upserts import UpsertTable
 
 
 def test_a_release_that_stops_halfway_is_invisible_and_can_be_repeated(spark, warehouse):
@@ -49,16 +49,32 @@ def test_reading_an_unpublished_table_says_what_there_is(spark, warehouse):
         warehouse.read("letters")
 
 
-def test_upserts_keep_the_greatest_version_while_their_folders_are_merged(spark, warehouse, monkeypatch):
+def test_appended_folders_are_merged_without_losing_a_row(spark, warehouse, monkeypatch):
     monkeypatch.setattr(warehouses, "MERGED_AT_ONCE", 2)
-    prices, latest, folders = UpsertTable("prices", ["key"], ["version"]), {}, []
-    for key, version in [("a", 2), ("a", 1), (None, 1), (None, 3), ("a", 4)]:
+    folders = []
+    for number in range(5):
         with warehouse.release() as release:
-            prices.upsert(release, small_table(spark, [(key, version)], "key string, version int"))
-        latest[key] = max(version, latest.get(key, 0))
-        assert dict(prices.read(warehouse.snapshot()).collect()) == latest
-        folders.append(len(release.folders("prices")))
+            release.append("numbers", spark.range(number, number + 1))
+        folders.append(len(release.folders("numbers")))
     assert folders == [1, 1, 2, 1, 2]
+    assert sorted(row.id for row in warehouse.read("numbers").collect()) == list(range(5))
+
+
+def test_a_keyed_table_holds_current_rows_and_rewrites_only_the_ranges_that_change(spark, warehouse):
+    prices = KeyedTable("prices", "key", range_digits=1)
+
+    def put(**changes: int | None) -> set[str]:
+        rows = small_table(spark, changes.items(), "key string, price int")
+        with warehouse.release() as release:
+            prices.put(release, rows, rows.dropna())
+        return set(release.folders("prices"))
+
+    before, after = put(a1=1, a2=2, b1=3, c1=4), put(a1=5, a3=6, c1=None)
+    assert (len(before), len(after), len(before & after)) == (3, 2, 1)
+    warehouse.snapshot().create_views()
+    assert sorted(map(tuple, spark.table("prices").collect())) == [("a1", 5), ("a2", 2), ("a3", 6), ("b1", 3)]
+    wanted = prices.rows_of(warehouse.snapshot(), small_table(spark, [("a2",)], "key string"))
+    assert wanted.collect() == [("a2", 2)] and len(wanted.inputFiles()) == 1
 
 
 def test_scratch_lies_in_the_checkpoint_folder_and_a_scope_removes_only_its_own(spark, tmp_path):
