@@ -1,4 +1,4 @@
-"""Joining many rows to a table with one row per key, when a few keys may hold most of the rows."""
+"""Joins that stay even when a few keys hold most of the rows."""
 
 from collections.abc import Sequence
 
@@ -25,6 +25,33 @@ def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how:
     return join_lookup(rows, materialize(summary), keys, how)
 
 
+def join_many(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join in which a key may have many rows on both sides. Every pair comes out once.
+
+    Both sides are counted. A key with too many pairs for one task becomes a grid: each side is cut into shares by a
+    hash of its rows, and every share meets every share of the other side.
+    """
+    spark, keys = left.sparkSession, list(keys)
+    partitions, most = limits.shuffle_partitions(spark), limits.group_rows(spark)
+    counts = left.groupBy(*keys).agg(F.count("*").alias("_left")).join(right.groupBy(*keys).count(), keys)
+    pairs = F.col("_left").cast("double") * F.col("count")
+    side = F.sqrt(F.greatest(pairs / (4 * partitions), F.lit(most)))
+    shares = [F.least(F.ceil(F.col(size) / side), F.lit(4 * partitions)) for size in ("_left", "count")]
+    grids = materialize(counts.where(pairs > most).select(*keys, F.array(*shares).alias("_shares")))
+    if grids.isEmpty():
+        return left.join(right, keys)
+
+    def spread(rows: DataFrame, own: int, other: int) -> DataFrame:
+        cuts = F.coalesce("_shares", F.array(F.lit(1), F.lit(1)))
+        share = F.pmod(F.xxhash64(*rows.columns), cuts[own]).alias(f"_share{own}")
+        partners = F.explode(F.sequence(F.lit(0), cuts[other] - 1)).alias(f"_share{other}")
+        # The partition count is fixed because adaptive execution goes by the bytes read, not by the pairs made.
+        placed = join_lookup(rows, grids, keys).select(*rows.columns, share, partners)
+        return placed.repartition(partitions, *keys, "_share0", "_share1")
+
+    return spread(left, 0, 1).join(spread(right, 1, 0), [*keys, "_share0", "_share1"]).drop("_share0", "_share1")
+
+
 def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
     crowding = Crowding.measure(rows, keys)
     if not crowding:

@@ -10,7 +10,7 @@ from authpulse.functions.status import is_decided
 from authpulse.functions.times import hours_between
 from authpulse.operators.cases import CASE
 from authpulse.operators.staging import with_clean_status
-from authpulse.scaling.joins import join_lookup
+from authpulse.scaling.joins import join_many
 from authpulse.sources.warehouse import Release, Warehouse
 from authpulse.streaming.history import append_unseen, within_span
 from authpulse.streaming.runner import publish_batches
@@ -62,7 +62,7 @@ def _pairs(stored: DataFrame, stored_time: str, new: DataFrame, new_time: str, s
         return F.floor(F.unix_date(F.to_date(time)) / span.days)
 
     seeking = new.withColumn("period", F.explode(F.array(period(new_time), period(new_time) + step)))
-    near = join_lookup(stored.withColumn("period", period(stored_time)), seeking, [*CASE, "period"], "inner")
+    near = join_many(stored.withColumn("period", period(stored_time)), seeking, [*CASE, "period"])
     return near.where(F.col("changed_at").between(F.col("submitted_at"), F.col("submitted_at") + F.lit(span))).select(
         "form_id",
         "update_id",

@@ -12,7 +12,7 @@ from authpulse.queries.inputs import Inputs
 from authpulse.scaling import limits
 from authpulse.scaling.copies import COPIES, collapse_copies, expand_copies
 from authpulse.scaling.crowding import TASKS, Crowding
-from authpulse.scaling.joins import join_lookup
+from authpulse.scaling.joins import join_lookup, join_many
 from authpulse.scaling.running import OrderedGroups, highest, lowest, total
 from authpulse.scaling.scratch import materialize
 from authpulse.sources.tables import small_table
@@ -87,3 +87,15 @@ def test_the_payer_mart_reads_five_columns_and_shuffles_only_partial_sums(spark,
     scanned = re.findall(r"(\w+)#", re.search(r"FileScan parquet \[(.*?)\]", plan)[1])
     assert scanned == ["payer_id", "status", "elapsed_hours", "sla_breach_flag", "approaching_breach"]
     assert len(re.findall(r"\bExchange", plan)) == 1 and "partial_count" in plan
+
+
+@pytest.mark.parametrize(("lefts", "rights"), [(200, 1), (1, 200), (30, 30)])
+def test_a_key_that_is_hot_on_either_side_or_both_gives_every_pair_from_several_tasks(cramped, lefts, rights):
+    def side(name: str, hot: int):
+        return cramped.range(-3, hot).selectExpr("least(id, 0) AS key", f"id AS {name}")
+
+    joined = join_many(side("form", lefts), side("answer", rights), ["key"])
+    pairs = joined.selectExpr("form", "answer", "spark_partition_id() AS task").collect()
+    hot = [(form, answer) for form in range(lefts) for answer in range(rights)]
+    assert sorted(pair[:2] for pair in pairs) == [(-3, -3), (-2, -2), (-1, -1), *hot]
+    assert len({pair.task for pair in pairs if pair.form >= 0}) >= 4
