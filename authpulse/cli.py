@@ -9,6 +9,7 @@ from datetime import datetime
 from typing import get_args
 
 from authpulse.commands import COMMANDS
+from authpulse.scaling.scratch import scratch_scope
 from authpulse.session import build_session
 
 _BAD_INPUT = 2
@@ -47,7 +48,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("authpulse").setLevel(logging.INFO)
     try:
-        return command(build_session(), **arguments) or 0
-    except (FileNotFoundError, ValueError) as error:
+        with scratch_scope():
+            return command(build_session(), **arguments) or 0
+    except (FileExistsError, FileNotFoundError, ValueError) as error:
         print(f"authpulse: {error}", file=sys.stderr)
         return _BAD_INPUT

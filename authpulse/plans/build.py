@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from authpulse.operators import dashboard, marts, staging
 from authpulse.plans.checks import CheckOutcome, run_checks
+from authpulse.scaling.scratch import scratch_scope
 from authpulse.scaling.threads import map_concurrently, run_concurrently
 from authpulse.sources.tables import CoreTables
 from authpulse.sources.warehouse import Release, Warehouse
@@ -61,6 +62,7 @@ def write_mart(release: Release, name: str, rows: DataFrame) -> None:
         release.notes[FACT_BUILT_IN] = release.number
 
 
+@scratch_scope()
 def write_marts(release: Release, staged: CoreTables) -> None:
     """Replace all five marts. The requests are joined to their lookups once, for the fact table."""
     write_mart(release, marts.FACT, marts.request_fact(staged))
@@ -85,11 +87,13 @@ def publish_mart(warehouse: Warehouse, name: str, rows: DataFrame) -> None:
         write_mart(release, name, rows)
 
 
+@scratch_scope()
 def publish_dashboard(requests: DataFrame, payers: DataFrame, procedures: DataFrame, warehouse: Warehouse) -> None:
     """Replace ``dashboard_points``, from which a dashboard tool draws every chart under every payer filter."""
     warehouse.publish(DASHBOARD_POINTS, dashboard.chart_points(requests, payers, procedures))
 
 
+@scratch_scope()
 def publish_charts(staged: CoreTables, payer_ids: Sequence[str], warehouse: Warehouse) -> None:
     """Replace the table behind each chart, as ``chart_<name>``, with that of any selection of payers."""
     charts = dashboard.chart_tables(staged.requests, staged.payers, staged.procedures, payer_ids)

@@ -11,24 +11,40 @@ from authpulse.functions.measures import sums
 from authpulse.functions.numbers import sum_or_zero
 from authpulse.functions.text import empty_as_null
 from authpulse.scaling.threads import map_concurrently
-from authpulse.sources import schemas
+from authpulse.sources import files, schemas
 from authpulse.sources.csv_files import read_csv, write_csv
 from authpulse.sources.warehouse import Snapshot, Warehouse
 
 
+def export_path(exports: Warehouse | Snapshot, name: str) -> str:
+    """The folder that always holds a table's latest export and nothing else, for a dashboard to link to."""
+    return f"{exports.root}/{name}.csv"
+
+
 def export_tables(tables: Mapping[str, DataFrame], exports: Warehouse) -> dict[str, str]:
-    """Write each table as headed CSV in place of its earlier export, and return the folder of each."""
+    """Write each table as headed CSV in place of its earlier export, and return the ``export_path`` of each.
+
+    All files are written aside first and then change places with the earlier ones, which are kept as superseded
+    folders. A path that holds something other than an earlier export is refused.
+    """
+    spark, paths = exports.spark, {name: export_path(exports, name) for name in tables}
     with exports.release() as release:
-        folders = {name: release.artifact_folder(f"{name}.csv") for name in tables}
-        map_concurrently(exports.spark, lambda name: write_csv(tables[name], folders[name]), tables)
+        for name, path in paths.items():
+            if f"{name}.csv" not in release.notes and files.exists(spark, path):
+                raise FileExistsError(f"{path} is not an earlier export; choose another folder")
+        aside = release.spare_folder("_exports")
+        map_concurrently(spark, lambda name: write_csv(tables[name], f"{aside}/next/{name}"), tables)
         release.notes.update({f"{name}.csv": table.schema.jsonValue() for name, table in tables.items()})
-    return folders
+    for name, path in paths.items():
+        if files.exists(spark, path):
+            files.move(spark, path, f"{aside}/previous/{name}")
+        files.move(spark, f"{aside}/next/{name}", path)
+    return paths
 
 
 def read_export(exports: Snapshot, name: str) -> DataFrame:
     """Read a table back from its exported files, in the types that it had."""
-    folders = exports.folders(f"{name}.csv")
-    return read_csv(exports.spark, folders, StructType.fromJson(exports.notes[f"{name}.csv"]))
+    return read_csv(exports.spark, export_path(exports, name), StructType.fromJson(exports.notes[f"{name}.csv"]))
 
 
 def verify_exports(tables: Mapping[str, DataFrame], exports: Warehouse) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import SparkSession
 from authpulse.plans.build import build_warehouse, read_marts
 from authpulse.plans.export import export_tables
 from authpulse.plans.load import load_raw_tables
+from authpulse.scaling.scratch import scratch_scope
 from authpulse.sources.tables import CoreTables
 from authpulse.sources.warehouse import Warehouse
 
@@ -13,6 +14,7 @@ STEPS = ("load", "build", "export")
 _PROGRESS = "run_progress"
 
 
+@scratch_scope()
 def run_reports(spark: SparkSession, source: str, target: str, until: str = "export", resume: bool = True) -> list[str]:
     """Load, check and build, and export, stopping after the step ``until``. Returns the steps that were run.
 

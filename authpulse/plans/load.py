@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from authpulse.operators.profiling import table_sizes
+from authpulse.scaling.joins import join_lookup
+from authpulse.scaling.scratch import materialize, scratch_scope
 from authpulse.scaling.threads import map_concurrently
 from authpulse.sources import csv_files, csv_lines, files, schemas
 from authpulse.sources.tables import CORE_TABLE_NAMES, CoreTables
@@ -16,11 +18,12 @@ REJECTED_LINES = "rejected_lines"
 _ALSO_DELIVERED_AS = {"procedure_codes": "procedures"}
 
 
+@scratch_scope()
 def load_raw_tables(source: str, warehouse: Warehouse) -> None:
     """Replace the raw tables with a delivery: one ``<table>.csv`` file, or folder of files, per table.
 
-    Request lines that cannot be read go to ``rejected_lines`` with their place and cause. The lookups must be
-    sound throughout. If an input is missing or anything fails, the earlier tables stay.
+    Requests are read as by ``load_request_files``. The lookups must have the declared header and be sound
+    throughout. If an input is missing or anything fails, the earlier tables stay.
     """
     spark = warehouse.spark
     paths = {name: f"{source}/{name}.csv" for name in CORE_TABLE_NAMES}
@@ -36,17 +39,41 @@ def load_raw_tables(source: str, warehouse: Warehouse) -> None:
         def load(name: str) -> None:
             if name == RAW_REQUESTS:
                 _load_requests(paths[name], release)
+                release.narrow(RAW_REQUESTS, schemas.REQUEST_COLUMNS)
             else:
                 release.replace(name, csv_files.read_csv(spark, paths[name], schemas.BY_TABLE[name]))
 
         map_concurrently(spark, load, paths)
 
 
+@scratch_scope()
+def load_request_files(source: str, warehouse: Warehouse) -> None:
+    """Replace the raw request table with a folder of headed files, keeping each row's ``file_name``.
+
+    Every file's columns are taken by its own header, whatever their order or case, and unknown ones are left out. A
+    header that lacks or repeats a request column raises ``ValueError``. Lines that cannot be read go to
+    ``rejected_lines`` with their place and cause.
+    """
+    if not files.exists(warehouse.spark, source):
+        raise FileNotFoundError(f"there are no request files at {source}")
+    with warehouse.release() as release:
+        _load_requests(source, release)
+        release.narrow(RAW_REQUESTS, ["file_name", *schemas.REQUEST_COLUMNS])
+
+
+def _checked_layouts(lines: DataFrame) -> DataFrame:
+    layouts = materialize(csv_lines.header_layouts(csv_files.first_lines(lines)))
+    if faulty := layouts.where(F.size("missing") + F.size("repeated") > 0).orderBy("file_name").first():
+        fault = f"lacks {', '.join(faulty.missing)}" if faulty.missing else f"repeats {', '.join(faulty.repeated)}"
+        raise ValueError(f"the header of {faulty.file_name} {fault}")
+    return layouts.select("file_name", "layout")
+
+
 def _load_requests(path: str, release: Release) -> None:
-    """Read the text once. Line numbers, which tell headers from bad lines, come from the stored places after."""
-    place = csv_files.LINE_PLACE
+    """Parse the text once. Line numbers, which tell headers from bad lines, come from the stored places after."""
+    place, lines = csv_files.LINE_PLACE, csv_files.read_lines(release.spark, path)
     release.route(
-        csv_lines.parse_lines(csv_files.read_lines(release.spark, path)),
+        csv_lines.parse_lines(join_lookup(lines, _checked_layouts(lines), ["file_name"]), F.col("layout")),
         F.when(F.col("outcome") == csv_lines.LOADED, RAW_REQUESTS).otherwise(REJECTED_LINES),
         {
             RAW_REQUESTS: [*place, *schemas.REQUEST_COLUMNS],
@@ -55,15 +82,8 @@ def _load_requests(path: str, release: Release) -> None:
     )
     loaded, others = release.read(RAW_REQUESTS), release.read(REJECTED_LINES)
     others = csv_files.with_line_numbers(others, loaded.select(*place).union(others.select(*place)))
-
-    headers = others.where(F.col("line_no") == 1)
-    headless = loaded.select("file_name").distinct().join(headers, "file_name", "anti").first()
-    if headless:
-        raise ValueError(f"{headless.file_name} in {path} starts with a request instead of a header")
-
     rejected = others.where((F.col("outcome") == csv_lines.REJECTED) & (F.col("line_no") > 1))
     release.replace(REJECTED_LINES, rejected.select("file_name", "line_no", "line_text", "problem", "bad_column"))
-    release.narrow(RAW_REQUESTS, schemas.REQUEST_COLUMNS)
 
 
 def load_report(warehouse: Warehouse) -> DataFrame:

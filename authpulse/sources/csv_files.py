@@ -55,6 +55,12 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def first_lines(lines: DataFrame) -> DataFrame:
+    """The ``file_name`` and first ``line_text`` of each file in ``read_lines``."""
+    opening = lines.where(F.col("split_start") == 0)
+    return opening.groupBy("file_name").agg(F.min_by("line_text", "position").alias("line_text"))
+
+
 def with_line_numbers(lines: DataFrame, places: DataFrame) -> DataFrame:
     """Set ``line_no``, from 1 within each file, given the stored ``places`` of all lines of the same read."""
     splits = places.groupBy("file_name", "split_start").agg(

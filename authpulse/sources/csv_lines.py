@@ -31,13 +31,32 @@ _PLAIN_DECIMAL = r"\A-?(?:0|[1-9]\d*)\.\d+\z"
 _VALUE_KINDS = ("empty", "boolean", "integer", "decimal", "timestamp", "text")
 
 
-def _fields() -> Column:
-    """The unquoted fields of a data line; null for a header or an empty line. Most lines need only a plain split."""
-    line = F.col("line_text")
+def split_fields(line: Column) -> Column:
+    """The unquoted fields of a line. Most lines need only a plain split."""
     text = F.when(line.endswith("\r"), F.substring(line, 1, F.length(line) - 1)).otherwise(line)
     quote_aware = F.transform(F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(_FIELD), 1), _unquote)
-    is_data = ~F.col("line_no").eqNullSafe(1) & ~line.isin("", "\r")
-    return F.when(is_data, F.when(line.contains('"'), quote_aware).otherwise(F.split(text, ",")))
+    return F.when(line.contains('"'), quote_aware).otherwise(F.split(text, ","))
+
+
+def _fields() -> Column:
+    """The fields of a data line; null for a header or an empty line."""
+    line = F.col("line_text")
+    return F.when(~F.col("line_no").eqNullSafe(1) & ~line.isin("", "\r"), split_fields(line))
+
+
+def header_layouts(headers: DataFrame) -> DataFrame:
+    """Per ``file_name``, from its header's ``line_text``: its ``layout``, and the columns ``missing`` or ``repeated``.
+
+    Names match whatever their case or order. A layout is the number of fields and the place of each request column.
+    """
+    names, wanted = F.col("names"), F.lit(list(REQUEST_COLUMNS))
+    places = F.transform(wanted, lambda name: (F.array_position(names, name) - 1).cast("int"))
+    return headers.withColumn("names", split_fields(F.lower("line_text"))).select(
+        "file_name",
+        F.struct(F.size(names).alias("width"), places.alias("places")).alias("layout"),
+        F.array_except(wanted, names).alias("missing"),
+        F.filter(wanted, lambda name: F.size(F.array_remove(names, name)) < F.size(names) - 1).alias("repeated"),
+    )
 
 
 def _unquote(field: Column) -> Column:
@@ -58,21 +77,24 @@ def _convert(text: Column, data_type: DataType) -> Column:
     return text
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
+def parse_lines(lines: DataFrame, layout: Column | None = None) -> DataFrame:
     """Add the 18 request columns and a verdict to lines that have ``line_no`` and ``line_text``.
 
     ``outcome`` is 'loaded', 'rejected' or, for headers and empty lines, 'skipped'. A rejected line has the
     ``problem`` 'field_count', or 'bad_value' with the leftmost field at fault as ``bad_column``.
+    The fields are in the declared order, unless each line has a ``layout`` from ``header_layouts``.
     """
+    width = len(REQUEST_COLUMNS) if layout is None else layout["width"]
+    places = {name: place if layout is None else layout["places"][place] for place, name in enumerate(REQUEST_COLUMNS)}
     texts = {name: F.col(f"{name}_field") for name in REQUEST_COLUMNS}
     split = lines.withColumn("fields", _fields()).select(
         *lines.columns,
         F.array_size("fields").alias("field_count"),
-        *[empty_as_null(F.get("fields", place)).alias(f"{name}_field") for place, name in enumerate(REQUEST_COLUMNS)],
+        *[empty_as_null(F.get("fields", place)).alias(f"{name}_field") for name, place in places.items()],
     )
     typed = split.withColumns({field.name: _convert(texts[field.name], field.dataType) for field in schemas.REQUESTS})
 
-    complete = F.col("field_count") == len(REQUEST_COLUMNS)
+    complete = F.col("field_count") == width
     converted = [field.name for field in schemas.REQUESTS if field.dataType != schemas.TEXT]
     faults = [F.when(texts[name].isNotNull() & F.col(name).isNull(), name) for name in converted]
     checked = typed.withColumn("fault", F.when(complete, F.coalesce(*faults)))

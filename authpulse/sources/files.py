@@ -50,6 +50,17 @@ def create_file(spark: SparkSession, path: str, content: bytes) -> None:
         raise FileExistsError(f"{path} was written by another job in the meantime")
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder; raise ``FileExistsError`` if the new name is taken, so that nothing is lost."""
+    system, origin = _locate(spark, source)
+    _, destination = _locate(spark, target)
+    if system.exists(destination):
+        raise FileExistsError(f"cannot move {source}: {target} exists")
+    system.mkdirs(destination.getParent())
+    if not system.rename(origin, destination):
+        raise OSError(f"cannot move {source} to {target}")
+
+
 class TemporaryFolder:
     """A new, uniquely named folder under ``parent``. It goes away on ``remove`` or when the application exits."""
 

@@ -144,6 +144,10 @@ class Release(Snapshot):
         self.entries[name] = Entry([self._new_folder(name)])
         return self.folders(name)[0]
 
+    def spare_folder(self, name: str) -> str:
+        """A new path that no table will use. Once the release is out, it is among the ``superseded_folders``."""
+        return f"{self.root}/{self._new_folder(name)}"
+
     def _new_folder(self, name: str) -> str:
         return f"{name}/release=r{self.number:06d}-{uuid.uuid4().hex[:12]}"
 

@@ -106,3 +106,43 @@ def test_types_are_inferred_only_without_a_schema(spark, tmp_path):
     path = f"{write_delivery(tmp_path / 'delivery', [GOOD])}/pa_requests.csv"
     assert values(csv_files.read_csv(spark, path), "procedure_code", "is_urgent") == [(1, False)]
     assert values(csv_files.read_csv(spark, path, schemas.REQUESTS), "procedure_code") == ["01"]
+
+
+def test_the_export_path_stays_the_same_and_holds_only_the_latest_rows(spark, warehouse):
+    for first in (0, 10):
+        paths = export.export_tables({"numbers": spark.range(first, first + 3)}, warehouse)
+    assert paths == {"numbers": f"{warehouse.root}/numbers.csv"}
+
+    def numbers_below(folder: str) -> list[str]:
+        return sorted(line for file in Path(folder).rglob("*.csv") for line in file.read_text().split()[1:])
+
+    assert numbers_below(paths["numbers"]) == ["10", "11", "12"]
+    assert numbers_below(warehouse.superseded_folders()[-1]) == ["0", "1", "2"]
+
+
+def test_an_export_leaves_a_path_alone_that_it_did_not_make(spark, tmp_path):
+    (tmp_path / "numbers.csv").write_text("mine")
+    with pytest.raises(FileExistsError, match="not an earlier export"):
+        export.export_tables({"numbers": spark.range(1)}, Warehouse(spark, str(tmp_path)))
+    assert (tmp_path / "numbers.csv").read_text() == "mine"
+
+
+def test_each_file_is_read_by_its_own_header(spark, warehouse, tmp_path):
+    def deliver(name: str, columns: list[str]) -> None:
+        row = csv_line(request(note="a, b"), map(str.lower, columns))
+        (tmp_path / "files" / name).write_text(f"{','.join(columns)}\n{row}\n")
+
+    (tmp_path / "files").mkdir()
+    deliver("backwards.csv", list(reversed(schemas.REQUEST_COLUMNS)))
+    deliver("shouting.csv", ["NOTE", *map(str.upper, schemas.REQUEST_COLUMNS)])
+    load.load_request_files(str(tmp_path / "files"), warehouse)
+    (expected,) = table(spark, "pa_requests", [request()]).collect()
+    assert sorted(warehouse.read("pa_requests").collect()) == [("backwards.csv", *expected), ("shouting.csv", *expected)]
+
+    deliver("faulty.csv", [name for name in schemas.REQUEST_COLUMNS if name != "payer_id"])
+    with pytest.raises(ValueError, match=r"faulty\.csv lacks payer_id"):
+        load.load_request_files(str(tmp_path / "files"), warehouse)
+    deliver("faulty.csv", [*schemas.REQUEST_COLUMNS, "STATUS"])
+    with pytest.raises(ValueError, match=r"faulty\.csv repeats status"):
+        load.load_request_files(str(tmp_path / "files"), warehouse)
+    assert warehouse.read("pa_requests").count() == 2
