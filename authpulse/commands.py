@@ -13,13 +13,14 @@ from authpulse.ml.bundle import Bundle
 from authpulse.operators import marts, profiling
 from authpulse.operators import monitor as views
 from authpulse.plans import build as building
-from authpulse.plans import checks, full_run, incremental, scoring, training
+from authpulse.plans import checks, full_run, incremental, promotion, scoring, serving, training
 from authpulse.plans.export import export_tables, verify_exports
-from authpulse.plans.load import RAW_REQUESTS, load_raw_tables, load_report
-from authpulse.queries.catalog import all_queries
+from authpulse.plans.load import RAW_REQUESTS, load_raw_tables, load_report, load_request_files
+from authpulse.queries.catalog import run_query
 from authpulse.queries.inputs import Inputs
 from authpulse.session import session_time
 from authpulse.sources import schemas
+from authpulse.sources.tables import small_table
 from authpulse.sources.warehouse import Warehouse
 from authpulse.streaming import alerts, compliance, current_state, denial_windows, form_outcomes, form_scoring, ingest
 from authpulse.streaming.monitor import refresh_monitor, start_monitor
@@ -45,12 +46,16 @@ def run(spark: SparkSession, source: str, warehouse: str, *, afresh: bool = Fals
     print(f"finished: {', '.join(steps)}")
 
 
-def load(spark: SparkSession, source: str, warehouse: str) -> None:
-    """Replace the raw tables with a CSV delivery, setting unreadable request lines aside."""
+def load(spark: SparkSession, source: str, warehouse: str, *, requests_only: bool = False) -> None:
+    """Replace the raw tables with a CSV delivery, or just the requests with a folder of files. Bad lines go aside."""
     target = Warehouse(spark, warehouse)
-    load_raw_tables(source, target)
+    if requests_only:
+        load_request_files(source, target)
+    else:
+        load_raw_tables(source, target)
+        _show(load_report(target))
     requests = target.read(RAW_REQUESTS)
-    for report in load_report(target), profiling.validation_figures(requests), profiling.status_breakdown(requests):
+    for report in profiling.validation_figures(requests), profiling.status_breakdown(requests):
         _show(report)
 
 
@@ -106,6 +111,25 @@ def merge(spark: SparkSession, tables: str, messages: str, warehouse: str, *, as
     print(f"months rewritten: {len(months)}")
 
 
+def refresh(spark: SparkSession, warehouse: str, messages: str, exports: str, *, as_of: datetime | None = None) -> None:
+    """Carry Parquet files of status messages through to a loaded warehouse's five marts and to their exports."""
+    news, time = spark.read.schema(schemas.MESSAGES).parquet(messages), as_of or session_time(spark)
+    paths = incremental.refresh_reports(Warehouse(spark, warehouse), news, time, Warehouse(spark, exports))
+    print(*paths.values(), sep="\n")
+
+
+def page(
+    spark: SparkSession,
+    panel: Literal["all", "headline", "watch", "payers", "procedures", "trend"],
+    warehouse: str,
+    *,
+    output: str | None = None,
+) -> None:
+    """Show one panel of the monitor with all its columns, or the leading figures of all, from the published marts."""
+    source = Warehouse(spark, warehouse)
+    _deliver(serving.monitor_page(source) if panel == "all" else serving.monitor_panels(source)[panel], output)
+
+
 def monitor(
     spark: SparkSession, tables: str, warehouse: str, *, every: str = "5 minutes", as_of: datetime | None = None
 ) -> None:
@@ -141,10 +165,35 @@ def train(spark: SparkSession, tables: str, models: str) -> None:
         _show(target.read(report))
 
 
-def score(spark: SparkSession, models: str, forms: str, warehouse: str, *, as_of: datetime | None = None) -> None:
-    """Assess Parquet files of draft requests with a saved bundle."""
-    drafts = spark.read.schema(schemas.FORMS).parquet(forms)
-    scoring.publish_scored_forms(drafts, Warehouse(spark, models), Warehouse(spark, warehouse), as_of)
+def review(spark: SparkSession, tables: str, month: str, models: str) -> None:
+    """Retrain the approval model up to a month, given as YYYY-MM, and let it serve if it does better in that month."""
+    target = Warehouse(spark, models)
+    promotion.review_month(Inputs(spark, tables).training_job(), datetime.strptime(month, "%Y-%m"), target)
+    _show(target.read(promotion.REVIEWS).orderBy("review_month", ascending=False))
+
+
+def score(
+    spark: SparkSession,
+    models: str,
+    forms: str,
+    warehouse: str,
+    *,
+    reasons: str | None = None,
+    as_of: datetime | None = None,
+) -> None:
+    """Assess Parquet files of draft requests with a saved bundle. A Parquet table of reasons words the risks."""
+    drafts, schema = spark.read.schema(schemas.FORMS).parquet(forms), schemas.BY_TABLE["denial_reasons"]
+    wording = spark.read.schema(schema).parquet(reasons) if reasons else small_table(spark, [], schema)
+    scoring.publish_scored_forms(drafts, wording, Warehouse(spark, models), Warehouse(spark, warehouse), as_of)
+
+
+def audit(spark: SparkSession, models: str, tables: str, warehouse: str, *, as_of: datetime | None = None) -> None:
+    """Hold a saved bundle's verdicts and denial risks for the draft requests against the payers' later answers."""
+    inputs, target = Inputs(spark, tables), Warehouse(spark, warehouse)
+    needed = map(inputs.table, ("request_forms", "request_updates", "denial_reasons"))
+    scoring.publish_form_audit(*needed, Warehouse(spark, models), target, as_of)
+    for report in (scoring.APPROVALS_BY_VERDICT, scoring.FORESEEN_DENIALS):
+        _show(target.read(report))
 
 
 def stream(
@@ -178,12 +227,17 @@ def stream(
     starts[job]().awaitTermination()
 
 
-def query(spark: SparkSession, name: str, tables: str, *, output: str | None = None, labels: bool = False) -> None:
-    """Run a ready-made query, and show its first rows or write all of them to a new Parquet folder."""
-    known = all_queries()
-    if name not in known:
-        raise ValueError(f"there is no query {name!r}; choose from: {', '.join(known)}")
-    result = known[name](spark, tables)
+def query(
+    spark: SparkSession,
+    name: str,
+    tables: str,
+    *,
+    using: Sequence[str] = (),
+    output: str | None = None,
+    labels: bool = False,
+) -> None:
+    """Run a ready-made query, using settings such as models=FOLDER or as_of=TIME; show it or write it as Parquet."""
+    result = run_query(spark, name, tables, using)
     _deliver(views.with_display_labels(result) if labels else result, output)
 
 
@@ -219,10 +273,14 @@ COMMANDS = (
     dashboard,
     export,
     merge,
+    refresh,
+    page,
     monitor,
     watch,
     train,
+    review,
     score,
+    audit,
     stream,
     query,
     sql,

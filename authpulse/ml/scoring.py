@@ -9,10 +9,12 @@ from authpulse.functions import advice
 from authpulse.functions.advice import DEFAULT_BANDS, VerdictBands
 from authpulse.functions.deadlines import DEFAULT_POLICY, SlaPolicy, is_on_watch, urgency_type
 from authpulse.functions.numbers import is_true, whole_percent
+from authpulse.functions.records import record
 from authpulse.functions.status import is_pending
 from authpulse.functions.text import empty_as_null, translate_code
 from authpulse.ml.bundle import Bundle
 from authpulse.ml.evaluation import STORED_SCORE
+from authpulse.ml.instances import score_once
 from authpulse.operators import denials
 from authpulse.operators.enrichment import join_payers, join_procedures
 from authpulse.scaling.joins import join_summary
@@ -57,11 +59,33 @@ def rescore_pending(requests: DataFrame, bundle: Bundle, as_of: datetime | None
     return score_approval(pending, bundle, as_of).select(*pending.columns, "approval_probability", "verdict")
 
 
+def with_worded_risks(rows: DataFrame, bundle: Bundle, reasons: DataFrame, top: int = TOP_RISKS) -> DataFrame:
+    """Add ``risks``: the ``top`` likeliest denial reasons in order, each with wording, percentage and severity."""
+    risk_pct = whole_percent(F.col("reason_probability"))
+    risk = record(
+        risk_rank=F.col("pos") + 1,
+        **{name: F.col(name) for name in ("reason_code", "reason_label", "reason_probability")},
+        risk_pct=risk_pct,
+        severity=advice.risk_severity(risk_pct),
+    )
+
+    def word(distinct: DataFrame) -> DataFrame:
+        listed = bundle.with_risks(distinct).select("features", F.posexplode(F.slice("risks", 1, top)))
+        labelled = denials.with_reason_label(listed.select("features", "pos", "col.*"), reasons, "reason_code")
+        return labelled.groupBy("features").agg(F.sort_array(F.collect_list(risk)).alias("risks"))
+
+    return score_once(rows, word)
+
+
 def score_forms(
-    forms: DataFrame, bundle: Bundle, as_of: datetime | None = None, policy: SlaPolicy = DEFAULT_POLICY
+    forms: DataFrame,
+    bundle: Bundle,
+    reasons: DataFrame,
+    as_of: datetime | None = None,
+    policy: SlaPolicy = DEFAULT_POLICY,
 ) -> DataFrame:
     """The full assessment of each draft request: summary, verdict, likeliest denial reasons and actions."""
-    scored = bundle.with_risks(score_approval(forms, bundle, as_of))
+    scored = with_worded_risks(score_approval(forms, bundle, as_of), bundle, reasons)
     top_reason = F.col("risks")[0]["reason_code"]
     return scored.withColumn("codes", advice.action_codes(top_reason, policy)).select(
         "form_id",
@@ -76,25 +100,13 @@ def score_forms(
         top_reason.alias("top_reason"),
         F.array_join("codes", ",").alias("actions"),
         F.transform("codes", lambda code: translate_code(code, advice.ACTION_TEXTS)).alias("action_texts"),
-        F.slice("risks", 1, TOP_RISKS).alias("risks"),
+        "risks",
     )
 
 
-def ranked_risks(scored_forms: DataFrame, reasons: DataFrame, top: int = TOP_RISKS) -> DataFrame:
-    """One row per form and likely denial reason, with wording, percentage and severity, from forms with ``risks``."""
-    risks = scored_forms.select("form_id", F.posexplode_outer(F.slice("risks", 1, top))).select(
-        "form_id", (F.col("pos") + 1).alias("risk_rank"), "col.*"
-    )
-    risk_pct = whole_percent(F.col("reason_probability"))
-    return denials.with_reason_label(risks, reasons, "reason_code").select(
-        "form_id",
-        "risk_rank",
-        "reason_code",
-        "reason_label",
-        "reason_probability",
-        risk_pct.alias("risk_pct"),
-        advice.risk_severity(risk_pct).alias("severity"),
-    )
+def ranked_risks(scored_forms: DataFrame) -> DataFrame:
+    """One row per form and likely denial reason, from forms with worded ``risks``."""
+    return scored_forms.select("form_id", F.inline_outer("risks"))
 
 
 def suggested_actions(forms: DataFrame, requests: DataFrame, payers: DataFrame, procedures: DataFrame) -> DataFrame:

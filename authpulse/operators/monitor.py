@@ -3,6 +3,7 @@
 from collections import ChainMap
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from authpulse.functions import deadlines
 from authpulse.functions.deadlines import AT_RISK, BREACHED, DEFAULT_POLICY, EXPEDITED, STANDARD, count_with_sla_status
 from authpulse.functions.numbers import percent, round_mean
-from authpulse.functions.records import record
+from authpulse.functions.records import one_row_each, record
 from authpulse.functions.status import is_denied
 from authpulse.operators import enrichment, marts
 from authpulse.scaling.joins import join_summary
@@ -213,3 +214,26 @@ def top_denied_procedures(procedure_summary: DataFrame, top: int = 15) -> DataFr
         "top_denial_reason",
         "avg_approval_hrs",
     )
+
+
+def page_of(panels: Mapping[str, DataFrame]) -> DataFrame:
+    """The monitor's five panels in one table: each item's rank in its panel, its label and its leading figure."""
+    no_label = F.lit(None).cast("string")
+    figures = one_row_each(
+        record(rank=rank, item=name, label=no_label, figure=F.col(name).cast("double"))
+        for rank, name in enumerate(panels["headline"].drop("all_clear").columns, start=1)
+    )
+    watch = ranked_views(panels["watch"], {"all": WatchFilter()})
+    slowness = F.rank().over(Window.orderBy(F.desc_nulls_last("avg_approval_hrs")))
+    week_no = F.rank().over(Window.orderBy(F.asc_nulls_last("submission_week")))
+    week = F.col("submission_week").cast("string")
+    procedure = ["denial_rank", "procedure_code", "procedure_description", "denial_rate_pct"]
+    items = {
+        "headline": panels["headline"].select(figures),
+        "watch": watch.select("watch_rank", "request_id", "sla_status", "hours_until_breach"),
+        "payers": panels["payers"].select(slowness, "payer_id", "payer_name", "avg_approval_hrs"),
+        "procedures": panels["procedures"].select(*procedure),
+        "trend": panels["trend"].select(week_no, week, no_label, "sla_compliance_pct"),
+    }
+    stacked = reduce(DataFrame.union, [rows.select(F.lit(name), "*") for name, rows in items.items()])
+    return stacked.toDF("panel", "panel_rank", "item", "item_label", "figure")

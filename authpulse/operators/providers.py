@@ -8,21 +8,15 @@ from authpulse.functions.numbers import percent
 from authpulse.operators.enrichment import join_providers
 from authpulse.operators.rollups import rollup
 from authpulse.scaling.joins import join_lookup
-from authpulse.scaling.running import OrderedGroups, total
+from authpulse.scaling.running import OrderedGroups, exact_medians, total
 from authpulse.scaling.scratch import materialize
 
 
 def median_hours_by_provider(requests: DataFrame) -> DataFrame:
-    """Each provider's exact median hours to an answer, without gathering a provider's values in one task.
-
-    The middle values are those with at most half of the decisions on either side.
-    """
+    """Each provider's exact median hours to an answer."""
     timed = requests.select("provider_npi", decided_hours().alias("hours")).dropna()
-    by_hours = OrderedGroups(["provider_npi"], ["hours"])
-    values = by_hours.prepare(materialize(timed.groupBy("provider_npi", "hours").count()))
-    placed = by_hours.after(by_hours.before(values, faster=total("count")), slower=total("count"))
-    middle = placed.where(F.abs(F.col("faster") - F.col("slower")) <= F.col("count"))
-    return middle.groupBy("provider_npi").agg(F.avg("hours").alias("median_hours"))
+    tallies = materialize(timed.groupBy("provider_npi", "hours").count())
+    return exact_medians(tallies, ["provider_npi"], "hours").withColumnRenamed("median", "median_hours")
 
 
 def provider_scorecard(requests: DataFrame, providers: DataFrame) -> DataFrame:

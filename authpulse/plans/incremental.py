@@ -10,9 +10,10 @@ from authpulse.functions.measures import sums
 from authpulse.functions.numbers import sum_or_zero
 from authpulse.functions.status import is_denied, is_pending
 from authpulse.functions.times import is_one_of_days, month_start
-from authpulse.operators import marts, merging, staging
+from authpulse.operators import marts, merging, sla, staging
 from authpulse.operators.messages import status_history
-from authpulse.plans.build import FACT_BUILT_IN, write_summaries
+from authpulse.plans.build import FACT_BUILT_IN, read_marts, write_summaries
+from authpulse.plans.export import export_tables
 from authpulse.scaling.scratch import materialize, scratch_scope
 from authpulse.session import session_time
 from authpulse.sources.tables import CoreTables
@@ -63,10 +64,38 @@ def follow_messages(raw: CoreTables, messages: DataFrame, warehouse: Warehouse,
 
     A full build goes back to the extract, so after one the stored request table starts again from it too.
     """
-    published = warehouse.snapshot()
-    if published.notes.get(_STORED_IN, -1) < published.notes.get(FACT_BUILT_IN, 0):
-        store_requests(raw.requests, warehouse)
-    return merge_messages(messages, warehouse, as_of, raw if marts.FACT in published else None)
+    _store_unless_current(raw.requests, warehouse)
+    return merge_messages(messages, warehouse, as_of, raw if marts.FACT in warehouse.snapshot() else None)
+
+
+def _store_unless_current(raw_requests: DataFrame, warehouse: Warehouse) -> None:
+    notes = warehouse.snapshot().notes
+    if notes.get(_STORED_IN, -1) < notes.get(FACT_BUILT_IN, 0):
+        store_requests(raw_requests, warehouse)
+
+
+@scratch_scope()
+def refresh_reports(
+    warehouse: Warehouse, messages: DataFrame, as_of: datetime, exports: Warehouse, raw: CoreTables | None = None
+) -> dict[str, str]:
+    """Carry status messages through to all five marts and their exports, and return the path of each export.
+
+    Open requests are aged to ``as_of``. Only the months that a message changes, or that hold an open request, are
+    written again. The requests and the marts change in one release, so a stopped refresh can simply be run again.
+    ``raw`` is what the marts were built from; by default, the raw tables that were loaded into the warehouse.
+    """
+    fact = read_marts(warehouse)[marts.FACT]
+    raw = raw or CoreTables.read(warehouse.snapshot().read)
+    _store_unless_current(raw.requests, warehouse)
+    merge = merging.plan_merge(warehouse.read(MERGED_REQUESTS), messages, as_of)
+    still_open = fact.where(is_pending()).select(marts.FACT_PARTITION).distinct().collect()
+    months = list({*merge.months, *(month for (month,) in still_open)})
+    with warehouse.release() as release:
+        release.replace_partitions(MERGED_REQUESTS, merge.affected_rows(), merging.MONTH, merge.months)
+        rewritten = release.read(MERGED_REQUESTS).where(is_one_of_days(merging.MONTH, months))
+        aged = sla.reage(staging.with_clean_status(rewritten), as_of)
+        _replace_fact_months(release, raw._replace(requests=aged), months)
+    return export_tables(read_marts(warehouse), exports)
 
 
 @scratch_scope()

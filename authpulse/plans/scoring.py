@@ -1,18 +1,46 @@
-"""Scoring a table of draft requests with a saved bundle."""
+"""Scoring a table of draft requests with a saved bundle, and auditing the scores. Nothing here trains a model."""
 
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 
+from authpulse.ml import auditing, scoring
 from authpulse.ml.bundle import Bundle
-from authpulse.ml.scoring import score_forms
+from authpulse.operators.cases import CASE
+from authpulse.scaling.scratch import materialize, scratch_scope
 from authpulse.sources.warehouse import Warehouse
 
 SCORED_FORMS = "scored_forms"
+FORM_RISKS = "form_risks"
+FORM_AUDIT = "form_audit"
+APPROVALS_BY_VERDICT = "audit_approvals_by_verdict"
+FORESEEN_DENIALS = "audit_foreseen_denials"
 
 
+@scratch_scope()
 def publish_scored_forms(
-    forms: DataFrame, models: Warehouse, warehouse: Warehouse, as_of: datetime | None = None
+    forms: DataFrame, reasons: DataFrame, models: Warehouse, warehouse: Warehouse, as_of: datetime | None = None
 ) -> None:
-    """Replace ``scored_forms`` with an assessment of every form. Scoring only loads models and never trains."""
-    warehouse.publish(SCORED_FORMS, score_forms(forms, Bundle.load(models.snapshot()), as_of))
+    """Replace ``scored_forms`` with an assessment of every form. ``reasons`` gives the risks their wording."""
+    warehouse.publish(SCORED_FORMS, scoring.score_forms(forms, Bundle.load(models.snapshot()), reasons, as_of))
+
+
+@scratch_scope()
+def publish_form_audit(
+    forms: DataFrame,
+    messages: DataFrame,
+    reasons: DataFrame,
+    models: Warehouse,
+    warehouse: Warehouse,
+    as_of: datetime | None = None,
+) -> None:
+    """Publish each form's prediction beside its later answer, its three worded risks, and two reports on both."""
+    bundle = Bundle.load(models.snapshot())
+    drafts = forms.select("form_id", *CASE, "is_urgent", "submitted_at")
+    answered = materialize(auditing.with_first_answer(drafts, messages))
+    assessed = materialize(scoring.with_worded_risks(scoring.score_approval(answered, bundle, as_of), bundle, reasons))
+    with warehouse.release() as release:
+        release.replace(FORM_RISKS, scoring.ranked_risks(assessed))
+        release.replace(FORM_AUDIT, auditing.audit_rows(assessed))
+        release.replace(APPROVALS_BY_VERDICT, auditing.approvals_by_verdict(release.read(FORM_AUDIT)))
+        release.replace(FORESEEN_DENIALS, auditing.foreseen_denials(release.read(FORM_AUDIT)))

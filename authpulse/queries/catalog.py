@@ -1,7 +1,8 @@
 """Looking the ready-made queries up by name."""
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,6 +21,7 @@ from authpulse.queries import (
 )
 
 _TOPICS = (intake, quality, marts, monitor, payers, denials, providers, updates, training, score_quality, scoring)
+_PARSERS = {str: str, int: int, float: float, date: date.fromisoformat, datetime: datetime.fromisoformat}
 
 
 def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -30,3 +32,22 @@ def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
         for name, function in inspect.getmembers(topic, inspect.isfunction)
         if function.__module__ == topic.__name__ and not name.startswith("_")
     }
+
+
+def run_query(spark: SparkSession, name: str, folder: str, settings: Sequence[str] = ()) -> DataFrame:
+    """Run a query by name. Each setting is ``parameter=value``, for a parameter that is a text, number or time."""
+    known = all_queries()
+    if name not in known:
+        raise ValueError(f"there is no query {name!r}; choose from: {', '.join(known)}")
+    parsers = {
+        parameter.name: _PARSERS[kind]
+        for parameter in list(inspect.signature(known[name]).parameters.values())[2:]
+        for kind in _PARSERS
+        if parameter.annotation in (kind, kind | None)
+    }
+    chosen = {}
+    for parameter, _, value in (setting.partition("=") for setting in settings):
+        if parameter not in parsers:
+            raise ValueError(f"{name} has no setting {parameter!r}; it has: {', '.join(parsers) or 'none'}")
+        chosen[parameter] = parsers[parameter](value)
+    return known[name](spark, folder, **chosen)

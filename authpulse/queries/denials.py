@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from authpulse.ml import adjustment
-from authpulse.operators import cases, denials
+from authpulse.operators import cases, denials, histories
 from authpulse.queries.inputs import Inputs
 
 
@@ -55,3 +55,19 @@ def resubmission_outcomes(spark: SparkSession, folder: str) -> DataFrame:
 def overlapping_requests(spark: SparkSession, folder: str) -> DataFrame:
     """The requests sent while another for the same patient, payer and procedure was still open."""
     return cases.overlapping_requests(Inputs(spark, folder).requests)
+
+
+def authorization_episodes(spark: SparkSession, folder: str, gap_days: int = 30) -> DataFrame:
+    """A patient's repeated requests for one procedure as episodes: the attempts and the whole wait for approval."""
+    return histories.authorization_episodes(Inputs(spark, folder).requests, gap_days)
+
+
+def denial_reversals(spark: SparkSession, folder: str) -> DataFrame:
+    """How often and how fast each payer takes back a denial, which the current state of a request hides."""
+    inputs = Inputs(spark, folder)
+    return histories.denial_reversals(inputs.requests, inputs.table("request_updates"))
+
+
+def track_record_at_submission(spark: SparkSession, folder: str) -> DataFrame:
+    """Every request with the denial record of its provider, and of its payer for that procedure, when it was sent."""
+    return histories.track_record_at_submission(Inputs(spark, folder).requests)

@@ -1,4 +1,7 @@
-"""What the deadline monitor shows. ``monitor.with_display_labels`` puts any result under its on-screen headings."""
+"""What the deadline monitor shows. ``monitor.with_display_labels`` puts any result under its on-screen headings.
+
+A query that takes a ``warehouse`` answers from the marts published there. Without one, it starts from the raw tables.
+"""
 
 from collections.abc import Mapping
 from datetime import datetime
@@ -8,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from authpulse.functions.deadlines import EXPEDITED, STANDARD
 from authpulse.operators import marts, monitor, sla
 from authpulse.operators.monitor import WatchFilter
-from authpulse.plans import build
+from authpulse.plans import build, serving
 from authpulse.queries.inputs import Inputs, scratch_warehouse
+from authpulse.sources.warehouse import Warehouse
 
 SAVED_VIEWS = {
     "all": WatchFilter(),
@@ -18,16 +22,26 @@ SAVED_VIEWS = {
 }
 
 
-def monitor_kpis(spark: SparkSession, folder: str) -> DataFrame:
+def monitor_kpis(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """The monitor's headline figures and alert counts, from the published fact table and watch list."""
-    warehouse = scratch_warehouse(spark)
-    with warehouse.release() as release:
-        build.write_mart(release, marts.FACT, marts.request_fact(Inputs(spark, folder).staged()))
-        build.write_mart(release, marts.SLA_WATCH, marts.watch_of_fact(release.read(marts.FACT)))
-    published = warehouse.snapshot()
+    source = Warehouse(spark, warehouse) if warehouse else scratch_warehouse(spark)
+    if not warehouse:
+        with source.release() as release:
+            build.write_mart(release, marts.FACT, marts.request_fact(Inputs(spark, folder).staged()))
+            build.write_mart(release, marts.SLA_WATCH, marts.watch_of_fact(release.read(marts.FACT)))
+    published = source.snapshot()
     return monitor.monitor_kpis(published.read(marts.FACT), published.read(marts.SLA_WATCH))
 
 
+def serve_monitor_page(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """The monitor's headline figures and its four tabs, item by item, from the published marts alone."""
+    source = Warehouse(spark, warehouse) if warehouse else scratch_warehouse(spark)
+    if not warehouse:
+        with source.release() as release:
+            build.write_marts(release, Inputs(spark, folder).staged())
+    return serving.monitor_page(source)
+
+
 def filtered_watch_views(spark: SparkSession, folder: str, views: Mapping[str, WatchFilter] = SAVED_VIEWS) -> DataFrame:
     """The watch list under each named filter, ranked in the order that staff should work through it."""
     inputs = Inputs(spark, folder)
@@ -56,13 +70,17 @@ def pending_by_urgency(spark: SparkSession, folder: str) -> DataFrame:
     return sla.pending_by_urgency(Inputs(spark, folder).requests)
 
 
-def payers_vs_limit(spark: SparkSession, folder: str) -> DataFrame:
+def payers_vs_limit(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """Each payer's mean decision time against the 72-hour line, beside its denial and breach rates."""
+    if warehouse:
+        return monitor.payers_vs_limit(Warehouse(spark, warehouse).read(marts.PAYER_SUMMARY))
     inputs = Inputs(spark, folder)
     return monitor.payers_vs_limit(marts.payer_summary(inputs.requests, inputs.payers))
 
 
-def top_denied_procedures(spark: SparkSession, folder: str, top: int = 15) -> DataFrame:
+def top_denied_procedures(spark: SparkSession, folder: str, top: int = 15, warehouse: str | None = None) -> DataFrame:
     """The procedures with the highest denial rate."""
+    if warehouse:
+        return monitor.top_denied_procedures(Warehouse(spark, warehouse).read(marts.PROCEDURE_SUMMARY), top)
     inputs = Inputs(spark, folder)
     return monitor.top_denied_procedures(marts.procedure_summary(inputs.requests, inputs.procedures), top)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from authpulse.ml import explaining, scoring
 from authpulse.ml.bundle import Bundle
-from authpulse.plans.scoring import SCORED_FORMS, publish_scored_forms
+from authpulse.plans.scoring import FORM_AUDIT, SCORED_FORMS, publish_form_audit, publish_scored_forms
 from authpulse.plans.training import publish_bundle
 from authpulse.queries.inputs import AS_OF, Inputs, scratch_warehouse
 from authpulse.sources.warehouse import Warehouse
@@ -35,7 +35,7 @@ def score_request_forms(
     """Each draft request's summary, approval chance, verdict, likeliest denial reason and suggested actions."""
     inputs, warehouse = Inputs(spark, folder), scratch_warehouse(spark)
     saved = _saved_models(inputs, models, approval=True, reasons=True)
-    publish_scored_forms(inputs.table("request_forms"), saved, warehouse, as_of)
+    publish_scored_forms(inputs.table("request_forms"), inputs.table("denial_reasons"), saved, warehouse, as_of)
     return warehouse.read(SCORED_FORMS).drop("verdict_message", "recommendation", "action_texts", "risks")
 
 
@@ -50,8 +50,19 @@ def top_denial_risks(spark: SparkSession, folder: str, models: str | None = None
     """Each draft request's three likeliest denial reasons, with wording, percentage and severity."""
     inputs = Inputs(spark, folder)
     bundle = _bundle(inputs, models, approval=False, reasons=True)
-    forms = bundle.with_risks(bundle.space.with_features(inputs.table("request_forms"), as_of))
-    return scoring.ranked_risks(forms, inputs.table("denial_reasons"))
+    forms = bundle.space.with_features(inputs.table("request_forms"), as_of)
+    return scoring.ranked_risks(scoring.with_worded_risks(forms, bundle, inputs.table("denial_reasons")))
+
+
+def audit_form_predictions(
+    spark: SparkSession, folder: str, models: str | None = None, as_of: datetime = AS_OF
+) -> DataFrame:
+    """Each draft request's verdict and likeliest denial reason, beside the answer that its payer later gave."""
+    inputs, warehouse = Inputs(spark, folder), scratch_warehouse(spark)
+    saved = _saved_models(inputs, models, approval=True, reasons=True)
+    tables = map(inputs.table, ("request_forms", "request_updates", "denial_reasons"))
+    publish_form_audit(*tables, saved, warehouse, as_of)
+    return warehouse.read(FORM_AUDIT)
 
 
 def explain_form_scores(

@@ -1,18 +1,21 @@
 """Preparing training data, fitting the models and testing them."""
 
-from datetime import datetime
+from collections.abc import Sequence
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from authpulse.ml import forest, splits, validation
 from authpulse.ml.bundle import Bundle
 from authpulse.ml.features import FeatureSpace
-from authpulse.plans import training
+from authpulse.plans import promotion, training
 from authpulse.queries.inputs import Inputs, scratch_warehouse
 
 # Models that are tested forward in time learn from the requests sent before this.
 CUTOFF = datetime(2025, 1, 1)
 
+REVIEW_MONTHS = (date(2024, 12, 1), date(2025, 1, 1), date(2025, 2, 1))
+
 
 def training_features(spark: SparkSession, folder: str) -> DataFrame:
     """The ten features and the approval label of decided requests; ``dropped_training_rows`` counts those left out."""
@@ -88,3 +91,11 @@ def backtest_approval_model(spark: SparkSession, folder: str, cutoff: datetime =
 def breach_risk_model(spark: SparkSession, folder: str, cutoff: datetime = CUTOFF) -> DataFrame:
     """The chance, as judged at submission, that each later request is answered after its deadline."""
     return training.train_breach_model(Inputs(spark, folder).training_job(), scratch_warehouse(spark), cutoff)
+
+
+def promote_approval_model(spark: SparkSession, folder: str, months: Sequence[date] = REVIEW_MONTHS) -> DataFrame:
+    """Month by month: how a retrained approval model did against the serving one, and which of them serves now."""
+    job, models = Inputs(spark, folder).training_job(), scratch_warehouse(spark)
+    for month in months:
+        promotion.review_month(job, month, models)
+    return models.read(promotion.REVIEWS).orderBy("review_month")

@@ -3,11 +3,13 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from authpulse.functions.deadlines import DEFAULT_POLICY, SlaPolicy
 from authpulse.operators import marts, messages
-from authpulse.plans import build, incremental
+from authpulse.plans import build, export, incremental
 from authpulse.queries.inputs import AS_OF, Inputs, scratch_warehouse
+from authpulse.scaling.scratch import materialize
 from authpulse.sources.schemas import REQUEST_COLUMNS
 
 
@@ -35,6 +37,24 @@ def rebuild_changed_fact_months(spark: SparkSession, folder: str, as_of: datetim
     return incremental.month_changes(before, warehouse.read(marts.FACT), rewritten)
 
 
+def refresh_published_reports(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
+    """What a dashboard finds at each mart's export path, before and after the status messages are carried through."""
+    inputs, warehouse, exports = Inputs(spark, folder), scratch_warehouse(spark), scratch_warehouse(spark)
+
+    def exported_totals(run_no: int) -> DataFrame:
+        totals = marts.reconcile({name: export.read_export(exports.snapshot(), name) for name in marts.MART_NAMES})
+        path = F.concat("mart_name", F.lit(".csv")).alias("export_path")
+        figures = ["row_count", "requests", "denied", "breaches"]
+        return totals.select(F.lit(run_no).alias("run_no"), "mart_name", path, *figures)
+
+    with warehouse.release() as release:
+        build.write_marts(release, inputs.staged())
+    export.export_tables(build.read_marts(warehouse), exports)
+    before = materialize(exported_totals(1))
+    incremental.refresh_reports(warehouse, inputs.table("request_updates"), as_of, exports, inputs.raw())
+    return before.union(exported_totals(2))
+
+
 def incremental_weekly_compliance(spark: SparkSession, folder: str) -> DataFrame:
     """The weekly mart as built up load by load, with late rows correcting old weeks."""
     warehouse = scratch_warehouse(spark)

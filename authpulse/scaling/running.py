@@ -100,5 +100,16 @@ class OrderedGroups:
         return joined.withColumns(merged).select(local.columns)
 
 
+def exact_medians(tallies: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Each group's ``median``, from stored rows that give each of its values a ``count``.
+
+    The middle values are those with at most half of the count on either side, so no task gathers a group.
+    """
+    by_value = OrderedGroups(keys, [value])
+    placed = by_value.after(by_value.before(by_value.prepare(tallies), below=total("count")), above=total("count"))
+    middle = placed.where(F.abs(F.col("below") - F.col("above")) <= F.col("count"))
+    return middle.groupBy(*keys).agg(F.avg(value).alias("median"))
+
+
 def _preceding(keys: Sequence[str], order: Sequence[Column]) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
