@@ -1,10 +1,13 @@
 """The command line, from a CSV delivery to reports."""
 
+from pathlib import Path
+
 import pytest
 
 from authpulse.cli import main
 from authpulse.operators import marts
 from authpulse.plans import export, full_run
+from authpulse.scaling.scratch import shared_folder
 from authpulse.sources.warehouse import Warehouse
 from authpulse.streaming import alerts
 from tests.comparing import values
@@ -75,3 +78,32 @@ def test_a_stream_catches_up_with_its_inbox_and_the_clock(spark, tmp_path):
 def test_bad_input_is_reported_without_a_traceback(spark, tmp_path, capsys, arguments, complaint):
     assert main([argument.format(folder=tmp_path) for argument in arguments]) == 2
     assert complaint in capsys.readouterr().err
+
+
+def test_the_monitor_is_served_from_the_marts_without_raw_tables_or_a_rebuild(spark, tmp_path, warehouse, capsys):
+    assert main(["page", "headline", warehouse.root]) == 2
+    assert "is not published" in capsys.readouterr().err
+    tables = write_tables(tmp_path / "tables", LOOKUPS | {"pa_requests": [request(status="denied")]})
+    assert main(["build", tables, warehouse.root]) == 0
+    capsys.readouterr()
+    for name, shown in (("monitor_kpis", "100.0"), ("top_denied_procedures", "Scan"), ("payers_vs_limit", "Mutual")):
+        assert main(["query", name, str(tmp_path / "gone"), "--using", f"warehouse={warehouse.root}"]) == 0
+        assert shown in capsys.readouterr().out
+    assert main(["page", "trend", warehouse.root]) == 0
+    assert "2025-01-06" in capsys.readouterr().out and warehouse.snapshot().number == 1
+    assert main(["query", "monitor_kpis", tables, "--using", "colour=red"]) == 2
+    assert "it has: warehouse" in capsys.readouterr().err
+
+
+def test_a_refresh_reaches_the_exports_can_be_repeated_and_leaves_no_scratch(spark, tmp_path, warehouse):
+    untouched = pending(request_id="R2", submitted_at=MONDAY - 40 * DAY)
+    source = write_delivery(tmp_path / "delivery", [csv_line(pending()), csv_line(untouched)])
+    write_parquet(tmp_path / "news.parquet", "request_updates", [message(99, status="denied")])
+    scratch = set(Path(shared_folder(spark).removeprefix("file:")).iterdir())
+    assert main(["run", source, warehouse.root]) == 0
+    for _ in range(2):
+        assert main(["refresh", warehouse.root, str(tmp_path / "news.parquet"), warehouse.root]) == 0
+        fact, watch = (export.read_export(warehouse.snapshot(), name) for name in (marts.FACT, marts.SLA_WATCH))
+        assert sorted(values(fact, "request_id", "status")) == [("R1", "denied"), ("R2", "pending")]
+        assert values(watch, "request_id", "sla_status") == [("R2", "Breached")]
+    assert set(Path(shared_folder(spark).removeprefix("file:")).iterdir()) <= scratch

@@ -1,7 +1,7 @@
 """Training and scoring, judged on held-out rows against simple rules that a model has to match."""
 
 from dataclasses import replace
-from datetime import datetime
+from datetime import date, datetime
 
 import numpy as np
 import pandas as pd
@@ -9,19 +9,21 @@ import pytest
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
-from authpulse.ml import validation
-from authpulse.ml.bundle import APPROVAL_MODEL, Bundle
+from authpulse.cli import main
+from authpulse.ml import auditing, validation
+from authpulse.ml.bundle import APPROVAL_MODEL, REASON_MODEL, Bundle
 from authpulse.ml.features import FEATURES
 from authpulse.ml.forest import ForestSettings, fit_forest
 from authpulse.ml.instances import with_probability
 from authpulse.ml.reasons import BoostingSettings
 from authpulse.operators.denials import with_expected_denial_rate
-from authpulse.plans import training
+from authpulse.plans import promotion, training
+from authpulse.plans.scoring import APPROVALS_BY_VERDICT, FORESEEN_DENIALS, FORM_AUDIT, FORM_RISKS, SCORED_FORMS
 from authpulse.queries import scoring
 from authpulse.queries.inputs import Inputs
 from authpulse.sources.warehouse import Warehouse
 from tests.comparing import assert_same_rows, by_key, values
-from tests.samples import LOOKUPS, form, request, staged, write_tables
+from tests.samples import DAY, HOUR, LOOKUPS, MONDAY, form, message, request, staged, table, write_tables
 
 NEW_YEAR = datetime(2025, 1, 1)
 
@@ -256,3 +258,62 @@ def test_tuning_tries_the_whole_grid_and_its_best_forest_matches_the_benchmark(j
     (best,) = [trial for trial in trials if trial.is_best]
     assert best.mean_auc == max(trial.mean_auc for trial in trials)
     assert best.mean_auc >= benchmark_area(job.space.with_features(job.examples)) - 0.02
+
+
+@pytest.mark.parametrize("session", ["spark", "cramped"])
+def test_a_form_is_answered_by_the_first_decision_on_its_case_within_two_weeks(request, session):
+    spark, answered = request.getfixturevalue(session), MONDAY + HOUR
+    times = [answered, answered - 14 * DAY, MONDAY - 14 * DAY, answered + HOUR, MONDAY + DAY, None]
+    forms = [form(number, submitted_at=time) for number, time in enumerate(times)]
+    forms += [form(6, patient_id=""), form(7, payer_id=None)]
+    messages = [message(1), *[message(2, status=" Denied", changed_at=answered)] * 2, message(3, status="pending")]
+    messages += [message(4), message(5, patient_id=""), message(6, payer_id=None)]
+    rows = auditing.with_first_answer(table(spark, "request_forms", forms), table(spark, "request_updates", messages))
+    denied, approved, unanswered = (2, "denied", "UNKNOWN"), (4, "approved", None), (None, None, None)
+    answers = values(rows.orderBy("form_id"), "answer_update_id", "outcome", "actual_reason")
+    assert answers == [denied, denied, unanswered, approved, *[unanswered] * 4]
+
+
+def test_the_audit_finds_that_predictions_hold_up_against_later_answers(models, medium_tables, warehouse):
+    assert main(["audit", models.root, medium_tables, warehouse.root, "--as-of", "2025-04-01"]) == 0
+    audit, risks = (warehouse.read(name).toPandas() for name in (FORM_AUDIT, FORM_RISKS))
+    assert sorted(audit.form_id) == sorted(pd.read_parquet(f"{medium_tables}/request_forms.parquet").form_id)
+    chances = audit.groupby("outcome").approval_probability.mean()
+    assert chances["approved"] > chances["denied"]
+    foreseen = audit.merge(risks, left_on=["form_id", "actual_reason"], right_on=["form_id", "reason_code"])
+    assert len(risks) == 3 * len(audit) and (foreseen.actual_reason_rank == foreseen.risk_rank).all()
+    share = warehouse.read(FORESEEN_DENIALS).first().foreseen_share
+    assert share == pytest.approx(len(foreseen) / (audit.outcome == "denied").sum()) and share >= 0.45
+    approved = dict(values(warehouse.read(APPROVALS_BY_VERDICT), "verdict", "approved_share"))
+    assert approved["borderline"] > approved["high_denial_risk"]
+
+
+def test_the_command_line_words_risks_from_a_saved_bundle_without_training_data(spark, models, warehouse, tmp_path):
+    codes = models.snapshot().notes[REASON_MODEL]
+    wordings = [{"denial_reason_code": code, "reason_label": code.lower()} for code in codes]
+    folder = write_tables(tmp_path / "tables", {"request_forms": [form(1)], "denial_reasons": wordings})
+    forms, reasons, output = (f"{folder}/{name}.parquet" for name in ("request_forms", "denial_reasons", "risks"))
+    assert main(["score", models.root, forms, warehouse.root, "--reasons", reasons]) == 0
+    settings = [f"models={models.root}", "as_of=2025-05-01"]
+    assert main(["query", "top_denial_risks", folder, "--using", *settings, "--output", output]) == 0
+    (risks,) = values(warehouse.read(SCORED_FORMS), "risks")
+    assert sorted(spark.read.parquet(output).drop("form_id").collect()) == risks
+    assert all(risk.reason_label == risk.reason_code.lower() and risk.risk_pct and risk.severity for risk in risks)
+
+
+def test_a_version_is_promoted_only_if_it_does_better_and_a_repeated_review_changes_nothing(job, warehouse):
+    sound, coin = (replace(job, forest=replace(SMALL_FOREST, max_depth=depth)) for depth in (8, 0))
+    september, november, december = (date(2024, month, 1) for month in (9, 11, 12))
+    for candidate, month in [(sound, september), (coin, november), (sound, december), (coin, NEW_YEAR.date())]:
+        promotion.review_month(candidate, month, warehouse)
+    promotion.review_month(sound, november, warehouse)
+    reviews = warehouse.read(promotion.REVIEWS).orderBy("review_month").collect()
+    assert [review[5:] for review in reviews] == [(False, None), (True, november), (True, december), (False, december)]
+    assert [review[3:5] for review in reviews[:2]] == [(None, None), (0.5, None)]
+    assert reviews[3].train_rows == reviews[2].train_rows + reviews[2].review_rows
+
+    january = job.examples.where(F.month("submitted_at") == 1)
+    for saved in (warehouse, promotion.saved_version(warehouse, december)):
+        bundle = Bundle.load(saved.snapshot())
+        scored = bundle.with_approval_probability(bundle.space.with_features(january)).toPandas()
+        assert reviews[3].serving_auc == pytest.approx(area_under_curve(scored.approval_probability, scored.target))
