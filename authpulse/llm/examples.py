@@ -55,7 +55,7 @@ def draw_examples(docs: DataFrame, labels: DataFrame, rows_per_label: int, bytes
     return Examples(drawn["text"].combine_chunks(), values, weights * len(weights) / max(weights.sum(), 1))
 
 
-def _unlike(texts: pa.Array, labels: np.ndarray, shingle: int = 5, hashes: int = 3) -> np.ndarray:
+def _unlike(texts: pa.Array, labels: np.ndarray, shingle: int = 5, hashes: int = 8) -> np.ndarray:
     """The places of the texts that share no min-hash with an earlier text of their label. Short texts all stay."""
     words = Words(texts)
     counts = np.maximum(words.counts - shingle + 1, 0)

@@ -19,7 +19,10 @@ from authpulse.llm.words import ALPHANUMERIC, Words, blank_symbols, code_points,
 
 _STEM_LENGTHS = range(3, 9)
 _LEAST_RISK_RATIO = 8.0
-_LEAST_G_STATISTIC = 15.0
+_LEAST_G_STATISTIC = 20.0
+
+# A document speaks for a stem once for each of its different words that have it, but no more often than this.
+_MOST_FORMS = 5
 
 # What the calibration falls back on with few labels: an intercept, and weights for the two kinds of evidence.
 _DEFAULT_CALIBRATION = np.array([-4.0, 2.0, 3.0])
@@ -76,16 +79,16 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def _read(texts: pa.Array) -> tuple[Words, np.ndarray]:
-    """The words, and for each distinct one the hashes of its lower-case stems and of the whole of it."""
+    """The words, and for each distinct one the hashes of its lower-case form and of its stems, longest first."""
     words = Words(blank_symbols(texts), ALPHANUMERIC)
     vocabulary = pc.utf8_lower(words.distinct[0])
     letters, bounds = code_points(vocabulary)
-    stem, stems = np.zeros(len(vocabulary), np.uint64), [hash_each(vocabulary)]
+    stem, stems = np.zeros(len(vocabulary), np.uint64), []
     for length in range(1, _STEM_LENGTHS.stop):
         stem = (stem + letters[np.minimum(bounds[:-1] + length, bounds[1:] - 1)]) * arrays.STRIDE
         if length in _STEM_LENGTHS:
             stems.append(arrays.scramble(stem))
-    return words, np.column_stack(stems)
+    return words, np.column_stack([hash_each(vocabulary), *reversed(stems)])
 
 
 def _tokens(words: Words, stems: np.ndarray) -> Tokens:
@@ -93,28 +96,26 @@ def _tokens(words: Words, stems: np.ndarray) -> Tokens:
 
 
 def _label_tokens(words: Words, stems: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """A word that is found to offend is set aside, so that its shorter stems do not condemn harmless words."""
     codes, documents = words.distinct[1].astype(np.int64), len(labels)
     sizes = np.bincount(labels, minlength=2)
     if not sizes.all():
         return np.zeros(len(words), bool)
-    word, document = np.divmod(_distinct(codes * documents + words.owners), documents)
+    word, document = np.divmod(np.unique_counts(codes * documents + words.owners).values, documents)
     offending = np.zeros(len(stems), bool)
     for column in stems.T:
         kinds, kind = np.unique(column, return_inverse=True)
-        stem, holder = np.divmod(_distinct(kind[word] * documents + document), documents)
-        seen = np.bincount(2 * stem + labels[holder], minlength=2 * len(kinds)).reshape(-1, 2)
-        expected = seen.sum(axis=1, keepdims=True) * sizes / documents
+        pairs, forms = np.unique(kind[word] * documents + document, return_counts=True)
+        stem, holder = np.divmod(pairs, documents)
+        seen = np.bincount(2 * stem + labels[holder], np.minimum(forms, _MOST_FORMS), 2 * len(kinds)).reshape(-1, 2)
+        expected = np.maximum(seen.sum(axis=1, keepdims=True), 1) * sizes / documents
         g_statistic = 2 * (seen * np.log(np.maximum(seen, 1) / expected)).sum(axis=1)
         risk_ratio = (seen[:, 1] / sizes[1]) / ((seen[:, 0] + 0.5) / sizes[0])
         offending |= ((g_statistic >= _LEAST_G_STATISTIC) & (risk_ratio >= _LEAST_RISK_RATIO))[kind]
+        word, document = word[~offending[word]], document[~offending[word]]
     return offending[codes] & (labels[words.owners] == 1)
 
 
-def _distinct(values: np.ndarray) -> np.ndarray:
-    ordered = np.sort(values)
-    return ordered[arrays.run_bounds(ordered)[:-1]]
-
-
 def _evidence(inside: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Per text: 1, the amount of toxic words and the surest of them. Squares keep faint doubts from adding up."""
     amount = np.log1p(arrays.reduce_lists(np.add, inside**2, bounds))
