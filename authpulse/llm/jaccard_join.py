@@ -1,4 +1,4 @@
-"""Groups of near duplicates by an exact, size-aware join on word shingles (after Deng, Tao and Li, 2018).
+"""An exact, size-aware Jaccard join on word shingles (after Deng, Tao and Li, 2018).
 
 1. Each distinct set keeps its shared shingles, rarest first; see ``shingles``. Two similar sets have one shingle in
    common within a short prefix of that order, and two within a prefix that is one longer.
@@ -6,80 +6,187 @@
    are heavy: they go on the inverted list of each prefix shingle. The boundary is the one with the least cost.
 3. The lists and subsets that have the same first set, their pivot, merge into one neighbourhood. So a set travels
    once per pivot, not once per shingle or per partner.
-4. A neighbourhood is scanned in tiles of bounded size, which return spanning links and never all pairs. A large one is
-   first dealt into tiles twice, which connects a mass of near copies in linear time. Only the sets that are then
-   outside its main component are compared with all the rest, tile by tile. So no link that matters is lost.
+4. A neighbourhood is scanned in tiles of bounded size; see ``overlaps``. Candidate pairs never become rows.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from fractions import Fraction
 from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from authpulse.llm import arrays
 from authpulse.llm.components import connected_components
-from authpulse.llm.overlaps import spanning_links
+from authpulse.llm.overlaps import own_pairs, spanning_links
 from authpulse.llm.shingles import SET_KEY, describe_sets, shared_shingles
-from authpulse.llm.tasks import Columns, map_batches, materialize_and_release, spare_name, whole_groups, whole_text
+from authpulse.llm.tasks import Columns, map_batches, materialize_and_release, whole_groups, whole_text
 from authpulse.scaling.joins import join_lookup, join_summary
 from authpulse.scaling.scratch import materialize
 
 # Shuffling one row costs about as much as scanning so many entries of an inverted list.
 _ENTRIES_PER_ROW = 50
 
-# A set weighs its shingles, but at least this much, so that one bound on a tile's weight limits both.
+# A set weighs its shingles, but at least this much, so that one bound on a block's weight limits both.
 _LEAST_WEIGHT = 1024
 
 _NO_BOUNDARY = 2**31 - 1
 
 
-def near_duplicate_groups(
-    docs: DataFrame,
-    *,
-    shingle_words: int = 5,
-    threshold: float = 0.8,
-    boundary: int | None = None,
-    tile_sets: int = 1024,
-) -> DataFrame:
-    """Per row: ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id in its group) and ``component_size``.
+@dataclass(frozen=True)
+class JaccardJoin:
+    """A corpus made ready to be joined with itself. Ask it for ``groups``, ``link_counts`` or ``pairs``.
 
     Words are runs of anything but ASCII white space, with A-Z in lower case. A document's set is its distinct shingles,
-    or its whole sequence of words if it has too few. Documents link if their Jaccard similarity reaches ``threshold``,
-    and a group is what links connect. ``boundary`` overrides the size chosen by cost; like ``tile_sets``, it affects
-    only speed.
+    or its whole sequence of words if it has too few. Documents link if their Jaccard similarity reaches the threshold.
 
-    A text that is null or has no words has an empty set and is a group by itself. A row with a null id takes no part
-    and has a null group. Rows that share an id are judged each by its own text. Other columns are not read.
+    A text that is null or has no words has an empty set and links with nothing, and neither does a row with a null id.
+    Rows that share an id are judged each by its own text, and repeated rows are copies. Other columns are not read.
     """
-    if shingle_words < 1 or not 0 < threshold <= 1:
-        raise ValueError("shingle_words must be 1 or more, and threshold above 0 and at most 1")
-    least = Fraction(threshold).limit_denominator(10**6)
-    texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
-    takes_part = F.col("doc_id").isNotNull()
-    described = materialize(describe_sets(texts, shingle_words))
-    shared = shared_shingles(texts.where(takes_part), described, shingle_words, least)
-    sets = materialize_and_release(shared.withColumn("node", F.monotonically_increasing_id()))
 
-    members = _neighbourhoods(sets, cheapest_boundary(sets) if boundary is None else boundary, least)
-    components = _connect(members, sets, least, tile_sets * _LEAST_WEIGHT)
-    return _label(described.drop("common"), takes_part & (F.col("size") > 0), sets, components)
+    described: DataFrame
+    sets: DataFrame
+    members: DataFrame
+    threshold: Fraction
+    block_weight: int
+
+    @classmethod
+    def prepare(
+        cls,
+        docs: DataFrame,
+        *,
+        shingle_words: int = 5,
+        threshold: float = 0.8,
+        boundary: int | None = None,
+        block_sets: int = 1024,
+    ) -> "JaccardJoin":
+        """Read the texts and find the neighbourhoods.
+
+        ``boundary`` overrides the size chosen by cost, and a tile has one or two blocks of up to ``block_sets`` sets.
+        Both affect only speed.
+        """
+        if shingle_words < 1 or not 0 < threshold <= 1:
+            raise ValueError("shingle_words must be 1 or more, and threshold above 0 and at most 1")
+        least = Fraction(threshold).limit_denominator(10**6)
+        texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
+        described = materialize(describe_sets(texts, shingle_words))
+        shared = shared_shingles(texts.dropna(subset=["doc_id"]), described, shingle_words, least)
+        sets = materialize_and_release(shared.withColumn("node", F.monotonically_increasing_id()))
+        members = _neighbourhoods(sets, cheapest_boundary(sets) if boundary is None else boundary, least)
+        digest = F.when(F.col("doc_id").isNotNull() & (F.col("size") > 0), F.col("digest")).alias("digest")
+        return cls(described.select("doc_id", digest, "size"), sets, members, least, block_sets * _LEAST_WEIGHT)
+
+    def groups(self) -> DataFrame:
+        """Per row: ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id reached) and ``component_size``.
+
+        A large neighbourhood is first dealt into small tiles twice, which connects a mass of near copies in linear
+        time. Only the sets that are then outside its main component are compared with all the rest.
+        """
+        roots = self.sets.join(self._components(), "node", "left").withColumn("root", F.coalesce("root", "node"))
+        placed = self._copies().join(roots.select(*SET_KEY, "root"), SET_KEY, "left")
+        grouped = materialize(placed.where("copies > 1 OR root IS NOT NULL"))
+        linked, unlinked = grouped.where("root IS NOT NULL"), grouped.where("root IS NULL")
+        totals = linked.groupBy("root").agg(F.min("first").alias("first"), F.sum("copies").alias("copies"))
+        by_set = join_summary(linked.drop("first", "copies"), totals, ["root"], "inner").unionByName(unlinked)
+        return join_summary(self.described, by_set.drop("root"), SET_KEY).select(
+            "doc_id",
+            F.col("size").cast("bigint").alias("n_shingles"),
+            F.coalesce("first", "doc_id").alias("component_id"),
+            F.coalesce("copies", F.lit(1)).alias("component_size"),
+        )
+
+    def link_counts(self) -> DataFrame:
+        """Per row: ``doc_id``, the ``representative`` (smallest id) of the rows with its very set, and ``n_links``.
+
+        Every two sets of a neighbourhood are compared, so a mass of near copies takes quadratic time, in many tasks.
+        """
+        threshold = self.threshold
+
+        def count(tile: pa.RecordBatch) -> Columns:
+            one, other, _ = own_pairs(tile, threshold)
+            links = np.zeros(len(tile), np.int64)
+            np.add.at(links, np.append(one, other), tile["copies"].to_numpy()[np.append(other, one)])
+            return {name: tile[name].to_numpy() for name in SET_KEY} | {"links": links}
+
+        counted = self._scan_everything(count, "digest bigint, size int, links bigint")
+        by_set = self._copies().join(counted.groupBy(*SET_KEY).agg(F.sum("links").alias("links")), SET_KEY, "left")
+        return join_summary(self.described, by_set, SET_KEY).select(
+            "doc_id",
+            F.coalesce("first", "doc_id").alias("representative"),
+            F.zeroifnull(F.col("copies") - 1 + F.zeroifnull("links")).alias("n_links"),
+        )
+
+    def pairs(self) -> DataFrame:
+        """Every link between different sets once, by representatives: ``doc_id``, ``other_id`` and ``similarity``."""
+        threshold = self.threshold
+
+        def pair(tile: pa.RecordBatch) -> Columns:
+            one, other, overlaps = own_pairs(tile, threshold)
+            firsts, sizes = tile["first"].to_numpy(), tile["size"].to_numpy()
+            smaller, larger = np.sort([firsts[one], firsts[other]], axis=0)
+            unions = sizes[one] + sizes[other] - overlaps
+            return {"doc_id": smaller, "other_id": larger, "similarity": overlaps / unions}
+
+        return self._scan_everything(pair, "doc_id bigint, other_id bigint, similarity double")
+
+    def _copies(self) -> DataFrame:
+        by_set = self.described.dropna().groupBy(*SET_KEY)
+        return by_set.agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"))
+
+    def _components(self) -> DataFrame:
+        hands = F.ceil(F.col("total") / (self.block_weight / 4))
+        dealt = self.members.withColumn("deal", F.explode(F.sequence(F.lit(1), F.least(hands, F.lit(2)))))
+        tile = F.xxhash64("pivot", "deal", F.pmod(F.xxhash64("node", "deal"), hands)).alias("tile")
+        components = connected_components(self._span(dealt.select(tile, "node", F.lit(True).alias("probes"))))
+
+        placed = join_lookup(self.members.where(hands > 1), components, ["node"])
+        placed = placed.withColumn("root", F.coalesce("root", "node"))
+        unsettled = materialize(
+            placed.groupBy("pivot", "total", "root")
+            .agg(F.sum("weight").alias("weight"))
+            .groupBy("pivot", "total")
+            .agg(F.max_by("root", "weight").alias("main"), F.max("weight").alias("settled"))
+            .where(F.col("settled") < F.col("total"))
+            .drop("total")
+        )
+        if unsettled.isEmpty():
+            return components
+        rest = join_lookup(placed, unsettled, ["pivot"], "inner")
+        tiles = _block_pairs(rest, F.col("root") == F.col("main"), F.col("settled"), self.block_weight)
+        return connected_components(components.union(self._span(tiles.select("tile", "node", "probes"))))
+
+    def _span(self, tiles: DataFrame) -> DataFrame:
+        threshold = self.threshold
+
+        def span(tile: pa.RecordBatch) -> Columns:
+            members, roots = spanning_links(tile, threshold)
+            return {"node": tile["node"].to_numpy()[members], "root": tile["node"].to_numpy()[roots]}
+
+        return _scan(tiles, self.sets.select("node", "size", "shingles"), span, "node bigint, root bigint")
+
+    def _scan_everything(self, judge: Callable[[pa.RecordBatch], Columns], schema: str) -> DataFrame:
+        earlier = Window.partitionBy("node").orderBy("pivot").rowsBetween(Window.unboundedPreceding, -1)
+        members = self.members.withColumn("earlier_pivots", F.collect_list("pivot").over(earlier))
+        tiles = _block_pairs(members, F.lit(False), F.lit(0), self.block_weight)
+        return _scan(tiles, self.sets.join(self._copies(), SET_KEY), judge, schema)
 
 
 def drop_near_duplicates(docs: DataFrame, *, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
-    """Keep, with all its columns, the document with the smallest id of each group.
+    """Keep, with all its columns, the document with the smallest id of each of the ``JaccardJoin.groups``.
 
-    Of rows with the same id and text, one stays. Rows with a null id belong to no group and stay, likewise.
+    Rows that share an id stay or go together, and those that stay are kept once per text. Rows with a null id all stay.
     """
-    groups = near_duplicate_groups(docs, shingle_words=shingle_words, threshold=threshold)
-    is_first = F.bool_or(F.col("doc_id") == F.col("component_id"))
-    surplus = groups.groupBy("doc_id").agg(is_first.alias("is_first")).where(~F.col("is_first")).select("doc_id")
-    variant = spare_name(docs, "_variant")
-    single = docs.withColumn(variant, F.xxhash64("text")).dropDuplicates(["doc_id", variant]).drop(variant)
-    return join_summary(single, surplus, ["doc_id"], "anti").to(docs.schema)
+    groups = JaccardJoin.prepare(docs, shingle_words=shingle_words, threshold=threshold).groups()
+    is_first = F.bool_or(F.col("doc_id") == F.col("component_id")).alias("is_first")
+    by_id = groups.groupBy("doc_id").agg(is_first, F.count("*").alias("rows"))
+    special = materialize(by_id.where("rows > 1 OR NOT is_first"))
+    kept = join_lookup(docs, special.select("doc_id"), ["doc_id"], "anti")
+    if not (repeated := special.where("is_first").select("doc_id")).isEmpty():
+        kept = kept.union(join_lookup(docs, repeated, ["doc_id"], "semi").dropDuplicates(["doc_id", "text"]))
+    return kept.to(docs.schema)
 
 
 def cheapest_boundary(sets: DataFrame) -> int:
@@ -122,70 +229,29 @@ def _neighbourhoods(sets: DataFrame, boundary: int, threshold: Fraction) -> Data
     return join_summary(members, members.groupBy("pivot").agg(F.sum("weight").alias("total")), ["pivot"], "inner")
 
 
-def _connect(members: DataFrame, sets: DataFrame, threshold: Fraction, tile_weight: int) -> DataFrame:
-    """The components of the sets, as ``node`` and ``root``."""
-    hands = F.ceil(F.col("total") / (tile_weight / 4))
-    dealt = members.withColumn("deal", F.explode(F.sequence(F.lit(1), F.least(hands, F.lit(2)))))
-    hand = F.pmod(F.xxhash64("node", "deal"), hands)
-    first_tiles = dealt.select(F.xxhash64("pivot", "deal", hand).alias("tile"), "node", F.lit(True).alias("probes"))
-    components = connected_components(_scan_tiles(first_tiles, sets, threshold))
-
-    placed = join_lookup(members.where(hands > 1), components, ["node"]).withColumn("root", F.coalesce("root", "node"))
-    unsettled = materialize(
-        placed.groupBy("pivot", "root")
-        .agg(F.sum("weight").alias("weight"))
-        .groupBy("pivot")
-        .agg(F.max_by("root", "weight").alias("main"), F.max("weight").alias("inside"), F.count("*").alias("parts"))
-        .where(F.col("parts") > 1)
+def _block_pairs(members: DataFrame, is_settled: Column, settled_weight: Column, block_weight: int) -> DataFrame:
+    """Cut a neighbourhood's open sets into blocks, then its settled ones; each open block meets all in a ``tile``."""
+    open_weight = F.col("total") - settled_weight
+    open_blocks, settled_blocks = F.ceil(open_weight / block_weight), F.ceil(settled_weight / block_weight)
+    draw = F.xxhash64("node")
+    block = F.when(is_settled, open_blocks + F.pmod(draw, settled_blocks)).otherwise(F.pmod(draw, open_blocks))
+    partners = F.sequence(F.lit(0), F.when(is_settled, open_blocks).otherwise(open_blocks + settled_blocks) - 1)
+    return members.select("*", block.alias("block"), F.explode(partners).alias("partner")).select(
+        *members.columns,
+        F.xxhash64("pivot", F.least("block", "partner"), F.greatest("block", "partner")).alias("tile"),
+        (F.col("block") <= F.col("partner")).alias("probes"),
+        (F.col("block") == F.col("partner")).alias("is_diagonal"),
     )
-    if unsettled.isEmpty():
-        return components
-    other_tiles = _remaining_tiles(join_lookup(placed, unsettled, ["pivot"], "inner"), tile_weight)
-    return connected_components(components.union(_scan_tiles(other_tiles, sets, threshold)))
 
 
-def _remaining_tiles(members: DataFrame, tile_weight: int) -> DataFrame:
-    """Cut the sets outside the main component into blocks, then those inside; pair each of the former with all."""
-    outside = F.ceil((F.col("total") - F.col("inside")) / tile_weight)
-    inside = F.ceil(F.col("inside") / tile_weight)
-    is_inside, draw = F.col("root") == F.col("main"), F.xxhash64("node")
-    block = F.when(is_inside, outside + F.pmod(draw, inside)).otherwise(F.pmod(draw, outside))
-    partners = F.sequence(F.lit(0), F.when(is_inside, outside).otherwise(outside + inside) - 1)
-    paired = members.select("pivot", "node", block.alias("block"), F.explode(partners).alias("partner"))
-    tile = F.xxhash64("pivot", F.least("block", "partner"), F.greatest("block", "partner"))
-    return paired.select(tile.alias("tile"), "node", (F.col("block") <= F.col("partner")).alias("probes"))
+def _scan(tiles: DataFrame, sets: DataFrame, judge: Callable[[pa.RecordBatch], Columns], schema: str) -> DataFrame:
+    """Bring the sets to their tiles, and judge each tile."""
 
-
-def _scan_tiles(tiles: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in whole_groups(batches, "tile"):
-            nodes, sizes, shingles = batch["node"].to_numpy(), batch["size"].to_numpy(), batch["shingles"]
-            probes = batch["probes"].to_numpy(zero_copy_only=False)
-            links = []
-            for start, end in pairwise(arrays.run_bounds(batch["tile"].to_numpy()).tolist()):
-                tile = slice(start, end)
-                links.append(start + np.stack(spanning_links(shingles[tile], sizes[tile], probes[tile].sum(), threshold)))
-            yield dict(zip(("node", "root"), nodes[np.hstack(links)], strict=True))
-
-    filled = join_lookup(tiles, sets.select("node", "size", "shingles"), ["node"], "inner")
-    ordered = filled.repartition("tile").sortWithinPartitions("tile", F.desc("probes"))
-    return map_batches(ordered, scan, "node bigint, root bigint")
-
-
-def _label(described: DataFrame, takes_part: Column, sets: DataFrame, components: DataFrame) -> DataFrame:
-    """Carry the components of sets back to their documents. Copies are counted before they are joined."""
-    linkable = described.where(takes_part)
-    copies = linkable.groupBy(*SET_KEY).agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"))
-    roots = sets.join(components, "node", "left").select(*SET_KEY, F.coalesce("root", "node").alias("root"))
-    grouped = materialize(copies.join(roots, SET_KEY, "left").where("copies > 1 OR root IS NOT NULL"))
-    linked = grouped.where(F.col("root").isNotNull())
-    totals = linked.groupBy("root").agg(F.min("first").alias("first"), F.sum("copies").alias("copies"))
-    by_set = join_summary(linked.drop("first", "copies"), totals, ["root"], "inner").unionByName(
-        grouped.where(F.col("root").isNull())
-    )
-    return join_summary(described, by_set.drop("root"), SET_KEY).select(
-        "doc_id",
-        F.col("size").cast("bigint").alias("n_shingles"),
-        F.coalesce(F.when(takes_part, F.col("first")), "doc_id").alias("component_id"),
-        F.coalesce(F.when(takes_part, F.col("copies")), F.lit(1)).alias("component_size"),
-    )
+            bounds = arrays.run_bounds(batch["tile"].to_numpy()).tolist()
+            found = [judge(batch[start:end]) for start, end in pairwise(bounds)]
+            yield {name: np.concatenate([columns[name] for columns in found]) for name in found[0]}
+
+    filled = join_lookup(tiles, sets, ["node"], "inner")
+    return map_batches(filled.repartition("tile").sortWithinPartitions("tile", F.desc("probes")), scan, schema)

@@ -1,4 +1,8 @@
-"""Exact Jaccard similarity within one bounded tile of sets, reduced to the links that connect it."""
+"""Exact Jaccard similarity within one bounded tile of sets.
+
+A tile has a row per set: its ``shingles``, less those that no other set holds, its whole ``size``, and whether it is
+one of the ``probes``, which come first and are compared with the rest.
+"""
 
 from fractions import Fraction
 
@@ -13,31 +17,43 @@ _MATRIX_COLUMNS = 2048
 _DENSE_SHARE = 16
 
 
-def spanning_links(
-    shingles: pa.ListArray, sizes: np.ndarray, probes: int, threshold: Fraction
-) -> tuple[np.ndarray, np.ndarray]:
-    """Compare the first ``probes`` sets with all. Fewer links than sets come back, yet they connect all similar pairs.
-
-    ``shingles`` may leave out what no other set holds; ``sizes`` are those of the whole sets.
-    """
-    overlaps = _overlaps(shingles, probes)
-    unions = sizes[:probes, None].astype(np.int64) + sizes - overlaps
-    similar = np.zeros((len(sizes), len(sizes)), bool)
-    similar[:probes] = np.int64(threshold.denominator) * overlaps >= threshold.numerator * unions
+def spanning_links(tile: pa.RecordBatch, threshold: Fraction) -> tuple[np.ndarray, np.ndarray]:
+    """Fewer links than the tile has sets, which yet connect all its similar pairs."""
+    reached, _ = _compare(tile, threshold)
+    similar = np.pad(reached, ((0, len(tile) - len(reached)), (0, 0)))
     similar |= similar.T
     np.fill_diagonal(similar, False)
 
-    roots, waiting = np.arange(len(sizes)), similar.any(axis=1)
+    roots, waiting = np.arange(len(tile)), similar.any(axis=1)
     while waiting.any():
         root = waiting.argmax()
         frontier = np.array([root])
         while len(frontier):
             roots[frontier], waiting[frontier] = root, False
             frontier = np.flatnonzero(similar[frontier].any(axis=0) & waiting)
-    members = np.flatnonzero(roots != np.arange(len(sizes)))
+    members = np.flatnonzero(roots != np.arange(len(tile)))
     return members, roots[members]
 
 
+def own_pairs(tile: pa.RecordBatch, threshold: Fraction) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The similar pairs that no other tile reports, and their overlaps.
+
+    Two sets that have one of their ``earlier_pivots`` in common are left to that neighbourhood, and two probes to the
+    tile that ``is_diagonal``.
+    """
+    similar, overlaps = _compare(tile, threshold)
+    similar &= _overlaps(tile["earlier_pivots"], len(similar)) == 0
+    similar[:, : len(similar)] &= tile["is_diagonal"][0].as_py()
+    one, other = np.nonzero(np.triu(similar, 1))
+    return one, other, overlaps[one, other]
+
+
+def _compare(tile: pa.RecordBatch, threshold: Fraction) -> tuple[np.ndarray, np.ndarray]:
+    sizes, overlaps = tile["size"].to_numpy().astype(np.int64), _overlaps(tile["shingles"], tile["probes"].true_count)
+    unions = sizes[: len(overlaps), None] + sizes - overlaps
+    return np.int64(threshold.denominator) * overlaps >= threshold.numerator * unions, overlaps
+
+
 def _overlaps(shingles: pa.ListArray, probes: int) -> np.ndarray:
     """How many shingles each probe shares with each later set, by a scan of the tile's inverted lists."""
     flat, sets = shingles.flatten().to_numpy(), len(shingles)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from authpulse.llm import pii
 from authpulse.llm.byte_bpe import ByteBpe, decode_ids, encode_texts
 from authpulse.llm.decontamination import mark_contamination
-from authpulse.llm.jaccard_join import near_duplicate_groups
+from authpulse.llm.jaccard_join import JaccardJoin
 from authpulse.llm.language import fit_languages, identify_language
 from authpulse.llm.neighbours import nearest_neighbours
 from authpulse.llm.quality import fit_quality, score_quality
@@ -79,7 +79,8 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's group under links of a Jaccard similarity of 0.85 or more on shingles of four words."""
-    return near_duplicate_groups(read_corpus_table(spark, folder, "documents"), shingle_words=4, threshold=0.85)
+    docs = read_corpus_table(spark, folder, "documents")
+    return JaccardJoin.prepare(docs, shingle_words=4, threshold=0.85).groups()
 
 
 def token_file_index(spark: SparkSession, folder: str) -> DataFrame:

@@ -48,11 +48,13 @@ def smallest_reachable(sets: list[set], threshold: Fraction) -> list[int]:
     return groups
 
 
+def shingle_set(text: str | None, width: int) -> set[tuple]:
+    words = tuple(re.findall(rb"[^\x20\x09-\x0D]+", (text or "").encode().lower()))
+    return {words[start : start + width] for start in range(max(len(words) - width + 1, bool(words)))}
+
+
 def groups_of_all_pairs(texts: list[str | None], width: int, threshold: float) -> list[tuple]:
-    sets = []
-    for text in texts:
-        words = tuple(re.findall(rb"[^\x20\x09-\x0D]+", (text or "").encode().lower()))
-        sets.append({words[start : start + width] for start in range(max(len(words) - width + 1, bool(words)))})
+    sets = [shingle_set(text, width) for text in texts]
     groups = smallest_reachable(sets, Fraction(str(threshold)))
     return [(doc_id, len(sets[doc_id]), group, groups.count(group)) for doc_id, group in enumerate(groups)]
 

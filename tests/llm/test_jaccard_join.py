@@ -1,5 +1,6 @@
 """Near-duplicate groups against a comparison of all pairs."""
 
+import itertools
 import random
 from collections import Counter
 from fractions import Fraction
@@ -8,11 +9,11 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from authpulse.llm.jaccard_join import cheapest_boundary, drop_near_duplicates, near_duplicate_groups
+from authpulse.llm.jaccard_join import JaccardJoin, cheapest_boundary, drop_near_duplicates
 from authpulse.llm.overlaps import spanning_links
 from authpulse.sources.tables import small_table
 from tests.comparing import assert_same_rows
-from tests.llm.brute_force import groups_of_all_pairs, smallest_reachable
+from tests.llm.brute_force import groups_of_all_pairs, shingle_set, smallest_reachable
 from tests.llm.corpora import ODD_TEXTS, documents, edited, prose, table
 
 
@@ -31,7 +32,7 @@ def tangled_corpus() -> list[str | None]:
 @pytest.mark.parametrize(
     ("width", "threshold", "options"),
     [
-        pytest.param(4, 0.85, {"tile_sets": 16}, id="small tiles"),
+        pytest.param(4, 0.85, {"block_sets": 16}, id="small tiles"),
         pytest.param(5, 0.8, {"boundary": 0}, id="all heavy"),
         pytest.param(2, 0.5, {"boundary": 10**6}, id="all light"),
         pytest.param(4, 0.85, {"boundary": 10}, id="light meets heavy"),
@@ -39,14 +40,31 @@ def tangled_corpus() -> list[str | None]:
 )
 def test_groups_equal_those_of_all_pairs(spark, width, threshold, options):
     texts = tangled_corpus()
-    groups = near_duplicate_groups(documents(spark, texts), shingle_words=width, threshold=threshold, **options)
-    assert_same_rows(groups.collect(), groups_of_all_pairs(texts, width, threshold))
+    join = JaccardJoin.prepare(documents(spark, texts), shingle_words=width, threshold=threshold, **options)
+    assert_same_rows(join.groups().collect(), groups_of_all_pairs(texts, width, threshold))
+
+
+def test_every_link_is_counted_and_listed_exactly_once(spark):
+    texts = tangled_corpus()
+    sets = [shingle_set(text, 4) for text in texts]
+    similarities = {
+        (one, other): Fraction(len(sets[one] & sets[other]), len(sets[one] | sets[other]) or 1)
+        for one, other in itertools.combinations(range(len(sets)), 2)
+    }
+    links = {pair: float(similarity) for pair, similarity in similarities.items() if similarity >= Fraction(85, 100)}
+    firsts = [sets.index(own) if own else doc_id for doc_id, own in enumerate(sets)]
+    degrees = Counter(itertools.chain.from_iterable(links))
+
+    join = JaccardJoin.prepare(documents(spark, texts), shingle_words=4, threshold=0.85, block_sets=16)
+    assert_same_rows(join.link_counts().collect(), [(row, first, degrees[row]) for row, first in enumerate(firsts)])
+    assert_same_rows(join.pairs().collect(), [(*pair, links[pair]) for pair in links if set(pair) <= set(firsts)])
 
 
 def test_a_tile_connects_its_similar_sets_through_short_and_long_lists_alike():
     draw = random.Random(1)
     sets = [{*range(-4, 0), *draw.sample(range(8 * (seed % 40), 8 * (seed % 40) + 8), 6)} for seed in range(160)]
-    members, roots = spanning_links(pa.array(map(list, sets)), np.full(160, 10), 160, Fraction(4, 5))
+    tile = pa.record_batch({"shingles": list(map(list, sets)), "size": [10] * 160, "probes": [True] * 160})
+    members, roots = spanning_links(tile, Fraction(4, 5))
     groups = np.arange(160)
     groups[members] = roots
     assert groups.tolist() == smallest_reachable(sets, Fraction(4, 5))
@@ -63,8 +81,8 @@ def test_the_boundary_rises_with_the_length_of_the_inverted_lists(spark):
 def test_null_and_shared_ids_and_repeated_rows(cramped):
     rows = [(None, "a b"), (5, "a b"), (5, "a b"), (5, "c d"), (7, "A  B"), (2, "c d"), (3, None), (4, None)]
     assert_same_rows(
-        near_duplicate_groups(table(cramped, rows)).collect(),
-        [(None, 1, None, 1), *[(5, 1, 5, 3)] * 2, (5, 1, 2, 2), (7, 1, 5, 3), (2, 1, 2, 2), (3, 0, 3, 1), (4, 0, 4, 1)],
+        JaccardJoin.prepare(table(cramped, rows)).groups().collect(),
+        [(None, 1, None, 1), (3, 0, 3, 1), (4, 0, 4, 1), (2, 1, 2, 2), (5, 1, 2, 2), (7, 1, 5, 3)] + [(5, 1, 5, 3)] * 2,
     )
 
 
