@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame
 from authpulse.functions.times import month_start
 from authpulse.ml.bundle import APPROVAL_MODEL, Bundle
 from authpulse.ml.evaluation import roc_auc
-from authpulse.ml.features import FeatureSpace
+from authpulse.ml.features import FeatureSpace, training_examples
 from authpulse.ml.forest import fit_forest
 from authpulse.ml.validation import split_in_time
 from authpulse.plans.training import TrainingJob, publish_bundle
-from authpulse.scaling.scratch import scratch_scope
+from authpulse.scaling.scratch import materialize, scratch_scope
 from authpulse.scaling.threads import run_concurrently
 from authpulse.sources.tables import small_table
 from authpulse.sources.warehouse import Warehouse
@@ -45,8 +45,9 @@ def review_month(job: TrainingJob, month: date, models: Warehouse) -> None:
     month, published = date(month.year, month.month, 1), models.snapshot()
     if month.isoformat() in published.notes.get(_REVIEWED_MONTHS, []):
         return
-    earlier, _ = split_in_time(job.examples, datetime(month.year, month.month, 1))
-    judged = job.examples.where(month_start("submitted_at") == month)
+    examples = materialize(training_examples(job.requests, job.payers, job.procedures))
+    earlier, _ = split_in_time(examples, datetime(month.year, month.month, 1))
+    judged = examples.where(month_start("submitted_at") == month)
     sizes = dict(earlier.groupBy("target").count().collect())
     is_serving = APPROVAL_MODEL in published
 

@@ -172,7 +172,7 @@ def test_predictions_cover_every_example_of_dirty_tables(cramped, dirty_tables,
     assert (approvals.predicted == (approvals.approval_probability > 0.5)).all()
     assert max(values(models.read(training.APPROVAL_REPORT), "support")) == (approvals.split_name == "test").sum()
 
-    reasons = training.train_reason_model(job, models).toPandas()
+    reasons = training.train_reason_model(job, Warehouse(cramped, str(tmp_path / "reasons"))).toPandas()
     assert len(reasons) == job.reason_split.count() and set(reasons.predicted_reason) <= set(reasons.reason_code)
     assert reasons.reason_probability.between(1 / reasons.reason_code.nunique(), 1).all()
 
