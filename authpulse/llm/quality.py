@@ -19,8 +19,8 @@ from authpulse.llm.words import Words, code_points, hash_each
 _BUCKET_BITS = 18
 _GRAM_SIZES = (2, 3, 4)
 
-# All pairs of twice the same word share one vector, which weighs as much as the word's own vectors together. So
-# stuttering is learned as such, and not as a fault of the words that happened to be repeated.
+# From the third time in a row, any word's pair with itself has this one vector, which weighs as much as the word's own
+# vectors together. So stuttering is learned as such, and not as a fault of the words that happened to be repeated.
 _REPEAT_BUCKET = 0
 
 # A mean passes each of its thousands of vectors a small share of the gradient, so they need the larger steps.
@@ -114,7 +114,9 @@ class _Features:
         self.sizes = 1 + sum(np.maximum(np.diff(bounds) - size + 1, 0) for size in _GRAM_SIZES)
 
         in_order = np.append(np.uint64(0), hashes[self.codes])
-        is_repeat, is_paired = np.diff(in_order) == 0, np.diff(self.words.owners, prepend=-1) == 0
+        is_paired = np.diff(self.words.owners, prepend=-1) == 0
+        is_doubled = is_paired & (np.diff(in_order) == 0)
+        is_repeat = is_doubled & np.roll(is_doubled, 1)
         self.pairs = np.where(is_repeat, _REPEAT_BUCKET, _bucket(arrays.gram_hashes(in_order, 2)))
         self.pair_counts = is_paired * np.where(is_repeat, self.sizes[self.codes], 1)
 
