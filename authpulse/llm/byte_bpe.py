@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from authpulse.llm import arrays
-from authpulse.llm.tasks import whole_text, with_computed
+from authpulse.llm.tasks import Columns, whole_text, with_computed
 from authpulse.llm.vocabularies import read_ranks
 from authpulse.llm.words import Memo
 
@@ -119,15 +119,21 @@ class _Backtracker:
         return parts == ([left, right] if left else [right])
 
 
-def encode_texts(docs: DataFrame, tokenizer: ByteBpe) -> DataFrame:
+def encode_texts(docs: DataFrame, tokenizer: ByteBpe, *, decode: bool = False) -> DataFrame:
     """Add ``token_ids``, the ids of the whole text, in one pass without a shuffle.
 
+    With ``decode``, that pass also adds ``decoded`` as ``decode_ids`` would, which spares each task a second worker.
     There are no special tokens: their strings are ordinary text. A null or empty text has no ids. Repeated rows each
-    get their ids; a clashing column is replaced.
+    get their ids; clashing columns are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
-    schema = "token_ids array<int>"
-    return with_computed(docs, lambda texts: {"token_ids": shared.value.encode(texts)}, schema, whole_text())
+
+    def code(texts: pa.Array) -> Columns:
+        ids = shared.value.encode(texts)
+        return {"token_ids": ids, "decoded": shared.value.decode(ids)} if decode else {"token_ids": ids}
+
+    schema = "token_ids array<int>, decoded binary" if decode else "token_ids array<int>"
+    return with_computed(docs, code, schema, whole_text())
 
 
 def decode_ids(rows: DataFrame, tokenizer: ByteBpe) -> DataFrame:

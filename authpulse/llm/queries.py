@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from authpulse.llm import pii
-from authpulse.llm.byte_bpe import ByteBpe, decode_ids, encode_texts
+from authpulse.llm.byte_bpe import ByteBpe, encode_texts
 from authpulse.llm.decontamination import mark_contamination
 from authpulse.llm.jaccard_join import JaccardJoin
 from authpulse.llm.language import fit_languages, identify_language
@@ -44,7 +44,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def byte_bpe_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's number of byte-level tokens, a digest of their ids, and one of the bytes decoded from them."""
     tokenizer = ByteBpe.from_file(vocabulary_path(BYTE_VOCABULARY))
-    return decode_ids(encode_texts(read_corpus_table(spark, folder, "documents"), tokenizer), tokenizer).select(
+    return encode_texts(read_corpus_table(spark, folder, "documents"), tokenizer, decode=True).select(
         "doc_id",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
         _list_digest(F.col("token_ids").cast("array<string>")).alias("ids_sha256"),

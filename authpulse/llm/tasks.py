@@ -57,11 +57,12 @@ def with_computed(frame: DataFrame, work: Callable[..., Columns], schema: str, *
     arrow_schema = to_arrow_schema(fields)
 
     @F.arrow_udf(fields)
-    def compute(*arrays: pa.Array) -> pa.Array:
-        results = (work(*(array[piece] for array in arrays)) for piece in _pieces(arrays[0]))
-        return pa.concat_arrays([_as_batch(columns, arrow_schema).to_struct_array() for columns in results])
+    def compute(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            for piece in _pieces(batch.field(0)):
+                yield _as_batch(work(*batch[piece].flatten()), arrow_schema).to_struct_array()
 
-    return with_fields(frame, compute(*inputs))
+    return with_fields(frame, compute(F.struct(*inputs)))
 
 
 def map_batches(

@@ -7,7 +7,7 @@ last return the columns that they were given.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from authpulse.llm.byte_bpe import ByteBpe, decode_ids, encode_texts
+from authpulse.llm.byte_bpe import ByteBpe, encode_texts
 from authpulse.llm.decontamination import mark_contamination
 from authpulse.llm.jaccard_join import drop_near_duplicates
 from authpulse.llm.pii import redact_pii
@@ -45,7 +45,7 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put ``token_ids`` and ``n_tokens`` in place of the text; ``is_lossless`` says that decoding gives it back."""
     tokenizer = ByteBpe.from_file(vocabulary_path(BYTE_VOCABULARY))
-    coded = decode_ids(encode_texts(docs, tokenizer), tokenizer)
+    coded = encode_texts(docs, tokenizer, decode=True)
     is_lossless = F.col("decoded") == whole_text().cast("binary")
     counted = coded.withColumns({"n_tokens": F.size("token_ids").cast("bigint"), "is_lossless": is_lossless})
     return counted.drop("text", "decoded")
