@@ -12,11 +12,12 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from authpulse.llm import arrays
 from authpulse.llm.lattice import Lattice, PieceTrie
+from authpulse.llm.model_files import read_arrays, write_arrays
 from authpulse.llm.tasks import Columns, map_batches, materialize_and_release, text_pieces, whole_text, with_computed
 from authpulse.llm.words import ALPHABETIC, Memo, Words, blank_symbols
 from authpulse.scaling.scratch import scratch_scope
@@ -41,6 +42,19 @@ class LanguageModel:
     def __reduce__(self) -> tuple:
         return LanguageModel, (self.trie, self.languages, self.log_priors, self.log_probabilities)
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "LanguageModel":
+        """Read the model that ``save`` wrote."""
+        stored = read_arrays(spark, path)
+        trie = PieceTrie(arrays.as_binaries(stored["pieces"], stored["bounds"]).to_pylist())
+        return cls(trie, stored["languages"].tolist(), stored["log_priors"], stored["log_probabilities"])
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new file."""
+        pieces, bounds = arrays.from_binaries(pa.array(self.trie.pieces))
+        learned = {name: np.array(getattr(self, name)) for name in ("languages", "log_priors", "log_probabilities")}
+        write_arrays(spark, path, pieces=pieces, bounds=bounds, **learned)
+
     def predict(self, texts: pa.Array) -> Columns:
         """Each text's likeliest language and that language's posterior probability."""
         if not self.languages:

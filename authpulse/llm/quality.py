@@ -9,10 +9,11 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from authpulse.llm import arrays
 from authpulse.llm.examples import Examples, draw_examples
+from authpulse.llm.model_files import read_arrays, write_arrays
 from authpulse.llm.tasks import whole_text, with_computed
 from authpulse.llm.words import Words, code_points, hash_each
 
@@ -57,6 +58,15 @@ class QualityModel:
             biases -= _OUTPUT_RATE * error
         return cls(embeddings, output, biases)
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "QualityModel":
+        """Read the model that ``save`` wrote."""
+        return cls(**read_arrays(spark, path))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new file."""
+        write_arrays(spark, path, **vars(self))
+
     def scorer(self) -> "_Scorer":
         """The model with the output layer folded in. That layer is linear, so one number per bucket is as exact."""
         direction = np.diff(self.output.astype(np.float64))[:, 0]

@@ -9,11 +9,12 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from authpulse.llm import arrays
 from authpulse.llm.crf import FEATURE_BITS, ChainCrf, Tokens, fit_crf
 from authpulse.llm.examples import Examples, draw_examples
+from authpulse.llm.model_files import read_arrays, write_arrays
 from authpulse.llm.tasks import Columns, whole_text, with_computed
 from authpulse.llm.words import ALPHANUMERIC, Words, blank_symbols, code_points, hash_each
 
@@ -43,6 +44,16 @@ class ToxicityModel:
         tagger = fit_crf(tokens, _label_tokens(words, stems, examples.labels))
         return cls(tagger, _calibrate(_evidence(tagger.marginals(tokens)[0], words.bounds), examples))
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "ToxicityModel":
+        """Read the model that ``save`` wrote."""
+        stored = read_arrays(spark, path)
+        return cls(ChainCrf(stored["weights"]), stored["calibration"])
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new file."""
+        write_arrays(spark, path, weights=self.tagger.weights, calibration=self.calibration)
+
     def judge(self, texts: pa.Array) -> Columns:
         """Each text's score and its runs of words that are more likely toxic than not."""
         words, stems = _read(texts)

@@ -1,9 +1,11 @@
 """From raw documents to token ids for training: filter, deduplicate, decontaminate, redact and tokenize.
 
 Each stage takes the session, the documents that the stage before kept, and the folder of input tables. All but the
-last return the columns that they were given.
+last return the columns that they were given. To run it: ``spark-submit corpus_pipeline.py TABLES OUTPUT``.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from authpulse.llm.quality import fit_quality, score_quality
 from authpulse.llm.queries import BYTE_VOCABULARY, read_corpus_table, read_labels
 from authpulse.llm.tasks import materialize_and_release, whole_text
 from authpulse.llm.vocabularies import vocabulary_path
+from authpulse.session import build_session
 
 LEAST_QUALITY = 0.5
 
@@ -71,3 +74,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 def _wrapped(docs: DataFrame) -> DataFrame:
     """The text beside its whole row, so that an operator's columns cannot replace any of the document's own."""
     return docs.select("text", F.struct("*").alias("document"))
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="From raw documents to token ids for training.")
+    parser.add_argument("tables", help="the folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the tokenized documents, as Parquet")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.tables).write.parquet(arguments.output)

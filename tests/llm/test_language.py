@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from authpulse.llm.language import fit_languages, identify_language
+from authpulse.llm.language import LanguageModel, fit_languages, identify_language
 from authpulse.llm.lattice import Lattice, PieceTrie
 from authpulse.sources.tables import small_table
 from tests.llm.corpora import documents, in_order, prose
@@ -72,3 +72,9 @@ def test_a_tie_goes_to_the_first_language_and_too_many_are_refused(spark):
     assert (row.language, row.language_score) == ("x", 0.5)
     with pytest.raises(ValueError, match="more than 1 distinct"):
         fit_languages(twins, PIECES, most_languages=1)
+
+
+def test_a_saved_model_predicts_the_same(spark, model, tmp_path):
+    model.save(spark, str(tmp_path / "model.npz"))
+    loaded, texts = LanguageModel.load(spark, str(tmp_path / "model.npz")), pa.array(["abol", "ба да"])
+    assert pa.table(loaded.predict(texts)) == pa.table(model.predict(texts))

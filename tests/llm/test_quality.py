@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from authpulse.llm.quality import bags_of_features, fit_quality, score_quality
+from authpulse.llm.quality import QualityModel, bags_of_features, fit_quality, score_quality
 from authpulse.sources.tables import small_table
 from tests.llm.corpora import ODD_TEXTS, documents, in_order, prose
 
@@ -40,3 +40,9 @@ def test_the_whole_text_counts_and_one_without_words_scores_zero(spark, model):
     rows = in_order(score_quality(documents(spark, [good, f"{good} {junk}", None, "", " \n"]), model))
     assert rows[0].quality > 0.9 and rows[1].quality < 0.1
     assert [row.quality for row in rows[2:]] == [0, 0, 0]
+
+
+def test_a_saved_model_scores_the_same(spark, model, tmp_path):
+    model.save(spark, str(tmp_path / "model.npz"))
+    loaded, texts = QualityModel.load(spark, str(tmp_path / "model.npz")), pa.array(["bade golu", "ba | de"])
+    assert loaded.scorer().score(texts).tolist() == model.scorer().score(texts).tolist()

@@ -16,6 +16,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from authpulse.llm import queries, statements
+from authpulse.llm.__main__ import main
 from authpulse.llm.vocabularies import read_ranks, vocabulary_path
 from tests.comparing import assert_same_rows
 from tests.llm import brute_force
@@ -175,3 +176,8 @@ def test_the_pipeline_and_the_search_take_odd_tables(results):
 @pytest.mark.parametrize("report", REPORTS)
 def test_empty_tables_give_no_rows(results, report):
     assert results(report, "empty") == []
+
+
+def test_the_command_line_writes_a_report(spark, results, medium_tables, tmp_path):
+    main(["token_file_index", medium_tables, str(tmp_path / "index")])
+    assert_same_rows(spark.read.parquet(str(tmp_path / "index")).collect(), results(queries.token_file_index))

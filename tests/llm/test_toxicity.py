@@ -3,11 +3,12 @@
 import itertools
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from authpulse.llm import arrays
 from authpulse.llm.crf import ChainCrf, Tokens, fit_crf
-from authpulse.llm.toxicity import fit_toxicity, score_toxicity
+from authpulse.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from authpulse.sources.tables import small_table
 from tests.llm.corpora import ODD_TEXTS, documents, in_order, prose
 
@@ -64,3 +65,9 @@ def test_without_toxic_labels_nothing_is_toxic(spark):
     docs = documents(spark, ["nitwit", "bade golu"])
     model = fit_toxicity(docs, small_table(spark, [(1, 0)], "doc_id bigint, label int"))
     assert all(row.toxicity < 0.05 for row in score_toxicity(docs, model).collect())
+
+
+def test_a_saved_model_scores_the_same(spark, model, tmp_path):
+    model.save(spark, str(tmp_path / "model.npz"))
+    loaded, texts = ToxicityModel.load(spark, str(tmp_path / "model.npz")), pa.array(["bade nitwit", "golu"])
+    assert pa.table(loaded.judge(texts)) == pa.table(model.judge(texts))
