@@ -137,7 +137,7 @@ class JaccardJoin:
         return by_set.agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"))
 
     def _components(self) -> DataFrame:
-        hands = F.ceil(F.col("total") / (self.block_weight / 4))
+        hands = F.ceil(F.col("total") / (self.block_weight / 8))
         dealt = self.members.withColumn("deal", F.explode(F.sequence(F.lit(1), F.least(hands, F.lit(2)))))
         tile = F.xxhash64("pivot", "deal", F.pmod(F.xxhash64("node", "deal"), hands)).alias("tile")
         components = connected_components(self._span(dealt.select(tile, "node", F.lit(True).alias("probes"))))
@@ -230,9 +230,14 @@ def _neighbourhoods(sets: DataFrame, boundary: int, threshold: Fraction) -> Data
 
 
 def _block_pairs(members: DataFrame, is_settled: Column, settled_weight: Column, block_weight: int) -> DataFrame:
-    """Cut a neighbourhood's open sets into blocks, then its settled ones; each open block meets all in a ``tile``."""
+    """Cut a neighbourhood's open sets into blocks, then its settled ones; each open block meets all in a ``tile``.
+
+    A set travels once for each block that its own meets. So blocks are small while few sets are open, which spreads the
+    work at little cost, and grow to ``block_weight`` when many are.
+    """
     open_weight = F.col("total") - settled_weight
-    open_blocks, settled_blocks = F.ceil(open_weight / block_weight), F.ceil(settled_weight / block_weight)
+    weight = F.least(F.greatest(open_weight / 8, F.lit(block_weight / 16)), F.lit(block_weight))
+    open_blocks, settled_blocks = F.ceil(open_weight / weight), F.ceil(settled_weight / weight)
     draw = F.xxhash64("node")
     block = F.when(is_settled, open_blocks + F.pmod(draw, settled_blocks)).otherwise(F.pmod(draw, open_blocks))
     partners = F.sequence(F.lit(0), F.when(is_settled, open_blocks).otherwise(open_blocks + settled_blocks) - 1)
