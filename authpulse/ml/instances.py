@@ -7,7 +7,7 @@ distinct feature row.
 """
 
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.ml.classification import ProbabilisticClassificationModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -37,11 +37,9 @@ def feature_array(names: Sequence[str]) -> Column:
     return F.array(*[f"features.{name}" for name in names]).cast("array<double>")
 
 
-def _vector(rows: DataFrame, categories: Mapping[str, int]) -> Column:
+def _vector(rows: DataFrame) -> Column:
     names = feature_names(rows)
-    nominal = [{"idx": names.index(name), "num_vals": size} for name, size in categories.items()]
-    attributes = {"num_attrs": len(names), "attrs": {"nominal": nominal} if nominal else {}}
-    return array_to_vector(feature_array(names)).alias("vector", metadata={"ml_attr": attributes})
+    return array_to_vector(feature_array(names)).alias("vector", metadata={"ml_attr": {"num_attrs": len(names)}})
 
 
 def count_examples(examples: DataFrame, label: str, *by: str) -> DataFrame:
@@ -56,20 +54,17 @@ def task_count(spark: SparkSession, instances: int, fewest_per_task: int) -> int
     return max(worthwhile, math.ceil(instances / _MOST_PER_TASK))
 
 
-def as_instances(weighted: DataFrame, tasks: int, categories: Mapping[str, int] | None = None) -> DataFrame:
-    """Labelled vectors in a fixed order, so that a task that is retried draws the same random numbers for them.
-
-    ``categories`` names the features whose numbers have no order, with how many values each one has.
-    """
+def as_instances(weighted: DataFrame, tasks: int) -> DataFrame:
+    """Labelled vectors in a fixed order, so that a task that is retried draws the same random numbers for them."""
     # The input partition parts the copies of one very common feature row.
     ordered = weighted.repartition(tasks, "features", F.spark_partition_id()).sortWithinPartitions("features", "label")
     label = F.col("label").cast("double").alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": 2}})
-    return checkpoint(ordered.select(_vector(weighted, categories or {}), label, F.col("weight").cast("double")))
+    return checkpoint(ordered.select(_vector(weighted), label, F.col("weight").cast("double")))
 
 
 def predict(rows: DataFrame, model: ProbabilisticClassificationModel, name: str) -> DataFrame:
     """Add a two-class model's probability of label 1, working it out for every row."""
-    scored = model.transform(rows.select("*", _vector(rows, {})))
+    scored = model.transform(rows.select("*", _vector(rows)))
     return scored.select(*rows.columns, vector_to_array(F.col("probability"))[1].alias(name))
 
 

@@ -1,8 +1,7 @@
 """The denial-reason model: why a request would be denied, if it were.
 
-MLlib's boosting knows only two classes. Each request is therefore paired with every reason as a candidate, and one
-ensemble learns whether the candidate is the right one. Rare reasons borrow from what the trees learn about
-common ones, and the number of Spark jobs does not grow with the number of reasons.
+MLlib's boosting knows only two classes, so each reason has its own ensemble, which tells it from all the others. The
+ensembles are fitted side by side, and their probabilities are scaled to sum to 1.
 """
 
 from dataclasses import dataclass
@@ -11,85 +10,74 @@ from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from authpulse.functions.records import one_row_each, record
+from authpulse.functions.numbers import indicator
+from authpulse.functions.records import record
 from authpulse.ml.instances import BINS, LEARNER_COLUMNS, as_instances, count_examples, predict, score_once, task_count
 from authpulse.ml.splits import SEED
 from authpulse.scaling.copies import COPIES
+from authpulse.scaling.threads import map_concurrently
 from authpulse.sources.warehouse import Release, Snapshot
 
-# Features whose numbers only name something. One split may then part any set of their values from the rest.
-_UNORDERED = ("payer_encoded", "specialty_encoded")
-
 # Boosting runs hundreds of short stages, so a task is worth starting only for this many rows.
-_TASK_ROWS = 20_000
+_TASK_ROWS = 50_000
+
+_CONCURRENT_ENSEMBLES = 12
 
 
 @dataclass(frozen=True)
 class BoostingSettings:
-    """The shape of a gradient-boosted ensemble. Reason codes are free text; over ``most_reasons`` are refused."""
+    """The shape of each reason's ensemble. Reason codes are free text, and more than ``most_reasons`` are refused."""
 
     iterations: int = 100
     max_depth: int = 4
     learning_rate: float = 0.1
     seed: int = SEED
-    most_reasons: int = 200
-
-
-def _with_candidates(rows: DataFrame, reasons: list[str]) -> DataFrame:
-    """One row per input row and ``reason_code``, with the reason's number as one more feature."""
-    paired = rows.select("*", F.posexplode(F.lit(reasons)).alias("candidate", "reason_code"))
-    return paired.withColumn("features", F.col("features").withField("candidate", F.col("candidate")))
+    most_reasons: int = 64
 
 
 @dataclass(frozen=True)
 class ReasonModel:
-    """The reasons seen in training, sorted, and the ensemble that judges them."""
+    """The reasons seen in training, sorted, and the ensemble of each."""
 
     reasons: list[str]
-    booster: GBTClassificationModel
+    boosters: list[GBTClassificationModel]
 
     @classmethod
     def fit(cls, denials: DataFrame, settings: BoostingSettings) -> "ReasonModel":
-        """Learn ``reason_code`` from ``features``."""
-        counted = count_examples(denials, "reason_code")
-        reasons = sorted(row.label for row in counted.select("label").distinct().take(settings.most_reasons + 1))
-        if not reasons:
+        """Learn ``reason_code`` from ``features``. Boosting draws no samples, so equal rows can be one weighted row."""
+        spark, counted = denials.sparkSession, count_examples(denials, "reason_code")
+        sizes = dict(counted.groupBy("label").count().take(settings.most_reasons + 1))
+        if not sizes:
             raise ValueError("cannot learn denial reasons: no denial has all ten features")
-        if len(reasons) > settings.most_reasons:
+        if len(sizes) > settings.most_reasons:
             raise ValueError(f"cannot learn more than {settings.most_reasons} denial reasons; map the rare codes first")
-        values = [(F.max(f"features.{name}") + 1).alias(name) for name in _UNORDERED]
-        found = counted.agg(F.count("*").alias("rows"), *values).first()
-        categories = {name: found[name] for name in _UNORDERED} | {"candidate": len(reasons)}
-
-        tallies = counted.groupBy("features").agg(
-            F.map_from_entries(F.collect_list(F.struct("label", COPIES))).alias("by_reason"),
-            F.sum(COPIES).alias("denials"),
-        )
-        right = F.zeroifnull(F.try_element_at("by_reason", "reason_code"))
-        sides = one_row_each([record(label=1, weight=right), record(label=0, weight=F.col("denials") - right)])
-        weighted = _with_candidates(tallies, reasons).select("features", sides).where(F.col("weight") > 0)
-        # MLlib wants as many instances as any feature has categories. Weightless ones see to that and teach nothing.
-        weightless = F.explode(F.array_repeat(F.lit(0), max(categories.values())))
-        weighted = weighted.union(weighted.agg(F.min("features")).select("*", F.lit(0), weightless))
-        booster = GBTClassifier(
-            **LEARNER_COLUMNS,
-            maxIter=settings.iterations,
-            maxDepth=settings.max_depth,
-            stepSize=settings.learning_rate,
-            maxBins=max(BINS, *categories.values()),
-            seed=settings.seed,
-        )
-        tasks = task_count(denials.sparkSession, found.rows * len(reasons), _TASK_ROWS)
-        return cls(reasons, booster.fit(as_instances(weighted, tasks, categories)))
+        tasks = task_count(spark, sum(sizes.values()), _TASK_ROWS)
+
+        def fit_one(reason: str) -> GBTClassificationModel:
+            sides = counted.groupBy("features", indicator(F.col("label") == reason).alias("label"))
+            booster = GBTClassifier(
+                **LEARNER_COLUMNS,
+                maxIter=settings.iterations,
+                maxDepth=settings.max_depth,
+                stepSize=settings.learning_rate,
+                maxBins=BINS,
+                seed=settings.seed,
+            )
+            return booster.fit(as_instances(sides.agg(F.sum(COPIES).alias("weight")), tasks))
+
+        return cls(sorted(sizes), map_concurrently(spark, fit_one, sorted(sizes), _CONCURRENT_ENSEMBLES))
 
     @classmethod
     def load(cls, snapshot: Snapshot, name: str) -> "ReasonModel":
         """Read the model that ``save`` wrote."""
-        return cls(snapshot.notes[name], GBTClassificationModel.load(snapshot.folders(name)[0]))
+        reasons, (folder,) = snapshot.notes[name], snapshot.folders(name)
+        paths = [f"{folder}/{number}" for number in range(len(reasons))]
+        return cls(reasons, map_concurrently(snapshot.spark, GBTClassificationModel.load, paths))
 
     def save(self, release: Release, name: str) -> None:
-        """Write the ensemble and its list of reasons."""
-        self.booster.save(release.artifact_folder(name))
+        """Write the ensembles and their list of reasons."""
+        folder, numbers = release.artifact_folder(name), range(len(self.reasons))
+        map_concurrently(release.spark, lambda number: self.boosters[number].save(f"{folder}/{number}"), numbers)
         release.notes[name] = self.reasons
 
     def with_risks(self, rows: DataFrame) -> DataFrame:
@@ -100,16 +88,14 @@ class ReasonModel:
         return score_once(rows, self._rank_reasons)
 
     def _rank_reasons(self, distinct: DataFrame) -> DataFrame:
-        candidates = _with_candidates(distinct.withColumn("request", F.col("features")), self.reasons)
-        ranked = (
-            predict(candidates, self.booster, "score")
-            .groupBy("request")
-            .agg(F.sort_array(F.collect_list(F.struct("score", "reason_code")), asc=False).alias("ranked"))
-            .withColumn("all_scores", F.aggregate("ranked.score", F.lit(0.0), lambda so_far, score: so_far + score))
-        )
+        scored, candidates = distinct, []
+        for number, (reason, booster) in enumerate(zip(self.reasons, self.boosters, strict=True)):
+            scored = predict(scored, booster, f"score_{number}")
+            candidates.append(record(score=F.col(f"score_{number}"), reason_code=reason))
+        ranked = scored.select("features", F.sort_array(F.array(*candidates), asc=False).alias("ranked"))
+        all_scores = F.aggregate("ranked.score", F.lit(0.0), lambda so_far, score: so_far + score)
 
         def risk(candidate: Column) -> Column:
-            share = candidate["score"] / F.col("all_scores")
-            return record(reason_code=candidate["reason_code"], reason_probability=share)
+            return record(reason_code=candidate["reason_code"], reason_probability=candidate["score"] / all_scores)
 
-        return ranked.select(F.col("request").alias("features"), F.transform("ranked", risk).alias("risks"))
+        return ranked.select("features", F.transform("ranked", risk).alias("risks"))

@@ -80,7 +80,8 @@ def denials(job):
 def test_the_bundle_has_the_stated_shape_and_survives_reloading(job, models, summary):
     bundle = Bundle.load(models.snapshot())
     assert (bundle.approval.getNumTrees, bundle.approval.getMaxDepth()) == (200, 8)
-    assert (bundle.reasons.booster.getNumTrees, bundle.reasons.booster.getMaxDepth()) == (100, 4)
+    shapes = [(booster.getNumTrees, booster.getMaxDepth()) for booster in bundle.reasons.boosters]
+    assert shapes == [(100, 4)] * len(bundle.reasons.reasons)
     nodes = models.spark.read.parquet(f"{models.snapshot().folders(APPROVAL_MODEL)[0]}/data")
     assert nodes.agg(F.min("nodeData.rawCount")).first()[0] >= 20
     for row in summary.values():
