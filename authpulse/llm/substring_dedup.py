@@ -37,17 +37,18 @@ from authpulse.scaling.joins import join_lookup
 from authpulse.scaling.scratch import materialize
 
 _ROW = "struct<doc_id: bigint, variant: bigint>"
+_RESULT = "n_words bigint, n_removed bigint, removed_spans array<struct<start: bigint, end: bigint>>, kept_text string"
 _LONGEST_RUN = 64
 _SORTED_WINDOWS = 100_000
 
 
-def remove_repeated_passages(docs: DataFrame, *, window: int = 50, bucket_windows: int = 20_000) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, *, window: int = 50, bucket_words: int = 30_000) -> DataFrame:
     """Add ``n_words``, ``n_removed``, ``removed_spans`` and ``kept_text``.
 
     Words are runs of anything but ASCII white space, taken as they are. A word is removed if it lies in ``window``
     consecutive words that also occur in a document with a smaller ``doc_id``; all windows are judged on the input.
-    The kept text has its own white space, less the gap after each removed word. ``bucket_windows`` is the size at
-    which a bucket is split, and affects only speed.
+    The kept text has its own white space, less the gap after each removed word. ``bucket_words`` is the number of
+    packed words at which a bucket is split, and affects only speed.
 
     A null text has no words and an empty kept text. A row with a null id neither loses words nor takes any. Rows that
     share an id take nothing from each other, and each gets its own result. Clashing columns are replaced.
@@ -59,13 +60,12 @@ def remove_repeated_passages(docs: DataFrame, *, window: int = 50, bucket_window
     keyed = docs.withColumn(row, key)
     texts = keyed.select(F.col(row).alias("row"), "text")
 
-    wanted = _shared_minimisers(texts, window, bucket_windows).withColumnRenamed("row", row)
+    wanted = _shared_minimisers(texts, window, bucket_words).withColumnRenamed("row", row)
     # Both joins take the documents as they are, so that Spark can shuffle them once for the two.
     listed = keyed.select("doc_id", "text", row).join(wanted, row, "left").withColumnRenamed(row, "row")
     repeated = _repeated_ranges(_pack_runs(listed, window), window)
     by_row = repeated.groupBy(F.col("row").alias(row)).agg(F.collect_set(F.struct("first", "end")).alias(cuts))
-    schema = "n_words bigint, n_removed bigint, removed_spans array<struct<start: bigint, end: bigint>>, kept_text string"
-    return with_computed(keyed.join(by_row, row, "left"), _cut, schema, whole_text(), F.col(cuts)).drop(row, cuts)
+    return with_computed(keyed.join(by_row, row, "left"), _cut, _RESULT, whole_text(), F.col(cuts)).drop(row, cuts)
 
 
 @dataclass(frozen=True)
@@ -93,7 +93,7 @@ class _Runs:
         return cls(words, starts[heads], np.diff(heads, append=len(starts)), least[heads].view(np.int64))
 
 
-def _shared_minimisers(texts: DataFrame, window: int, bucket_windows: int) -> DataFrame:
+def _shared_minimisers(texts: DataFrame, window: int, bucket_words: int) -> DataFrame:
     """Per ``row``: its minimisers that are ``shared`` with another document, with the ``splits`` of their buckets."""
 
     def list_runs(batch: pa.Array) -> Columns:
@@ -105,7 +105,7 @@ def _shared_minimisers(texts: DataFrame, window: int, bucket_windows: int) -> Da
     listed = with_computed(texts.where(F.col("row.doc_id").isNotNull()), list_runs, schema, whole_text())
     runs = materialize(listed.drop("text")).select("row", F.inline("runs"))
     is_shared = F.min("row.doc_id") < F.max("row.doc_id")
-    splits = F.ceil(F.sum("windows") / bucket_windows)
+    splits = F.ceil(F.sum(F.col("windows") + (window - 1)) / bucket_words)
     buckets = runs.groupBy("minimiser").agg(is_shared.alias("is_shared"), splits.alias("splits"))
     shared = materialize_and_release(buckets.where("is_shared").drop("is_shared"))
     joined = join_lookup(runs.drop("windows"), shared, ["minimiser"], "inner")

@@ -35,10 +35,10 @@ def tangled_corpus() -> list[str | None]:
     return mixed
 
 
-@pytest.mark.parametrize(("window", "bucket_windows"), [(50, 20_000), (50, 100), (3, 10), (1, 500)])
-def test_removal_equals_brute_force_however_the_buckets_are_split(cramped, window, bucket_windows):
+@pytest.mark.parametrize(("window", "bucket_words"), [(50, 20_000), (50, 100), (3, 10), (1, 500)])
+def test_removal_equals_brute_force_however_the_buckets_are_split(cramped, window, bucket_words):
     texts = tangled_corpus()
-    rows = in_order(remove_repeated_passages(documents(cramped, texts), window=window, bucket_windows=bucket_windows))
+    rows = in_order(remove_repeated_passages(documents(cramped, texts), window=window, bucket_words=bucket_words))
     assert [(row.n_words, row.n_removed, split(row.kept_text)) for row in rows] == brute_force(texts, window)
 
 
