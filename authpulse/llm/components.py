@@ -8,7 +8,7 @@ from authpulse.scaling.scratch import materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """From links between two integer columns: each ``node`` that is not the smallest of its component, and that ``root``.
+    """From links in two integer columns: each ``node`` but the smallest of its component, with that as ``root``.
 
     The number of steps is polylogarithmic in the size of the largest component, and the links never grow in number.
     Every step is written to the shared folder. Links with a null end, self-links and repeats are ignored.

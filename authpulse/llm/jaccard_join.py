@@ -12,18 +12,17 @@
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
-from itertools import accumulate, pairwise
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from authpulse.llm import arrays
 from authpulse.llm.components import connected_components
 from authpulse.llm.overlaps import own_pairs, spanning_links
 from authpulse.llm.shingles import SET_KEY, describe_sets, shared_shingles
-from authpulse.llm.tasks import Columns, map_batches, materialize_and_release, whole_groups, whole_text
+from authpulse.llm.tasks import Columns, each_group, map_batches, materialize_and_release, whole_groups, whole_text
 from authpulse.scaling.joins import join_lookup, join_summary
 from authpulse.scaling.scratch import materialize
 
@@ -183,10 +182,12 @@ def drop_near_duplicates(docs: DataFrame, *, shingle_words: int = 5, threshold:
     is_first = F.bool_or(F.col("doc_id") == F.col("component_id")).alias("is_first")
     by_id = groups.groupBy("doc_id").agg(is_first, F.count("*").alias("rows"))
     special = materialize(by_id.where("rows > 1 OR NOT is_first"))
-    kept = join_lookup(docs, special.select("doc_id"), ["doc_id"], "anti")
-    if not (repeated := special.where("is_first").select("doc_id")).isEmpty():
-        kept = kept.union(join_lookup(docs, repeated, ["doc_id"], "semi").dropDuplicates(["doc_id", "text"]))
-    return kept.to(docs.schema)
+    rows = docs.select("doc_id", F.struct("*").alias("row"))
+    kept = join_lookup(rows, special.select("doc_id"), ["doc_id"], "anti").select("row.*")
+    if (repeated := special.where("is_first").select("doc_id")).isEmpty():
+        return kept
+    repeats = join_lookup(rows, repeated, ["doc_id"], "semi").select("row.*")
+    return kept.union(repeats.dropDuplicates(["doc_id", "text"]))
 
 
 def cheapest_boundary(sets: DataFrame) -> int:
@@ -254,8 +255,7 @@ def _scan(tiles: DataFrame, sets: DataFrame, judge: Callable[[pa.RecordBatch], C
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in whole_groups(batches, "tile"):
-            bounds = arrays.run_bounds(batch["tile"].to_numpy()).tolist()
-            found = [judge(batch[start:end]) for start, end in pairwise(bounds)]
+            found = [judge(tile) for tile in each_group(batch, "tile")]
             yield {name: np.concatenate([columns[name] for columns in found]) for name in found[0]}
 
     filled = join_lookup(tiles, sets, ["node"], "inner")

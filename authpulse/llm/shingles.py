@@ -5,7 +5,6 @@ are one set from the start. There is a posting per shingle and set, far too many
 one per batch and destination, with a binary column per field.
 """
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
@@ -19,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from authpulse.llm import arrays
-from authpulse.llm.tasks import Columns, map_batches, text_pieces
+from authpulse.llm.tasks import Columns, each_group, map_batches, text_pieces, whole_groups
 from authpulse.llm.words import Words
 from authpulse.scaling import limits
 
@@ -85,12 +84,14 @@ def shared_shingles(texts: DataFrame, described: DataFrame, width: int, threshol
     ``shingles`` holds just the shared ones, rarest first, in one order for all sets. A similar set must hold one of
     the first ``prefix``, and ``longest_list`` is the number of sets that hold the last of those.
 
-    Shingles are counted exactly, in shards of bounded size. A shingle that would crowd its shard is spread over all
-    of them instead, and ranked by its count in ``described``. The order affects only the work, never the result.
+    Shingles are counted exactly, in shards of bounded size that a task takes one after another. A shingle that would
+    crowd its shard is spread over all of them instead, and ranked by its count in ``described``. The order affects only
+    the work, never the result.
     """
     spark = texts.sparkSession
     postings = described.agg(F.sum("size")).first()[0] or 0
-    shards = max(limits.shuffle_partitions(spark), math.ceil(postings / _SHARD_POSTINGS))
+    partitions = limits.shuffle_partitions(spark)
+    shards = partitions * (postings // (partitions * _SHARD_POSTINGS) + 1)
     crowded = spark.sparkContext.broadcast(_crowded_shingles(described, postings / shards / 16))
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -107,17 +108,20 @@ def shared_shingles(texts: DataFrame, described: DataFrame, width: int, threshol
             yield _parcels(found, shingle ^ salt, shards)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        if found := _unpack(batches):
+        for found in _shards(batches):
             shared = _count_holders(found, crowded.value)
             yield _parcels(shared, shared["digest"], shards)
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        if shared := _unpack(batches):
+        for shared in _shards(batches):
             yield _assemble_sets(shared, threshold)
 
+    def deliver(parcels: DataFrame) -> DataFrame:
+        return parcels.repartitionById(partitions, F.col("shard") % partitions).sortWithinPartitions("shard")
+
     parcel = "shard int, shingle binary, digest binary, size binary"
-    by_shingle = map_batches(texts.select("text"), post, parcel).repartitionById(shards, "shard")
-    by_set = map_batches(by_shingle, count, f"{parcel}, holders binary").repartitionById(shards, "shard")
+    by_shingle = deliver(map_batches(texts.select("text"), post, parcel))
+    by_set = deliver(map_batches(by_shingle, count, f"{parcel}, holders binary"))
     schema = "digest bigint, size int, shingles array<bigint>, prefix int, longest_list bigint"
     return map_batches(by_set, assemble, schema)
 
@@ -171,9 +175,7 @@ def _parcels(postings: _Postings, hashes: np.ndarray, shards: int) -> Columns:
     return {"shard": destinations[order[bounds[:-1]]], **packed}
 
 
-def _unpack(batches: Iterator[pa.RecordBatch]) -> _Postings:
-    parts: dict[str, list[np.ndarray]] = {}
-    for batch in batches:
-        for field in batch.schema.names[1:]:
-            parts.setdefault(field, []).append(arrays.from_binaries(batch[field], _FIELDS[field])[0])
-    return {field: np.concatenate(values) for field, values in parts.items()}
+def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[_Postings]:
+    for batch in whole_groups(batches, "shard"):
+        for shard in each_group(batch, "shard"):
+            yield {field: arrays.from_binaries(shard[field], _FIELDS[field])[0] for field in shard.schema.names[1:]}

@@ -1,6 +1,8 @@
 """Running NumPy and Arrow code inside Spark tasks, in pieces of bounded size."""
 
 import io
+import threading
+import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from functools import cache
@@ -17,6 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 import authpulse
+from authpulse.llm.arrays import run_bounds
 from authpulse.scaling.scratch import materialize, shared_folder
 from authpulse.sources import files
 
@@ -24,6 +27,7 @@ type Columns = dict[str, pa.Array | np.ndarray | list]
 
 _PIECE_BYTES = 4 << 20
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_cleanup_switch = threading.Lock()
 
 
 def whole_text(column: str = "text") -> Column:
@@ -94,21 +98,26 @@ def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Rec
         yield pa.concat_batches(held)
 
 
+def each_group(batch: pa.RecordBatch, key: str) -> Iterator[pa.RecordBatch]:
+    """The groups of a batch from ``whole_groups``, one at a time."""
+    return (batch[start:end] for start, end in pairwise(run_bounds(batch[key].to_numpy()).tolist()))
+
+
 def materialize_and_release(frame: DataFrame) -> DataFrame:
     """``materialize`` after a large shuffle: Spark frees the shuffle's files at once, not at some later time."""
     settings = frame.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        return materialize(frame)
-    finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
+    with _cleanup_switch:
+        before = settings.get(_SHUFFLE_CLEANUP)
+        settings.set(_SHUFFLE_CLEANUP, "true")
+        try:
+            return materialize(frame)
+        finally:
+            settings.set(_SHUFFLE_CLEANUP, before)
 
 
 def _pieces(values: pa.Array) -> Iterator[slice]:
     sizes = pc.list_value_length(values) if pa.types.is_list(values.type) else pc.binary_length(values)
-    piece = np.cumsum(sizes.fill_null(0).to_numpy()) // _PIECE_BYTES
-    cuts = np.flatnonzero(np.diff(piece, prepend=-1, append=-1))
+    cuts = run_bounds(np.cumsum(sizes.fill_null(0).to_numpy()) // _PIECE_BYTES)
     return (slice(start, end) for start, end in pairwise(cuts.tolist()))
 
 
@@ -123,6 +132,6 @@ def _ship_package(context: SparkContext) -> None:
     with zipfile.ZipFile(archive, "w", strict_timestamps=False) as modules:
         for module in package.rglob("*.py"):
             modules.write(module, module.relative_to(package.parent))
-    path = f"{files.TemporaryFolder(spark, shared_folder(spark)).path}/authpulse-modules.zip"
+    path = f"{files.TemporaryFolder(spark, shared_folder(spark)).path}/modules-{uuid.uuid4().hex}.zip"
     files.create_file(spark, path, archive.getvalue())
     context.addPyFile(path)

@@ -91,3 +91,10 @@ def test_dropping_keeps_the_first_of_each_group_once(spark):
     kept = [(1, " ".join(base)), (3, "other"), (4, None), (5, ""), (None, "other")]
     docs = table(spark, [*kept, kept[0], (2, " ".join(edited(base, 1, 1))), (9, "OTHER")])
     assert Counter(map(tuple, drop_near_duplicates(docs).collect())) == Counter(kept)
+
+
+def test_a_task_with_many_shards_finds_the_same_groups(spark, monkeypatch):
+    monkeypatch.setattr("authpulse.llm.shingles._SHARD_POSTINGS", 100)
+    texts = tangled_corpus()
+    groups = JaccardJoin.prepare(documents(spark, texts)).groups()
+    assert_same_rows(groups.collect(), groups_of_all_pairs(texts, 5, 0.8))
