@@ -27,6 +27,13 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - bounds[:-1], lengths) + np.arange(bounds[-1])
 
 
+def cut_ranges(starts: np.ndarray, ends: np.ndarray, longest: int) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and ends of the ranges after each is cut into parts of at most ``longest``."""
+    parts = -((starts - ends) // longest)
+    heads = np.repeat(starts, parts) + longest * ranges(np.zeros_like(parts), parts)
+    return heads, np.minimum(heads + longest, np.repeat(ends, parts))
+
+
 def run_bounds(*keys: np.ndarray) -> np.ndarray:
     """The bounds of the runs in which all the keys stay the same."""
     changes = np.ones(len(keys[0]) + 1, bool)

@@ -2,7 +2,8 @@
 
 Every language has its own probabilities for the pieces of one fixed, public vocabulary. The likelihood of a text is
 the sum over all the ways to cut it into pieces (Kudo, 2018). Pieces do not cross words, so that sum is a product over
-the words, and a distinct word is worked out once. Words are runs of letters, in lower case.
+the words, and a distinct word is worked out once. Words are runs of letters, in lower case; a run of more than 256 bytes
+counts as several, which bounds a word's lattice.
 """
 
 from collections.abc import Iterator, Sequence
@@ -26,7 +27,9 @@ UNDETERMINED = "und"
 
 # The share of each language's probability that is spread evenly, for pieces that its texts never showed.
 _UNSEEN_SHARE = 0.001
-_LATTICE_WORDS = 40_000
+
+_LONGEST_WORD = 256
+_LATTICE_WORDS = 10_000
 _HELD_WORDS = 1_000_000
 
 
@@ -61,7 +64,8 @@ class LanguageModel:
             return {"language": [UNDETERMINED] * len(texts), "language_score": np.zeros(len(texts))}
         words = _read(texts)
         vocabulary, codes = words.distinct
-        packed = b"".join(self._word_scores.look_up(vocabulary.to_numpy(zero_copy_only=False).tolist()))
+        spellings = vocabulary.view(pa.large_binary()).to_numpy(zero_copy_only=False).tolist()
+        packed = b"".join(self._word_scores.look_up(spellings))
         by_language = np.frombuffer(packed).reshape(-1, len(self.languages)).T
         scores = np.column_stack([arrays.reduce_lists(np.add, row[codes], words.bounds) for row in by_language])
         scores += self.log_priors
@@ -72,8 +76,8 @@ class LanguageModel:
         }
 
     @cached_property
-    def _word_scores(self) -> Memo[str]:
-        def score(words: list[str]) -> Iterator[bytes]:
+    def _word_scores(self) -> Memo[bytes]:
+        def score(words: list[bytes]) -> Iterator[bytes]:
             step = _LATTICE_WORDS // len(self.languages) + 1
             for first in range(0, len(words), step):
                 lattice = Lattice(self.trie, pa.array(words[first : first + step]))
@@ -99,7 +103,7 @@ def fit_languages(
     uniform = 1 / len(trie.pieces)
     log_probabilities = np.full((len(languages), len(trie.pieces)), np.log(uniform))
     with scratch_scope():
-        partial_counts = map_batches(labelled, _count_words, "lang string, word string, occurrences bigint")
+        partial_counts = map_batches(labelled, _count_words, "lang string, word binary, occurrences bigint")
         summed = partial_counts.groupBy("lang", "word").agg(F.sum("occurrences").alias("occurrences"))
         word_counts = materialize_and_release(summed)
         for _ in range(max(iterations, 1)):
@@ -124,7 +128,7 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def _read(texts: pa.Array) -> Words:
-    return Words(pc.utf8_lower(blank_symbols(texts)), ALPHABETIC)
+    return Words(pc.utf8_lower(blank_symbols(texts)), ALPHABETIC, _LONGEST_WORD)
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -142,8 +146,8 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         keys = codes * np.int64(len(languages.dictionary)) + languages.indices.to_numpy()[words.owners]
         distinct, counts = np.unique(keys, return_counts=True)
         word, language = np.divmod(distinct, len(languages.dictionary))
-        columns = {"lang": languages.dictionary.take(language), "word": vocabulary.take(word), "count": counts}
-        held.append(pa.table(columns))
+        spellings = vocabulary.view(pa.large_binary()).take(word)
+        held.append(pa.table({"lang": languages.dictionary.take(language), "word": spellings, "count": counts}))
         if sum(map(len, held)) > _HELD_WORDS:
             yield merge(held)
             held = []

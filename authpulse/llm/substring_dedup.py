@@ -6,7 +6,7 @@ windows are sorted, and equal ones are found by their words, not by a hash.
 
 Runs overlap, and all of them together are several times the corpus. So the minimisers are counted first, and a run
 travels only if another document has its minimiser. The count also shows the crowded buckets. Those are split by a
-salt, and the first copy of a window in each split meets the other first copies in a second, small sort.
+salt, and the first copy of a window in each split meets the other first copies in two further, small sorts.
 """
 
 from collections.abc import Iterator
@@ -33,6 +33,7 @@ from authpulse.llm.tasks import (
     with_computed,
 )
 from authpulse.llm.words import Words
+from authpulse.scaling import limits
 from authpulse.scaling.joins import join_lookup
 from authpulse.scaling.scratch import materialize
 
@@ -88,9 +89,8 @@ class _Runs:
         starts = arrays.ranges(words.bounds[:-1], np.maximum(words.counts - window + 1, 0))
         least = least[starts]
         bounds = arrays.run_bounds(least, words.owners[starts])
-        cuts = -(-np.diff(bounds) // _LONGEST_RUN)
-        heads = np.repeat(bounds[:-1], cuts) + _LONGEST_RUN * arrays.ranges(np.zeros_like(cuts), cuts)
-        return cls(words, starts[heads], np.diff(heads, append=len(starts)), least[heads].view(np.int64))
+        heads, ends = arrays.cut_ranges(bounds[:-1], bounds[1:], _LONGEST_RUN)
+        return cls(words, starts[heads], ends - heads, least[heads].view(np.int64))
 
 
 def _shared_minimisers(texts: DataFrame, window: int, bucket_words: int) -> DataFrame:
@@ -160,9 +160,12 @@ def _repeated_ranges(runs: DataFrame, window: int) -> DataFrame:
     ordered = runs.repartition("bucket").sortWithinPartitions("bucket")
     found = map_batches(ordered, judge, f"row {_ROW}, first int, end int, undecided binary")
     is_decided = F.col("undecided").isNull()
-    copies = Window.partitionBy("undecided", F.when(is_decided, F.col("row")))
-    settled = found.withColumn("earliest", F.min("row.doc_id").over(copies))
-    return settled.where(is_decided | (F.col("row.doc_id") > F.col("earliest"))).select("row", "first", "end")
+    # First copies meet in one group per partition, and then the first of each group meet. Decided ranges pass through.
+    for salt in (F.pmod(F.xxhash64("row"), F.lit(limits.shuffle_partitions(runs.sparkSession))), F.lit(0)):
+        copies = Window.partitionBy("undecided", F.when(is_decided, F.xxhash64("row", "first")).otherwise(salt))
+        is_earliest = F.col("row.doc_id") == F.min("row.doc_id").over(copies)
+        found = found.withColumn("undecided", F.when(is_earliest, F.col("undecided")))
+    return found.where(is_decided).drop("undecided")
 
 
 def _judge_buckets(runs: pa.RecordBatch, window: int) -> Iterator[Columns]:

@@ -42,12 +42,17 @@ def hash_each(strings: pa.Array) -> np.ndarray:
 
 
 class Words:
-    """The words of a batch of texts, numbered through. Those of text ``i`` are ``bounds[i]:bounds[i + 1]``."""
+    """The words of a batch of texts, numbered through. Those of text ``i`` are ``bounds[i]:bounds[i + 1]``.
 
-    def __init__(self, texts: pa.Array, word_bytes: bytes = NON_SPACE):
+    A run of more than ``longest`` bytes counts as several words, which need not end with a character.
+    """
+
+    def __init__(self, texts: pa.Array, word_bytes: bytes = NON_SPACE, longest: int | None = None):
         self._data, self._text_bounds = arrays.from_binaries(arrays.framed(texts, b"", b" "))
         inside = np.frombuffer(self._data.tobytes().translate(word_bytes), bool)
         self._edges = np.flatnonzero(np.diff(inside, prepend=False))
+        if longest:
+            self._edges = np.column_stack(arrays.cut_ranges(self._edges[::2], self._edges[1::2], longest)).ravel()
         self.bounds = np.searchsorted(self._edges, self._text_bounds) // 2
         self.counts = np.diff(self.bounds)
 

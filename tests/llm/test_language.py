@@ -78,3 +78,8 @@ def test_a_saved_model_predicts_the_same(spark, model, tmp_path):
     model.save(spark, str(tmp_path / "model.npz"))
     loaded, texts = LanguageModel.load(spark, str(tmp_path / "model.npz")), pa.array(["abol", "ба да"])
     assert pa.table(loaded.predict(texts)) == pa.table(model.predict(texts))
+
+
+def test_one_endless_word_is_learned_from_and_scored(spark):
+    docs = small_table(spark, [("x" + "да" * 300_000, "ru"), ("abol", "one")], LABELLED)
+    assert all(row.language == row.lang for row in identify_language(docs, fit_languages(docs, PIECES)).collect())
