@@ -40,7 +40,7 @@ class QualityModel:
     def fit(cls, examples: Examples, dimensions: int = 8, epochs: int = 6, seed: int = 42) -> "QualityModel":
         """Stochastic gradient descent on the cross-entropy, one document a step, at a rate that falls to 0."""
         random = np.random.default_rng(seed)
-        embeddings = random.uniform(-0.01, 0.01, (1 << _BUCKET_BITS, dimensions)).astype(np.float32)
+        embeddings = np.zeros((1 << _BUCKET_BITS, dimensions), np.float32)
         output = (random.standard_normal((dimensions, 2)) / dimensions**0.5).astype(np.float32)
         biases = np.zeros(2, np.float32)
         bags = bags_of_features(examples.texts)
@@ -93,7 +93,7 @@ def fit_quality(
 ) -> QualityModel:
     """Learn from ``labels`` (``doc_id``, and ``label`` 1 for good), on a sample within the two bounds.
 
-    See ``draw_examples`` for odd labels. With no examples at all the model has no opinion: it scores about 0.5.
+    See ``draw_examples`` for odd labels. With no examples at all the model has no opinion: it scores 0.5.
     """
     return QualityModel.fit(draw_examples(docs, labels, rows_per_label, bytes_per_label))
 

@@ -23,8 +23,8 @@ LEAST_QUALITY = 0.5
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Fit the quality classifier on the labelled documents and drop those it rejects, texts without words included."""
-    model = fit_quality(docs, read_labels(spark, sf_dir, "quality"))
+    """Fit the quality classifier on the folder's labelled documents; drop what it rejects, and texts without words."""
+    model = fit_quality(read_corpus_table(spark, sf_dir, "documents"), read_labels(spark, sf_dir, "quality"))
     return score_quality(_wrapped(docs), model).where(F.col("quality") >= LEAST_QUALITY).select("document.*")
 
 

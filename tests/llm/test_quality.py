@@ -46,3 +46,9 @@ def test_a_saved_model_scores_the_same(spark, model, tmp_path):
     model.save(spark, str(tmp_path / "model.npz"))
     loaded, texts = QualityModel.load(spark, str(tmp_path / "model.npz")), pa.array(["bade golu", "ba | de"])
     assert loaded.scorer().score(texts).tolist() == model.scorer().score(texts).tolist()
+
+
+def test_without_labels_the_model_has_no_opinion(spark):
+    docs = documents(spark, ["bade golu", "ba | de"])
+    model = fit_quality(docs, small_table(spark, [], "doc_id bigint, label int"))
+    assert [row.quality for row in score_quality(docs, model).collect()] == [0.5, 0.5]
