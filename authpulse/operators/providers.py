@@ -8,7 +8,7 @@ from authpulse.functions.numbers import percent
 from authpulse.operators.enrichment import join_providers
 from authpulse.operators.rollups import rollup
 from authpulse.scaling.joins import join_lookup
-from authpulse.scaling.running import OrderedGroups, exact_medians, total
+from authpulse.scaling.running import exact_medians
 from authpulse.scaling.scratch import materialize
 
 

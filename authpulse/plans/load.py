@@ -41,7 +41,8 @@ def load_raw_tables(source: str, warehouse: Warehouse) -> None:
                 _load_requests(paths[name], release)
                 release.narrow(RAW_REQUESTS, schemas.REQUEST_COLUMNS)
             else:
-                release.replace(name, csv_files.read_csv(spark, paths[name], schemas.BY_TABLE[name]))
+                spans_lines = csv_files.has_field_spanning_lines(spark, paths[name])
+                release.replace(name, csv_files.read_csv(spark, paths[name], schemas.BY_TABLE[name], spans_lines))
 
         map_concurrently(spark, load, paths)
 

@@ -23,14 +23,20 @@ _DIALECT = {
 _RECORDS_PER_FILE = 500_000
 
 
-def read_csv(spark: SparkSession, path: str | list[str], schema: StructType | None = None) -> DataFrame:
-    """Read headed CSV whose quoted fields may span lines. Without a schema, the types are inferred.
+def read_csv(spark: SparkSession, path: str, schema: StructType | None = None, spans_lines: bool = True) -> DataFrame:
+    """Read headed CSV. Without a schema, the types are inferred.
 
     A malformed record or a header that differs from the schema fails the job. An empty field is null,
-    whereas ``""`` is empty text.
+    whereas ``""`` is empty text. Large files are split between tasks only if no field ``spans_lines``.
     """
-    reader = spark.read.options(**_DIALECT, multiLine=True, mode="FAILFAST", enforceSchema=False, nullValue="\0")
-    return reader.csv(path, schema=schema, inferSchema=schema is None)
+    reader = spark.read.options(**_DIALECT, mode="FAILFAST", enforceSchema=False, nullValue="\0")
+    return reader.csv(path, schema=schema, inferSchema=schema is None, multiLine=spans_lines)
+
+
+def has_field_spanning_lines(spark: SparkSession, path: str) -> bool:
+    """Whether any line of the files ends inside quotes."""
+    quotes = F.regexp_count("value", F.lit('"'))
+    return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
 
 
 def write_csv(rows: DataFrame, path: str) -> None:

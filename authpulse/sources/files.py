@@ -66,16 +66,24 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"cannot move {source} to {target}")
 
 
-class TemporaryFolder:
-    """A new, uniquely named folder under ``parent``. It goes away on ``remove`` or when the application exits."""
+class NewFolder:
+    """A folder under ``parent`` whose name is made up here, so that all it will ever hold is this run's own."""
 
-    def __init__(self, spark: SparkSession, parent: str):
-        self.path = f"{parent.rstrip('/')}/authpulse-{uuid.uuid4().hex}"
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        self.name = f"{prefix}-{uuid.uuid4().hex}"
+        self.path = f"{parent.rstrip('/')}/{self.name}"
         self._system, self._location = _locate(spark, self.path)
-        self._system.mkdirs(self._location)
-        self._system.deleteOnExit(self._location)
 
     def remove(self) -> None:
-        """Delete the folder that this object made, with its content."""
+        """Delete the folder, with its content."""
         self._system.cancelDeleteOnExit(self._location)
         self._system.delete(self._location, True)
+
+
+class TemporaryFolder(NewFolder):
+    """A new folder that goes away on ``remove`` or when the application exits."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, parent, "authpulse")
+        self._system.mkdirs(self._location)
+        self._system.deleteOnExit(self._location)

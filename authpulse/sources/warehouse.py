@@ -2,13 +2,12 @@
 
 A job writes its tables to new folders and then adds one numbered manifest that names the folders
 now in force. Readers follow the newest manifest. A job that stops halfway has changed nothing that
-they can see, and it is safe to run again. Published folders are never altered or removed, so a
+they can see, and it is safe to run again. Publishing alters and removes no folder, so a
 query that is under way keeps its input. One job at a time may write to a warehouse.
 """
 
 import json
 import logging
-import uuid
 from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
@@ -93,8 +92,14 @@ class Snapshot:
         return [f"{self.root}/{folder}" for folder in folders]
 
 
+@dataclass
 class Release(Snapshot):
-    """The next snapshot, in the making. It reads its own writes, which nobody else sees yet."""
+    """The next snapshot, in the making. It reads its own writes, which nobody else sees yet.
+
+    ``made`` holds the last folder that the release has made for each table.
+    """
+
+    made: dict[str, files.NewFolder] = field(default_factory=dict)
 
     def replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> None:
         """Put ``rows`` in place of the whole table."""
@@ -149,7 +154,8 @@ class Release(Snapshot):
         return f"{self.root}/{self._new_folder(name)}"
 
     def _new_folder(self, name: str) -> str:
-        return f"{name}/release=r{self.number:06d}-{uuid.uuid4().hex[:12]}"
+        self.made[name] = folder = files.NewFolder(self.spark, f"{self.root}/{name}", f"release=r{self.number:06d}")
+        return f"{name}/{folder.name}"
 
     def _write(self, name: str, rows: DataFrame, partition_by: str | None) -> list[str]:
         folder = self._new_folder(name)

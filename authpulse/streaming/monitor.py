@@ -1,5 +1,6 @@
 """Keeping the deadline monitor fresh. A request breaches when nothing happens, so a clock drives it, not new data."""
 
+from collections import deque
 from collections.abc import Callable
 from datetime import datetime
 
@@ -11,6 +12,7 @@ from authpulse.functions.deadlines import AT_RISK, BREACHED, DEFAULT_POLICY, ON_
 from authpulse.functions.status import is_pending
 from authpulse.functions.times import moment
 from authpulse.operators import marts, monitor, sla, staging
+from authpulse.sources.files import NewFolder
 from authpulse.sources.tables import CoreTables
 from authpulse.sources.warehouse import Release, Warehouse
 from authpulse.streaming.runner import clock, publish_batches
@@ -45,16 +47,25 @@ def start_monitor(
     every: str | None = "5 minutes",
     ticks: DataFrame | None = None,
     policy: SlaPolicy = DEFAULT_POLICY,
+    earlier_lists: int = 12,
 ) -> StreamingQuery:
     """Refresh the monitor at each tick of the wall clock, or of a given stream of ``as_of`` times.
 
     ``read_raw`` is called at every tick, so new requests show too. Ticks are taken in order of time, and one
-    that is not later than the last refresh is ignored: the monitor never goes back.
+    that is not later than the last refresh is ignored: the monitor never goes back. Of the watch lists that this run
+    has written, the last ``earlier_lists`` are kept for readers who are under way, and older ones are removed.
     """
+    if earlier_lists < 1:
+        raise ValueError("at least one earlier watch list must be kept, since it is in force until the next is out")
+    own_lists: deque[NewFolder] = deque()
 
     def refresh(release: Release, batch: DataFrame) -> None:
         for as_of in sorted({tick.as_of for tick in batch.dropna().collect()}):
             if as_of.isoformat() > release.notes.get(_LAST_REFRESH, ""):
                 refresh_monitor(release, read_raw(), as_of, policy)
+        if marts.SLA_WATCH in release.made:
+            own_lists.append(release.made[marts.SLA_WATCH])
+        if len(own_lists) > earlier_lists + 1:
+            own_lists.popleft().remove()
 
     return publish_batches(clock(warehouse.spark) if ticks is None else ticks, warehouse, "monitor", refresh, every)

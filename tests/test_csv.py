@@ -137,7 +137,8 @@ def test_each_file_is_read_by_its_own_header(spark, warehouse, tmp_path):
     deliver("shouting.csv", ["NOTE", *map(str.upper, schemas.REQUEST_COLUMNS)])
     load.load_request_files(str(tmp_path / "files"), warehouse)
     (expected,) = table(spark, "pa_requests", [request()]).collect()
-    assert sorted(warehouse.read("pa_requests").collect()) == [("backwards.csv", *expected), ("shouting.csv", *expected)]
+    loaded = warehouse.read("pa_requests").collect()
+    assert sorted(loaded) == [("backwards.csv", *expected), ("shouting.csv", *expected)]
 
     deliver("faulty.csv", [name for name in schemas.REQUEST_COLUMNS if name != "payer_id"])
     with pytest.raises(ValueError, match=r"faulty\.csv lacks payer_id"):
@@ -146,3 +147,13 @@ def test_each_file_is_read_by_its_own_header(spark, warehouse, tmp_path):
     with pytest.raises(ValueError, match=r"faulty\.csv repeats status"):
         load.load_request_files(str(tmp_path / "files"), warehouse)
     assert warehouse.read("pa_requests").count() == 2
+
+
+def test_a_lookup_file_without_line_breaks_in_its_fields_is_read_by_several_tasks(spark, tmp_path):
+    splitting = spark.newSession()
+    splitting.conf.set("spark.sql.files.maxPartitionBytes", 80)
+    warehouse = Warehouse(splitting, str(tmp_path / "warehouse"))
+    load.load_raw_tables(write_delivery(tmp_path / "delivery", []), warehouse)
+    assert sorted(values(warehouse.read("providers"), "provider_npi")) == ["IDLE", "N1", "N2", "N3"]
+    assert len(warehouse.read("providers").inputFiles()) > 1
+    assert_same_rows(warehouse.read("procedure_codes").collect(), table(spark, "procedure_codes").collect())

@@ -193,3 +193,16 @@ def test_a_stream_that_has_lost_its_checkpoint_fails_instead_of_skipping_batches
     messages.land(message(2))
     with pytest.raises(StreamingQueryException, match="did not make these tables"):
         current_state.start_current_requests(messages.stream, Warehouse(spark, str(restored))).awaitTermination()
+
+
+def test_a_long_running_monitor_removes_its_own_old_watch_lists_and_no_others(spark, tmp_path, ticks, warehouse):
+    warehouse.publish(marts.SLA_WATCH, spark.range(1))
+    for day in range(4):
+        ticks.land({"as_of": MONDAY + day * DAY})
+        time.sleep(0.02)
+    one_by_one = read_folder(spark, str(tmp_path / "ticks"), schemas.TICKS, files_per_batch=1)
+    tables = samples.raw(spark, pending())
+    monitor.start_monitor(lambda: tables, warehouse, None, one_by_one, earlier_lists=1).awaitTermination()
+    releases = sorted(folder.name.split("-")[0] for folder in Path(warehouse.root, marts.SLA_WATCH).iterdir())
+    assert releases == ["release=r000001", "release=r000004", "release=r000005"]
+    assert values(warehouse.read(marts.SLA_WATCH), "sla_status") == ["Breached"]
