@@ -2,8 +2,8 @@
 
 Every language has its own probabilities for the pieces of one fixed, public vocabulary. The likelihood of a text is
 the sum over all the ways to cut it into pieces (Kudo, 2018). Pieces do not cross words, so that sum is a product over
-the words, and a distinct word is worked out once. Words are runs of letters, in lower case; a run of more than 256 bytes
-counts as several, which bounds a word's lattice.
+the words, and a distinct word is worked out once. Words are runs of letters, in lower case; a run of more than
+256 bytes counts as several, which bounds a word's lattice.
 """
 
 from collections.abc import Iterator, Sequence

@@ -9,6 +9,7 @@ are spread evenly over many dimensions. So the width is measured: a few queries
 window is the narrowest that holds enough of their true neighbours.
 """
 
+import logging
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -27,6 +28,8 @@ from authpulse.scaling.joins import join_summary
 from authpulse.scaling.scratch import materialize
 from authpulse.sources.tables import small_table
 
+_log = logging.getLogger(__name__)
+
 _LISTS = "query_id bigint, vec_ids array<bigint>, scores array<double>"
 _NEIGHBOURS = "query_id bigint, rank int, vec_id bigint, score double"
 _LARGEST_CELL, _TILE_QUERIES, _SCORED_QUERIES = 4096, 4096, 64
@@ -77,7 +80,9 @@ def nearest_neighbours(
     distances = _cell_distances(_probe(vectors, dimensions, k, probes, seed), seats)
     reach = max(int(np.quantile(distances, recall, method="higher")), 1)
     neighbours = _search(vectors, seats, dimensions, k, reach, cells)
-    return Search(neighbours, float((distances <= reach).mean()), min(2 * reach + 1, cells), cells)
+    search = Search(neighbours, float((distances <= reach).mean()), min(2 * reach + 1, cells), cells)
+    _log.info("recall %.3f on the probes, with windows of %d of %d cells", search.recall, search.window, cells)
+    return search
 
 
 def _usable(vectors: DataFrame, is_query: bool) -> DataFrame:

@@ -14,7 +14,7 @@ on any file system. A block holds whole documents, and is coded and checksummed
 
 import os
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from functools import cached_property
 from itertools import accumulate, batched, chain
 from pathlib import Path
@@ -49,19 +49,21 @@ class TextTokenizer:
     """A tokenizer of the ``tokenizers`` library, by its JSON ``definition``. It adds no special tokens.
 
     Say that it ``drops_white_space`` if it encodes each word alone, whatever lies between. A distinct word is then
-    encoded only once, which is many times faster.
+    encoded only once, which is many times faster. As in the library, the string of a special token in a text becomes
+    that token, unless ``specials_are_text``.
     """
 
     definition: str
     drops_white_space: bool = False
+    specials_are_text: bool = False
 
     @classmethod
-    def from_file(cls, path: str, drops_white_space: bool = False) -> "TextTokenizer":
+    def from_file(cls, path: str, **options: bool) -> "TextTokenizer":
         """Load a ``tokenizer.json``."""
-        return cls(Path(path).read_text(encoding="utf-8"), drops_white_space)
+        return cls(Path(path).read_text(encoding="utf-8"), **options)
 
     def __reduce__(self) -> tuple:
-        return TextTokenizer, (self.definition, self.drops_white_space)
+        return TextTokenizer, astuple(self)
 
     @cached_property
     def vocabulary_size(self) -> int:
@@ -83,6 +85,7 @@ class TextTokenizer:
         # A task has one core, so the library is not to start a thread for each of the machine's.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(self.definition)
+        tokenizer.encode_special_tokens = self.specials_are_text
         tokenizer.no_truncation()
         tokenizer.no_padding()
         return tokenizer

@@ -1,5 +1,7 @@
 """The range coder and the token files, there and back."""
 
+from dataclasses import replace
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -81,3 +83,9 @@ def test_reading_a_damaged_file_fails(spark, tmp_path):
     pq.write_table(pa.table(block | {"block": [encode_block(np.arange(3), 9)[:-1]]}), tmp_path / "part.parquet")
     with pytest.raises(PythonException, match="damaged"):
         read_token_files(spark, str(tmp_path)).collect()
+
+
+def test_the_string_of_a_special_token_can_be_kept_as_ordinary_text(by_words):
+    texts, special = pa.array(["the <|endoftext|>"]), by_words.vocabulary_size - 1
+    assert special in by_words.encode(texts)[0]
+    assert special not in replace(by_words, specials_are_text=True).encode(texts)[0]
