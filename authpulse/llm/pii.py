@@ -154,17 +154,20 @@ def redact_pii(docs: DataFrame, recognisers: Sequence[Recogniser] = RECOGNISERS,
     """Replace each span in ``text`` by its kind, as in ``<EMAIL>``. Overlapping spans become one; null stays null."""
     text = F.col("text")
 
-    def pass_span(done: Column, span: Column) -> Column:
-        gap = F.substr(text, done["end"] + 1, span["start"] - done["end"])
-        extended = F.concat(done["text"], gap, F.lit("<"), F.upper(span["kind"]), F.lit(">"))
-        written = F.when(span["start"] >= done["end"], extended).otherwise(done["text"])
-        return F.struct(written.alias("text"), F.greatest(done["end"], span["end"]).alias("end"))
+    def rewrite(spans: Column, reached: Column, chunks: Column) -> Column:
+        def gap_and_tag(span: Column, place: Column) -> Column:
+            passed, tag = F.zeroifnull(F.get(reached, place - 1)), F.format_string("<%s>", F.upper(span["kind"]))
+            return F.when(span["start"] >= passed, F.concat(_excerpt(chunks, passed, span["start"]), tag))
 
-    def finish(done: Column) -> Column:
-        return F.when(done["end"] == 0, text).otherwise(F.concat(done["text"], F.substr(text, done["end"] + 1)))
+        return F.concat(F.array_join(F.transform(spans, gap_and_tag), ""), F.substr(text, F.array_max(reached) + 1))
 
-    nothing = F.struct(F.lit("").alias("text"), F.lit(0).alias("end"))
-    return docs.withColumn("text", F.aggregate(_spans(text, recognisers, least_score), nothing, pass_span, finish))
+    def if_any(spans: Column) -> Column:
+        reached = _let(spans["end"], lambda ends: _running(ends, F.array_max))
+        chunks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_BLOCK}}}"), 0)
+        rewritten = _let(reached, lambda ends: _let(chunks, lambda parts: rewrite(spans, ends, parts)))
+        return F.when(F.size(spans) > 0, rewritten).otherwise(text)
+
+    return docs.withColumn("text", _let(_spans(text, recognisers, least_score), if_any))
 
 
 def _spans(text: Column, recognisers: Sequence[Recogniser], least_score: float) -> Column:
@@ -201,7 +204,7 @@ def _recognise(text: Column, recogniser: Recogniser) -> Column:
             return F.struct(*[value.alias(name) for name, value in fields.items()])
 
         strides = F.transform(matches, lambda match, place: F.length(F.get(gaps, place)) + F.length(match))
-        return F.transform(_let(strides, _running_totals), span)
+        return F.transform(_let(strides, lambda steps: _running(steps, _total)), span)
 
     def if_any(matches: Column) -> Column:
         gaps = F.split(text, recogniser.pattern)
@@ -210,19 +213,25 @@ def _recognise(text: Column, recogniser: Recogniser) -> Column:
     return _let(F.regexp_extract_all(text, F.lit(recogniser.pattern), 0), if_any)
 
 
-def _running_totals(values: Column) -> Column:
-    """Summed block by block, since an array that grows by one element at a time would take quadratic time."""
+def _excerpt(chunks: Column, start: Column, end: Column) -> Column:
+    """A stretch of a text that is cut into blocks. Taken from the whole text, each would walk it from the beginning."""
+    first, last = (start / _BLOCK).cast("int"), (end / _BLOCK).cast("int")
+    return F.substr(F.array_join(F.slice(chunks, first + 1, last - first + 1), ""), start % _BLOCK + 1, end - start)
+
+
+def _running(values: Column, fold: Callable[[Column], Column]) -> Column:
+    """A running sum or maximum, block by block: an array that grew by one element a step would take quadratic time."""
     firsts = F.sequence(F.lit(1), F.size(values), F.lit(_BLOCK))
 
     def accumulate(blocks: Column) -> Column:
         def up_to(_: Column, place: Column) -> Column:
             within = place % _BLOCK
             whole_blocks = F.slice(blocks, 1, (place / _BLOCK).cast("int"))
-            return _total(whole_blocks) + _total(F.slice(values, place - within + 1, within + 1))
+            return fold(F.concat(whole_blocks, F.slice(values, place - within + 1, within + 1)))
 
         return F.transform(values, up_to)
 
-    return _let(F.transform(firsts, lambda first: _total(F.slice(values, first, _BLOCK))), accumulate)
+    return _let(F.transform(firsts, lambda first: fold(F.slice(values, first, _BLOCK))), accumulate)
 
 
 def _total(values: Column) -> Column:

@@ -56,3 +56,9 @@ def test_redaction_merges_overlaps_leaves_the_rest_and_runs_no_python(spark):
     redacted = redact_pii(documents(spark, texts))
     assert [row.text for row in in_order(redacted)] == ["🙂 mail <EMAIL>, <SECRET> or <IP>", *ODD_TEXTS]
     assert not re.search("Python|Pandas|MapInArrow", plan_of(redacted))
+
+
+def test_redaction_of_thousands_of_spans_keeps_every_gap(spark):
+    gaps = [" é🙂\n" * (number % 150) + " " for number in range(3000)]
+    (row,) = redact_pii(documents(spark, ["x@y.z".join(gaps)])).collect()
+    assert row.text == "<EMAIL>".join(gaps)
