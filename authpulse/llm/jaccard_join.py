@@ -251,7 +251,7 @@ def _block_pairs(members: DataFrame, is_settled: Column, settled_weight: Column,
 
 
 def _scan(tiles: DataFrame, sets: DataFrame, judge: Callable[[pa.RecordBatch], Columns], schema: str) -> DataFrame:
-    """Bring the sets to their tiles, and judge each tile."""
+    """Bring the sets to their tiles and judge each. The order is total, so a retried task finds the same links."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in whole_groups(batches, "tile"):
@@ -259,4 +259,4 @@ def _scan(tiles: DataFrame, sets: DataFrame, judge: Callable[[pa.RecordBatch], C
             yield {name: np.concatenate([columns[name] for columns in found]) for name in found[0]}
 
     filled = join_lookup(tiles, sets, ["node"], "inner")
-    return map_batches(filled.repartition("tile").sortWithinPartitions("tile", F.desc("probes")), scan, schema)
+    return map_batches(filled.repartition("tile").sortWithinPartitions("tile", F.desc("probes"), "node"), scan, schema)

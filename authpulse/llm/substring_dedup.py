@@ -169,12 +169,16 @@ def _repeated_ranges(runs: DataFrame, window: int) -> DataFrame:
 
 
 def _judge_buckets(runs: pa.RecordBatch, window: int) -> Iterator[Columns]:
-    """Sort the windows of whole buckets. Yields the repeated ranges, then the first copies in split buckets."""
+    """Sort the windows of whole buckets. Yields the repeated ranges, then the first copies in split buckets.
+
+    Windows are compared only within their bucket, so a retried task gives the same rows however its batches are cut.
+    """
     words = Words(runs["packed"])
     starts = arrays.ranges(words.bounds[:-1], words.counts - window + 1)
     owners = words.owners[starts]
-    spelled = sliding_window_view(words.distinct[1], window)[starts].ravel()
-    ranks = pc.rank(arrays.as_binaries(spelled, window * np.arange(len(starts) + 1)), tiebreaker="dense").to_numpy()
+    buckets = arrays.owners_of(arrays.run_bounds(runs["bucket"].to_numpy())).astype(np.int32)
+    keys = np.column_stack([buckets[owners], sliding_window_view(words.distinct[1], window)[starts]]).ravel()
+    ranks = pc.rank(arrays.as_binaries(keys, np.arange(0, len(keys) + 1, window + 1)), tiebreaker="dense").to_numpy()
     doc_ids = runs["row"].field("doc_id").to_numpy()[owners]
     earliest = np.full(len(starts) + 1, np.iinfo(np.int64).max)
     np.minimum.at(earliest, ranks, doc_ids)
