@@ -8,7 +8,7 @@ import math
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
 from itertools import chain, pairwise
 
 import ahocorasick
@@ -19,8 +19,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from authpulse.llm import arrays
-from authpulse.llm.tasks import Columns, whole_text, with_computed
+from authpulse.llm.tasks import Columns, spare_name, whole_text, with_computed
 from authpulse.llm.words import ALPHANUMERIC, Words
+from authpulse.scaling.joins import join_summary
 from authpulse.scaling.scratch import materialize
 
 _SPANS = "array<struct<start: bigint, end: bigint, first_word: bigint, end_word: bigint>>"
@@ -53,8 +54,8 @@ class _Windows:
         sizes = np.array([window.count(b" ") - 1 for window in self.holders], np.int64)
         return automaton, sizes, list(self.holders.values())
 
-    def scan(self, texts: pa.Array, earlier_items: pa.Array, earlier_spans: pa.Array) -> Columns:
-        """The findings for each text, merged with those from other parts of the benchmark."""
+    def scan(self, texts: pa.Array, so_far: pa.StructArray) -> Columns:
+        """The findings for each text, merged with those ``so_far`` from other parts of the benchmark."""
         automaton, sizes, holders = self._index
         words = _normalise(texts)
         spaced, starts = words.spaced()
@@ -65,11 +66,12 @@ class _Windows:
         within = words.owners[firsts] == words.owners[ends - 1]
         firsts, ends, windows = firsts[within], ends[within], windows[within]
 
-        items = list(map(set, earlier_items.to_pylist()))
+        earlier_items, earlier_spans = so_far.flatten()
+        items = [set(named or ()) for named in earlier_items.to_pylist()]
         for text, window in set(zip(words.owners[firsts].tolist(), windows.tolist(), strict=True)):
             items[text] |= holders[window]
         earlier = earlier_spans.flatten()
-        origins = np.repeat(words.bounds[:-1], pc.list_value_length(earlier_spans))
+        origins = np.repeat(words.bounds[:-1], pc.list_value_length(earlier_spans).fill_null(0))
         firsts = np.append(firsts, origins + earlier.field("first_word").to_numpy())
         ends = np.append(ends, origins + earlier.field("end_word").to_numpy())
         hit = arrays.covered(firsts, ends, len(words))
@@ -99,7 +101,8 @@ def mark_contamination(
     of hit words by word number and by offset in the original text.
 
     The benchmark is measured before it is broadcast. If its automaton would take more than ``automaton_bytes`` in each
-    Python worker, it is dealt into parts that do not, at one more pass over the documents each, with the same result.
+    Python worker, it is dealt into parts that do not. Each further part is one more pass over the texts, of which
+    only the hits are kept and joined back. The result is the same.
 
     A null text has no words, on either side. An item with a null id hits but is not named, and items that share an id
     are one. Repeated rows each get their result; clashing columns are replaced.
@@ -110,15 +113,22 @@ def mark_contamination(
     needed = 80 * window * (items.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 1)
     parts = math.ceil(needed / automaton_bytes)
     part = F.pmod(F.xxhash64("item_id", "text"), F.lit(parts))
-    marked = _scan(docs, items.where(part == 0), window, F.array().cast("array<string>"), F.array().cast(_SPANS))
-    for number in range(1, parts):
-        marked = _scan(materialize(marked), items.where(part == number), window, F.col("item_ids"), F.col("hit_spans"))
-    return marked
+    if parts == 1:
+        return _scan(docs, items, window)
 
+    key, earlier = spare_name(docs, "_text_digest"), spare_name(docs, "_earlier")
+    keyed = docs.withColumn(key, F.sha2(whole_text(), 256))
+    scans = (_scan(keyed.select(key, "text"), items.where(part == number), window) for number in range(1, parts))
+    hits = [materialize(scan.where("n_hit > 0").select(key, "item_ids", "hit_spans").distinct()) for scan in scans]
+    merged = F.struct(*[F.flatten(F.collect_list(name)).alias(name) for name in ("item_ids", "hit_spans")])
+    joined = join_summary(keyed, reduce(DataFrame.union, hits).groupBy(key).agg(merged.alias(earlier)), [key])
+    return _scan(joined, items.where(part == 0), window, F.col(earlier)).drop(key, earlier)
 
-def _scan(docs: DataFrame, items: DataFrame, window: int, *earlier: Column) -> DataFrame:
+
+def _scan(docs: DataFrame, items: DataFrame, window: int, earlier: Column | None = None) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(_Windows.cut(items.toArrow(), window))
-    return with_computed(docs, lambda *inputs: shared.value.scan(*inputs), _FINDINGS, whole_text(), *earlier)
+    so_far = F.lit(earlier).cast(f"struct<item_ids: array<string>, hit_spans: {_SPANS}>")
+    return with_computed(docs, lambda *inputs: shared.value.scan(*inputs), _FINDINGS, whole_text(), so_far)
 
 
 def _normalise(texts: pa.Array) -> Words:

@@ -41,9 +41,9 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     return score_toxicity(docs, model).select(*_verdict(held_out, F.col("toxicity"), 0.3), _offsets("toxic_spans"))
 
 
-def byte_bpe_digests(spark: SparkSession, folder: str) -> DataFrame:
+def byte_bpe_digests(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of byte-level tokens, a digest of their ids, and one of the bytes decoded from them."""
-    tokenizer = ByteBpe.from_file(vocabulary_path(BYTE_VOCABULARY))
+    tokenizer = ByteBpe.from_file(vocabulary_path(BYTE_VOCABULARY, tokenizer_dir))
     return encode_texts(read_corpus_table(spark, folder, "documents"), tokenizer, decode=True).select(
         "doc_id",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
@@ -83,19 +83,19 @@ def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
     return JaccardJoin.prepare(docs, shingle_words=4, threshold=0.85).groups()
 
 
-def token_file_index(spark: SparkSession, folder: str) -> DataFrame:
+def token_file_index(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Write the corpus as token files and read them back: each document's start, length and checksum of its ids."""
-    tokenizer = TextTokenizer.from_file(vocabulary_path(WORD_VOCABULARY), drops_white_space=True)
+    tokenizer = TextTokenizer.from_file(vocabulary_path(WORD_VOCABULARY, tokenizer_dir), drops_white_space=True)
     target = f"{scratch_folder(spark)}/tokens"
     write_token_files(read_corpus_table(spark, folder, "documents"), target, tokenizer, end_id=2)
     stored = read_token_files(spark, target, packed=True)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
 
 
-def language_predictions(spark: SparkSession, folder: str) -> DataFrame:
+def language_predictions(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's likeliest language and its probability. A quarter is held out."""
     docs, held_out = read_corpus_table(spark, folder, "documents"), _in_fold(2, of=4)
-    model = fit_languages(docs.where(~held_out), list(read_ranks(vocabulary_path(BYTE_VOCABULARY))))
+    model = fit_languages(docs.where(~held_out), list(read_ranks(vocabulary_path(BYTE_VOCABULARY, tokenizer_dir))))
     predicted = [F.col("language").alias("lang_pred"), F.col("language_score").alias("score")]
     return identify_language(docs, model).select("doc_id", held_out.alias("held_out"), *predicted)
 
