@@ -1,5 +1,7 @@
-"""Drawing the bounded sample of labelled texts that a classifier is fitted on."""
+"""Fitting a classifier on a bounded sample of labelled texts."""
 
+import pickle
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -8,11 +10,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from authpulse.llm import arrays
-from authpulse.llm.tasks import whole_text
+from authpulse.llm.tasks import Columns, map_batches, whole_text
 from authpulse.llm.words import Words
 from authpulse.scaling.scratch import materialize, scratch_scope
 
 _LABELS = (0, 1)
+_SAMPLE = pa.schema({"text": pa.string(), "label": pa.int64()})
+_SHINGLE_WORDS, _MIN_HASHES, _TEXTS_AT_ONCE = 5, 8, 200
 
 
 @dataclass(frozen=True)
@@ -24,8 +28,12 @@ class Examples:
     weights: np.ndarray
 
 
-def draw_examples(docs: DataFrame, labels: DataFrame, rows_per_label: int, bytes_per_label: int) -> Examples:
-    """Up to so many documents, and bytes of text, for each label; the same ones however the input is partitioned.
+def fit_on_sample[Model](
+    docs: DataFrame, labels: DataFrame, fit: Callable[[Examples], Model], rows_per_label: int, bytes_per_label: int
+) -> Model:
+    """Fit a model on up to so many documents, and bytes of text, for each label.
+
+    The same ones are drawn however the input is partitioned. ``fit`` runs in a task, and only the model comes back.
 
     ``labels`` has ``doc_id`` and ``label``. Labels other than 0 and 1, null ids and ids without a document are
     ignored. An id counts once, with its greatest label and text. Of near copies one is kept, so that a large group of
@@ -46,23 +54,36 @@ def draw_examples(docs: DataFrame, labels: DataFrame, rows_per_label: int, bytes
             .withColumn("bytes", F.sum(F.octet_length("text")).over(Window.partitionBy("label").orderBy(*draw)))
             .where(F.col("bytes") <= bytes_per_label)
             .select("text", "label")
-            .toArrow()
-            .sort_by([("text", "ascending"), ("label", "ascending")])
         )
-    drawn = drawn.take(_unlike(drawn["text"].combine_chunks(), drawn["label"].to_numpy()))
-    values = drawn["label"].to_numpy().astype(np.int64)
-    weights = np.array([totals.get(label, 0) for label in _LABELS])[values] / np.bincount(values)[values]
-    return Examples(drawn["text"].combine_chunks(), values, weights * len(weights) / max(weights.sum(), 1))
-
-
-def _unlike(texts: pa.Array, labels: np.ndarray, shingle: int = 5, hashes: int = 8) -> np.ndarray:
-    """The places of the texts that share no min-hash with an earlier text of their label. Short texts all stay."""
-    words = Words(texts)
-    counts = np.maximum(words.counts - shingle + 1, 0)
-    grams = arrays.gram_hashes(words.hashes(), shingle)[arrays.ranges(words.bounds[:-1], counts)]
-    kept = np.flatnonzero(counts)
-    for _ in range(hashes):
-        grams = arrays.scramble(grams)
-        signatures = arrays.reduce_lists(np.minimum, grams, arrays.bounds_of(counts)) + labels.astype(np.uint64)
-        kept = np.sort(kept[np.unique(signatures[kept], return_index=True)[1]])
-    return np.union1d(kept, np.flatnonzero(counts == 0))
+
+        def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+            yield {"model": [pickle.dumps(fit(_examples(batches, totals)))]}
+
+        fitted = map_batches(drawn.repartition(1), learn, "model binary").collect()
+    return pickle.loads(fitted[0].model) if fitted else fit(_examples([], totals))
+
+
+def _examples(batches: Iterable[pa.RecordBatch], totals: dict[int, int]) -> Examples:
+    drawn = pa.Table.from_batches([batch.cast(_SAMPLE) for batch in batches], _SAMPLE)
+    drawn = drawn.sort_by([("text", "ascending"), ("label", "ascending")])
+    drawn = drawn.filter(pa.array(_is_unlike_earlier(drawn), pa.bool_()))
+    labels = drawn["label"].to_numpy()
+    weights = np.array([totals.get(label, 0) for label in _LABELS])[labels] / np.bincount(labels)[labels]
+    return Examples(drawn["text"].combine_chunks(), labels, weights * len(weights) / max(weights.sum(), 1))
+
+
+def _is_unlike_earlier(drawn: pa.Table) -> Iterator[bool]:
+    """For each text, whether it shares no min-hash with an earlier one of its label. Short texts have none to share."""
+    seen: set[tuple[int, int]] = set()
+    for batch in drawn.to_batches(_TEXTS_AT_ONCE):
+        words = Words(batch["text"])
+        counts = np.maximum(words.counts - _SHINGLE_WORDS + 1, 0)
+        grams = arrays.gram_hashes(words.hashes(), _SHINGLE_WORDS)[arrays.ranges(words.bounds[:-1], counts)]
+        least = []
+        for _ in range(_MIN_HASHES):
+            grams = arrays.scramble(grams)
+            least.append(arrays.reduce_lists(np.minimum, grams, arrays.bounds_of(counts)).tolist())
+        for label, *hashes in zip(batch["label"].to_pylist(), *least, strict=True):
+            signature = {(label, value) for value in hashes if value}
+            yield seen.isdisjoint(signature)
+            seen |= signature

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from authpulse.llm import arrays
-from authpulse.llm.examples import Examples, draw_examples
+from authpulse.llm.examples import Examples, fit_on_sample
 from authpulse.llm.model_files import read_arrays, write_arrays
 from authpulse.llm.tasks import whole_text, with_computed
 from authpulse.llm.words import Words, code_points, hash_each
@@ -93,9 +93,9 @@ def fit_quality(
 ) -> QualityModel:
     """Learn from ``labels`` (``doc_id``, and ``label`` 1 for good), on a sample within the two bounds.
 
-    See ``draw_examples`` for odd labels. With no examples at all the model has no opinion: it scores 0.5.
+    See ``fit_on_sample`` for odd labels. With no examples at all the model has no opinion: it scores 0.5.
     """
-    return QualityModel.fit(draw_examples(docs, labels, rows_per_label, bytes_per_label))
+    return fit_on_sample(docs, labels, QualityModel.fit, rows_per_label, bytes_per_label)
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
@@ -131,7 +131,7 @@ class _Features:
         self.pair_counts = is_paired * np.where(is_repeat, self.sizes[self.codes], 1)
 
 
-def bags_of_features(texts: pa.Array, batch: int = 500) -> list[tuple[np.ndarray, np.ndarray]]:
+def bags_of_features(texts: pa.Array, batch: int = 200) -> list[tuple[np.ndarray, np.ndarray]]:
     """For each text, its distinct buckets and the share of its features that each holds."""
     bags = []
     for first in range(0, len(texts), batch):

@@ -63,7 +63,7 @@ def with_computed(frame: DataFrame, work: Callable[..., Columns], schema: str, *
     @F.arrow_udf(fields)
     def compute(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            for piece in _pieces(batch.field(0)):
+            for piece in _pieces(batch.field(0), _PIECE_BYTES // 2):
                 yield _as_batch(work(*batch[piece].flatten()), arrow_schema).to_struct_array()
 
     return with_fields(frame, compute(F.struct(*inputs)))
@@ -81,7 +81,7 @@ def map_batches(
 def text_pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The same rows, cut to a few megabytes of ``text`` at a time. A longer text stays whole."""
     for batch in batches:
-        yield from (batch[piece] for piece in _pieces(batch["text"]))
+        yield from (batch[piece] for piece in _pieces(batch["text"], _PIECE_BYTES))
 
 
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
@@ -115,9 +115,9 @@ def materialize_and_release(frame: DataFrame) -> DataFrame:
             settings.set(_SHUFFLE_CLEANUP, before)
 
 
-def _pieces(values: pa.Array) -> Iterator[slice]:
+def _pieces(values: pa.Array, size: int) -> Iterator[slice]:
     sizes = pc.list_value_length(values) if pa.types.is_list(values.type) else pc.binary_length(values)
-    cuts = run_bounds(np.cumsum(sizes.fill_null(0).to_numpy()) // _PIECE_BYTES)
+    cuts = run_bounds(np.cumsum(sizes.fill_null(0).to_numpy()) // size)
     return (slice(start, end) for start, end in pairwise(cuts.tolist()))
 
 

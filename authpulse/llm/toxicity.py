@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from authpulse.llm import arrays
 from authpulse.llm.crf import FEATURE_BITS, ChainCrf, Tokens, fit_crf
-from authpulse.llm.examples import Examples, draw_examples
+from authpulse.llm.examples import Examples, fit_on_sample
 from authpulse.llm.model_files import read_arrays, write_arrays
 from authpulse.llm.tasks import Columns, whole_text, with_computed
 from authpulse.llm.words import ALPHANUMERIC, Words, blank_symbols, code_points, hash_each
@@ -72,9 +72,9 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from ``labels`` (``doc_id``, and ``label`` 1 for toxic), on a sample within the two bounds.
 
-    See ``draw_examples`` for odd labels. Without toxic examples, every text scores near 0.
+    See ``fit_on_sample`` for odd labels. Without toxic examples, every text scores near 0.
     """
-    return ToxicityModel.fit(draw_examples(docs, labels, rows_per_label, bytes_per_label))
+    return fit_on_sample(docs, labels, ToxicityModel.fit, rows_per_label, bytes_per_label)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:

@@ -8,13 +8,17 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from authpulse.llm.components import connected_components
-from authpulse.llm.examples import draw_examples
+from authpulse.llm.examples import Examples, fit_on_sample
 from authpulse.llm.tasks import whole_groups
 from authpulse.llm.words import Memo, Words
 from authpulse.sources.tables import small_table
 from tests.llm.corpora import documents, edited, prose, table
 
 
+def draw_examples(docs, labels, rows_per_label: int, bytes_per_label: int) -> Examples:
+    return fit_on_sample(docs, labels, lambda examples: examples, rows_per_label, bytes_per_label)
+
+
 @settings(deadline=None)
 @given(st.lists(st.text(" \t\nab é🙂", max_size=12), max_size=5))
 def test_words_and_their_offsets_agree_with_a_regular_expression(texts):
