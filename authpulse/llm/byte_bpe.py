@@ -27,6 +27,7 @@ from authpulse.llm.words import Memo
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _REMEMBERED_PAIRS = 1 << 18
+_MEMO_BYTES = 56 << 20
 
 
 class ByteBpe:
@@ -62,7 +63,7 @@ class ByteBpe:
     @cached_property
     def _pieces(self) -> Memo[str]:
         encoder = _Backtracker(self._ranks)
-        return Memo(lambda pieces: [encoder.encode(piece.encode().decode("latin-1")) for piece in pieces], 96 << 20)
+        return Memo(lambda pieces: [encoder.encode(piece.encode().decode("latin-1")) for piece in pieces], _MEMO_BYTES)
 
     @cached_property
     def _spellings(self) -> pa.Array:

@@ -65,6 +65,7 @@ def with_computed(frame: DataFrame, work: Callable[..., Columns], schema: str, *
         for batch in batches:
             for piece in _pieces(batch.field(0), _PIECE_BYTES // 2):
                 yield _as_batch(work(*batch[piece].flatten()), arrow_schema).to_struct_array()
+        _return_free_memory()
 
     return with_fields(frame, compute(F.struct(*inputs)))
 
@@ -75,7 +76,12 @@ def map_batches(
     """``mapInArrow`` for a function that yields its columns by name."""
     _ship_package(frame.sparkSession.sparkContext)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
-    return frame.mapInArrow(lambda batches: (_as_batch(columns, arrow_schema) for columns in work(batches)), schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from (_as_batch(columns, arrow_schema) for columns in work(batches))
+        _return_free_memory()
+
+    return frame.mapInArrow(run, schema)
 
 
 def text_pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -125,6 +131,12 @@ def _as_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     return pa.record_batch([pa.array(columns[field.name], field.type) for field in schema], schema)
 
 
+def _return_free_memory() -> None:
+    """Workers outlive their tasks, and both allocators would keep the peak of every operator that they have run."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 @cache
 def _ship_package(context: SparkContext) -> None:
     """Hand the library's modules to the executors, once per application, so that they need not install it."""
