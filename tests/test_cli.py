@@ -1,13 +1,11 @@
 """The command line, from a CSV delivery to reports."""
 
-from pathlib import Path
-
 import pytest
 
 from authpulse.cli import main
 from authpulse.operators import marts
 from authpulse.plans import export, full_run
-from authpulse.scaling.scratch import shared_folder
+from authpulse.scaling import scratch
 from authpulse.sources.warehouse import Warehouse
 from authpulse.streaming import alerts
 from tests.comparing import values
@@ -95,15 +93,16 @@ def test_the_monitor_is_served_from_the_marts_without_raw_tables_or_a_rebuild(sp
     assert "it has: warehouse" in capsys.readouterr().err
 
 
-def test_a_refresh_reaches_the_exports_can_be_repeated_and_leaves_no_scratch(spark, tmp_path, warehouse):
+def test_a_refresh_reaches_the_exports_can_be_repeated_and_leaves_no_scratch(spark, tmp_path, warehouse, monkeypatch):
     untouched = pending(request_id="R2", submitted_at=MONDAY - 40 * DAY)
     source = write_delivery(tmp_path / "delivery", [csv_line(pending()), csv_line(untouched)])
     write_parquet(tmp_path / "news.parquet", "request_updates", [message(99, status="denied")])
-    scratch = set(Path(shared_folder(spark).removeprefix("file:")).iterdir())
+    # Other applications may be writing to the session's own checkpoint folder.
+    monkeypatch.setattr(scratch, "shared_folder", lambda _: str(tmp_path / "scratch"))
     assert main(["run", source, warehouse.root]) == 0
     for _ in range(2):
         assert main(["refresh", warehouse.root, str(tmp_path / "news.parquet"), warehouse.root]) == 0
         fact, watch = (export.read_export(warehouse.snapshot(), name) for name in (marts.FACT, marts.SLA_WATCH))
         assert sorted(values(fact, "request_id", "status")) == [("R1", "denied"), ("R2", "pending")]
         assert values(watch, "request_id", "sla_status") == [("R2", "Breached")]
-    assert set(Path(shared_folder(spark).removeprefix("file:")).iterdir()) <= scratch
+    assert not list((tmp_path / "scratch").iterdir())
