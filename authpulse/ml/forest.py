@@ -1,28 +1,36 @@
 """Random forests that predict a yes or no, such as approval, from the ten features."""
 
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 
+import numpy as np
+from pyspark import RDD, StorageLevel
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from authpulse.ml.features import FEATURES
+from authpulse.ml.growing import Growth, bin_examples, grow_trees, narrowed
 from authpulse.ml.instances import BINS, LEARNER_COLUMNS, as_instances, count_examples, task_count
 from authpulse.ml.splits import SEED
+from authpulse.ml.tree_models import as_forest
 from authpulse.scaling.copies import COPIES, expand_copies
+from authpulse.scaling.scratch import scratch_scope
 from authpulse.sources.tables import small_table
 
 # Every task sends statistics for every open node of every tree, which pays only with this many rows to read.
 _TASK_ROWS = 4_000
 
-_DRAWS = 2**20
+# Trees that grow side by side have their bootstrap counts cached, at about four bytes per tree and feature row.
+_TREES_AT_ONCE = 50
 
 
 @dataclass(frozen=True)
 class ForestSettings:
     """The shape of a random forest. With ``balanced``, both labels carry the same total weight.
 
-    ``most_rows`` bounds the labelled rows that the trees are fitted on: of more, about that many are drawn evenly.
+    Every labelled row is fitted on. Up to ``most_rows``, MLlib takes them one by one; of more, the same kind of forest
+    is grown from their counts, with other random draws.
     """
 
     trees: int = 200
@@ -41,17 +49,10 @@ def fit_forest(examples: DataFrame, label: str, settings: ForestSettings) -> Ran
 
 def fit_forest_on_counts(counted: DataFrame, settings: ForestSettings) -> RandomForestClassificationModel:
     """``fit_forest`` for examples that ``count_examples`` has been through, so that several fits can share them."""
-    if not (examples := counted.agg(F.sum(COPIES)).first()[0]):
+    if not (sizes := dict(counted.groupBy("label").agg(F.sum(COPIES)).collect())):
         raise ValueError("cannot fit a forest: no example has all ten features")
-    draw = F.pmod(F.xxhash64(F.lit(settings.seed), *counted.columns), F.lit(_DRAWS)) / _DRAWS
-    drawn = counted.withColumn(COPIES, F.floor(F.col(COPIES) * min(settings.most_rows / examples, 1.0) + draw))
-    sizes = dict(drawn.where(F.col(COPIES) > 0).groupBy("label").agg(F.sum(COPIES)).collect())
     even_share = sum(sizes.values()) / len(sizes)
     class_weights = {label: even_share / size if settings.balanced else 1.0 for label, size in sizes.items()}
-    class_weight = F.when(F.col("label") == 1, class_weights.get(1)).otherwise(class_weights.get(0))
-
-    # MLlib draws its bootstrap and measures its leaves by instances, not by weight, so every row is an instance.
-    weighted = expand_copies(drawn.select("features", "label", COPIES)).withColumn("weight", class_weight)
     forest = RandomForestClassifier(
         **LEARNER_COLUMNS,
         numTrees=settings.trees,
@@ -62,11 +63,46 @@ def fit_forest_on_counts(counted: DataFrame, settings: ForestSettings) -> Random
         cacheNodeIds=True,
         seed=settings.seed,
     )
+    if sum(sizes.values()) > settings.most_rows:
+        return _grow_forest(counted, class_weights, settings, forest)
+
+    class_weight = F.when(F.col("label") == 1, class_weights.get(1)).otherwise(class_weights.get(0))
+    # MLlib draws its bootstrap and measures its leaves by instances, not by weight, so every row is an instance.
+    weighted = expand_copies(counted.select("features", "label", COPIES)).withColumn("weight", class_weight)
     tasks = task_count(counted.sparkSession, sum(sizes.values()), _TASK_ROWS)
     # The copy leaves out the training summary. That holds the session, which cannot always be sent to executors.
     return forest.fit(as_instances(weighted, tasks)).copy()
 
 
+@scratch_scope()
+def _grow_forest(
+    counted: DataFrame, class_weights: Mapping[int, float], settings: ForestSettings, learner: RandomForestClassifier
+) -> RandomForestClassificationModel:
+    thresholds, blocks = bin_examples(counted, [0, 1])
+    no, yes = (class_weights.get(label, 0.0) for label in (0, 1))
+    meaning = [(1, no, 0), (1, yes, yes)]
+    growth = Growth(settings.max_depth, settings.min_leaf_rows, len(thresholds), settings.features_per_split, meaning)
+    trees, random = [], np.random.default_rng(settings.seed % 2**64)
+    while count := min(settings.trees - len(trees), _TREES_AT_ONCE):
+        drawn = _bootstrap(blocks, count, int(random.integers(2**63))).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            trees += grow_trees(drawn, lambda block: (pair.astype(float) for pair in block[1]), count, growth, random)
+        finally:
+            drawn.unpersist()
+    return as_forest(counted.sparkSession, learner, trees, thresholds)
+
+
+def _bootstrap(blocks: RDD, trees: int, seed: int) -> RDD:
+    """Each tree takes each row Poisson(1) times, so one draw from Poisson(n) settles all n copies of a row."""
+
+    def draw(task: int, share: Iterable[tuple]) -> Iterator[tuple]:
+        random = np.random.default_rng([seed, task])
+        for bins, counts in share:
+            yield bins, [narrowed(random.poisson(counts)) for _ in range(trees)]
+
+    return blocks.mapPartitionsWithIndex(draw)
+
+
 def feature_importances(spark: SparkSession, forest: RandomForestClassificationModel) -> DataFrame:
     """Each feature's share of the forest's decrease in Gini impurity, most important first."""
     shares = zip(FEATURES, range(1, len(FEATURES) + 1), forest.featureImportances.toArray().tolist(), strict=True)

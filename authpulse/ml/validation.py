@@ -39,10 +39,13 @@ def cross_validate(
     """
     dealt = count_examples(space.with_features(deal_folds(examples, folds, settings.seed)), "target", "fold")
     approvals = F.sum(F.col("label") * F.col(COPIES))
+    choices = list(product(depths, leaf_sizes, range(folds)))
 
     def trial(choice: tuple[int, int, int]) -> DataFrame:
         depth, leaf_rows, fold = choice
-        trial_settings = replace(settings, max_depth=depth, min_leaf_rows=leaf_rows)
+        # All trials together hand MLlib no more rows than a single forest may. Larger ones grow from the counts.
+        most_rows = settings.most_rows // len(choices)
+        trial_settings = replace(settings, max_depth=depth, min_leaf_rows=leaf_rows, most_rows=most_rows)
         forest = fit_forest_on_counts(dealt.where(F.col("fold") != fold), trial_settings)
         return materialize(
             predict(dealt.where(F.col("fold") == fold), forest, "score")
@@ -50,7 +53,7 @@ def cross_validate(
             .agg(approvals.alias("positives"), (F.sum(COPIES) - approvals).alias("negatives"))
         )
 
-    trials = map_concurrently(dealt.sparkSession, trial, product(depths, leaf_sizes, range(folds)), _CONCURRENT_FORESTS)
+    trials = map_concurrently(dealt.sparkSession, trial, choices, _CONCURRENT_FORESTS)
     best_first = Window.orderBy(F.desc_nulls_last("mean_auc"), "max_depth", F.desc("min_leaf_rows"))
     return (
         roc_auc_of_tallies(reduce(DataFrame.unionByName, trials), "score", ["max_depth", "min_leaf_rows", "fold"])
