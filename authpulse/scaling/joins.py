@@ -53,10 +53,14 @@ def join_many(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFra
 
 
 def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
+    def hinted(side: DataFrame) -> DataFrame:
+        # Hashing the lookup lets the rows stream past it, where a merge join would sort and spill them all.
+        return side.hint("shuffle_hash") if limits.fits_hash_join(lookup, rows) else side
+
     crowding = Crowding.measure(rows, keys)
     if not crowding:
-        return rows.join(lookup, keys, how)
+        return rows.join(hinted(lookup), keys, how)
     # The input partition parts even identical rows and, unlike a random number, is the same when a task is retried.
     salted = crowding.mark(rows).withColumn("_salt", F.pmod(F.spark_partition_id(), TASKS))
     replicated = crowding.mark(lookup).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col(TASKS) - 1)))
-    return salted.drop(TASKS).join(replicated.drop(TASKS), [*keys, "_salt"], how).drop("_salt")
+    return salted.drop(TASKS).join(hinted(replicated.drop(TASKS)), [*keys, "_salt"], how).drop("_salt")

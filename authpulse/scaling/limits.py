@@ -8,6 +8,9 @@ GROUP_ROWS = "spark.authpulse.groupRows"
 
 _DEFAULTS = {BROADCAST_ROWS: 4_000_000, GROUP_ROWS: 100_000}
 
+# So many bytes of files may take a few dozen times as much memory as a hash table.
+_HASHED_BYTES_PER_TASK = 4 * 2**20
+
 
 def _setting(spark: SparkSession, name: str) -> int:
     return int(spark.conf.get(name, str(_DEFAULTS[name])))
@@ -42,3 +45,12 @@ def fits_broadcast(frame: DataFrame) -> bool:
     spark, size = frame.sparkSession, size_in_bytes(frame)
     most_rows = _setting(spark, BROADCAST_ROWS)
     return size <= broadcast_bytes(spark) and (size <= most_rows or frame.count() <= most_rows)
+
+
+def fits_hash_join(lookup: DataFrame, rows: DataFrame) -> bool:
+    """Whether each task of a shuffle can hold its share of a lookup of distinct keys in memory.
+
+    Spark merges small shares by the size of both sides together, so the lookup must also be much the smaller side.
+    """
+    size = size_in_bytes(lookup)
+    return size <= _HASHED_BYTES_PER_TASK * shuffle_partitions(lookup.sparkSession) and 3 * size <= size_in_bytes(rows)

@@ -29,6 +29,11 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # So many appended folders are merged into one, and so many merged ones again, which keeps a stream's folders few.
 MERGED_AT_ONCE = 16
 
+# A task keeps a file open for so many partitions, each with a buffer of so many bytes, before it resorts to sorting.
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+_OPEN_FILES = 32
+_ROW_GROUP_BYTES = 16 * 2**20
+
 type PartitionValue = date | int | None
 
 
@@ -160,8 +165,14 @@ class Release(Snapshot):
     def _write(self, name: str, rows: DataFrame, partition_by: str | None) -> list[str]:
         folder = self._new_folder(name)
         path = f"{self.root}/{folder}"
-        rows.write.parquet(path, partitionBy=partition_by)
-        return [f"{folder}/{part}" for part in files.subfolders(self.spark, path)] if partition_by else [folder]
+        if not partition_by:
+            rows.write.parquet(path)
+            return [folder]
+        # The setting stays: taking it back would break another thread's write that was planned without a sort.
+        if rows.sparkSession.conf.get(_OPEN_FILES_SETTING, None) is None:
+            rows.sparkSession.conf.set(_OPEN_FILES_SETTING, _OPEN_FILES)
+        rows.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(path, partitionBy=partition_by)
+        return [f"{folder}/{part}" for part in files.subfolders(self.spark, path)]
 
     def _register(self, name: str, rows: DataFrame, folders: list[str], partition_by: str | None) -> None:
         self.entries[name] = Entry(folders, rows.schema.jsonValue(), partition_by)

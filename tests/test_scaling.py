@@ -99,3 +99,16 @@ def test_a_key_that_is_hot_on_either_side_or_both_gives_every_pair_from_several_
     hot = [(form, answer) for form in range(lefts) for answer in range(rights)]
     assert sorted(pair[:2] for pair in pairs) == [(-3, -3), (-2, -2), (-1, -1), *hot]
     assert len({pair.task for pair in pairs if pair.form >= 0}) >= 4
+
+
+@pytest.mark.parametrize("key", ["key", "id"])
+def test_rows_are_not_sorted_to_meet_a_much_smaller_lookup(cramped, key):
+    rows, lookup = skewed(cramped), cramped.range(100).select(F.col("id").alias(key), F.lit(1).alias("value"))
+    joined = join_lookup(rows, lookup, [key])
+    assert "ShuffledHashJoin" in plan_of(joined) and "Sort" not in plan_of(joined)
+    assert_same_rows(joined.collect(), rows.join(lookup, key, "left").collect())
+
+
+def test_a_lookup_that_may_not_fit_into_memory_is_not_hashed(spark):
+    assert not limits.fits_hash_join(spark.range(10**9), spark.range(10**11))
+    assert not limits.fits_hash_join(spark.range(1000), spark.range(1000))

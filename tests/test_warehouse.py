@@ -85,3 +85,17 @@ def test_scratch_lies_in_the_checkpoint_folder_and_a_scope_removes_only_its_own(
     with scratch_scope():
         assert Path(scratch_folder(session)).parent == tmp_path
     assert list(tmp_path.glob("authpulse-*")) == [lasting]
+
+
+@pytest.mark.parametrize("partitions", [3, 40])
+def test_partitions_are_written_whole_without_sorting_the_rows_first(spark, tmp_path, partitions):
+    session = spark.newSession()
+    rows = session.range(0, 200, 1, 1).selectExpr("id", f"nullif(id % {partitions}, 0) AS part")
+    with warehouses.Warehouse(session, str(tmp_path / "warehouse")).release() as release:
+        release.replace("numbers", rows, "part")
+    assert sorted(release.read("numbers").collect()) == rows.collect()
+    assert len(release.folders("numbers")) == partitions
+
+    session.read.parquet(str(Path(release.folders("numbers")[0]).parent)).createTempView("numbers")
+    plan = session.sql("EXPLAIN INSERT INTO numbers SELECT id, id % 3 FROM range(9)").first().plan
+    assert "WriteFiles" in plan and "Sort " not in plan
