@@ -1,7 +1,8 @@
 """The denial-reason model: why a request would be denied, if it were.
 
 MLlib's boosting knows only two classes, so each reason has its own ensemble, which tells it from all the others. The
-ensembles are fitted side by side, and their probabilities are scaled to sum to 1.
+ensembles are fitted side by side, and their probabilities are scaled to sum to 1. On large inputs they are grown
+together, so that one pass over the denials serves all reasons.
 """
 
 from dataclasses import dataclass
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from authpulse.functions.numbers import indicator
 from authpulse.functions.records import record
+from authpulse.ml.boosting import boost_together
 from authpulse.ml.instances import BINS, LEARNER_COLUMNS, as_instances, count_examples, predict, score_once, task_count
 from authpulse.ml.splits import SEED
 from authpulse.scaling.copies import COPIES
@@ -26,13 +28,17 @@ _CONCURRENT_ENSEMBLES = 12
 
 @dataclass(frozen=True)
 class BoostingSettings:
-    """The shape of each reason's ensemble. Reason codes are free text, and more than ``most_reasons`` are refused."""
+    """The shape of each reason's ensemble. Reason codes are free text, and more than ``most_reasons`` are refused.
+
+    Every denial is fitted on. MLlib takes up to ``most_rows`` distinct ones; on more, the ensembles are grown together.
+    """
 
     iterations: int = 100
     max_depth: int = 4
     learning_rate: float = 0.1
     seed: int = SEED
     most_reasons: int = 64
+    most_rows: int = 100_000
 
 
 @dataclass(frozen=True)
@@ -51,11 +57,9 @@ class ReasonModel:
             raise ValueError("cannot learn denial reasons: no denial has all ten features")
         if len(sizes) > settings.most_reasons:
             raise ValueError(f"cannot learn more than {settings.most_reasons} denial reasons; map the rare codes first")
-        tasks = task_count(spark, sum(sizes.values()), _TASK_ROWS)
 
-        def fit_one(reason: str) -> GBTClassificationModel:
-            sides = counted.groupBy("features", indicator(F.col("label") == reason).alias("label"))
-            booster = GBTClassifier(
+        def learner() -> GBTClassifier:
+            return GBTClassifier(
                 **LEARNER_COLUMNS,
                 maxIter=settings.iterations,
                 maxDepth=settings.max_depth,
@@ -63,7 +67,14 @@ class ReasonModel:
                 maxBins=BINS,
                 seed=settings.seed,
             )
-            return booster.fit(as_instances(sides.agg(F.sum(COPIES).alias("weight")), tasks))
+
+        if sum(sizes.values()) > settings.most_rows:
+            return cls(sorted(sizes), boost_together(counted, sorted(sizes), learner()))
+        tasks = task_count(spark, sum(sizes.values()), _TASK_ROWS)
+
+        def fit_one(reason: str) -> GBTClassificationModel:
+            sides = counted.groupBy("features", indicator(F.col("label") == reason).alias("label"))
+            return learner().fit(as_instances(sides.agg(F.sum(COPIES).alias("weight")), tasks))
 
         return cls(sorted(sizes), map_concurrently(spark, fit_one, sorted(sizes), _CONCURRENT_ENSEMBLES))
 

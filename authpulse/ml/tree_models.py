@@ -4,11 +4,14 @@ MLlib has no constructor for them, so they are written in its format for saved m
 """
 
 import json
+import math
 from collections.abc import Callable, Mapping, Sequence
 
 import numpy as np
 from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import (
+    GBTClassificationModel,
+    GBTClassifier,
     RandomForestClassificationModel,
     RandomForestClassifier,
 )
@@ -26,6 +29,7 @@ _NODES = (
 )
 _TREE_CLASSES = {
     RandomForestClassificationModel: "classification.DecisionTreeClassificationModel",
+    GBTClassificationModel: "regression.DecisionTreeRegressionModel",
 }
 _NO_SPLIT = {"featureIndex": -1, "leftCategoriesOrThreshold": [], "numCategories": -1}
 _LEAF = {"gain": -1.0, "leftChild": -1, "rightChild": -1, "split": _NO_SPLIT}
@@ -48,6 +52,20 @@ def as_forest(
     return _load(spark, RandomForestClassificationModel, learner, nodes, [1.0] * len(trees), len(thresholds))
 
 
+def as_booster(
+    spark: SparkSession, learner: GBTClassifier, trees: Sequence[Tree], thresholds: Sequence[np.ndarray]
+) -> GBTClassificationModel:
+    """Boosted trees as a model with the learner's settings. Variances are not needed to score, and are left NaN."""
+
+    def describe(node: Node) -> dict:
+        sums = [node.weight, node.total, math.nan]
+        return {"prediction": node.mean, "impurity": math.nan, "impurityStats": sums, "gain": node.gain}
+
+    nodes = [_listed(tree, thresholds, describe) for tree in trees]
+    weights = [1.0] + [learner.getStepSize()] * (len(trees) - 1)
+    return _load(spark, GBTClassificationModel, learner, nodes, weights, len(thresholds))
+
+
 def _listed(tree: Tree, thresholds: Sequence[np.ndarray], describe: Callable[[Node], dict]) -> list[dict]:
     """A tree's nodes, depth first. As in MLlib, two leaves that predict the same are merged."""
 
