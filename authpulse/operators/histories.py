@@ -15,9 +15,12 @@ from authpulse.functions.times import hours_between
 from authpulse.operators.cases import CASE
 from authpulse.operators.messages import MESSAGE_ORDER
 from authpulse.operators.staging import with_clean_status
+from authpulse.scaling.crowding import Crowding
 from authpulse.scaling.running import OrderedGroups, exact_medians, highest, total
 from authpulse.scaling.scratch import materialize
 
+_ATTEMPTS_IN_TIME = OrderedGroups(CASE, ["submitted_at", "request_id"])
+
 
 def authorization_episodes(requests: DataFrame, gap_days: int = 30) -> DataFrame:
     """A case's requests chained into episodes, with the attempts made and the whole wait for an approval.
@@ -25,21 +28,31 @@ def authorization_episodes(requests: DataFrame, gap_days: int = 30) -> DataFrame
     A new episode starts after more than ``gap_days`` without a request; an approval does not end one. An attempt is a
     distinct request id, and an approval dated before its own request gives no waiting time.
     """
-    sent = F.col("submitted_at")
-    attempts = (
-        requests.dropna(subset=["request_id", *CASE, "submitted_at"])
-        .groupBy(*CASE, "submitted_at", "request_id")
-        .agg(
-            F.bool_or(is_denied()).alias("denied"),
-            F.bool_or(is_true(is_approved())).alias("approved"),
-            F.min(F.when(is_approved() & (F.col("decided_at") >= sent), F.col("decided_at"))).alias("approved_at"),
-        )
+    rows = requests.dropna(subset=["request_id", *CASE, "submitted_at"])
+    crowding = Crowding.measure(rows, CASE)
+    ordinary, crowded = crowding.divide(rows)
+    # Every step groups within a case, so one shuffle serves them all. Only crowded cases have to be cut into slices.
+    episodes = _chain(_attempts(crowding.deal(ordinary, CASE)), gap_days)
+    if not crowding:
+        return episodes
+    return episodes.unionByName(_chain(_ATTEMPTS_IN_TIME.prepare(materialize(_attempts(crowded))), gap_days))
+
+
+def _attempts(requests: DataFrame) -> DataFrame:
+    approved_at = F.when(is_approved() & (F.col("decided_at") >= F.col("submitted_at")), F.col("decided_at"))
+    return requests.groupBy(*CASE, "submitted_at", "request_id").agg(
+        F.bool_or(is_denied()).alias("denied"),
+        F.bool_or(is_true(is_approved())).alias("approved"),
+        F.min(approved_at).alias("approved_at"),
     )
-    in_time = OrderedGroups(CASE, ["submitted_at", "request_id"])
-    spaced = in_time.before(in_time.prepare(materialize(attempts)), previous=highest(sent))
+
+
+def _chain(attempts: DataFrame, gap_days: int) -> DataFrame:
+    sent = F.col("submitted_at")
+    spaced = _ATTEMPTS_IN_TIME.before(attempts, previous=highest(sent))
     opens = F.when(~is_true(hours_between("previous", sent) <= 24 * gap_days), sent)
     return (
-        in_time.before(spaced, last_start=highest(opens))
+        _ATTEMPTS_IN_TIME.before(spaced, last_start=highest(opens))
         .groupBy(*CASE, F.coalesce(opens, "last_start").alias("started_at"), "request_id")
         .agg(
             *[F.max(name).alias(name) for name in ("submitted_at", "denied", "approved")],

@@ -19,13 +19,17 @@ TASKS = "_tasks"
 _FEWEST_BUCKETS = 1024
 _BUCKETS_PER_PARTITION = 4
 
+# Sorting and grouping so many narrow rows takes a few hundred megabytes.
+_TASK_ROWS = 200_000
+
 
 @dataclass(frozen=True)
 class Crowding:
-    """A row's ``bucket``, and how many ``tasks`` each crowded bucket needs. False if none is crowded."""
+    """A row's ``bucket``, the ``tasks`` that each crowded bucket needs, and all rows. False if none is crowded."""
 
     bucket: Column
     tasks: dict[int, int]
+    row_count: int
 
     @classmethod
     def measure(cls, rows: DataFrame, keys: Sequence[str]) -> "Crowding":
@@ -37,7 +41,8 @@ class Crowding:
         bucket = F.pmod(F.xxhash64(F.lit(0), *typed), F.lit(buckets))
         sizes = dict(rows.groupBy(bucket.alias("bucket")).count().collect())
         most = max(limits.group_rows(rows.sparkSession), sum(sizes.values()) / partitions / 2)
-        return cls(bucket, {number: math.ceil(size / most) for number, size in sizes.items() if size > most})
+        tasks = {number: math.ceil(size / most) for number, size in sizes.items() if size > most}
+        return cls(bucket, tasks, sum(sizes.values()))
 
     def __bool__(self) -> bool:
         return bool(self.tasks)
@@ -55,6 +60,11 @@ class Crowding:
         marked = self.mark(rows)
         return marked.where(F.col(TASKS) == 1).drop(TASKS), marked.where(F.col(TASKS) > 1).drop(TASKS)
 
+    def deal(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Shuffle ordinary rows by key, to so many tasks that a task's share does not grow with the input."""
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        return rows.repartition(max(cores, math.ceil(self.row_count / _TASK_ROWS)), *keys)
+
 
 def screen(rows: DataFrame, keys: Sequence[str], may_matter: Callable[[WindowSpec], Column]) -> DataFrame:
     """Add ``may_matter``, a cheap test over a row's group that spares costlier work on the rows that fail it.
