@@ -1,13 +1,13 @@
 """Boosting one ensemble per label, all from the same cached rows and in the same passes over them."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 from pyspark import RDD, StorageLevel
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.sql import DataFrame
 
-from authpulse.ml.growing import Growth, Tree, bin_examples, grow_trees, nodes_reached, pick, routes_of
+from authpulse.ml.growing import Growth, Tree, bin_examples, bounds_of, grow_trees, masks_of, pick, places_reached
 from authpulse.ml.tree_models import as_booster
 from authpulse.scaling.scratch import scratch_scope
 from authpulse.scaling.threads import map_concurrently
@@ -42,7 +42,8 @@ def boost_together(counted: DataFrame, labels: Sequence, learner: GBTClassifier)
     try:
         for number in range(learner.getMaxIter()):
             if rounds:
-                earlier, state = state, _add_round(state, rounds[-1], learner.getStepSize() if number > 1 else 1.0)
+                step = learner.getStepSize() if number > 1 else 1.0
+                earlier, state = state, _add_round(state, rounds[-1], features, step)
             state.persist(StorageLevel.MEMORY_AND_DISK)
             if number % _ROUNDS_PER_CHECKPOINT == 0:
                 state.checkpoint()
@@ -56,12 +57,19 @@ def boost_together(counted: DataFrame, labels: Sequence, learner: GBTClassifier)
     return map_concurrently(spark, lambda trees: as_booster(spark, learner, trees, thresholds), ensembles)
 
 
-def _add_round(state: RDD, trees: Sequence[Tree], step: float) -> RDD:
+def _add_round(state: RDD, trees: Sequence[Tree], features: int, step: float) -> RDD:
     """Move each label's margins by its new tree."""
-    moves = [(routes_of(tree), step * np.array([node.mean for node in tree])) for tree in trees]
+    bounds, sizes = [], []
+    for tree in trees:
+        leaves = [number for number, node in enumerate(tree) if node.left is None]
+        bounds.append(bounds_of(tree, leaves, features))
+        sizes.append(step * np.array([0.0, *(tree[number].mean for number in leaves)]))
 
-    def add(block: tuple) -> tuple:
-        bins, counts, margins = block
-        return bins, counts, margins + np.array([pick(sizes, nodes_reached(routes, bins)) for routes, sizes in moves])
+    def add(blocks: Iterable[tuple]) -> Iterator[tuple]:
+        masks = []
+        for (codes, legend), counts, margins in blocks:
+            masks, wide = masks or [masks_of(each, legend) for each in bounds], codes.astype(np.intp)
+            moves = [pick(size, places_reached(mask, wide)) for size, mask in zip(sizes, masks, strict=True)]
+            yield (codes, legend), counts, margins + np.array(moves)
 
-    return state.map(add)
+    return state.mapPartitions(add)

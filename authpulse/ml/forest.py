@@ -83,12 +83,16 @@ def _grow_forest(
     meaning = [(1, no, 0), (1, yes, yes)]
     growth = Growth(settings.max_depth, settings.min_leaf_rows, len(thresholds), settings.features_per_split, meaning)
     trees, random = [], np.random.default_rng(settings.seed % 2**64)
-    while count := min(settings.trees - len(trees), _TREES_AT_ONCE):
-        drawn = _bootstrap(blocks, count, int(random.integers(2**63))).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            trees += grow_trees(drawn, lambda block: (pair.astype(float) for pair in block[1]), count, growth, random)
-        finally:
-            drawn.unpersist()
+    blocks.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        while count := min(settings.trees - len(trees), _TREES_AT_ONCE):
+            drawn = _bootstrap(blocks, count, int(random.integers(2**63))).persist(StorageLevel.MEMORY_AND_DISK)
+            try:
+                trees += grow_trees(drawn, lambda block: block[1], count, growth, random)
+            finally:
+                drawn.unpersist()
+    finally:
+        blocks.unpersist()
     return as_forest(counted.sparkSession, learner, trees, thresholds)
 
 
@@ -97,8 +101,8 @@ def _bootstrap(blocks: RDD, trees: int, seed: int) -> RDD:
 
     def draw(task: int, share: Iterable[tuple]) -> Iterator[tuple]:
         random = np.random.default_rng([seed, task])
-        for bins, counts in share:
-            yield bins, [narrowed(random.poisson(counts)) for _ in range(trees)]
+        for coded, counts in share:
+            yield coded, [narrowed(random.poisson(counts)) for _ in range(trees)]
 
     return blocks.mapPartitionsWithIndex(draw)
 

@@ -2,13 +2,16 @@
 
 The rows stay on the executors, cut into bins. Each Spark job adds up two figures per open node, feature and bin for
 several trees at once. The splits are chosen from those sums, whose size does not depend on the input.
+
+Features that occur in few combinations, such as a payer and its benchmarks, form a bundle with one code per
+combination. A row is placed and added once per bundle, however many features there are and however deep the tree is.
 """
 
 import sys
 from collections import deque
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -31,9 +34,17 @@ _BLOCK_ROWS = 16_000
 # A job settles no more nodes than fit into this many bins, at 16 bytes each.
 _BINS_PER_JOB = 1_500_000
 
+# The codes of a bundle fit into a byte.
+_CODES = 256
+
+_MASK_BITS = 64
+
 
 class Binned(NamedTuple):
-    """The split points of each feature, and blocks of ``(bins, counts)``: a line per feature, and one per label."""
+    """The split points of each feature, and blocks of ``((codes, legend), counts)``.
+
+    ``codes`` has a line per bundle and ``counts`` one per label. All blocks of a task have the same ``legend``.
+    """
 
     thresholds: list[np.ndarray]
     blocks: RDD
@@ -93,14 +104,43 @@ def bin_examples(counted: DataFrame, labels: Sequence) -> Binned:
             bins = np.array(list(map(np.searchsorted, thresholds, columns)), np.uint8)
             yield pa.record_batch({"bins": [bins.tobytes()], "counts": [np.array(columns[width:], np.int64).tobytes()]})
 
-    def unpack(block: Row) -> tuple[np.ndarray, np.ndarray]:
-        bins, copies = np.frombuffer(block.bins, np.uint8), np.frombuffer(block.counts, np.int64)
-        return bins.reshape(width, -1), narrowed(copies).reshape(depth, -1)
+    def unpack(blocks: Iterable[Row]) -> Iterator[tuple]:
+        if not (share := list(blocks)):
+            return
+        codes, legend = _bundle(np.hstack([np.frombuffer(block.bins, np.uint8).reshape(width, -1) for block in share]))
+        for start, block in zip(range(0, codes.shape[1], _BLOCK_ROWS), share, strict=True):
+            copies = narrowed(np.frombuffer(block.counts, np.int64)).reshape(depth, -1)
+            yield (codes[:, start : start + _BLOCK_ROWS], legend), copies
 
     tasks = task_count(counted.sparkSession, rows.count(), _BLOCK_ROWS)
     # In hash order, neighbouring rows seldom add to the same bin, and so do not wait for each other.
     ordered = rows.drop(COPIES).repartition(tasks, *names).sortWithinPartitions(F.xxhash64(*names), *names)
-    return Binned(thresholds, ordered.mapInArrow(pack, "bins binary, counts binary").rdd.map(unpack))
+    return Binned(thresholds, ordered.mapInArrow(pack, "bins binary, counts binary").rdd.mapPartitions(unpack))
+
+
+def _bundle(bins: np.ndarray) -> tuple[np.ndarray, tuple[np.ndarray, np.ndarray]]:
+    """The codes of rows, and their legend: per feature, its bundle and the bin that each code stands for.
+
+    A feature joins the bundle whose codes it multiplies least, or starts a new one if none has room for it.
+    """
+    codes, bundles = [], []
+    for line in bins.astype(np.intp):
+        joined = [_renumbered(code * BINS + line) for code in codes]
+        roomy = [place for place, code in enumerate(joined) if code.max() < _CODES]
+        if roomy:
+            bundles.append(min(roomy, key=lambda place: (joined[place].max() + 1) / (codes[place].max() + 1)))
+            codes[bundles[-1]] = joined[bundles[-1]]
+        else:
+            bundles.append(len(codes))
+            codes.append(_renumbered(line))
+    bins_of_codes = np.zeros((len(bins), _CODES), np.uint8)
+    for feature, bundle in enumerate(bundles):
+        bins_of_codes[feature, codes[bundle]] = bins[feature]
+    return np.array(codes, np.uint8), (np.array(bundles), bins_of_codes)
+
+
+def _renumbered(values: np.ndarray) -> np.ndarray:
+    return (np.bincount(values) > 0).cumsum()[values] - 1
 
 
 def narrowed(counts: np.ndarray) -> np.ndarray:
@@ -121,10 +161,25 @@ def _split_points(counted_values: Sequence[tuple[float, int]]) -> np.ndarray:
     return np.array(chosen)
 
 
-def routes_of(tree: Tree) -> tuple[int, np.ndarray]:
-    """A tree in the form that ``nodes_reached`` takes. A leaf leads to itself."""
-    steps = [(node.feature, node.last_bin, node.left or number) for number, node in enumerate(tree)]
-    return tree[-1].depth, np.array(steps).T.copy()
+def bounds_of(tree: Tree, nodes: Sequence[int], features: int) -> np.ndarray:
+    """For each of some nodes of a tree and each feature, the first and the last bin that lead there."""
+    bounds = np.tile(np.array([0, BINS], np.uint8), (len(tree), features, 1))
+    for number, node in enumerate(tree):
+        if node.left is not None:
+            bounds[node.left : node.left + 2] = bounds[number]
+            bounds[node.left, node.feature, 1] = node.last_bin
+            bounds[node.left + 1, node.feature, 0] = node.last_bin + 1
+    return bounds[nodes]
+
+
+def masks_of(bounds: np.ndarray, legend: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """By word, bundle and code: a bit for each node whose bounds the code lies within."""
+    (bundles, bins), (first, last) = legend, bounds.T[:, :, None]
+    within = (first <= bins[..., None]) & (bins[..., None] <= last)
+    bits = np.zeros((bundles.max() + 1, _CODES, len(bounds) + -len(bounds) % _MASK_BITS), bool)
+    for bundle, lines in enumerate(bits):
+        lines[:, : len(bounds)] = within[bundles == bundle].all(axis=0)
+    return np.packbits(bits, axis=2, bitorder="little").view("<i8").transpose(2, 0, 1).copy()
 
 
 def pick(values: np.ndarray, places: np.ndarray) -> np.ndarray:
@@ -132,15 +187,13 @@ def pick(values: np.ndarray, places: np.ndarray) -> np.ndarray:
     return values.take(places, mode="wrap")
 
 
-def nodes_reached(routes: tuple[int, np.ndarray], bins: np.ndarray) -> np.ndarray:
-    """The number of the node at which each row of a block ends up."""
-    (depth, (feature, last_bin, left)), rows = routes, np.arange(bins.shape[1])
-    if not depth:
-        return np.zeros_like(rows)
-    nodes, starts = left[0] + (bins[feature[0]] > last_bin[0]), feature * len(rows)
-    for _ in range(depth - 1):
-        nodes = pick(left, nodes) + (pick(bins, pick(starts, nodes) + rows) > pick(last_bin, nodes))
-    return nodes
+def places_reached(masks: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    """For each row, the place from 1 of the one node that all its codes have a bit for, or 0 if there is none."""
+    places = np.zeros(codes.shape[1], np.intp)
+    for number, word in enumerate(masks):
+        _, bit = np.frexp(reduce(np.bitwise_and, map(pick, word, codes)))
+        places += bit + (bit > 0) * (number * _MASK_BITS) if number else bit
+    return places
 
 
 def grow_trees(
@@ -152,7 +205,7 @@ def grow_trees(
 ) -> list[Tree]:
     """Grow trees side by side, taking the splits that most reduce the weighted variance of the target.
 
-    Each block starts with its bins. ``figures`` gives, tree by tree, the two figures of each of a block's rows.
+    Each block starts with its codes and legend. ``figures`` gives, tree by tree, the two figures of each of its rows.
     """
     trees = [[Node(depth=0)] for _ in range(count)]
     waiting = [deque([0]) for _ in trees]
@@ -161,7 +214,8 @@ def grow_trees(
     while any(waiting):
         opened = [[queue.popleft() for _ in range(min(len(queue), most_nodes))] for queue in waiting]
         offered = [np.sort(random.random((len(nodes), growth.features)).argsort()[:, :tried]) for nodes in opened]
-        questions = list(zip(map(routes_of, trees), opened, offered, strict=True))
+        bounds = [bounds_of(tree, nodes, growth.features) for tree, nodes in zip(trees, opened, strict=True)]
+        questions = list(zip(bounds, offered, strict=True))
         tallies = blocks.mapPartitions(partial(_tally, questions, figures))
         if blocks.getNumPartitions() * sum(features.size for features in offered) * BINS > _BINS_PER_JOB:
             tallies = tallies.reduceByKey(np.add, min(count, blocks.getNumPartitions()))
@@ -175,24 +229,25 @@ def grow_trees(
 
 def _tally(questions: Sequence[tuple], figures: Callable, blocks: Iterable[tuple]) -> Iterator[tuple[int, np.ndarray]]:
     """Per tree, the sums of a task's rows by offered feature, figure, open node and bin."""
-    # Rows at nodes that are not open are added to a spare last node.
-    sums = [np.zeros((offered.shape[1], 2, (len(opened) + 1) * BINS)) for _, opened, offered in questions]
-    for block in blocks:
-        bins, rows = block[0], np.arange(block[0].shape[1])
-        for (routes, opened, offered), pair, tally in zip(questions, figures(block), sums, strict=True):
-            if not opened:
-                continue
-            place_of_node = np.full(routes[1].shape[1], len(opened))
-            place_of_node[opened] = range(len(opened))
-            places = pick(place_of_node, nodes_reached(routes, bins))
-            first_cells, is_offered_all = places * BINS, offered.shape[1] == len(bins)
-            for slot, starts in enumerate(offered.T * len(rows)):
-                cells = first_cells + (bins[slot] if is_offered_all else pick(bins, pick(starts, places) + rows))
-                for line, figure in zip(tally[slot], pair, strict=True):
-                    line += np.bincount(cells, figure, len(line))
-    for number, ((_, opened, _), tally) in enumerate(zip(questions, sums, strict=True)):
-        if opened:
-            yield number, tally.reshape(len(tally), 2, -1, BINS)[:, :, :-1]
+    if not (share := list(blocks)):
+        return
+    _, legend = share[0][0]
+    (bundles, bins), coded = legend, [block[0][0].astype(np.intp) for block in share]
+    for number, ((bounds, offered), *pairs) in enumerate(zip(questions, *map(figures, share), strict=True)):
+        if not len(bounds):
+            continue
+        # Rows at nodes that are not open are added to a spare first node.
+        masks, by_code = masks_of(bounds, legend), np.zeros((bundles.max() + 1, len(bounds) + 1, _CODES), complex)
+        for codes, pair in zip(coded, pairs, strict=True):
+            # As the parts of a complex number, both figures are added in one go.
+            first_cells, both = places_reached(masks, codes) * _CODES, np.empty(codes.shape[1], complex)
+            both.real, both.imag = pair
+            for sums, line in zip(by_code, codes, strict=True):
+                np.add.at(sums.ravel(), first_cells + line, both)
+        by_bin = np.zeros((*offered.T.shape, BINS), complex)
+        cells = np.arange(offered.size)[:, None] * BINS + bins[offered.T.ravel()]
+        np.add.at(by_bin.ravel(), cells.ravel(), by_code[bundles[offered.T], np.arange(len(bounds)) + 1].ravel())
+        yield number, np.stack([by_bin.real, by_bin.imag], axis=1)
 
 
 def _split(tree: Tree, opened: Sequence[int], offered: np.ndarray, tally: np.ndarray, growth: Growth) -> list[int]:

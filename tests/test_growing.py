@@ -82,3 +82,27 @@ def test_the_trials_of_a_cross_validation_grow_from_counts_once_they_are_large_t
     job, settings = TrainingJob(*staged(spark, *rows)[:3]), ForestSettings(2, features_per_split=10, most_rows=150)
     trials = validation.cross_validate(job.examples, job.space, settings, [1], [5], folds=2)
     assert trials.collect() == [(1, 5, 200, 1.0, 1.0, 1.0, True)]
+
+
+def test_features_that_go_together_are_added_up_as_one(spark):
+    features = "struct(id % 40 AS payer, id div 40 AS procedure, id % 40 % 7 AS hours, id div 400 AS specialty)"
+    rows = spark.range(2400).selectExpr(f"{features} AS features", "id % 2 AS label")
+    (((codes, (bundles, bins)), _),) = growing.bin_examples(count_examples(rows, "label"), [0, 1]).blocks.collect()
+    assert codes.shape == (2, 2400) and list(bundles) == [0, 1, 0, 1]
+    decoded = zip(*(line[codes[bundle]] for line, bundle in zip(bins, bundles, strict=True)), strict=True)
+    assert sorted(decoded) == sorted(rows.select("features.*").collect())
+
+
+def test_every_leaf_of_a_wide_tree_holds_exactly_the_rows_that_its_splits_lead_to(examples, monkeypatch):
+    monkeypatch.setattr(growing, "_BLOCK_ROWS", 100)
+    thresholds, blocks = growing.bin_examples(count_examples(examples, "label"), [0, 1])
+    growth = growing.Growth(12, 2, 3, 3, meaning=[(1, 1, 0), (1, 1, 1)])
+    (tree,) = growing.grow_trees(blocks, lambda block: [block[1]], 1, growth, np.random.default_rng(0))
+    assert sum(node.depth == 11 for node in tree) > 64
+    walked = np.zeros((len(tree), 2))
+    for features, label, _ in examples.collect():
+        number = 0
+        while (node := tree[number]).left is not None:
+            number = node.left + (features[node.feature] > thresholds[node.feature][node.last_bin])
+        walked[number] += 1, label
+    assert walked.tolist() == [[node.rows, node.total] if node.left is None else [0, 0] for node in tree]
