@@ -72,7 +72,9 @@ def score_once(rows: DataFrame, score: Callable[[DataFrame], DataFrame]) -> Data
     """Add the columns that ``score`` adds to the rows' distinct ``features``."""
     # The partition count is fixed because adaptive execution goes by bytes, and these few bytes are much work.
     distinct = rows.select("features.*").distinct().select(F.struct("*").alias("features"))
-    scores = score(distinct.repartition(rows.sparkSession.sparkContext.defaultParallelism, "features"))
+    dealt = distinct.repartition(rows.sparkSession.sparkContext.defaultParallelism, "features")
+    # In order, a row takes nearly the same paths as the one before it, and finds their nodes in the processor's cache.
+    scores = score(dealt.sortWithinPartitions("features"))
     return join_summary(rows, scores, ["features"]).select(*rows.columns, *scores.drop("features").columns)
 
 

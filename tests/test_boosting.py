@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from authpulse.ml import boosting
+from authpulse.ml.instances import score_once
 from authpulse.ml.reasons import BoostingSettings, ReasonModel
 
 
@@ -41,3 +42,11 @@ def test_many_denials_are_not_cached_and_passed_over_once_per_reason(spark, monk
     monkeypatch.setattr("authpulse.ml.reasons.as_instances", lambda *_: pytest.fail("a reason got its own copy"))
     model = ReasonModel.fit(denials(spark, 200_000, 10_000, 3), BoostingSettings(iterations=2, max_depth=2))
     assert [(booster.getNumTrees, booster.totalNumNodes) for booster in model.boosters] == [(2, 14)] * 3
+
+
+def test_each_task_scores_its_feature_rows_in_order(spark):
+    def take_turns(distinct):
+        return distinct.withColumns({"task": F.spark_partition_id(), "turn": F.monotonically_increasing_id()})
+
+    scored = score_once(denials(spark, 2000, 150, 3), take_turns).orderBy("turn").select("task", "features").collect()
+    assert len(scored) == 2000 and scored == sorted(scored)
