@@ -12,7 +12,7 @@ from authpulse.functions.numbers import sum_or_zero
 from authpulse.functions.text import empty_as_null
 from authpulse.scaling.threads import map_concurrently
 from authpulse.sources import files, schemas
-from authpulse.sources.csv_files import read_csv, write_csv
+from authpulse.sources.csv_files import read_written_csv, write_csv
 from authpulse.sources.warehouse import Snapshot, Warehouse
 
 
@@ -44,7 +44,8 @@ def export_tables(tables: Mapping[str, DataFrame], exports: Warehouse) -> dict[s
 
 def read_export(exports: Snapshot, name: str) -> DataFrame:
     """Read a table back from its exported files, in the types that it had."""
-    return read_csv(exports.spark, export_path(exports, name), StructType.fromJson(exports.notes[f"{name}.csv"]))
+    schema = StructType.fromJson(exports.notes[f"{name}.csv"])
+    return read_written_csv(exports.spark, export_path(exports, name), schema)
 
 
 def verify_exports(tables: Mapping[str, DataFrame], exports: Warehouse) -> DataFrame:
@@ -57,12 +58,13 @@ def verify_exports(tables: Mapping[str, DataFrame], exports: Warehouse) -> DataF
 def _compare(name: str, table: DataFrame, exported: DataFrame) -> DataFrame:
     """Count each distinct row on both sides. Rows are shuffled as digests; empty text counts as null."""
     values = [empty_as_null(field.name) if field.dataType == schemas.TEXT else field.name for field in table.schema]
-    blanks = [F.isnull(value).cast("int") for value in values]
+    # Counting them in an array takes a fraction of the time of a long chain of checked additions.
+    blanks = F.array(*map(F.isnull, values))
     # A hash skips nulls, so where they are is hashed as well.
-    digest = F.xxhash64(*values, *blanks).alias("digest")
+    digest = F.xxhash64(*values, blanks).alias("digest")
     written = table.select(digest, F.lit(1).alias("written"), F.lit(0).alias("found"), F.lit(0).alias("blanks"))
     return (
-        written.union(exported.select(digest, F.lit(0), F.lit(1), sum(blanks)))
+        written.union(exported.select(digest, F.lit(0), F.lit(1), F.size(F.array_remove(blanks, False))))
         .groupBy("digest")
         .agg(*sums("written", "found", "blanks"))
         .agg(

@@ -10,14 +10,9 @@ from authpulse.sources import schemas
 LINE_PLACE = ("file_name", "split_start", "position")
 
 # The dialect that spreadsheets and dashboard tools expect: doubled quotes, plain times, outer spaces kept.
-_DIALECT = {
-    "header": True,
-    "escape": '"',
-    "dateFormat": "yyyy-MM-dd",
-    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
+_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_TIME_PATTERNS = {"dateFormat": "yyyy-MM-dd", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss"}
+_STRICT = {"mode": "FAILFAST", "enforceSchema": False, "nullValue": "\0"}
 
 # A file whose records may span lines cannot be split between tasks, so no file gets more than this.
 _RECORDS_PER_FILE = 500_000
@@ -29,7 +24,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None, s
     A malformed record or a header that differs from the schema fails the job. An empty field is null,
     whereas ``""`` is empty text. Large files are split between tasks only if no field ``spans_lines``.
     """
-    reader = spark.read.options(**_DIALECT, mode="FAILFAST", enforceSchema=False, nullValue="\0")
+    reader = spark.read.options(**_DIALECT, **_TIME_PATTERNS, **_STRICT)
     return reader.csv(path, schema=schema, inferSchema=schema is None, multiLine=spans_lines)
 
 
@@ -43,7 +38,12 @@ def write_csv(rows: DataFrame, path: str) -> None:
     """Write a new folder of headed UTF-8 CSV files, with booleans as True and False and nulls as empty fields."""
     flags = [field.name for field in rows.schema if field.dataType == schemas.FLAG]
     worded = rows.withColumns({name: F.when(F.col(name), "True").when(~F.col(name), "False") for name in flags})
-    worded.write.options(**_DIALECT, maxRecordsPerFile=_RECORDS_PER_FILE).csv(path)
+    worded.write.options(**_DIALECT, **_TIME_PATTERNS, maxRecordsPerFile=_RECORDS_PER_FILE).csv(path)
+
+
+def read_written_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """``read_csv`` for the files of ``write_csv``, whose ISO times Spark parses faster when given no pattern."""
+    return spark.read.options(**_DIALECT, **_STRICT, preferDate=False).csv(path, schema=schema, multiLine=True)
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:

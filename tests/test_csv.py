@@ -102,6 +102,25 @@ def test_verification_notices_changed_and_lost_rows(spark, warehouse):
     assert values(export.verify_exports(wanted, warehouse), "differing_rows") == [2]
 
 
+def test_verification_counts_empty_fields_without_an_addition_per_column(spark, warehouse, capsys):
+    def diagonal(shift: int):
+        return {"wide": spark.range(3).selectExpr(*[f"if(id + {shift} = {at}, 7, null) AS c{at}" for at in range(30)])}
+
+    export.export_tables(diagonal(0), warehouse)
+    report = export.verify_exports(diagonal(1), warehouse)
+    report.explain()
+    assert capsys.readouterr().out.count(" + cast(isnull(") == 0
+    assert report.collect() == [("wide", 3, 30, 87, 1)]
+
+
+def test_exported_times_come_back_from_any_year_and_from_an_hour_that_clocks_skip(spark, warehouse):
+    moments = ["0001-01-01", "1582-10-10 12:00:00", "2025-03-09 02:30:00", "9999-12-31 23:59:59", "+10000-01-01", None]
+    texts = spark.createDataFrame([(moment,) for moment in moments], "text string")
+    tables = {"times": texts.selectExpr("cast(text AS timestamp_ntz) AS time", "cast(text AS date) AS day")}
+    export.export_tables(tables, warehouse)
+    assert export.verify_exports(tables, warehouse).collect() == [("times", 6, 2, 2, 0)]
+
+
 def test_types_are_inferred_only_without_a_schema(spark, tmp_path):
     path = f"{write_delivery(tmp_path / 'delivery', [GOOD])}/pa_requests.csv"
     assert values(csv_files.read_csv(spark, path), "procedure_code", "is_urgent") == [(1, False)]
