@@ -44,7 +44,8 @@ def boost_together(counted: DataFrame, labels: Sequence, learner: GBTClassifier)
             if rounds:
                 step = learner.getStepSize() if number > 1 else 1.0
                 earlier, state = state, _add_round(state, rounds[-1], features, step)
-            state.persist(StorageLevel.MEMORY_AND_DISK)
+            # The blocks are bytes already. Any other level would compress them, only to unpack them for every job.
+            state.persist(StorageLevel.MEMORY_AND_DISK_DESER)
             if number % _ROUNDS_PER_CHECKPOINT == 0:
                 state.checkpoint()
             rounds.append(grow_trees(state, gradients if rounds else signs, len(labels), growth, random))

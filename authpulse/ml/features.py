@@ -11,6 +11,7 @@ from authpulse.functions.records import one_row_each, record
 from authpulse.functions.status import is_approved, is_decided, is_denied
 from authpulse.functions.times import is_weekend, moment
 from authpulse.operators.enrichment import join_payers, join_procedures
+from authpulse.scaling.copies import COPIES
 from authpulse.scaling.joins import join_lookup
 from authpulse.scaling.running import OrderedGroups, total
 from authpulse.scaling.scratch import materialize
@@ -78,6 +79,25 @@ def denied_examples(examples: DataFrame) -> DataFrame:
     return examples.dropna(subset=["reason_code"])
 
 
+def group_alike(examples: DataFrame, label: str) -> DataFrame:
+    """One row to form features from per payer, procedure, urgency and hour of the week, in that order within a task.
+
+    Its examples have equal features in any feature space. ``labels`` lists each ``label`` of theirs with its copies.
+    """
+    keys, first_time = ["payer_id", "procedure_code", "is_urgent", "hour"], F.min("submitted_at").alias("submitted_at")
+    return (
+        examples.withColumn("hour", F.weekday("submitted_at") * 24 + F.hour("submitted_at"))
+        .groupBy(*keys, label)
+        .agg(first_time, F.count("*").alias(COPIES))
+        # The partition count is fixed because adaptive execution goes by bytes, and these few bytes are much work.
+        .repartition(examples.sparkSession.sparkContext.defaultParallelism, *keys)
+        .groupBy(*keys)
+        .agg(first_time, F.collect_list(F.struct(label, COPIES)).alias("labels"))
+        .sortWithinPartitions(*keys)
+        .drop("hour")
+    )
+
+
 def dropped_examples(requests: DataFrame, payers: DataFrame, procedures: DataFrame) -> DataFrame:
     """One row: how many decided requests training loses to a missing value, in all and per value."""
     missing = [F.isnull(name) for name in _NEEDED_FOR_TRAINING]

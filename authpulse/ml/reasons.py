@@ -96,17 +96,18 @@ class ReasonModel:
 
         The probabilities sum to 1, and equal ones go to the greater code.
         """
-        return score_once(rows, self._rank_reasons)
+        return score_once(rows, self.rank_reasons)
 
-    def _rank_reasons(self, distinct: DataFrame) -> DataFrame:
+    def rank_reasons(self, distinct: DataFrame) -> DataFrame:
+        """``with_risks`` for rows whose features are distinct already, which takes no shuffle."""
         scored, candidates = distinct, []
         for number, (reason, booster) in enumerate(zip(self.reasons, self.boosters, strict=True)):
             scored = predict(scored, booster, f"score_{number}")
             candidates.append(record(score=F.col(f"score_{number}"), reason_code=reason))
-        ranked = scored.select("features", F.sort_array(F.array(*candidates), asc=False).alias("ranked"))
+        ranked = scored.select(*distinct.columns, F.sort_array(F.array(*candidates), asc=False).alias("ranked"))
         all_scores = F.aggregate("ranked.score", F.lit(0.0), lambda so_far, score: so_far + score)
 
         def risk(candidate: Column) -> Column:
             return record(reason_code=candidate["reason_code"], reason_probability=candidate["score"] / all_scores)
 
-        return ranked.select("features", F.transform("ranked", risk).alias("risks"))
+        return ranked.select(*distinct.columns, F.transform("ranked", risk).alias("risks"))

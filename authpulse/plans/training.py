@@ -13,9 +13,11 @@ from authpulse.ml import evaluation, features, splits
 from authpulse.ml.bundle import Bundle
 from authpulse.ml.features import FeatureSpace
 from authpulse.ml.forest import ForestSettings, feature_importances, fit_forest
+from authpulse.ml.instances import predict
 from authpulse.ml.reasons import BoostingSettings, ReasonModel
 from authpulse.ml.splits import is_held_out
 from authpulse.ml.validation import split_in_time
+from authpulse.scaling.copies import expand_copies
 from authpulse.scaling.scratch import materialize
 from authpulse.scaling.threads import run_concurrently
 from authpulse.sources.warehouse import Release, Warehouse
@@ -105,9 +107,12 @@ class TrainingJob:
         return self.space.with_features(split.where(side))
 
 
+def _predicted() -> Column:
+    return indicator(F.col("approval_probability") > 0.5).alias("predicted")
+
+
 def _predict_approvals(rows: DataFrame, bundle: Bundle) -> DataFrame:
-    scored = bundle.with_approval_probability(rows)
-    return scored.withColumn("predicted", indicator(F.col("approval_probability") > 0.5))
+    return bundle.with_approval_probability(rows).select("*", _predicted())
 
 
 def _predict_reasons(rows: DataFrame, bundle: Bundle) -> DataFrame:
@@ -199,11 +204,12 @@ def train_bundle(job: TrainingJob, models: Warehouse) -> DataFrame:
 
 
 def _retest_approvals(job: TrainingJob, fitted: Bundle, reloaded: Bundle) -> DataFrame:
-    first = fitted.with_approval_probability(job.held_out(job.approval_split))
-    first = first.select(*job.examples.columns, F.col("approval_probability").alias("as_fitted"))
-    again = _predict_approvals(reloaded.space.with_features(first), reloaded)
+    groups = features.group_alike(job.approval_split.where(is_held_out()), "target")
+    first = predict(fitted.space.with_features(groups), fitted.approval, "as_fitted")
+    first = first.select(*groups.columns, "as_fitted")
+    again = predict(reloaded.space.with_features(first), reloaded.approval, "approval_probability")
     gap = F.abs(F.col("approval_probability") - F.col("as_fitted"))
-    return materialize(again.select("target", "approval_probability", "predicted", gap.alias("reload_gap")))
+    return _ungrouped(again.select("labels", "approval_probability", _predicted(), gap.alias("reload_gap")))
 
 
 def _retest_reasons(job: TrainingJob, fitted: Bundle, reloaded: Bundle) -> DataFrame:
@@ -211,11 +217,17 @@ def _retest_reasons(job: TrainingJob, fitted: Bundle, reloaded: Bundle) -> DataF
         moved = F.abs(before["reason_probability"] - after["reason_probability"])
         return F.when(before["reason_code"] == after["reason_code"], moved).otherwise(1.0)
 
-    first = fitted.with_risks(job.held_out(job.reason_split))
-    first = first.select(*job.examples.columns, F.col("risks").alias("as_fitted"))
-    again = _predict_reasons(reloaded.space.with_features(first), reloaded)
-    largest_gap = F.array_max(F.zip_with("as_fitted", "risks", gap))
-    return materialize(again.select("reason_code", "predicted_reason", largest_gap.alias("reload_gap")))
+    groups = features.group_alike(job.reason_split.where(is_held_out()), "reason_code")
+    first = fitted.reasons.rank_reasons(fitted.space.with_features(groups))
+    first = first.select(*groups.columns, F.col("risks").alias("as_fitted"))
+    again = reloaded.reasons.rank_reasons(reloaded.space.with_features(first))
+    likeliest, largest_gap = F.col("risks")[0]["reason_code"], F.array_max(F.zip_with("as_fitted", "risks", gap))
+    return _ungrouped(again.select("labels", likeliest.alias("predicted_reason"), largest_gap.alias("reload_gap")))
+
+
+def _ungrouped(scored: DataFrame) -> DataFrame:
+    """One row per example of scored groups, with its label and its group's scores."""
+    return materialize(expand_copies(materialize(scored).select("*", F.inline("labels")).drop("labels")))
 
 
 def _summary(
