@@ -67,6 +67,10 @@ class Bundle:
         """Add ``risks``, the denial reasons with their probabilities, likeliest first."""
         return _required(self.reasons, REASON_MODEL).with_risks(rows)
 
+    def rank_reasons(self, distinct: DataFrame) -> DataFrame:
+        """``with_risks`` for rows whose features are distinct already."""
+        return _required(self.reasons, REASON_MODEL).rank_reasons(distinct)
+
 
 def _required[Model](model: Model | None, name: str) -> Model:
     if model is None:

@@ -14,7 +14,17 @@ from pyspark.sql import functions as F
 from authpulse.functions.numbers import indicator
 from authpulse.functions.records import record
 from authpulse.ml.boosting import boost_together
-from authpulse.ml.instances import BINS, LEARNER_COLUMNS, as_instances, count_examples, predict, score_once, task_count
+from authpulse.ml.ensembles import probabilities
+from authpulse.ml.instances import (
+    BINS,
+    LEARNER_COLUMNS,
+    as_instances,
+    count_examples,
+    feature_array,
+    feature_names,
+    score_once,
+    task_count,
+)
 from authpulse.ml.splits import SEED
 from authpulse.scaling.copies import COPIES
 from authpulse.scaling.threads import map_concurrently
@@ -100,10 +110,8 @@ class ReasonModel:
 
     def rank_reasons(self, distinct: DataFrame) -> DataFrame:
         """``with_risks`` for rows whose features are distinct already, which takes no shuffle."""
-        scored, candidates = distinct, []
-        for number, (reason, booster) in enumerate(zip(self.reasons, self.boosters, strict=True)):
-            scored = predict(scored, booster, f"score_{number}")
-            candidates.append(record(score=F.col(f"score_{number}"), reason_code=reason))
+        scored = distinct.withColumn("_scores", probabilities(self.boosters, feature_array(feature_names(distinct))))
+        candidates = [record(score=F.col("_scores")[at], reason_code=reason) for at, reason in enumerate(self.reasons)]
         ranked = scored.select(*distinct.columns, F.sort_array(F.array(*candidates), asc=False).alias("ranked"))
         all_scores = F.aggregate("ranked.score", F.lit(0.0), lambda so_far, score: so_far + score)
 

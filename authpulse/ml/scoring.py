@@ -70,7 +70,7 @@ def with_worded_risks(rows: DataFrame, bundle: Bundle, reasons: DataFrame, top:
     )
 
     def word(distinct: DataFrame) -> DataFrame:
-        listed = bundle.with_risks(distinct).select("features", F.posexplode(F.slice("risks", 1, top)))
+        listed = bundle.rank_reasons(distinct).select("features", F.posexplode(F.slice("risks", 1, top)))
         labelled = denials.with_reason_label(listed.select("features", "pos", "col.*"), reasons, "reason_code")
         return labelled.groupBy("features").agg(F.sort_array(F.collect_list(risk)).alias("risks"))
 

@@ -3,10 +3,11 @@
 from dataclasses import replace
 
 import pytest
+from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import functions as F
 
 from authpulse.ml import boosting
-from authpulse.ml.instances import score_once
+from authpulse.ml.instances import predict, score_once
 from authpulse.ml.reasons import BoostingSettings, ReasonModel
 
 
@@ -50,3 +51,25 @@ def test_each_task_scores_its_feature_rows_in_order(spark):
 
     scored = score_once(denials(spark, 2000, 150, 3), take_turns).orderBy("turn").select("task", "features").collect()
     assert len(scored) == 2000 and scored == sorted(scored)
+
+
+@pytest.mark.parametrize("depth", [0, 7])
+def test_one_walk_through_all_ensembles_gives_the_probabilities_of_mllib(spark, monkeypatch, depth):
+    model = ReasonModel.fit(denials(spark, 1000, 150, 3), BoostingSettings(iterations=3, max_depth=depth))
+    # The halves lie exactly on thresholds.
+    features = "struct(if(id = 0, double('nan'), id % 401 / 2) AS procedure, id % 15 / 2 AS day, id % 2 AS urgent)"
+    scored = rows = spark.range(20_000).selectExpr(f"{features} AS features")
+    for reason, booster in zip(model.reasons, model.boosters, strict=True):
+        scored = predict(scored, booster, f"score_{reason}")
+    expected = {
+        (row.features, reason): row[f"score_{reason}"] / sum(row[1:])
+        for row in scored.collect()
+        if row.features.procedure >= 0
+        for reason in model.reasons
+    }
+    (_, *unknown) = scored.first()
+
+    monkeypatch.setattr(GBTClassificationModel, "transform", lambda *_: pytest.fail("an ensemble was walked alone"))
+    assert risks(model, rows.where(~F.isnan("features.procedure"))) == pytest.approx(expected, abs=1e-12)
+    found = dict(model.rank_reasons(rows.limit(1)).first().risks)
+    assert [found[reason] * sum(unknown) for reason in model.reasons] == pytest.approx(unknown, abs=1e-12)
