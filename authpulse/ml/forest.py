@@ -21,6 +21,9 @@ from authpulse.sources.tables import small_table
 # Every task sends statistics for every open node of every tree, which pays only with this many rows to read.
 _TASK_ROWS = 4_000
 
+# For each level, MLlib reads about 16 cached bytes per instance and tree. This keeps a task's share to 400 MB.
+_MOST_DRAWS_PER_TASK = 25_000_000
+
 # Trees that grow side by side have their bootstrap counts cached, at about four bytes per tree and feature row.
 _TREES_AT_ONCE = 50
 
@@ -69,7 +72,7 @@ def fit_forest_on_counts(counted: DataFrame, settings: ForestSettings) -> Random
     class_weight = F.when(F.col("label") == 1, class_weights.get(1)).otherwise(class_weights.get(0))
     # MLlib draws its bootstrap and measures its leaves by instances, not by weight, so every row is an instance.
     weighted = expand_copies(counted.select("features", "label", COPIES)).withColumn("weight", class_weight)
-    tasks = task_count(counted.sparkSession, sum(sizes.values()), _TASK_ROWS)
+    tasks = task_count(counted.sparkSession, sum(sizes.values()), _TASK_ROWS, _MOST_DRAWS_PER_TASK // settings.trees)
     # The copy leaves out the training summary. That holds the session, which cannot always be sent to executors.
     return forest.fit(as_instances(weighted, tasks)).copy()
 

@@ -23,7 +23,7 @@ LEARNER_COLUMNS = {"featuresCol": "vector", "labelCol": "label", "weightCol": "w
 # Enough split points to tell every payer from its neighbours.
 BINS = 64
 
-# A forest caches about 2 KB per instance, so this keeps a task's share to a gigabyte.
+# At a few hundred cached bytes per row, this keeps a task's share to about 100 MB.
 _MOST_PER_TASK = 500_000
 
 
@@ -48,10 +48,10 @@ def count_examples(examples: DataFrame, label: str, *by: str) -> DataFrame:
     return counted.select(*by, F.struct(*feature_names(examples)).alias("features"), "label", COPIES)
 
 
-def task_count(spark: SparkSession, instances: int, fewest_per_task: int) -> int:
+def task_count(spark: SparkSession, instances: int, fewest_per_task: int, most_per_task: int = _MOST_PER_TASK) -> int:
     """Use the whole cluster unless tasks would get too few instances to be worth it, and more tasks if too many."""
     worthwhile = min(math.ceil(instances / fewest_per_task), spark.sparkContext.defaultParallelism)
-    return max(worthwhile, math.ceil(instances / _MOST_PER_TASK))
+    return max(worthwhile, math.ceil(instances / most_per_task))
 
 
 def as_instances(weighted: DataFrame, tasks: int) -> DataFrame:

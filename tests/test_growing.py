@@ -106,3 +106,17 @@ def test_every_leaf_of_a_wide_tree_holds_exactly_the_rows_that_its_splits_lead_t
             number = node.left + (features[node.feature] > thresholds[node.feature][node.last_bin])
         walked[number] += 1, label
     assert walked.tolist() == [[node.rows, node.total] if node.left is None else [0, 0] for node in tree]
+
+
+@pytest.mark.parametrize(("trees", "most_per_task"), [(200, 125_000), (1000, 25_000)])
+def test_the_more_trees_mllib_fits_the_fewer_instances_a_task_holds(spark, monkeypatch, trees, most_per_task):
+    shares = []
+
+    def note_share(weighted, tasks):
+        shares.append(weighted.count() / tasks)
+        raise InterruptedError
+
+    monkeypatch.setattr("authpulse.ml.forest.as_instances", note_share)
+    with pytest.raises(InterruptedError):
+        fit_forest_on_counts(separable(spark, ForestSettings.most_rows // 2), ForestSettings(trees=trees))
+    assert 0 < shares[0] <= most_per_task
