@@ -13,6 +13,9 @@ PROVIDER_COLUMNS = ("provider_name", "provider_specialty", "provider_state", "or
 CALENDAR_COLUMNS = ("submission_week", "submission_month", "submission_dow")
 STANDING_COLUMNS = ("urgency_type", "sla_status", "hours_until_breach")
 
+# So many whole requests take a few hundred megabytes, so a task that has to sort them can do so in memory.
+_TASK_REQUESTS = 500_000
+
 
 def join_payers(rows: DataFrame, payers: DataFrame) -> DataFrame:
     """Add the payer's name and its two benchmarks."""
@@ -32,7 +35,8 @@ def join_procedures(rows: DataFrame, procedures: DataFrame) -> DataFrame:
 
 def join_providers(rows: DataFrame, providers: DataFrame) -> DataFrame:
     """Add the provider's name, specialty, state and organization."""
-    return join_lookup(rows, providers.select("provider_npi", *PROVIDER_COLUMNS), ["provider_npi"])
+    details = providers.select("provider_npi", *PROVIDER_COLUMNS)
+    return join_lookup(rows, details, ["provider_npi"], task_rows=_TASK_REQUESTS)
 
 
 def with_calendar(requests: DataFrame) -> DataFrame:

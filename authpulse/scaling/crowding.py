@@ -25,24 +25,35 @@ _TASK_ROWS = 200_000
 
 @dataclass(frozen=True)
 class Crowding:
-    """A row's ``bucket``, the ``tasks`` that each crowded bucket needs, and all rows. False if none is crowded."""
+    """A row's ``bucket``, the ``tasks`` that each crowded bucket needs, and all rows. False if none is crowded.
+
+    ``partitions`` is the number of tasks that the rows are to be shared among.
+    """
 
     bucket: Column
     tasks: dict[int, int]
     row_count: int
+    partitions: int
 
     @classmethod
-    def measure(cls, rows: DataFrame, keys: Sequence[str]) -> "Crowding":
-        """Count the rows, reading only their keys. A bucket is crowded beyond half of a task's even share."""
+    def measure(cls, rows: DataFrame, keys: Sequence[str], task_rows: float = math.inf) -> "Crowding":
+        """Count the rows, reading only their keys. A bucket is crowded beyond half of a task's even share.
+
+        The tasks are the session's shuffle partitions, or more if an even share would exceed ``task_rows``.
+        """
         partitions = limits.shuffle_partitions(rows.sparkSession)
         buckets = max(_FEWEST_BUCKETS, _BUCKETS_PER_PARTITION * partitions)
         # With the casts, a key has the same bucket in another table that stores it in a wider type.
         typed = [F.col(key).try_cast(kind) for key, kind in rows.select(*keys).dtypes]
         bucket = F.pmod(F.xxhash64(F.lit(0), *typed), F.lit(buckets))
         sizes = dict(rows.groupBy(bucket.alias("bucket")).count().collect())
-        most = max(limits.group_rows(rows.sparkSession), sum(sizes.values()) / partitions / 2)
+        row_count = sum(sizes.values())
+        partitions = max(partitions, math.ceil(row_count / task_rows))
+        # However many tasks there are, a bucket of the usual size is not crowded.
+        share = row_count / min(partitions, buckets // _BUCKETS_PER_PARTITION)
+        most = max(limits.group_rows(rows.sparkSession), share / 2)
         tasks = {number: math.ceil(size / most) for number, size in sizes.items() if size > most}
-        return cls(bucket, tasks, sum(sizes.values()))
+        return cls(bucket, tasks, row_count, partitions)
 
     def __bool__(self) -> bool:
         return bool(self.tasks)

@@ -1,5 +1,6 @@
 """Joins that stay even when a few keys hold most of the rows."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -10,14 +11,17 @@ from authpulse.scaling.crowding import TASKS, Crowding
 from authpulse.scaling.scratch import materialize
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", task_rows: float = math.inf
+) -> DataFrame:
     """Join by broadcast if the lookup is small enough, and otherwise by a shuffle that salts heavy keys.
 
     ``how`` is 'left', 'inner', 'semi' or 'anti'. Null keys match nothing; to match nulls, join on a struct.
+    A shuffle takes more tasks than the session's if those would get more than ``task_rows`` each.
     """
     if limits.fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
-    return _salted_join(rows, lookup, list(keys), how)
+    return _salted_join(rows, lookup, list(keys), how, task_rows)
 
 
 def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -52,15 +56,19 @@ def join_many(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFra
     return spread(left, 0, 1).join(spread(right, 1, 0), [*keys, "_share0", "_share1"]).drop("_share0", "_share1")
 
 
-def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
-    def hinted(side: DataFrame) -> DataFrame:
-        # Hashing the lookup lets the rows stream past it, where a merge join would sort and spill them all.
-        return side.hint("shuffle_hash") if limits.fits_hash_join(lookup, rows) else side
+def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str, task_rows: float) -> DataFrame:
+    crowding = Crowding.measure(rows, keys, task_rows)
+    # Hashing the lookup lets the rows stream past it, where a merge join would sort and spill them all.
+    hashed = limits.fits_hash_join(lookup, rows, crowding.partitions)
+
+    def join(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
+        if crowding.partitions > limits.shuffle_partitions(rows.sparkSession):
+            left, right = (side.repartition(crowding.partitions, *on) for side in (left, right))
+        return left.join(right.hint("shuffle_hash") if hashed else right, on, how)
 
-    crowding = Crowding.measure(rows, keys)
     if not crowding:
-        return rows.join(hinted(lookup), keys, how)
+        return join(rows, lookup, keys)
     # The input partition parts even identical rows and, unlike a random number, is the same when a task is retried.
     salted = crowding.mark(rows).withColumn("_salt", F.pmod(F.spark_partition_id(), TASKS))
     replicated = crowding.mark(lookup).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col(TASKS) - 1)))
-    return salted.drop(TASKS).join(hinted(replicated.drop(TASKS)), [*keys, "_salt"], how).drop("_salt")
+    return join(salted.drop(TASKS), replicated.drop(TASKS), [*keys, "_salt"]).drop("_salt")

@@ -47,10 +47,10 @@ def fits_broadcast(frame: DataFrame) -> bool:
     return size <= broadcast_bytes(spark) and (size <= most_rows or frame.count() <= most_rows)
 
 
-def fits_hash_join(lookup: DataFrame, rows: DataFrame) -> bool:
+def fits_hash_join(lookup: DataFrame, rows: DataFrame, tasks: int | None = None) -> bool:
     """Whether each task of a shuffle can hold its share of a lookup of distinct keys in memory.
 
     Spark merges small shares by the size of both sides together, so the lookup must also be much the smaller side.
     """
-    size = size_in_bytes(lookup)
-    return size <= _HASHED_BYTES_PER_TASK * shuffle_partitions(lookup.sparkSession) and 3 * size <= size_in_bytes(rows)
+    size, tasks = size_in_bytes(lookup), tasks or shuffle_partitions(lookup.sparkSession)
+    return size <= _HASHED_BYTES_PER_TASK * tasks and 3 * size <= size_in_bytes(rows)
