@@ -10,7 +10,7 @@ from authpulse.functions.deadlines import DEFAULT_POLICY, SlaPolicy
 from authpulse.functions.times import is_one_of_days, month_start
 from authpulse.operators.messages import MESSAGE_ORDER, latest_messages
 from authpulse.operators.sla import with_deadline_columns
-from authpulse.scaling.joins import join_lookup
+from authpulse.scaling.joins import join_sifted
 from authpulse.scaling.scratch import materialize
 from authpulse.sources.schemas import REQUEST_COLUMNS, REQUEST_STATE_COLUMNS
 
@@ -41,7 +41,8 @@ class Merge:
     def affected_rows(self) -> DataFrame:
         """The whole content of the affected months after the merge. Other months are not read."""
         affected = self.stored.where(is_one_of_days(MONTH, self.months))
-        survivors = join_lookup(affected, self.written.select("request_id"), ["request_id"], "anti")
+        replaced = self.written.where(F.col("merge_action") == "updated").select("request_id")
+        survivors = join_sifted(affected, replaced, ["request_id"], "anti")
         return survivors.unionByName(self.written)
 
 
@@ -55,7 +56,7 @@ def plan_merge(stored: DataFrame, messages: DataFrame, as_of: datetime, policy:
     version = F.struct("created_at", "update_id")
     known = (
         stored.select("request_id", "created_at", "update_id", "auto_approve_score", MONTH)
-        .transform(join_lookup, latest.select("request_id"), ["request_id"], "semi")
+        .transform(join_sifted, latest.select("request_id"), ["request_id"], "semi")
         .groupBy("request_id")
         .agg(
             F.max(version).alias("stored_version"),

@@ -10,6 +10,12 @@ from authpulse.scaling import limits
 from authpulse.scaling.crowding import TASKS, Crowding
 from authpulse.scaling.scratch import materialize
 
+# A key sets three bits of one 64-bit word. At four keys to a word, about one row in a hundred is let through in vain.
+_KEYS_PER_WORD = 4
+
+# This bounds the broadcast of a sieve to a few dozen megabytes. More keys only let more rows through.
+_MOST_WORDS = 1_000_000
+
 
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", task_rows: float = math.inf
@@ -29,6 +35,28 @@ def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how:
     return join_lookup(rows, materialize(summary), keys, how)
 
 
+def join_sifted(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """``join_lookup`` for a 'semi' or 'anti' join in which most rows have no match.
+
+    If the lookup is too large to broadcast, a Bloom filter of its keys is broadcast instead. Only the rows that pass
+    this sieve are shuffled and compared, so the result is exact.
+    """
+    if limits.fits_broadcast(lookup):
+        return join_lookup(rows, lookup, keys, how)
+    code = F.xxhash64(*[F.col(key).try_cast(kind) for key, kind in rows.select(*keys).dtypes])
+    words = min(lookup.count() // _KEYS_PER_WORD + 1, _MOST_WORDS)
+    word = F.pmod(F.shiftright(code, 18), F.lit(words)).alias("_word")
+    places = [F.shiftright(code, shift).bitwiseAND(63).cast("int") for shift in (0, 6, 12)]
+    first, second, third = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+    bits = first.bitwiseOR(second).bitwiseOR(third)
+    sieve = materialize(lookup.groupBy(word).agg(F.bit_or(bits).alias("_bits")))
+
+    sifted = rows.select("*", word).join(F.broadcast(sieve), "_word", "left")
+    may_match = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
+    joined = join_lookup(materialize(sifted.where(may_match).select(rows.columns)), lookup, keys, how)
+    return joined if how == "semi" else joined.unionByName(sifted.where(~may_match).select(rows.columns))
+
+
 def join_many(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """An inner join in which a key may have many rows on both sides. Every pair comes out once.
 
